@@ -1,0 +1,31 @@
+"""Composing expression text."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Parse expressions for methods that take only columns, such as ``agg``."""
+    return [F.expr(text) for text in texts]
+
+
+def listed(items: Iterable[object]) -> str:
+    """The items separated by commas."""
+    return ", ".join(map(str, items))
+
+
+def double(value: float) -> str:
+    """A literal that reads back as exactly this double."""
+    return f"DOUBLE('{float(value)!r}')"
+
+
+def how_many(conditions: Iterable[str]) -> str:
+    """The number of conditions that are true."""
+    return "(" + " + ".join(f"IF({condition}, 1, 0)" for condition in conditions) + ")"
+
+
+def differs(left: str, right: str) -> str:
+    """Inequality in which nulls equal each other and differ from every value."""
+    return f"({left} IS DISTINCT FROM {right})"
