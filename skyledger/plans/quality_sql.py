@@ -68,14 +68,16 @@ GAP_INTERPOLATION = f"""
 WITH calendar AS (
     SELECT location_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM daily_weather GROUP BY location_id
-)
-SELECT c.location_id, c.date,
-    CASE WHEN b.date = c.date THEN b.temp_mean WHEN a.date - b.date <= 8 THEN
-        (b.temp_mean * (a.date - c.date) + a.temp_mean * (c.date - b.date)) / (a.date - b.date)
+), observed AS (SELECT *, {{'date': date, 'temp': temp_mean}} AS reading FROM {TEMPS})
+SELECT location_id, date,
+    CASE WHEN b.date = date THEN b.temp WHEN a.date - b.date <= 8 THEN
+        (b.temp * (a.date - date) + a.temp * (date - b.date)) / (a.date - b.date)
     END AS temp_mean,
-    CASE WHEN b.date = c.date THEN 'observed' WHEN a.date - b.date <= 8 THEN 'interpolated'
+    CASE WHEN b.date = date THEN 'observed' WHEN a.date - b.date <= 8 THEN 'interpolated'
         ELSE 'missing' END AS source
-FROM calendar c
-ASOF LEFT JOIN {TEMPS} b ON b.location_id = c.location_id AND c.date >= b.date
-ASOF LEFT JOIN {TEMPS} a ON a.location_id = c.location_id AND c.date <= a.date
+FROM (
+    SELECT location_id, date, max(reading) OVER (PARTITION BY location_id ORDER BY date) AS b,
+        min(reading) OVER (PARTITION BY location_id ORDER BY date DESC) AS a
+    FROM calendar LEFT JOIN observed USING (location_id, date)
+)
 """

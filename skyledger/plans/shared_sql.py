@@ -80,7 +80,7 @@ def moving_of(days: str) -> str:
 
 SIX = listed(MEASURES)
 TRAILING = "temp_mean_7d_avg, temp_mean_30d_avg, precipitation_7d_sum"
-_NAN_AS_NULL = listed(f"nullif({measure}, 'NaN'::DOUBLE) AS {measure}" for measure in MEASURES)
+_NAN_AS_NULL = listed(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES)
 
 PLACES = "(SELECT id AS location_id, name AS location_name, country, lat, lon FROM locations)"
 ON_THE_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
