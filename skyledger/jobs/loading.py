@@ -11,6 +11,7 @@ from skyledger.jobs.concurrency import together
 from skyledger.operators import runs as run_ops
 from skyledger.operators import upsert
 from skyledger.operators.runs import BACKFILL, HISTORY_END, HISTORY_START, LOOKBACK_DAYS, REFRESH
+from skyledger.sources import archive
 from skyledger.sources.scratch import cached
 from skyledger.sources.warehouse import Warehouse
 
@@ -40,7 +41,6 @@ def import_days(warehouse: Warehouse, daily: DataFrame) -> None:
     warehouse.daily.merge(
         daily.selectExpr("*", "BIGINT(NULL) AS batch_seq", "INT(NULL) AS row_pos")
     )
-    publishing.refresh_views(warehouse.spark)
 
 
 def load(
@@ -57,7 +57,6 @@ def load(
             lambda: warehouse.daily.upsert(run_ops.covered_days(checked)),
             lambda: warehouse.load_status.merge(run_ops.load_status(locations, planned, checked)),
         )
-    publishing.refresh_views(warehouse.spark)
 
     statuses = warehouse.load_status.read().join(planned, "run_id", "left_semi")
     counts = statuses.selectExpr("count_if(error IS NULL)", "count(error)").first()
@@ -96,15 +95,45 @@ def set_up(
 ) -> LoadReport:
     """From landed responses to views: create the table, load every run, install the views."""
     report = load(warehouse, locations, run_ops.plan(runs), responses)
-    publishing.install_views(warehouse.daily.read(), locations)
+    publishing.install_live_views(warehouse, locations)
     return report
 
 
+def open_run(warehouse: Warehouse, kind: str, resume: int | None = None) -> DataFrame:
+    """Record a new run that starts now, or look up a stopped one to ``resume`` it."""
+    ledger = warehouse.runs
+    ledger.recover()
+    run_id = resume
+    if run_id is None:
+        run_id = ledger.read().selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
+        now = f"TIMESTAMP_LTZ '{dt.datetime.now(dt.UTC).isoformat()}' AS started_at"
+        ledger.merge(warehouse.spark.sql(f"SELECT {run_id}L AS run_id, '{kind}' AS kind, {now}"))
+    run = run_ops.of_kind(ledger.read(), kind).where(f"run_id = {run_id:d}")
+    if run.isEmpty():
+        raise ValueError(f"there is no {kind} run {run_id} to resume")
+    return run
+
+
+def fetch_and_load(
+    warehouse: Warehouse, planned: DataFrame, transport: archive.Transport, **limits: int
+) -> LoadReport:
+    """Carry out one planned run for the warehouse's locations: fetch, land, then load.
+
+    Landing first lets the statuses and the data rest on the same answers, and lets a
+    stopped run resume without asking the archive again.
+    """
+    (run,) = planned.collect()
+    log.info("%s run %d covers %s to %s", run.kind, run.run_id, run.start_date, run.end_date)
+    locations = warehouse.locations.read()
+    requests = run_ops.request_table(locations, planned)
+    landed = archive.land(requests, transport, warehouse.path(f"landing/{run.run_id}"), **limits)
+    return load(warehouse, locations, planned, landed)
+
+
 def upsert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches of day rows into the stored table; returns the rejected batches."""
     _, rejected = together(
         lambda: warehouse.daily.upsert(upsert.accepted_rows(batches)),
         lambda: warehouse.write_report("rejected_batches", upsert.rejected_batches(batches)),
     )
-    publishing.refresh_views(warehouse.spark)
     return rejected

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from skyledger.jobs.concurrency import together
 from skyledger.operators import dashboard, views
@@ -31,11 +31,18 @@ def install_views(daily: DataFrame, locations: DataFrame) -> list[DataFrame]:
     return [install_view(name, daily, locations) for name in VIEWS]
 
 
-def refresh_views(spark: SparkSession) -> None:
-    """Let installed views see the files written since. Their definitions stay as they are."""
-    for name in VIEWS:
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
+def install_live_views(warehouse: Warehouse, locations: DataFrame) -> None:
+    """Define the views over the warehouse's daily table, so that they show later loads too."""
+    daily = warehouse.daily.read()
+    for name, view in VIEWS.items():
+        warehouse.expose(name, view(daily, locations))
+
+
+def install_warehouse(warehouse: Warehouse) -> None:
+    """Name the warehouse's own tables and the views over them in SQL."""
+    for table in (warehouse.daily, warehouse.locations, warehouse.runs, warehouse.load_status):
+        warehouse.expose(table.name, table.read())
+    install_live_views(warehouse, warehouse.locations.read())
 
 
 def publish(warehouse: Warehouse, daily: DataFrame, locations: DataFrame) -> DataFrame:

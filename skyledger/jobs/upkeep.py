@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from skyledger import schemas
-from skyledger.jobs import publishing
 from skyledger.jobs.concurrency import together
 from skyledger.operators import locations as location_ops
 from skyledger.operators import quality, upsert
@@ -13,19 +12,23 @@ from skyledger.sources.scratch import checkpointed
 from skyledger.sources.warehouse import Warehouse
 
 
-def sync_locations(warehouse: Warehouse, config: DataFrame, locations: DataFrame) -> DataFrame:
-    """Store ``locations`` with the configured entries merged in as the warehouse's dimension.
+def sync_locations(
+    warehouse: Warehouse, config: DataFrame, locations: DataFrame | None = None
+) -> DataFrame:
+    """Merge configured entries into the stored dimension, or into ``locations``, and store it.
 
     Invalid entries go to ``reports/invalid_location_entries``. Returns the merged rows with
     their ``change``, which is not stored, so merging again leaves the same table.
     """
+    if locations is None:
+        warehouse.locations.recover()
+        locations = warehouse.locations.read()
     merged = checkpointed(location_ops.merge_config(config, locations))
     invalid = location_ops.invalid_entries(config)
     together(
         lambda: warehouse.locations.merge(merged),
         lambda: warehouse.write_report("invalid_location_entries", invalid),
     )
-    publishing.refresh_views(warehouse.spark)
     return merged
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.dates import month_index, month_start
 from skyledger.functions.numbers import rounded
-from skyledger.functions.text import exprs
+from skyledger.functions.text import exprs, listed
 from skyledger.operators.keys import first_rows
-from skyledger.operators.monthly import monthly_means
+from skyledger.operators.monthly import monthly_means, without_seasons
 from skyledger.operators.neighbours import PAIR_KEY, beside_neighbours
 from skyledger.operators.trends import best_split
 from skyledger.schemas import DAY_KEY
@@ -44,18 +44,20 @@ def find_breaks(
         raise ValueError(f"at least one pass is needed, got {max_passes}")
     links = checkpointed(links.selectExpr(*PAIR_KEY))
     observed = checkpointed(monthly_means(daily))
-    months, breaks = observed, None
-    for _ in range(max_passes):
-        found, count = checkpointed_with_count(_agreed_steps(months, links, min_t, min_shift))
-        breaks = found if breaks is None else breaks.union(found)
+    breaks, count = checkpointed_with_count(_agreed_steps(observed, links, min_t, min_shift))
+    if not count:
+        return breaks
+
+    newest = breaks
+    for _ in range(max_passes - 1):
+        months, open_links = _adjusted(observed, breaks), _unsettled(links, newest)
+        newest, count = checkpointed_with_count(_agreed_steps(months, open_links, min_t, min_shift))
         if not count:
             break
-        months = _with_adjustment(observed, breaks, "month_index").selectExpr(
-            "location_id", "month_index", "mean_temp + adjustment AS mean_temp"
-        )
+        breaks = breaks.union(newest)
     else:
         log.warning("breaks were still being found in pass %d", max_passes)
-    return breaks
+    return _refitted(breaks, observed, links)
 
 
 def homogenize(daily: DataFrame, breaks: DataFrame) -> DataFrame:
@@ -64,13 +66,32 @@ def homogenize(daily: DataFrame, breaks: DataFrame) -> DataFrame:
     return days.selectExpr("*", "temp_mean + adjustment AS homogenized_temp")
 
 
-def _agreed_steps(months: DataFrame, links: DataFrame, min_t: float, min_shift: float) -> DataFrame:
-    differences = (
+def _unsettled(links: DataFrame, breaks: DataFrame) -> DataFrame:
+    """All links of the locations that have a new break or a neighbour with one."""
+    ends = links.selectExpr("location_id AS owner", f"explode(array({listed(PAIR_KEY)})) AS end")
+    moved = ends.join(breaks.selectExpr("location_id AS end"), "end", "left_semi")
+    return links.join(moved.selectExpr("owner AS location_id"), "location_id", "left_semi")
+
+
+def _adjusted(months: DataFrame, breaks: DataFrame) -> DataFrame:
+    return _with_adjustment(months, breaks, "month_index").selectExpr(
+        "location_id", "month_index", "mean_temp + adjustment AS mean_temp", "later_breaks"
+    )
+
+
+def _differences(months: DataFrame, links: DataFrame) -> DataFrame:
+    """The location's months minus the neighbour's, partitioned by location."""
+    return (
         beside_neighbours(months, links, "month_index")
         .join(months, ["location_id", "month_index"])
-        .selectExpr(*PAIR_KEY, "month_index", "mean_temp - theirs.mean_temp AS difference")
+        .selectExpr("* EXCEPT (mean_temp, theirs)", "mean_temp - theirs.mean_temp AS difference")
         .repartition("location_id")
     )
+
+
+def _agreed_steps(months: DataFrame, links: DataFrame, min_t: float, min_shift: float) -> DataFrame:
+    """Per location the step, if any, that at least two and most of its neighbours show."""
+    differences = _differences(months, links)
     steps = best_split(differences, PAIR_KEY, "difference", MIN_SHARED_MONTHS, MIN_SEGMENT_MONTHS)
     # Twelve seasonal means and the step itself have been fitted.
     significant = f"score * (months - 13) >= {min_t**2} * (variation - score)"
@@ -98,6 +119,37 @@ def _agreed_steps(months: DataFrame, links: DataFrame, min_t: float, min_shift:
     )
 
 
+def _refitted(steps: DataFrame, observed: DataFrame, links: DataFrame) -> DataFrame:
+    """Measure each break again between just its two adjacent segments.
+
+    A step found early was measured across breaks that were not known yet.
+    """
+    breaks = steps.groupBy("location_id", "break_month").agg(
+        *exprs("sum(shift) AS shift", "max(votes) AS votes")
+    )
+    broken = links.join(breaks, "location_id", "left_semi")
+    differences = _differences(_adjusted(observed, breaks), broken)
+    next_segment = (
+        f"OVER (PARTITION BY {listed(PAIR_KEY)} ORDER BY later_breaks "
+        "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    )
+    leftovers = (
+        without_seasons(differences, PAIR_KEY, "difference")
+        .groupBy(*PAIR_KEY, "later_breaks")
+        .agg(*exprs("avg(anomaly) AS level"))
+        .selectExpr("*", f"max(level) {next_segment} - level AS step")
+        .groupBy("location_id", "later_breaks")
+        .agg(*exprs("median(step) AS leftover"))
+    )
+    from_last = "row_number() OVER (PARTITION BY location_id ORDER BY break_month DESC)"
+    shift = rounded("shift + coalesce(leftover, 0)")
+    return (
+        breaks.selectExpr("*", f"{from_last} AS later_breaks")
+        .join(leftovers, ["location_id", "later_breaks"], "left")
+        .selectExpr("location_id", "break_month", f"{shift} AS shift", "votes")
+    )
+
+
 def _with_adjustment(rows: DataFrame, breaks: DataFrame, month: str) -> DataFrame:
     """Add the number of ``later_breaks`` of the location and their summed ``adjustment``."""
     steps = f"collect_list(struct({month_index('break_month')} AS at, shift)) AS steps"

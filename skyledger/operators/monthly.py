@@ -1,9 +1,11 @@
 """Monthly temperature series, the common input of regional and long-term analyses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.dates import month_index
-from skyledger.functions.text import exprs
+from skyledger.functions.text import exprs, listed
 from skyledger.operators import views
 
 MIN_DAYS_IN_MONTH = 20
@@ -26,3 +28,9 @@ def monthly_anomalies(daily: DataFrame) -> DataFrame:
     return days.groupBy("location_id", *exprs(f"{month_index()} AS month_index")).agg(
         *exprs("avg(temp_mean - baseline) AS anomaly")
     )
+
+
+def without_seasons(months: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """Add ``anomaly``: the value minus its series' mean for that calendar month."""
+    usual = f"avg({value}) OVER (PARTITION BY {listed(series)}, month_index % 12)"
+    return months.selectExpr("*", f"{value} - {usual} AS anomaly")

@@ -48,15 +48,17 @@ def plan(
     start: dt.date = HISTORY_START,
     end: dt.date = HISTORY_END,
     lookback_days: int = LOOKBACK_DAYS,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Add each run's inclusive ``start_date`` and ``end_date``; other kinds are dropped.
 
-    A backfill covers ``start`` to ``end``. A refresh covers the days that end on the local
-    day before it started.
+    A backfill covers ``start`` to ``end``. A refresh covers the days before ``as_of``,
+    which defaults to the local date on which the run started.
     """
     if start > end:
         raise ValueError(f"the period starts on {start}, after its end on {end}")
-    first, last = lookback_range(local_date("started_at"), lookback_days)
+    today = f"DATE '{as_of}'" if as_of else local_date("started_at")
+    first, last = lookback_range(today, lookback_days)
     return runs.where(f"kind IN ('{BACKFILL}', '{REFRESH}')").selectExpr(
         "*",
         f"IF(kind = '{BACKFILL}', DATE '{start}', {first}) AS start_date",

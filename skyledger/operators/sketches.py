@@ -84,8 +84,10 @@ def hot_locations(batches: DataFrame, share: float = 0.01) -> DataFrame:
         *exprs(f"approx_top_k_accumulate(location_id, {tracked}) AS sketch", "count(*) AS seen")
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     return (
-        partial.selectExpr(f"{top} AS top", "sum(seen) AS total_rows")
+        partial.groupBy(*exprs("'all'"))
+        .agg(*exprs(f"{top} AS top", "sum(seen) AS total_rows"))
         .selectExpr("inline(top) AS (location_id, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= total_rows * {0.95 * share}D")
     )

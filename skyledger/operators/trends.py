@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.dates import calendar_day, month_start
 from skyledger.functions.numbers import FLOAT_NOISE
-from skyledger.functions.text import exprs, listed
-from skyledger.operators.monthly import monthly_means
+from skyledger.functions.text import ALL_ROWS, EARLIER_ROWS, exprs, listed
+from skyledger.operators.monthly import monthly_means, without_seasons
 from skyledger.operators.views import temperatures
 
 
@@ -44,15 +44,10 @@ def best_split(
     the levels, the sum of squares that the cut explains (``score``) and the whole sum
     (``variation``). Of equal scores the earliest cut wins.
     """
-    each = f"PARTITION BY {listed(series)}"
-    whole = f"OVER ({each} ORDER BY month_index ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    before = f"OVER ({each} ORDER BY month_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_time = f"PARTITION BY {listed(series)} ORDER BY month_index"
+    whole, before = f"OVER ({in_time} {ALL_ROWS})", f"OVER ({in_time} {EARLIER_ROWS})"
     cuts = (
-        months.selectExpr(
-            *series,
-            "month_index",
-            f"{value} - avg({value}) OVER ({each}, month_index % 12) AS anomaly",
-        )
+        without_seasons(months, series, value)
         .selectExpr(
             "*",
             f"count(*) {whole} AS months",
@@ -65,7 +60,8 @@ def best_split(
         .selectExpr("*", "(total - early_total) / (months - early) - early_total / early AS shift")
         .selectExpr("*", "shift * shift * early * (months - early) / months AS score")
     )
-    earliest = (f"min_by({name}, month_index) AS {name}" for name in ("shift", "score", "variation"))
+    figures = ("shift", "score", "variation")
+    earliest = (f"min_by({figure}, month_index) AS {figure}" for figure in figures)
     return (
         cuts.selectExpr("*", f"max(score) {whole} AS top_score")
         .where(f"score >= top_score - {FLOAT_NOISE}")

@@ -6,7 +6,7 @@ would lose rows that the upsert never touched. Merged partitions are therefore s
 and the next writer installs any complete stage that it finds. One writer at a time is assumed.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -41,7 +41,12 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     partitioning: Partitioning
-    newest_by: tuple[str, ...] = ()
+    newest_by: tuple[str, ...]
+    after_write: Callable[[], None]
+
+    @property
+    def name(self) -> str:
+        return self.folder.path.rpartition("/")[2]
 
     @cached_property
     def columns(self) -> list[str]:
@@ -71,6 +76,7 @@ class KeyedTable:
         if shared := self._stored_partitions_of(rows):
             fresh = fresh.join(self._read_partitions(shared), list(self.key), "left_anti")
         self._writer(self._rebalanced(fresh)).mode("append").parquet(self.folder.path)
+        self.after_write()
 
     def _merge(self, incoming: DataFrame, touching: DataFrame) -> None:
         self.recover()
@@ -107,6 +113,7 @@ class KeyedTable:
     def _overwrite_partitions(self, placed: DataFrame) -> None:
         writer = self._writer(placed).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
+        self.after_write()
 
     def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
         """Names of the existing partitions that the rows fall into."""

@@ -48,6 +48,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, grain: str = "year"):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._views: set[str] = set()
         names = self.root.names()
         recorded = [name.removeprefix(_MARKER) for name in names if name.startswith(_MARKER)]
         if names and not recorded:
@@ -81,7 +82,7 @@ class Warehouse:
         partitioning: Partitioning,
         newest_by: tuple[str, ...] = (),
     ) -> KeyedTable:
-        return KeyedTable(self.root / name, schema, key, partitioning, newest_by)
+        return KeyedTable(self.root / name, schema, key, partitioning, newest_by, self.refresh)
 
     def day_table(self, name: str) -> KeyedTable:
         """A table of readings in which the newest fetch of each day wins."""
@@ -119,3 +120,14 @@ class Warehouse:
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=split_by)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def expose(self, name: str, rows: DataFrame) -> None:
+        """Create or replace a view over stored tables that follows this warehouse's writes."""
+        rows.createOrReplaceTempView(name)
+        self._views.add(name)
+
+    def refresh(self) -> None:
+        """Let exposed views see the current files. Call it after another process has written."""
+        for name in self._views:
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)

@@ -56,7 +56,8 @@ def follow_monthly_summary(
     def apply(rows: DataFrame) -> None:
         with cached(newest_readings(rows.where("date IS NOT NULL"))) as arrived:
             days.merge(arrived)
-            months = views.summarize_months(in_months_of(days.read_near(arrived), arrived))
+            stored = days.read_near(_whole_months(arrived))
+            months = views.summarize_months(in_months_of(stored, arrived))
             with cached(views.with_name(months, locations)) as named:
                 summary.merge(named)
 
@@ -108,6 +109,12 @@ def follow_anomaly_alerts(
     return landing.follow(warehouse, "anomaly_alerts", schemas.WEATHER_BATCHES, apply)
 
 
+def _whole_months(rows: DataFrame) -> DataFrame:
+    """Every date of the months that the rows fall into."""
+    months = rows.selectExpr("trunc(date, 'MONTH') AS first_day").distinct()
+    return months.selectExpr("explode(sequence(first_day, last_day(first_day))) AS date")
+
+
 def _conditions(ranked: DataFrame) -> DataFrame:
     """One row per location from its newest readings, ranked from 1 for the newest."""
     this_week = f"FILTER (WHERE rank <= {views.WEEK_ROWS})"

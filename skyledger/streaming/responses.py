@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import schemas
 from skyledger.functions.dates import utc_date, utc_hour
 from skyledger.functions.text import exprs
-from skyledger.jobs import publishing
 from skyledger.jobs.concurrency import together
 from skyledger.operators.responses import check, day_rows
 from skyledger.sources.keyed_table import KeyedTable
@@ -43,7 +42,6 @@ def follow_upsert(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
                 lambda: warehouse.daily.upsert(day_rows(checked)),
                 lambda: statuses.insert_new(checked),
             )
-        publishing.refresh_views(warehouse.spark)
 
     return landing.follow(warehouse, "upsert", schemas.RESPONSES, apply)
 
