@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.jobs import loading, publishing, upkeep
+from skyledger.jobs import fetching, loading, publishing, upkeep
 from skyledger.operators import runs
 from skyledger.plans.catalog import ready_made_queries
 from skyledger.session import build_session
@@ -101,10 +101,13 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _fetch_and_load(spark: SparkSession, options: Options, kind: str, **period) -> int:
     warehouse = _warehouse(spark, options)
-    planned = runs.plan(loading.open_run(warehouse, kind, options.resume), **period)
+    if options.resume is None:
+        planned = fetching.open_run(warehouse, kind, **period)
+    else:
+        planned = fetching.recorded_run(warehouse, kind, options.resume)
     transport = archive.http_transport(options.archive_url)
     limits = {"tasks": options.tasks, "connections_per_task": options.connections}
-    return _conclude(loading.fetch_and_load(warehouse, planned, transport, **limits))
+    return _conclude(fetching.fetch_and_load(warehouse, planned, transport, **limits))
 
 
 def _conclude(report: loading.LoadReport) -> int:
@@ -124,44 +127,73 @@ def _deliver(rows: DataFrame, options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    stored, fetched, output = _warehouse_options(), _fetch_options(), _output_options()
+    date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def add(command: Command, *shared: argparse.ArgumentParser) -> Callable:
+    def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         subparser.set_defaults(command=command)
-        return subparser.add_argument
-
-    stored, fetching, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    stored.add_argument("warehouse", help="the warehouse's folder; created if absent")
-    stored.add_argument("--grain", choices=GRAINS, default="year", help="of a new warehouse")
-    fetching.add_argument("--archive-url", required=True)
-    fetching.add_argument("--resume", type=int, metavar="RUN_ID", help="finish a stopped run")
-    fetching.add_argument("--tasks", type=int, help="tasks that send requests")
-    fetching.add_argument("--connections", type=int, default=4, help="open requests per task")
-    output.add_argument("--output", help="a new folder for the whole result; else a preview")
-    output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
-    date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+        return subparser
+
+    options = add(import_tables, stored)
+    options.add_argument("--locations", help="a table of id, name, country, lat and lon")
+    options.add_argument("--daily", help="a table of location_id, date and the six measures")
+
+    options = add(sync_locations, stored)
+    options.add_argument("--config", required=True, help="a list of entry_id, id, name, lat, lon")
+
+    options = add(backfill, stored, fetched)
+    options.add_argument("--start", default=runs.HISTORY_START, help="%(default)s", **date)
+    options.add_argument("--end", default=runs.HISTORY_END, help="inclusive; %(default)s", **date)
+
+    options = add(refresh, stored, fetched)
+    options.add_argument("--lookback-days", type=int, default=runs.LOOKBACK_DAYS)
+    options.add_argument("--as-of", help=f"defaults to today in {schemas.DATA_TIME_ZONE}", **date)
+
+    options = add(load, stored)
+    options.add_argument("--runs", required=True, help="a table of run_id, kind and started_at")
+    options.add_argument("--responses", required=True, help="the landed responses")
+
+    options = add(upsert, stored)
+    options.add_argument("--batches", required=True, help="the day rows to merge")
+
+    options = add(follow, stored)
+    options.add_argument("--landing", required=True, help="the folder in which responses land")
+    options.add_argument("--poll-every", help="such as '1 minute'; else stop when nothing is left")
 
-    option = add(import_tables, stored)
-    option("--locations")
-    option("--daily")
-    add(sync_locations, stored)("--config", required=True)
-    option = add(backfill, stored, fetching)
-    option("--start", default=runs.HISTORY_START, **date)
-    option("--end", default=runs.HISTORY_END, **date)
-    option = add(refresh, stored, fetching)
-    option("--lookback-days", type=int, default=runs.LOOKBACK_DAYS)
-    option("--as-of", help=f"defaults to today in {schemas.DATA_TIME_ZONE}", **date)
-    option = add(load, stored)
-    option("--runs", required=True)
-    option("--responses", required=True)
-    add(upsert, stored)("--batches", required=True)
-    option = add(follow, stored)
-    option("--landing", required=True)
-    option("--poll-every", help="such as '1 minute'; without it, stop when nothing is left")
     add(publish, stored)
-    add(sql, stored, output)("statement")
-    option = add(query, output)
-    option("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
-    option("--data", required=True, help="the folder of input tables")
+
+    options = add(sql, stored, output)
+    options.add_argument("statement")
+
+    options = add(query, output)
+    names = sorted(ready_made_queries())
+    options.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    options.add_argument("--data", required=True, help="the folder of input tables")
     return parser
+
+
+def _warehouse_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("warehouse", help="the warehouse's folder; created if absent")
+    options.add_argument("--grain", choices=GRAINS, default="year", help="of a new warehouse")
+    return options
+
+
+def _fetch_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--archive-url", required=True)
+    options.add_argument(
+        "--resume", type=int, metavar="RUN_ID", help="finish a stopped run, over its own period"
+    )
+    options.add_argument("--tasks", type=int, help="tasks that send requests")
+    options.add_argument("--connections", type=int, default=4, help="open requests per task")
+    return options
+
+
+def _output_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="a new folder for the whole result; else a preview")
+    options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    return options

@@ -1,6 +1 @@
-"""Scalar building blocks, as Spark SQL expression text.
-
-Each helper takes column names or expressions and returns an expression for ``selectExpr``,
-``where`` or ``exprs``. Text reaches the JVM in one call, whereas a tree of ``Column``
-objects takes several calls per node, which would dominate the run time of short jobs.
-"""
+"""Column expressions and window frames that several operators share."""

@@ -1,49 +1,51 @@
 """Calendar arithmetic that ignores the session's time zone and the machine's clock."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from skyledger.schemas import DATA_TIME_ZONE
 
-_MICROS_PER_HOUR = 3_600_000_000
+_HOUR_SECONDS = 3600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
-def local_date(instant: str, zone: str = DATA_TIME_ZONE) -> str:
-    """The date that a clock in ``zone`` shows at a timestamp."""
-    utc_clock = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
-    return f"CAST(convert_timezone('UTC', '{zone}', {utc_clock}) AS DATE)"
+def utc_date(instant: Column | str) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
-def utc_date(instant: str) -> str:
-    """The UTC date of a timestamp."""
-    return local_date(instant, "UTC")
+def local_date(instant: Column | str, zone: str = DATA_TIME_ZONE) -> Column:
+    """The date that a clock in ``zone`` shows at a timestamp."""
+    return utc_date(F.from_utc_timestamp(instant, zone))
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC hour that holds a timestamp."""
-    micros = f"unix_micros({instant})"
-    return f"timestamp_micros({micros} - pmod({micros}, {_MICROS_PER_HOUR}))"
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / _HOUR_SECONDS) * _HOUR_SECONDS)
 
 
-def lookback_range(as_of: str, days: int) -> tuple[str, str]:
+def lookback_range(as_of: Column, days: int) -> tuple[Column, Column]:
     """First and last of the ``days`` days that end on the day before ``as_of``."""
     if days < 1:
         raise ValueError(f"the lookback must be at least one day, got {days}")
-    return f"date_sub({as_of}, {days})", f"date_sub({as_of}, 1)"
+    return F.date_sub(as_of, days), F.date_sub(as_of, 1)
 
 
-def calendar_day(date: str = "date") -> str:
-    """Month and day as one number, 229 for 29 February, the same in every year."""
-    return f"(month({date}) * 100 + day({date}))"
+def year_and_month(date: Column | str = "date") -> tuple[Column, Column]:
+    """The columns ``year`` and ``month`` of a date."""
+    return F.year(date).alias("year"), F.month(date).alias("month")
 
 
-def month_index(date: str = "date") -> str:
-    """Months since year 0, so that consecutive months differ by one across New Year."""
-    return f"(year({date}) * 12 + month({date}) - 1)"
+def calendar_day(date: Column | str = "date") -> Column:
+    """Month and day as one number, 229 for 29 February, the same in every year."""
+    return F.month(date) * 100 + F.day(date)
 
 
-def year_and_month(index: str = "month_index") -> tuple[str, str]:
-    """The columns ``year`` and ``month`` of a month index."""
-    return f"INT({index} DIV 12) AS year", f"INT({index} % 12 + 1) AS month"
+def month_index(date: Column | str = "date") -> Column:
+    """Months since year 0, so that consecutive months differ by one across New Year."""
+    return F.year(date) * 12 + F.month(date) - 1
 
 
-def month_start(index: str = "month_index") -> str:
+def month_start(index: Column) -> Column:
     """The first day of the month with this index."""
-    return f"make_date(INT({index} DIV 12), INT({index} % 12 + 1), 1)"
+    return F.make_date((index / 12).cast("int"), index % 12 + 1, F.lit(1))

@@ -1,15 +1,18 @@
-"""Missing values and decimal rounding for measures held as doubles."""
+"""Missing values, comparisons and decimal rounding for measures held as doubles."""
 
-# Readings have few decimals, so results closer than this are equal in decimal arithmetic.
-FLOAT_NOISE = 1e-9
+import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def nan_to_null(value: str) -> str:
-    """Treat NaN as missing, so that one absent reading cannot spoil an aggregate."""
-    return f"nanvl({value}, NULL)"
+# Readings have few decimals, so results closer than this are equal in decimal arithmetic.
+FLOAT_NOISE = 1e-9
 
 
-def rounded(value: str, places: int = 2) -> str:
+def rounded(value: Column, places: int = 2) -> Column:
     """Round halves away from zero, as decimal arithmetic on the readings would.
 
     The mean of 10, 10, 10 and 10.1 is the tie 10.025, but as a double it may fall a hair
@@ -17,4 +20,29 @@ def rounded(value: str, places: int = 2) -> str:
     through decimals. Adding zero turns -0.0 into 0.0.
     """
     scale = 10**places
-    return f"(rint((({value}) + signum({value}) * {FLOAT_NOISE}) * {scale}) / {scale} + 0D)"
+    return F.rint((value + F.signum(value) * FLOAT_NOISE) * scale) / scale + 0.0
+
+
+def is_finite(value: Column) -> Column:
+    """Whether the value is neither infinite nor NaN."""
+    return F.abs(value) < math.inf
+
+
+def differs(left: Column | str, right: Column | str) -> Column:
+    """Inequality in which nulls equal each other and differ from every value."""
+    return ~F.equal_null(left, right)
+
+
+def added(terms: Iterable[Column]) -> Column:
+    """The sum of several columns of one row."""
+    return reduce(operator.add, terms)
+
+
+def how_many(conditions: Iterable[Column]) -> Column:
+    """The number of conditions that are true. None of them may be null."""
+    return added(condition.cast("int") for condition in conditions)
+
+
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles, 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

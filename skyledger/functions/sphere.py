@@ -5,38 +5,53 @@ with their great-circle distance, so searches can use an ordinary cubic grid.
 """
 
 import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skyledger.functions.numbers import added
 
 EARTH_RADIUS_KM = 6371
 AXES = ("x", "y", "z")
 
-ON_THE_GLOBE = "(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)"
 
-# One longitude per place: both signs of 180 are one meridian, and a pole has no longitude.
-CANONICAL_LON = "CASE WHEN abs(lat) = 90 THEN 0D WHEN lon = -180 THEN 180D ELSE lon END"
+def on_the_globe() -> Column:
+    """Whether ``lat`` and ``lon`` are both present and in range. Never null."""
+    in_range = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    return F.coalesce(in_range, F.lit(False))
+
+
+def canonical_lon() -> Column:
+    """One longitude per place: both signs of 180 are one meridian, and a pole has none."""
+    lon = F.col("lon")
+    return F.when(F.abs("lat") == 90, 0.0).when(lon == -180, 180.0).otherwise(lon)
 
 
-def unit_vector(lat: str = "lat", lon: str = "lon") -> str:
-    """The point at these coordinates, given in degrees."""
-    return (
-        f"named_struct('x', cos(radians({lat})) * cos(radians({lon})), "
-        f"'y', cos(radians({lat})) * sin(radians({lon})), 'z', sin(radians({lat})))"
+def unit_vector() -> Column:
+    """The point at ``lat`` and ``lon``, given in degrees."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return F.struct(
+        (F.cos(lat) * F.cos(lon)).alias("x"),
+        (F.cos(lat) * F.sin(lon)).alias("y"),
+        F.sin(lat).alias("z"),
     )
 
 
-def length(components: list[str]) -> str:
+def length(components: Iterable[Column]) -> Column:
     """The Euclidean length of a vector."""
-    return "sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")"
+    return F.sqrt(added(part * part for part in components))
 
 
-def chord(a: str, b: str) -> str:
+def chord(a: Column, b: Column) -> Column:
     """The straight distance between two points, in Earth radii."""
-    return length([f"{a}.{axis} - {b}.{axis}" for axis in AXES])
+    return length(a[axis] - b[axis] for axis in AXES)
 
 
-def great_circle_km(a: str, b: str) -> str:
+def great_circle_km(a: Column, b: Column) -> Column:
     """The distance over the surface, accurate for close and for opposite points alike."""
-    to_antipode = length([f"{a}.{axis} + {b}.{axis}" for axis in AXES])
-    return f"({2 * EARTH_RADIUS_KM} * atan2({chord(a, b)}, {to_antipode}))"
+    to_antipode = length(a[axis] + b[axis] for axis in AXES)
+    return 2 * EARTH_RADIUS_KM * F.atan2(chord(a, b), to_antipode)
 
 
 def chord_of_km(distance_km: float) -> float:

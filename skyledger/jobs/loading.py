@@ -5,13 +5,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.jobs import publishing
 from skyledger.jobs.concurrency import together
+from skyledger.operators import outcomes, upsert
 from skyledger.operators import runs as run_ops
-from skyledger.operators import upsert
 from skyledger.operators.runs import BACKFILL, HISTORY_END, HISTORY_START, LOOKBACK_DAYS, REFRESH
-from skyledger.sources import archive
 from skyledger.sources.scratch import cached
 from skyledger.sources.warehouse import Warehouse
 
@@ -33,14 +33,13 @@ class LoadReport:
 
     @property
     def failures(self) -> DataFrame:
-        return run_ops.failed_locations(self.statuses)
+        return outcomes.failed_locations(self.statuses)
 
 
 def import_days(warehouse: Warehouse, daily: DataFrame) -> None:
     """Copy an existing daily table in. Its rows count as older than any fetch."""
-    warehouse.daily.merge(
-        daily.selectExpr("*", "BIGINT(NULL) AS batch_seq", "INT(NULL) AS row_pos")
-    )
+    no_fetch = {"batch_seq": F.lit(None).cast("long"), "row_pos": F.lit(None).cast("int")}
+    warehouse.daily.merge(daily.withColumns(no_fetch))
 
 
 def load(
@@ -48,20 +47,19 @@ def load(
 ) -> LoadReport:
     """Apply the landed responses of planned runs and store one status per run and location.
 
-    A response loads wholly or not at all, and a bad one never stops the others.
+    A response loads wholly or not at all, and a bad one never stops the others. The statuses
+    are written last, so a recorded success always means that the days are stored.
     """
-    requested = run_ops.requested_locations(locations)
-    wanted = run_ops.check_runs(responses, planned).join(requested, "location_id", "left_semi")
-    with cached(wanted) as checked:
-        together(
-            lambda: warehouse.daily.upsert(run_ops.covered_days(checked)),
-            lambda: warehouse.load_status.merge(run_ops.load_status(locations, planned, checked)),
-        )
-
-    statuses = warehouse.load_status.read().join(planned, "run_id", "left_semi")
-    counts = statuses.selectExpr("count_if(error IS NULL)", "count(error)").first()
-    report = LoadReport(*counts, statuses)
-    log.info("%d succeeded, %d failed, exit code %d", *counts, report.exit_code)
+    with cached(run_ops.check_runs(responses, planned)) as checked:
+        # Locations are matched only once each day is down to one row, so none can be hot.
+        winners = upsert.newest_readings(run_ops.covered_days(checked))
+        warehouse.daily.merge(winners.join(run_ops.requested_locations(locations), "location_id"))
+        warehouse.load_status.merge(outcomes.load_status(locations, planned, checked))
+
+    statuses = warehouse.load_status.read_near(planned).join(planned, "run_id", "left_semi")
+    succeeded, failed = statuses.agg(F.count_if(F.isnull("error")), F.count("error")).first()
+    report = LoadReport(succeeded, failed, statuses)
+    log.info("%d succeeded, %d failed, exit code %d", succeeded, failed, report.exit_code)
     return report
 
 
@@ -99,37 +97,6 @@ def set_up(
     return report
 
 
-def open_run(warehouse: Warehouse, kind: str, resume: int | None = None) -> DataFrame:
-    """Record a new run that starts now, or look up a stopped one to ``resume`` it."""
-    ledger = warehouse.runs
-    ledger.recover()
-    run_id = resume
-    if run_id is None:
-        run_id = ledger.read().selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
-        now = f"TIMESTAMP_LTZ '{dt.datetime.now(dt.UTC).isoformat()}' AS started_at"
-        ledger.merge(warehouse.spark.sql(f"SELECT {run_id}L AS run_id, '{kind}' AS kind, {now}"))
-    run = run_ops.of_kind(ledger.read(), kind).where(f"run_id = {run_id:d}")
-    if run.isEmpty():
-        raise ValueError(f"there is no {kind} run {run_id} to resume")
-    return run
-
-
-def fetch_and_load(
-    warehouse: Warehouse, planned: DataFrame, transport: archive.Transport, **limits: int
-) -> LoadReport:
-    """Carry out one planned run for the warehouse's locations: fetch, land, then load.
-
-    Landing first lets the statuses and the data rest on the same answers, and lets a
-    stopped run resume without asking the archive again.
-    """
-    (run,) = planned.collect()
-    log.info("%s run %d covers %s to %s", run.kind, run.run_id, run.start_date, run.end_date)
-    locations = warehouse.locations.read()
-    requests = run_ops.request_table(locations, planned)
-    landed = archive.land(requests, transport, warehouse.path(f"landing/{run.run_id}"), **limits)
-    return load(warehouse, locations, planned, landed)
-
-
 def upsert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches of day rows into the stored table; returns the rejected batches."""
     _, rejected = together(

@@ -1,12 +1,14 @@
 """Keeping the dimension and stored results current, and setting faulty input aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.jobs.concurrency import together
 from skyledger.operators import locations as location_ops
-from skyledger.operators import quality, upsert
+from skyledger.operators import quality, restatements
 from skyledger.operators.responses import verdicts
+from skyledger.operators.upsert import accepted_rows
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import checkpointed
 from skyledger.sources.warehouse import Warehouse
@@ -35,7 +37,7 @@ def sync_locations(
 def validate_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Judge every fetch. Failures go to ``reports/response_quarantine`` with their bodies."""
     judged = checkpointed(verdicts(responses))
-    failed = judged.where("error_kind IS NOT NULL").drop("records")
+    failed = judged.where(F.isnotnull("error_kind")).drop("records")
     warehouse.write_report("response_quarantine", failed)
     return judged.drop("error", "body")
 
@@ -45,12 +47,11 @@ def screen_readings(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
 
     One write fills both, so each day lands in exactly one. Returns a row per broken rule.
     """
-    screened = quality.with_broken_rules(daily).selectExpr(
-        "*", "IF(size(rules) = 0, 'clean', 'quarantine') AS verdict"
-    )
+    verdict = F.when(F.array_size("rules") == 0, "clean").otherwise("quarantine")
+    screened = quality.with_broken_rules(daily).withColumn("verdict", verdict)
     written = warehouse.write_report("screened_days", screened, split_by="verdict")
-    quarantine = written.where("verdict = 'quarantine'")
-    return quarantine.selectExpr(*schemas.DAY_KEY, "explode(rules) AS rule")
+    quarantine = written.where(F.col("verdict") == "quarantine")
+    return quarantine.select(*schemas.DAY_KEY, F.explode("rules").alias("rule"))
 
 
 def monthly_summary_table(warehouse: Warehouse) -> KeyedTable:
@@ -60,33 +61,35 @@ def monthly_summary_table(warehouse: Warehouse) -> KeyedTable:
 
 def moving_stats_table(warehouse: Warehouse) -> KeyedTable:
     """The stored form of the trailing statistics."""
-    by_date = warehouse.by_period("date")
+    by_date = warehouse.by_period(F.col("date"))
     return warehouse.table("moving_stats", schemas.MOVING_STATS, schemas.DAY_KEY, by_date)
 
 
 def update_monthly_summary(
-    warehouse: Warehouse, daily: DataFrame, winners: DataFrame, locations: DataFrame
+    warehouse: Warehouse, daily: DataFrame, batches: DataFrame, locations: DataFrame
 ) -> DataFrame:
-    """Bring the stored summary of ``daily`` to its state after upserting ``winners``.
+    """Bring the stored summary of ``daily`` to its state after upserting ``batches``.
 
     Returns the whole stored summary with each month's ``change``.
     """
     table = monthly_summary_table(warehouse)
     table.recover()
-    changes = checkpointed(upsert.restated_months(table.read(), daily, winners, locations))
+    rows = accepted_rows(batches)
+    changes = checkpointed(restatements.restated_months(table.read(), daily, rows, locations))
     table.merge(changes)
-    marks = changes.selectExpr(*schemas.MONTH_KEY, "change")
+    marks = changes.select(*schemas.MONTH_KEY, "change")
     marked = table.read().join(marks, list(schemas.MONTH_KEY), "left")
-    return marked.selectExpr(*table.columns, "coalesce(change, 'unchanged') AS change")
+    return marked.select(*table.columns, "change").fillna({"change": "unchanged"})
 
 
 def update_moving_stats(
-    warehouse: Warehouse, daily: DataFrame, winners: DataFrame, locations: DataFrame
+    warehouse: Warehouse, daily: DataFrame, batches: DataFrame, locations: DataFrame
 ) -> DataFrame:
-    """Bring the stored statistics of ``daily`` to their state after upserting ``winners``.
+    """Bring the stored statistics of ``daily`` to their state after upserting ``batches``.
 
     Returns the rows that were merged in.
     """
-    changes = checkpointed(upsert.restated_moving_stats(daily, winners, locations))
+    rows = accepted_rows(batches)
+    changes = checkpointed(restatements.restated_moving_stats(daily, rows, locations))
     moving_stats_table(warehouse).merge(changes)
     return changes

@@ -8,58 +8,55 @@ country's months. Spark sums that system from all locations; it is then solved e
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.dates import year_and_month
-from skyledger.functions.text import exprs
+from skyledger.functions.dates import month_start, year_and_month
 from skyledger.models.month_matrix import sum_outer_products, to_dense
 from skyledger.operators.monthly import monthly_means
 from skyledger.operators.views import with_location
 from skyledger.sources.scratch import checkpointed
 
+_LEVELS = "label STRING, month_index INT, locations BIGINT, plain_mean DOUBLE, level DOUBLE"
+
 
 def country_temperature_index(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Per country and month: the ``plain_mean`` and the fitted level, ``adjusted_mean``.
 
     Among locations connected through shared months, the offsets sum to zero.
     """
-    cells = "sort_array(collect_list(struct(month_index, mean_temp))) AS cells"
     per_location = (
         monthly_means(daily)
         .groupBy("location_id")
-        .agg(*exprs(cells, "avg(mean_temp) AS own_mean", "INT(count(*)) AS own_months"))
+        .agg(
+            F.collect_list(F.struct("month_index", "mean_temp")).alias("cells"),
+            F.avg("mean_temp").alias("own_mean"),
+            F.count("*").cast("int").alias("own_months"),
+        )
     )
-    countries = locations.where("country IS NOT NULL")
-    series = checkpointed(with_location(per_location, countries, "country AS label"))
+    countries = locations.where(F.isnotnull("country"))
+    series = checkpointed(with_location(per_location, countries, F.col("country").alias("label")))
 
+    weights = F.array_repeat(1 / F.sqrt("own_months"), "own_months")
     overlap = sum_outer_products(
-        series.selectExpr(
-            "label",
-            "cells.month_index AS months",
-            "array_repeat(1 / sqrt(own_months), own_months) AS values",
-        )
+        series.withColumns({"months": F.col("cells.month_index"), "values": weights})
     )
     months = (
-        series.selectExpr("* EXCEPT (cells)", "inline(cells)")
+        series.select("label", "own_mean", "own_months", F.inline("cells"))
         .groupBy("label", "month_index")
         .agg(
-            *exprs(
-                "count(*) AS locations",
-                "avg(mean_temp) AS plain_mean",
-                "sum(mean_temp - own_mean) AS departure",
-                "sum(own_mean / own_months) AS anchor",
-            )
-        )
-    )
-    solved = (
-        months.groupBy("label")
-        .cogroup(overlap.groupBy("label"))
-        .applyInPandas(
-            _solve_levels,
-            "label STRING, month_index INT, locations BIGINT, plain_mean DOUBLE, level DOUBLE",
+            F.count("*").alias("locations"),
+            F.avg("mean_temp").alias("plain_mean"),
+            F.sum(F.col("mean_temp") - F.col("own_mean")).alias("departure"),
+            F.sum(F.col("own_mean") / F.col("own_months")).alias("anchor"),
         )
     )
-    return solved.selectExpr(
-        "label AS country", *year_and_month(), "locations", "plain_mean", "level AS adjusted_mean"
+    systems = months.groupBy("label").cogroup(overlap.groupBy("label"))
+    return systems.applyInPandas(_solve_levels, _LEVELS).select(
+        F.col("label").alias("country"),
+        *year_and_month(month_start(F.col("month_index"))),
+        "locations",
+        "plain_mean",
+        F.col("level").alias("adjusted_mean"),
     )
 
 

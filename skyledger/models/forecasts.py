@@ -5,29 +5,20 @@ A forecast sees only the location, the calendar and earlier days.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import rounded
-from skyledger.functions.text import double, exprs, listed
+from skyledger.functions.numbers import is_finite, rounded
+from skyledger.functions.windows import by_day_number, on_previous_day
 from skyledger.models.regression import LinearModel
-from skyledger.models.seasons import curve_on, seasonal_curve
-from skyledger.operators.quality import on_previous_day
-from skyledger.operators.spells import WET_DAY
-from skyledger.operators.views import BY_DATE
+from skyledger.models.seasons import curve_value, seasonal_curve
+from skyledger.operators.spells import is_wet
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import checkpointed
 
 CUT_OFF = dt.date(2026, 1, 1)
 
 _RECENT_DAYS = 7
-# Each feature is a distance from the previous day's temperature, and 0 where unknown.
-_PULLS = {
-    "to_season": f"{curve_on('date')} - previous_temp",
-    "to_recent": "recent_temp - previous_temp",
-    "to_recent_without_season": "IF(mean_level IS NULL, recent_temp - previous_temp, 0)",
-    "to_midpoint": "previous_midpoint - previous_temp",
-}
-
 # How many days of evidence the coarser estimate is worth beside a location's own.
 _PRIOR_DAYS = 20
 
@@ -39,26 +30,34 @@ def temperature_forecast(daily: DataFrame, cut_off: dt.date = CUT_OFF) -> DataFr
     previous day lay from the location's seasonal curve, from its recent mean and from its
     own midpoint of maximum and minimum, which exposes spikes.
     """
-    past = daily.where(f"date < DATE '{cut_off}'")
+    date, previous, pulls = F.col("date"), F.col("previous_temp"), _pulls()
+    past = daily.where(date < cut_off)
     curves = checkpointed(seasonal_curve(past))
-    model = LinearModel.fit(_temperature_examples(past, curves), list(_PULLS), "change")
+    training = _after_known_days(past, curves).withColumns(
+        {**pulls, "change": F.col("temp_mean") - previous}
+    )
+    model = LinearModel.fit(training, list(pulls), "change")
 
-    lead_in = daily.where(f"date >= date_sub(DATE '{cut_off}', {_RECENT_DAYS})")
-    ahead = _temperature_examples(lead_in, curves).where(f"date >= DATE '{cut_off}'")
-    return ahead.selectExpr(
+    lead_in = daily.where(date >= cut_off - dt.timedelta(_RECENT_DAYS))
+    ahead = _after_known_days(lead_in, curves).where(date >= cut_off).withColumns(pulls)
+    return ahead.select(
         *DAY_KEY,
-        "previous_temp",
-        "temp_mean AS actual_temp",
-        f"previous_temp + {rounded(model.prediction, 4)} AS predicted_temp",
+        previous,
+        F.col("temp_mean").alias("actual_temp"),
+        (previous + rounded(model.prediction(), 4)).alias("predicted_temp"),
     )
 
 
 def temperature_errors(forecast: DataFrame) -> DataFrame:
     """The forecast's root mean squared error beside that of repeating the previous day."""
-    return forecast.selectExpr(
-        "count(actual_temp) AS tested",
-        "sqrt(avg(power(predicted_temp - actual_temp, 2))) AS model_error",
-        "sqrt(avg(power(previous_temp - actual_temp, 2))) AS baseline_error",
+
+    def rmse(guess: str) -> Column:
+        return F.sqrt(F.avg((F.col(guess) - F.col("actual_temp")) ** 2))
+
+    return forecast.agg(
+        F.count("actual_temp").alias("tested"),
+        rmse("predicted_temp").alias("model_error"),
+        rmse("previous_temp").alias("baseline_error"),
     )
 
 
@@ -69,79 +68,105 @@ def wet_day_forecast(daily: DataFrame, cut_off: dt.date = CUT_OFF) -> DataFrame:
     Thin evidence is shrunk to the location's chain over the whole year, and that to the
     chain of all locations, which also serves locations unseen in training.
     """
-    # One counter per calendar month and state of the previous day.
-    slot = "(month(date) - 1) * 2 + INT(previous_wet)"
-    totals = {"days": "sum(IF({}, days, 0))", "wet_days": "sum(IF({}, wet_days, 0))"}
-    by_state = (
-        f"array({total.format('slot % 2 = 0')}, {total.format('slot % 2 = 1')}) AS {name}"
-        for name, total in totals.items()
-    )
-    chains = checkpointed(
-        _transitions(daily.where(f"date < DATE '{cut_off}'"))
-        .groupBy("location_id", *exprs(f"{slot} AS slot"))
-        .agg(*exprs("count(actual_wet) AS days", "count_if(actual_wet) AS wet_days"))
-        .groupBy("location_id")
-        .agg(
-            *exprs(
-                "map_from_entries(collect_list(struct(slot, struct(days, wet_days)))) AS slots",
-                *by_state,
-            )
-        )
-    )
-    pooled = chains.selectExpr(
-        *(f"coalesce((sum(wet_days[{s}]) + 1) / (sum(days[{s}]) + 2), 0.5D)" for s in (0, 1))
-    ).first()
-
-    def shrunk(wet_days: str, days: str, prior: str) -> str:
-        return (
-            f"(coalesce({wet_days}, 0) + {_PRIOR_DAYS} * {prior}) "
-            f"/ (coalesce({days}, 0) + {_PRIOR_DAYS})"
-        )
+    date, previous_wet = F.col("date"), F.col("previous_wet")
+    chains = checkpointed(_chains(_transitions(daily.where(date < cut_off))))
+    pooled = chains.agg(*map(_pooled_chance, ("after_wet", "after_dry"))).first()
 
-    state = "[INT(previous_wet)]"
-    everywhere = f"array({listed(map(double, pooled))}){state}"
-    all_year = shrunk(f"wet_days{state}", f"days{state}", everywhere)
-    this_month = shrunk(f"slots[{slot}].wet_days", f"slots[{slot}].days", all_year)
+    all_year = F.when(previous_wet, _shrunk(F.col("after_wet"), pooled.after_wet)).otherwise(
+        _shrunk(F.col("after_dry"), pooled.after_dry)
+    )
+    this_month = _shrunk(F.try_element_at("by_situation", _situation()), all_year)
     return (
-        _transitions(daily.where(f"date >= date_sub(DATE '{cut_off}', 1)"))
+        _transitions(daily.where(date >= cut_off - dt.timedelta(1)))
         .join(chains, "location_id", "left")
-        .selectExpr(*DAY_KEY, "previous_wet", "actual_wet", f"{this_month} AS wet_probability")
+        .select(*DAY_KEY, "previous_wet", "actual_wet", this_month.alias("wet_probability"))
     )
 
 
 def wet_day_errors(forecast: DataFrame) -> DataFrame:
     """The forecast's Brier score beside that of always predicting the share of wet days."""
-    return forecast.selectExpr(
-        "count(actual_wet) AS tested",
-        "avg(power(wet_probability - INT(actual_wet), 2)) AS model_error",
-        "var_pop(INT(actual_wet)) AS baseline_error",
+    wet = F.col("actual_wet").cast("double")
+    return forecast.agg(
+        F.count(wet).alias("tested"),
+        F.avg((F.col("wet_probability") - wet) ** 2).alias("model_error"),
+        F.var_pop(wet).alias("baseline_error"),
     )
 
 
-def _temperature_examples(daily: DataFrame, curves: DataFrame) -> DataFrame:
-    recent = f"({BY_DATE} RANGE BETWEEN {_RECENT_DAYS} PRECEDING AND 1 PRECEDING)"
-    days = daily.selectExpr(*DAY_KEY, "temp_mean", "(temp_max + temp_min) / 2 AS midpoint")
+def _after_known_days(daily: DataFrame, curves: DataFrame) -> DataFrame:
+    """The days that follow a known temperature, with what was known by then."""
+    recent = by_day_number().rangeBetween(-_RECENT_DAYS, -1)
     return (
-        days.selectExpr(
+        daily.withColumn("midpoint", (F.col("temp_max") + F.col("temp_min")) / 2)
+        .select(
             *DAY_KEY,
             "temp_mean",
-            f"{on_previous_day('temp_mean')} AS previous_temp",
-            f"{on_previous_day('midpoint')} AS previous_midpoint",
-            f"avg(temp_mean) OVER {recent} AS recent_temp",
+            on_previous_day("temp_mean").alias("previous_temp"),
+            on_previous_day("midpoint").alias("previous_midpoint"),
+            F.avg("temp_mean").over(recent).alias("recent_temp"),
         )
-        .where("previous_temp IS NOT NULL")
+        .where(F.isnotnull("previous_temp"))
         .join(curves, "location_id", "left")
-        .selectExpr(
-            "*",
-            "temp_mean - previous_temp AS change",
-            *(f"coalesce({pull}, 0) AS {name}" for name, pull in _PULLS.items()),
-        )
     )
 
 
+def _pulls() -> dict[str, Column]:
+    """The features: distances from the previous day's temperature, 0 where unknown."""
+
+    def towards(level: Column) -> Column:
+        return F.zeroifnull(F.nanvl(level - F.col("previous_temp"), F.lit(0.0)))
+
+    def if_finite(name: str) -> Column:
+        return F.when(is_finite(F.col(name)), F.col(name))
+
+    to_recent = towards(if_finite("recent_temp"))
+    return {
+        "to_season": towards(curve_value()),
+        "to_recent": to_recent,
+        "to_recent_without_season": F.when(F.isnull("mean_level"), to_recent).otherwise(0.0),
+        "to_midpoint": towards(if_finite("previous_midpoint")),
+    }
+
+
 def _transitions(daily: DataFrame) -> DataFrame:
     return (
-        daily.selectExpr(*DAY_KEY, f"{WET_DAY} AS actual_wet")
-        .selectExpr("*", f"{on_previous_day('actual_wet')} AS previous_wet")
-        .where("previous_wet IS NOT NULL")
+        daily.select(*DAY_KEY, is_wet().alias("actual_wet"))
+        .withColumn("previous_wet", on_previous_day("actual_wet"))
+        .where(F.isnotnull("previous_wet"))
+    )
+
+
+def _situation() -> Column:
+    """The calendar month and the state of the previous day, as one number."""
+    return 2 * F.month("date") + F.col("previous_wet").cast("int")
+
+
+def _chains(transitions: DataFrame) -> DataFrame:
+    """One row per location with tallies of ``days`` and ``wet_days``."""
+
+    def tally(condition: Column) -> Column:
+        sums = (F.sum(F.when(condition, F.col(name))).alias(name) for name in ("days", "wet_days"))
+        return F.struct(*sums)
+
+    entry = F.struct("situation", F.struct("days", "wet_days"))
+    return (
+        transitions.groupBy("location_id", "previous_wet", _situation().alias("situation"))
+        .agg(F.count("actual_wet").alias("days"), F.count_if("actual_wet").alias("wet_days"))
+        .groupBy("location_id")
+        .agg(
+            F.map_from_entries(F.collect_list(entry)).alias("by_situation"),
+            tally(F.col("previous_wet")).alias("after_wet"),
+            tally(~F.col("previous_wet")).alias("after_dry"),
+        )
     )
+
+
+def _pooled_chance(tally: str) -> Column:
+    """The share of wet days over all locations, one half without any evidence."""
+    share = (F.sum(f"{tally}.wet_days") + 1) / (F.sum(f"{tally}.days") + 2)
+    return F.coalesce(share, F.lit(0.5)).alias(tally)
+
+
+def _shrunk(tally: Column, prior: Column | float) -> Column:
+    wet_days = F.zeroifnull(tally["wet_days"]) + _PRIOR_DAYS * prior
+    return wet_days / (F.zeroifnull(tally["days"]) + _PRIOR_DAYS)

@@ -2,20 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.models.forecasts import CUT_OFF
 from skyledger.models.regression import LinearModel
-from skyledger.operators.spells import WET_DAY
+from skyledger.operators.spells import is_wet
 from skyledger.schemas import DAY_KEY
 
-_FEATURES = {
-    "daily_range": "abs(temp_max - temp_min)",
-    "is_wet": f"IF({WET_DAY}, 1D, 0D)",
-    "known_humidity": "IF(humidity BETWEEN 0 AND 100, humidity, 0D)",
-    "lacks_humidity": "IF(humidity BETWEEN 0 AND 100, 0D, 1D)",
-}
-
 
 def impute_temp_mean(daily: DataFrame, cut_off: dt.date = CUT_OFF) -> DataFrame:
     """Estimates for days without a mean ('filled') and for held-out later days ('test').
@@ -23,28 +17,38 @@ def impute_temp_mean(daily: DataFrame, cut_off: dt.date = CUT_OFF) -> DataFrame:
     The model learns how far the mean lies from the ``midpoint`` of maximum and minimum. It
     trains on days before ``cut_off`` whose mean lies between the two, which leaves out spikes.
     """
-    days = daily.where("temp_max IS NOT NULL AND temp_min IS NOT NULL").selectExpr(
-        "*",
-        "(temp_max + temp_min) / 2 AS midpoint",
-        *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
-    )
-    training = days.where(f"date < DATE '{cut_off}' AND temp_mean BETWEEN temp_min AND temp_max")
-    model = LinearModel.fit(
-        training.selectExpr("*", "temp_mean - midpoint AS lean"), list(_FEATURES), "lean"
+    low, mean, high, midpoint = map(F.col, ("temp_min", "temp_mean", "temp_max", "midpoint"))
+    features, is_past = _features(), F.col("date") < cut_off
+    days = daily.where(low.isNotNull() & high.isNotNull()).withColumns(
+        {"midpoint": (high + low) / 2, **features}
     )
-    return days.where(f"temp_mean IS NULL OR date >= DATE '{cut_off}'").selectExpr(
+    training = days.where(is_past & mean.between(low, high)).withColumn("lean", mean - midpoint)
+    model = LinearModel.fit(training, list(features), "lean")
+    return days.where(mean.isNull() | ~is_past).select(
         *DAY_KEY,
-        "IF(temp_mean IS NULL, 'filled', 'test') AS role",
-        "temp_mean AS actual_temp",
-        f"midpoint + {model.prediction} AS estimated_temp",
-        "midpoint",
+        F.when(mean.isNull(), "filled").otherwise("test").alias("role"),
+        mean.alias("actual_temp"),
+        (midpoint + model.prediction()).alias("estimated_temp"),
+        midpoint,
     )
 
 
 def imputation_errors(estimates: DataFrame) -> DataFrame:
     """The mean absolute error on the held-out days beside that of the midpoint."""
-    return estimates.selectExpr(
-        "count(actual_temp) AS tested",
-        "avg(abs(estimated_temp - actual_temp)) AS model_error",
-        "avg(abs(midpoint - actual_temp)) AS baseline_error",
+    actual = F.col("actual_temp")
+    return estimates.agg(
+        F.count(actual).alias("tested"),
+        F.avg(F.abs(F.col("estimated_temp") - actual)).alias("model_error"),
+        F.avg(F.abs(F.col("midpoint") - actual)).alias("baseline_error"),
     )
+
+
+def _features() -> dict[str, Column]:
+    """None of them is null, so a day that lacks further measures still gets an estimate."""
+    humidity = F.when(F.col("humidity").between(0, 100), F.col("humidity"))
+    return {
+        "daily_range": F.abs(F.col("temp_max") - F.col("temp_min")),
+        "is_wet": F.when(is_wet(), 1.0).otherwise(0.0),
+        "known_humidity": F.zeroifnull(humidity),
+        "lacks_humidity": humidity.isNull().cast("double"),
+    }

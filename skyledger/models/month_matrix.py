@@ -5,8 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.text import exprs
+_PRODUCTS = "label STRING, row_month INT, column_month INT, part DOUBLE"
 
 
 def sum_outer_products(series: DataFrame) -> DataFrame:
@@ -18,10 +19,8 @@ def sum_outer_products(series: DataFrame) -> DataFrame:
     their sums, so a label may hold any share of the locations.
     """
     blocks = series.select("label", "months", "values").sortWithinPartitions("label")
-    partial = blocks.mapInPandas(
-        _block_products, "label STRING, row_month INT, column_month INT, part DOUBLE"
-    )
-    return partial.groupBy("label", "row_month", "column_month").agg(*exprs("sum(part) AS total"))
+    partial = blocks.mapInPandas(_block_products, _PRODUCTS)
+    return partial.groupBy("label", "row_month", "column_month").agg(F.sum("part").alias("total"))
 
 
 def to_dense(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

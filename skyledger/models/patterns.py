@@ -6,9 +6,10 @@ eigenvectors are the patterns.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.text import double, exprs, listed
+from skyledger.functions.numbers import array_sum
 from skyledger.models.month_matrix import sum_outer_products, to_dense
 from skyledger.operators.monthly import monthly_anomalies
 from skyledger.sources.scratch import checkpointed
@@ -25,25 +26,35 @@ def anomaly_patterns(daily: DataFrame, patterns: int = 3) -> DataFrame:
     series = checkpointed(
         monthly_anomalies(daily)
         .groupBy("location_id")
-        .agg(*exprs("sort_array(collect_list(struct(month_index, anomaly))) AS cells"))
-        .selectExpr("location_id", "cells.month_index AS months", "cells.anomaly AS values")
+        .agg(F.sort_array(F.collect_list(F.struct("month_index", "anomaly"))).alias("cells"))
+        .withColumns({"months": F.col("cells.month_index"), "values": F.col("cells.anomaly")})
+        .drop("cells")
     )
-    gram = sum_outer_products(series.selectExpr("*", "'all' AS label"))
+    gram = sum_outer_products(series.withColumn("label", F.lit("all")))
     months, matrix = to_dense(gram.toArrow().to_pandas())
 
-    loadings = []
-    for number, (share, vector) in enumerate(_leading(matrix, patterns), start=1):
-        weights = np.zeros(months[-1] - months[0] + 1)
-        weights[months - months[0]] = vector
-        weight = f"coalesce(get(array({listed(map(double, weights))}), month - {months[0]}), 0)"
-        products = f"zip_with(months, values, (month, value) -> value * {weight})"
-        loadings.append(
-            f"struct({number} AS pattern, aggregate({products}, 0D, (a, b) -> a + b) AS loading, "
-            f"{double(share)} AS explained_share)"
+    loadings = [
+        F.struct(
+            F.lit(number).alias("pattern"),
+            _loading(months, vector).alias("loading"),
+            F.lit(share).alias("explained_share"),
         )
+        for number, (share, vector) in enumerate(_leading(matrix, patterns), start=1)
+    ]
     if not loadings:
         return daily.sparkSession.createDataFrame([], _SCHEMA)
-    return series.selectExpr("location_id", f"inline(array({listed(loadings)}))")
+    return series.select("location_id", F.inline(F.array(*loadings)))
+
+
+def _loading(months: np.ndarray, vector: np.ndarray) -> Column:
+    """A series times the vector, which has one weight for each of the sorted months."""
+    first = int(months[0])
+    dense = np.zeros(months[-1] - first + 1)
+    dense[months - first] = vector
+    weights = F.lit(dense)
+    return array_sum(
+        F.zip_with("months", "values", lambda month, value: value * F.get(weights, month - first))
+    )
 
 
 def _leading(gram: np.ndarray, count: int) -> list[tuple[float, np.ndarray]]:

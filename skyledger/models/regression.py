@@ -1,63 +1,24 @@
-"""Ordinary least squares for any number of groups at once, in one aggregation."""
+"""Ordinary least squares for any number of groups at once, in one aggregation.
+
+Spark reduces each group to its means and covariances, so only those are shuffled. What is
+left per group is a system of a few equations.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.text import double, exprs
+from skyledger.functions.numbers import added, is_finite
 
 # A feature that keeps less than this share of its mean square adds nothing to the others.
 _COLLINEAR = 1e-12
 
 
-def least_squares(
-    rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group: ``n``, ``intercept``, a coefficient named after each feature, and ``rmse``.
-
-    Features and target must be finite numbers. Only their moments are shuffled. The normal
-    equations are then solved within each group's row by the sweep operator (Goodnight, 1979).
-    A constant or redundant feature gets the coefficient 0.
-    """
-    return solve(rows.groupBy(*by).agg(*exprs(*moments(features, target))), features, by)
-
-
-def moments(features: Sequence[str], target: str) -> list[str]:
-    """The aggregates that ``solve`` needs, for callers that add aggregates of their own."""
-    names = [*features, target]
-    covariances = (
-        (f"var_pop({a})" if i == j else f"avg({a} * {b}) - avg({a}) * avg({b})") + f" AS {_at(i, j)}"
-        for (i, a), (j, b) in combinations_with_replacement(enumerate(names), 2)
-    )
-    return [
-        "count(*) AS n",
-        *(f"avg({name}) AS mean_{i}" for i, name in enumerate(names)),
-        *(f"var_pop({f}) + avg({f}) * avg({f}) AS square_{i}" for i, f in enumerate(features)),
-        *covariances,
-    ]
-
-
-def solve(system: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Turn aggregated ``moments`` into the result of ``least_squares``."""
-    target = len(features)
-    cells = list(combinations_with_replacement(range(target + 1), 2))
-    carried = [name for name in system.columns if not name.startswith("cov_")]
-    for k in range(target):
-        inverse = f"IF({_at(k, k)} > {_COLLINEAR} * square_{k}, 1 / {_at(k, k)}, 0)"
-        swept = (f"{_swept(i, j, k, inverse)} AS {_at(i, j)}" for i, j in cells)
-        system = system.selectExpr(*carried, *swept)
-    explained = " + ".join(f"{_at(i, target)} * mean_{i}" for i in range(target))
-    return system.selectExpr(
-        *by,
-        "n",
-        f"mean_{target} - ({explained}) AS intercept",
-        *(f"{_at(i, target)} AS {feature}" for i, feature in enumerate(features)),
-        f"sqrt(greatest({_at(target, target)}, 0)) AS rmse",
-    )
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """One linear model over all rows."""
@@ -68,27 +29,70 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], target: str) -> "LinearModel":
         """Fit on the rows whose values are all finite; without any, the model predicts 0."""
-        usable = rows.where(f"abs({' + '.join([*features, target])}) < DOUBLE('inf')")
-        fitted = least_squares(usable, features, target).first()
+        usable = rows.where(is_finite(added(map(F.col, (*features, target)))))
+        system = usable.agg(*moments(features, target)).first()
+        if not system.n:
+            return cls(0.0, dict.fromkeys(features, 0.0))
+        (fitted,) = _fit(np.array([system.means]), np.array([system.covariances]))
         # Dropping the last digits hides the order of summation, so reruns predict alike.
-        intercept, *weights = (round(fitted[name] or 0.0, 6) for name in ("intercept", *features))
+        intercept, *weights, _ = fitted.round(6).tolist()
         return cls(intercept, dict(zip(features, weights)))
 
-    @property
-    def prediction(self) -> str:
+    def prediction(self) -> Column:
         """The model as an expression over its feature columns."""
-        terms = (f"{double(weight)} * {feature}" for feature, weight in self.weights.items())
-        return f"({' + '.join([double(self.intercept), *terms])})"
+        return self.intercept + added(weight * F.col(name) for name, weight in self.weights.items())
+
+
+def least_squares(
+    rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: ``n``, ``intercept``, a coefficient named after each feature, and ``rmse``.
 
+    Features and target must be finite numbers. A constant or redundant feature gets the
+    coefficient 0.
+    """
+    return solve(rows.groupBy(*by).agg(*moments(features, target)), features, by)
 
-def _at(i: int, j: int) -> str:
-    return f"cov_{min(i, j)}_{max(i, j)}"
+
+def moments(features: Sequence[str], target: str) -> list[Column]:
+    """The aggregates that ``solve`` needs, for callers that add aggregates of their own."""
+    values = [F.col(name) for name in (*features, target)]
+    means = [F.avg(value) for value in values]
+    covariances = (
+        F.var_pop(values[i]) if i == j else F.avg(values[i] * values[j]) - means[i] * means[j]
+        for i, j in combinations_with_replacement(range(len(values)), 2)
+    )
+    return [
+        F.count("*").alias("n"),
+        F.array(*means).alias("means"),
+        F.array(*covariances).alias("covariances"),
+    ]
 
 
-def _swept(i: int, j: int, k: int, inverse: str) -> str:
-    """Cell (i, j) of a symmetric matrix after sweeping on pivot k."""
-    if i == j == k:
-        return f"-{inverse}"
-    if k in (i, j):
-        return f"{_at(i, j)} * {inverse}"
-    return f"{_at(i, j)} - {_at(i, k)} * {_at(k, j)} * {inverse}"
+def solve(system: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Turn aggregated ``moments`` into the result of ``least_squares``."""
+    names = ["intercept", *features, "rmse"]
+
+    @F.pandas_udf(", ".join(f"{name} DOUBLE" for name in names))
+    def fit(means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(_fit(np.stack(means.array), np.stack(covariances.array)), columns=names)
+
+    return system.withColumn("fit", fit("means", "covariances")).select(*by, "n", "fit.*")
+
+
+def _fit(means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
+    """Intercept, coefficients and rmse of many groups, by Gauss-Jordan elimination in step."""
+    groups, size = means.shape
+    matrix = np.empty((groups, size, size))
+    rows, columns = np.triu_indices(size)
+    matrix[:, rows, columns] = matrix[:, columns, rows] = covariances
+    mean_squares = matrix.diagonal(axis1=1, axis2=2) + means**2
+    for feature in range(size - 1):
+        pivot = matrix[:, feature, feature]
+        informative = pivot > _COLLINEAR * mean_squares[:, feature]
+        pivot_row = matrix[:, feature] / np.where(informative, pivot, np.inf)[:, None]
+        matrix -= matrix[:, :, feature, None] * pivot_row[:, None, :]
+        matrix[:, feature] = pivot_row
+    weights = matrix[:, :-1, -1]
+    intercept = means[:, -1] - (weights * means[:, :-1]).sum(axis=1)
+    return np.column_stack([intercept, weights, np.sqrt(np.maximum(matrix[:, -1, -1], 0))])

@@ -1,37 +1,45 @@
 """A smooth annual temperature curve per location: a level and two harmonics."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import math
 
-from skyledger.functions.text import exprs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.numbers import added
 from skyledger.models import regression
 from skyledger.operators.views import temperatures
 
-HARMONICS = {"cos1": ("cos", 1), "sin1": ("sin", 1), "cos2": ("cos", 2), "sin2": ("sin", 2)}
-PHASE_ZERO = "DATE '2020-01-01'"
+PHASE_ZERO = dt.date(2020, 1, 1)
 YEAR_DAYS = 365.25
 
 
 def seasonal_curve(daily: DataFrame, min_days: int = 365) -> DataFrame:
     """The least-squares curve of each location with enough readings, in all twelve months."""
-    waves = (f"{_wave(name, 'date')} AS {name}" for name in HARMONICS)
-    months = "bit_count(bit_or(shiftleft(1, month(date)))) AS months"
+    waves = _waves()
+    # One bit per month counts them without the second shuffle of a distinct count.
+    months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month(date))")))
     system = (
         temperatures(daily)
-        .selectExpr("*", *waves)
+        .withColumns(waves)
         .groupBy("location_id")
-        .agg(*exprs(months, *regression.moments(list(HARMONICS), "temp_mean")))
-        .where(f"n >= {min_days} AND months = 12")
-    )
-    return regression.solve(system, list(HARMONICS), ["location_id"]).selectExpr(
-        "location_id", "n AS days", "intercept AS mean_level", *HARMONICS, "rmse"
+        .agg(months.alias("months"), *regression.moments(list(waves), "temp_mean"))
+        .where((F.col("n") >= min_days) & (F.col("months") == 12))
     )
+    curves = regression.solve(system, list(waves), ["location_id"])
+    return curves.withColumnsRenamed({"n": "days", "intercept": "mean_level"})
 
 
-def curve_on(date: str) -> str:
-    """The curve's value on a date, as an expression over the columns of ``seasonal_curve``."""
-    return "(mean_level + " + " + ".join(f"{n} * {_wave(n, date)}" for n in HARMONICS) + ")"
+def curve_value() -> Column:
+    """The curve's value on ``date``, as an expression over the columns of ``seasonal_curve``."""
+    return F.col("mean_level") + added(F.col(name) * wave for name, wave in _waves().items())
 
 
-def _wave(name: str, date: str) -> str:
-    function, cycles = HARMONICS[name]
-    return f"{function}({2 * cycles} * pi() / {YEAR_DAYS} * datediff({date}, {PHASE_ZERO}))"
+def _waves() -> dict[str, Column]:
+    angle = F.datediff("date", F.lit(PHASE_ZERO)) * (math.tau / YEAR_DAYS)
+    return {
+        "cos1": F.cos(angle),
+        "sin1": F.sin(angle),
+        "cos2": F.cos(2 * angle),
+        "sin2": F.sin(2 * angle),
+    }

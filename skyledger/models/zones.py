@@ -7,16 +7,13 @@ the zones independent of partitioning and row order.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.text import double, exprs, listed
+from skyledger.functions.numbers import array_sum, is_finite
 from skyledger.sources.scratch import checkpointed
 
-_PROFILE = {
-    f"{measure}_{month}": f"avg(IF(month = {month}, {measure}, NULL))"
-    for measure in ("temp_mean", "precipitation")
-    for month in range(1, 13)
-}
+_PROFILE_MEASURES = ("temp_mean", "precipitation")
 _SEEDINGS = 16
 _SETTLED_SHARE = 0.002
 _SCHEMA = "location_id BIGINT, zone INT, zone_size BIGINT, distance DOUBLE"
@@ -34,7 +31,7 @@ def climate_zones(daily: DataFrame, zones: int = 6, summary_rows: int = 4096) ->
 
     centres = _seed_centres(*_summary(profiles, count, spread, summary_rows), zones)
     while True:
-        zoned = profiles.selectExpr("*", f"{_nearest(centres)} AS zone")
+        zoned = profiles.withColumn("zone", _nearest(centres))
         sizes, means = _zone_means(zoned)
         if len(means) < zones and (outlier := _farthest(profiles, means)) is not None:
             centres = np.vstack([means, outlier])
@@ -42,43 +39,63 @@ def climate_zones(daily: DataFrame, zones: int = 6, summary_rows: int = 4096) ->
             break
         else:
             centres = means
-    return zoned.selectExpr(
+    return zoned.select(
         "location_id",
         "zone",
-        f"BIGINT(array({listed(sizes)})[zone]) AS zone_size",
-        f"sqrt({_squared_distance(f'{_matrix(means)}[zone]')}) AS distance",
+        F.get(F.lit(sizes), "zone").alias("zone_size"),
+        F.sqrt(_squared_distance(F.get(_matrix(means), "zone"))).alias("distance"),
     )
 
 
 def _standardized_profiles(daily: DataFrame) -> tuple[DataFrame, int, int]:
     """The profiles as arrays, their number and the number of dimensions that vary."""
+    raw = checkpointed(_full_profiles(daily))
+    stddev = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(0.0)
+    moments = sorted(
+        raw.select(F.posexplode("profile").alias("place", "value"))
+        .groupBy("place")
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), stddev.alias("stddev"))
+        .collect()
+    )
+    if not moments:
+        return raw, 0, 0
+    means = F.lit(np.array([_stable(row.mean) for row in moments]))
+    stddevs = F.lit(np.array([_stable(row.stddev) for row in moments]))
+
+    def score(value: Column, place: Column) -> Column:
+        return F.zeroifnull(F.try_divide(value - F.get(means, place), F.get(stddevs, place)))
+
+    profiles = raw.withColumn("profile", F.transform("profile", score))
+    return profiles, moments[0].n, sum(row.stddev > 0 for row in moments)
+
+
+def _full_profiles(daily: DataFrame) -> DataFrame:
+    month = F.col("month")
+    in_month = [month == number for number in range(1, 13)]
+    means = (
+        F.avg(F.when(condition, measure))
+        for measure in map(F.col, _PROFILE_MEASURES)
+        for condition in in_month
+    )
     # Rounding hides the order of summation, so that equal series get equal profiles.
-    means = (f"rint({mean} * 1e10) / 1e10 AS {name}" for name, mean in _PROFILE.items())
-    raw = checkpointed(
-        daily.selectExpr("*", "month(date) AS month")
+    return (
+        daily.withColumn("month", F.month("date"))
         .groupBy("location_id")
-        .agg(*exprs(*means))
-        .where(f"abs({' + '.join(_PROFILE)}) < DOUBLE('inf')")
+        .agg(F.array(*means).alias("profile"))
+        .where(F.forall("profile", is_finite))
+        .withColumn("profile", F.transform("profile", lambda mean: F.rint(mean * 1e10) / 1e10))
     )
-    scales = (f"struct(avg({n}), IF(min({n}) < max({n}), stddev_pop({n}), 0))" for n in _PROFILE)
-    count, *moments = raw.selectExpr("count(*)", *scales).first()
-    scores = [
-        f"({name} - {double(_stable(mean))}) / {double(_stable(stddev))}" if stddev else "0D"
-        for name, (mean, stddev) in zip(_PROFILE, moments)
-    ]
-    profiles = raw.selectExpr("location_id", f"array({listed(scores)}) AS profile")
-    return profiles, count, sum(1 for _, stddev in moments if stddev)
 
 
 def _summary(
     profiles: DataFrame, count: int, spread: int, rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """At most ``rows`` profiles with weights. Unusual ones are likelier to be drawn."""
-    squared_norm = "aggregate(profile, 0D, (total, score) -> total + score * score)"
-    uniform = "(xxhash64(location_id) / power(2, 64) + 0.5)"
+    squared_norm = array_sum(F.transform("profile", lambda score: score * score))
+    uniform = F.xxhash64("location_id") / 2.0**64 + 0.5
     drawn = (
-        profiles.selectExpr("*", f"1 + {squared_norm} / {max(spread, 1)} AS importance")
-        .selectExpr("*", f"{uniform} / importance AS ticket")
+        profiles.withColumn("importance", 1 + squared_norm / max(spread, 1))
+        .withColumn("ticket", uniform / F.col("importance"))
         .orderBy("ticket", "location_id")
         .limit(rows)
         .collect()
@@ -110,17 +127,22 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, zones: int) -> np.nda
     return min(attempts, key=lambda centres: _stable(weights @ distances(centres).min(axis=0)))
 
 
-def _zone_means(zoned: DataFrame) -> tuple[list[int], np.ndarray]:
+def _zone_means(zoned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Size and mean profile of each zone that has members."""
-    mean = listed(f"avg(profile[{place}])" for place in range(len(_PROFILE)))
-    found = sorted(zoned.groupBy("zone").agg(*exprs("count(*)", f"array({mean})")).collect())
-    return [size for _, size, _ in found], np.round([means for _, _, means in found], 10)
+    cells = (
+        zoned.select("zone", F.posexplode("profile").alias("place", "score"))
+        .groupBy("zone", "place")
+        .agg(F.count("*").alias("members"), F.avg("score").alias("mean"))
+        .toArrow()
+    )
+    table = cells.to_pandas().pivot(index="zone", columns="place")
+    return table["members"][0].to_numpy(), table["mean"].to_numpy().round(10)
 
 
 def _farthest(profiles: DataFrame, means: np.ndarray) -> list[float] | None:
     """The profile farthest from all means, to found a missing zone; None if all lie on one."""
-    gaps = profiles.selectExpr("*", f"-array_min({_distances(means)}) AS closeness")
-    row = gaps.where("closeness < -1e-16").orderBy("closeness", "location_id").first()
+    gaps = profiles.withColumn("gap", F.array_min(_distances(means)))
+    row = gaps.where(F.col("gap") > 1e-16).orderBy(F.desc("gap"), "location_id").first()
     return row and row.profile
 
 
@@ -128,7 +150,7 @@ def _settled(zoned: DataFrame, centres: np.ndarray, means: np.ndarray, count: in
     """Whether hardly any location is nearer to another zone's mean than to its own."""
     if np.allclose(centres, means, rtol=0, atol=1e-9):
         return True
-    return zoned.where(f"{_nearest(means)} != zone").count() <= _SETTLED_SHARE * count
+    return zoned.where(_nearest(means) != F.col("zone")).count() <= _SETTLED_SHARE * count
 
 
 def _stable(value: float) -> float:
@@ -136,19 +158,20 @@ def _stable(value: float) -> float:
     return float(f"{value:.11g}")
 
 
-def _matrix(rows: np.ndarray) -> str:
-    return f"array({listed(f'array({listed(map(double, row))})' for row in rows)})"
+def _matrix(rows: np.ndarray) -> Column:
+    return F.array(*map(F.lit, rows))
 
 
-def _squared_distance(centre: str) -> str:
-    squares = f"zip_with(profile, {centre}, (own, other) -> (own - other) * (own - other))"
-    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+def _squared_distance(centre: Column) -> Column:
+    return array_sum(F.zip_with("profile", centre, lambda own, other: (own - other) ** 2))
 
 
-def _distances(centres: np.ndarray) -> str:
-    return f"transform({_matrix(centres)}, centre -> {_squared_distance('centre')})"
+def _distances(centres: np.ndarray) -> Column:
+    return F.transform(_matrix(centres), _squared_distance)
 
 
-def _nearest(centres: np.ndarray) -> str:
-    numbered = f"transform({_distances(centres)}, (distance, place) -> struct(distance, place))"
-    return f"array_min({numbered}).place"
+def _nearest(centres: np.ndarray) -> Column:
+    numbered = F.transform(
+        _distances(centres), lambda distance, place: F.struct(distance, place.alias("place"))
+    )
+    return F.array_min(numbered)["place"]

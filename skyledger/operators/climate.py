@@ -1,12 +1,12 @@
-"""Climate statistics per location. Each needs one shuffle of the columns that it reads."""
+"""Climate statistics per location: periods, totals, yearly indices and records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.dates import calendar_day, month_index, year_and_month
-from skyledger.functions.numbers import FLOAT_NOISE, rounded
-from skyledger.functions.text import exprs, listed
-from skyledger.operators.spells import WET_DAY
-from skyledger.operators.views import SAME_CALENDAR_DAY, temperatures
+from skyledger.functions.dates import calendar_day, year_and_month
+from skyledger.functions.numbers import rounded
+from skyledger.functions.windows import EARLIER_ROWS, ROWS_SO_FAR, last_days
+from skyledger.operators.spells import is_wet
 from skyledger.schemas import DAY_KEY
 
 # Degrees Celsius: frost days fall below, summer days rise above, degree days count from.
@@ -22,237 +22,139 @@ RECORD_KINDS = {
     "windiest": ("wind_speed", 1),
 }
 
-_LEAP_YEAR, _LEAP_YEAR_DAYS = 2000, 366
-
-
-def last_days(count: int) -> str:
-    """The frame of a date and the calendar days before it, which never reaches across gaps."""
-    return f"(PARTITION BY location_id ORDER BY date RANGE {count - 1} PRECEDING)"
+# A season that normally gets less than this many mm a day has no meaningful percentage.
+_DRY_NORMAL = 0.001
+_YEAR_IN_STAMPS = 10_000
 
 
 def calendar_moving_stats(daily: DataFrame) -> DataFrame:
     """Trailing statistics over true 7-day and 30-day periods, with the values behind them."""
     week, month = last_days(7), last_days(30)
-    return daily.selectExpr(
+    return daily.select(
         *DAY_KEY,
-        f"avg(temp_mean) OVER {week} AS temp_mean_7d_avg",
-        f"avg(temp_mean) OVER {month} AS temp_mean_30d_avg",
-        f"sum(precipitation) OVER {week} AS precipitation_7d_sum",
-        f"count(temp_mean) OVER {week} AS temp_days_7d",
-        f"count(temp_mean) OVER {month} AS temp_days_30d",
+        F.avg("temp_mean").over(week).alias("temp_mean_7d_avg"),
+        F.avg("temp_mean").over(month).alias("temp_mean_30d_avg"),
+        F.sum("precipitation").over(week).alias("precipitation_7d_sum"),
+        F.count("temp_mean").over(week).alias("temp_days_7d"),
+        F.count("temp_mean").over(month).alias("temp_days_30d"),
     )
 
 
 def precipitation_year_to_date(daily: DataFrame) -> DataFrame:
     """Precipitation since New Year against the same point of the year directly before.
 
-    With dates as yyyymmdd numbers, "up to this day last year" is a frame that ends 10000
+    With dates as yyyymmdd stamps, "up to this day last year" is a frame that ends 10000
     earlier, whether or not that day is stored or even exists.
     """
-    this_year = "PARTITION BY location_id, year ORDER BY stamp ROWS UNBOUNDED PRECEDING"
+    this_year = Window.partitionBy("location_id", "year").orderBy("stamp").rowsBetween(*ROWS_SO_FAR)
     until_a_year_ago = (
-        "PARTITION BY location_id ORDER BY stamp "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 10000 PRECEDING"
+        Window.partitionBy("location_id")
+        .orderBy("stamp")
+        .rangeBetween(Window.unboundedPreceding, -_YEAR_IN_STAMPS)
     )
+    year, total, prior = F.col("year"), F.col("total"), F.col("prior")
+    ends_last_year = F.last(year).over(until_a_year_ago) == year - 1
     return (
-        daily.selectExpr(*DAY_KEY, "precipitation")
-        .repartition("location_id")
-        .selectExpr("*", "year(date) AS year", f"year(date) * 10000L + {calendar_day()} AS stamp")
-        .selectExpr("*", f"sum(precipitation) OVER ({this_year}) AS total")
-        .selectExpr(
-            "*",
-            f"IF(last(year) OVER ({until_a_year_ago}) = year - 1, "
-            f"last(total) OVER ({until_a_year_ago}), NULL) AS prior",
-        )
-        .selectExpr(
+        daily.repartition("location_id")
+        .withColumn("year", F.year("date"))
+        .withColumn("stamp", year.cast("long") * _YEAR_IN_STAMPS + calendar_day())
+        .withColumn("total", F.sum("precipitation").over(this_year))
+        .withColumn("prior", F.when(ends_last_year, F.last(total).over(until_a_year_ago)))
+        .select(
             *DAY_KEY,
-            f"{rounded('total')} AS ytd_precipitation",
-            f"{rounded('prior')} AS prior_ytd_precipitation",
-            f"{rounded('total - prior')} AS ytd_delta",
+            rounded(total).alias("ytd_precipitation"),
+            rounded(prior).alias("prior_ytd_precipitation"),
+            rounded(total - prior).alias("ytd_delta"),
         )
     )
 
 
 def precipitation_deficit(daily: DataFrame, min_days: int = 75, min_years: int = 3) -> DataFrame:
     """Mean precipitation of each three-month season as a percentage of that season's normal."""
-    season = "OVER (PARTITION BY location_id ORDER BY month_index RANGE 2 PRECEDING)"
-    same_season = "OVER (PARTITION BY location_id, month)"
-    return (
-        daily.where("precipitation IS NOT NULL")
-        .groupBy("location_id", *exprs(f"{month_index()} AS month_index"))
-        .agg(*exprs("sum(precipitation) AS total", "count(*) AS readings"))
-        .selectExpr(
-            "location_id",
-            *year_and_month(),
-            f"sum(readings) {season} AS days",
-            f"sum(total) {season} / sum(readings) {season} AS daily_precipitation",
-        )
-        .where(f"days >= {min_days}")
-        .selectExpr(
-            "*",
-            f"avg(daily_precipitation) {same_season} AS normal",
-            f"count(*) {same_season} AS years",
-        )
-        .selectExpr(
-            "*",
-            f"IF(years >= {min_years} AND normal >= 0.001, 100 * daily_precipitation / normal, NULL)"
-            " AS percent_of_normal",
-        )
-    )
-
-
-def anomaly_scores(
-    daily: DataFrame, reach_days: int = 7, min_peers: int = 30, extreme_from: float = 3
-) -> DataFrame:
-    """Score each temperature against those within ``reach_days`` calendar days, in any year.
-
-    The sliding frame runs over the moments of 366 calendar days rather than over readings.
-    Days near New Year are echoed beyond the other end of the year to close the circle.
-    """
-    place = f"dayofyear(make_date({_LEAP_YEAR}, month(date), day(date))) AS place"
-    calendar = (
-        temperatures(daily)
-        .repartition("location_id")
-        .groupBy("location_id", *exprs(place))
-        .agg(
-            *exprs(
-                "collect_list(struct(date, temp_mean)) AS readings",
-                "count(*) AS n",
-                "sum(temp_mean) AS total",
-                "sum(temp_mean * temp_mean) AS squares",
-                "min(temp_mean) AS lowest",
-                "max(temp_mean) AS highest",
-            )
-        )
-    )
-    echoed = calendar.selectExpr(
-        "*",
-        f"explode(array(place - {_LEAP_YEAR_DAYS}, place, place + {_LEAP_YEAR_DAYS})) AS position",
-    ).where(f"position BETWEEN {1 - reach_days} AND {_LEAP_YEAR_DAYS + reach_days}")
-    nearby = (
-        "OVER (PARTITION BY location_id ORDER BY position "
-        f"RANGE BETWEEN {reach_days} PRECEDING AND {reach_days} FOLLOWING)"
+    months = (
+        daily.where(F.isnotnull("precipitation"))
+        .groupBy("location_id", *year_and_month())
+        .agg(F.sum("precipitation").alias("total"), F.count("*").alias("readings"))
     )
-    pooled = echoed.selectExpr(
+    by_month = Window.partitionBy("location_id").orderBy(F.col("year") * 12 + F.col("month"))
+    season = by_month.rangeBetween(-2, Window.currentRow)
+    days = F.sum("readings").over(season)
+    seasons = months.select(
         "location_id",
-        "readings",
-        "position = place AS is_original",
-        f"sum(n) {nearby} AS peers",
-        f"sum(total) {nearby} AS total",
-        f"sum(squares) {nearby} AS squares",
-        f"min(lowest) {nearby} < max(highest) {nearby} AS varies",
-    ).where("is_original")
-    variance = "try_divide(greatest(squares - total * total / peers, 0), peers - 1)"
-    return (
-        pooled.selectExpr(
-            "location_id",
-            "inline(readings)",
-            "peers",
-            "total / peers AS peer_mean",
-            f"IF(varies AND peers >= {min_peers}, sqrt({variance}), NULL) AS spread",
-        )
-        .selectExpr("* EXCEPT (spread)", "try_divide(temp_mean - peer_mean, spread) AS z_score")
-        .selectExpr("*", f"({rounded('abs(z_score)', 6)} >= {extreme_from}) IS TRUE AS extreme")
-    )
-
-
-def robust_baseline(daily: DataFrame, sigmas: float = 3) -> DataFrame:
-    """Mean and spread per calendar month after discarding outliers until none remain.
-
-    A calendar month holds at most 31 values a year, so the clipping loop runs over an array
-    within its row and needs no further pass over the table. Every step but the last
-    discards a value, so the number of values bounds the steps.
-    """
-    mean = "aggregate(kept, 0D, (total, value) -> total + value) / size(kept)"
-    squares = "aggregate(kept, 0D, (total, value) -> total + (value - mean) * (value - mean))"
-    inliers = f"filter(kept, value -> abs(value - mean) <= {sigmas} * stddev + {FLOAT_NOISE})"
-    next_state = (
-        "struct(inliers AS kept, mean, stddev, size(inliers) IN (0, size(kept)) AS settled, "
-        "state.rounds + INT(size(inliers) < size(kept)) AS rounds)"
-    )
-    step = _let(
-        next_state,
-        kept="state.kept",
-        mean=mean,
-        stddev=f"sqrt({squares} / size(kept))",
-        inliers=inliers,
-    )
-    initial = "struct(readings AS kept, 0D AS mean, 0D AS stddev, false AS settled, 0 AS rounds)"
-    clipped = f"aggregate(readings, {initial}, (state, _) -> IF(state.settled, state, {step}))"
-    return (
-        temperatures(daily)
-        .groupBy("location_id", *exprs("month(date) AS month"))
-        .agg(*exprs("sort_array(collect_list(temp_mean)) AS readings"))
-        .selectExpr("*", f"inline(array({clipped}))")
-        .selectExpr(
-            "location_id",
-            "month",
-            "rounds",
-            "BIGINT(size(kept)) AS kept",
-            "BIGINT(size(readings) - size(kept)) AS discarded",
-            "mean AS baseline_temp",
-            "stddev AS baseline_stddev",
-        )
+        "year",
+        "month",
+        days.alias("days"),
+        (F.sum("total").over(season) / days).alias("daily_precipitation"),
+    ).where(F.col("days") >= min_days)
+
+    same_season = Window.partitionBy("location_id", "month")
+    normal, years = F.avg("daily_precipitation").over(same_season), F.count("*").over(same_season)
+    percent = 100 * F.col("daily_precipitation") / normal
+    return seasons.select(
+        "*",
+        normal.alias("normal"),
+        years.alias("years"),
+        F.when((years >= min_years) & (normal >= _DRY_NORMAL), percent).alias("percent_of_normal"),
     )
 
 
 def annual_climate_indices(daily: DataFrame) -> DataFrame:
     """The usual indices per location and year. A five-day sum belongs to its last day's year."""
     five_days = last_days(5)
-    days = daily.selectExpr(
-        "*",
-        f"IF(count(precipitation) OVER {five_days} = 5, sum(precipitation) OVER {five_days}, NULL)"
-        " AS five_day_sum",
-        f"temp_mean - {DEGREE_DAY_BASE} AS excess",
-    )
-    return days.groupBy("location_id", *exprs("year(date) AS year")).agg(
-        *exprs(
-            "count(*) AS days",
-            f"count_if(temp_min < {FROST_BELOW}) AS frost_days",
-            f"count_if(temp_max > {SUMMER_ABOVE}) AS summer_days",
-            f"count_if({WET_DAY}) AS wet_days",
-            "max(precipitation) AS max_1day_precipitation",
-            "max(five_day_sum) AS max_5day_precipitation",
-            "sum(IF(excess >= 0, 0, -excess)) AS heating_degree_days",
-            "sum(IF(excess <= 0, 0, excess)) AS cooling_degree_days",
-            "avg(humidity) AS avg_humidity",
-            "max(wind_speed) AS max_wind_speed",
+    complete = F.count("precipitation").over(five_days) == 5
+    excess = F.col("temp_mean") - DEGREE_DAY_BASE
+    return (
+        daily.withColumn("five_day_sum", F.when(complete, F.sum("precipitation").over(five_days)))
+        .groupBy("location_id", F.year("date").alias("year"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(F.col("temp_min") < FROST_BELOW).alias("frost_days"),
+            F.count_if(F.col("temp_max") > SUMMER_ABOVE).alias("summer_days"),
+            F.count_if(is_wet()).alias("wet_days"),
+            F.max("precipitation").alias("max_1day_precipitation"),
+            F.max("five_day_sum").alias("max_5day_precipitation"),
+            F.sum(_positive_part(-excess)).alias("heating_degree_days"),
+            F.sum(_positive_part(excess)).alias("cooling_degree_days"),
+            F.avg("humidity").alias("avg_humidity"),
+            F.max("wind_speed").alias("max_wind_speed"),
         )
     )
 
 
 def record_days(daily: DataFrame, min_years: int = 3) -> DataFrame:
-    """Days that strictly beat at least ``min_years`` earlier values of their calendar day."""
-    earlier = (
-        f"OVER ({SAME_CALENDAR_DAY} ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    standing, held_since, contenders = [], [], []
+    """Days that strictly beat at least ``min_years`` earlier values of their calendar day.
+
+    All kinds are tracked side by side in one sorted pass; only record days are unpivoted.
+    """
+    same_day = Window.partitionBy("location_id", "calendar_day").orderBy("date")
+    earlier = same_day.rowsBetween(*EARLIER_ROWS)
+    standing, broken = {}, {}
     for kind, (measure, sign) in RECORD_KINDS.items():
-        best = "max" if sign > 0 else "min"
-        beats = f"{sign} * {measure} > {sign} * {kind}"
-        sets = f"coalesce({beats}, {measure} IS NOT NULL)"
-        standing += [
-            f"{best}({measure}) {earlier} AS {kind}",
-            f"count({measure}) {earlier} AS {kind}_years",
-        ]
-        held_since.append(f"max(IF({sets}, date, NULL)) {earlier} AS {kind}_since")
-        contenders.append(
-            f"struct('{kind}' AS kind, {measure} AS value, {kind} AS previous_record, "
-            f"{kind}_since AS previous_date, {beats} AND {kind}_years >= {min_years} AS broken)"
+        value, record, years = F.col(measure), F.col(f"{kind}_record"), F.col(f"{kind}_years")
+        best, beats = (F.max, value > record) if sign > 0 else (F.min, value < record)
+        standing[f"{kind}_record"] = best(value).over(earlier)
+        standing[f"{kind}_years"] = F.count(value).over(earlier)
+
+        sets_record = F.coalesce(beats, value.isNotNull())
+        details = F.struct(
+            F.lit(kind).alias("kind"),
+            value.alias("value"),
+            record.alias("previous_record"),
+            F.max(F.when(sets_record, F.col("date"))).over(earlier).alias("previous_date"),
         )
+        broken[kind] = F.when(beats & (years >= min_years), details)
     return (
         daily.repartition("location_id")
-        .selectExpr("*", *standing)
-        .selectExpr("*", *held_since)
-        .where(" OR ".join(f"{contender}.broken" for contender in contenders))
-        .selectExpr(*DAY_KEY, f"inline(array({listed(contenders)}))")
-        .where("broken")
-        .drop("broken")
+        .withColumn("calendar_day", calendar_day())
+        .withColumns(standing)
+        .withColumns(broken)
+        .where(F.coalesce(*RECORD_KINDS).isNotNull())
+        .select(*DAY_KEY, F.explode(F.array(*RECORD_KINDS)).alias("record"))
+        .where(F.isnotnull("record"))
+        .select(*DAY_KEY, "record.*")
     )
 
 
-def _let(body: str, **bindings: str) -> str:
-    """Evaluate each binding once, in order, and name it for later bindings and the body."""
-    for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
+def _positive_part(value: Column) -> Column:
+    """The value, or 0 if it is negative. Unlike ``greatest``, this keeps a null."""
+    return F.when(value <= 0, 0.0).otherwise(value)

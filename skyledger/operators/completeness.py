@@ -1,86 +1,103 @@
-"""What is missing from the stored series, and what can be bridged."""
+"""What is missing from the stored series, what to request for it, and what can be bridged."""
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_index, month_start, year_and_month
-from skyledger.functions.text import exprs, listed
-from skyledger.operators.runs import HISTORY_START
-from skyledger.operators.views import BY_DATE
+from skyledger.functions.windows import by_date
+from skyledger.operators.runs import HISTORY_START, request_columns, requested_locations
 from skyledger.schemas import DAY_KEY, MEASURES
 
+# Days whose presence is packed into one long, leaving room to shift it by one.
 _BLOCK_DAYS = 62
 
 
-def series_gaps(daily: DataFrame, locations: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
-    """The runs of days without a row, from ``start`` to the latest date in the whole table.
-
-    Stored days cross the shuffle as one bit each. Only the days on which presence changes
-    are unpacked again.
-    """
-    end = daily.selectExpr("max(date)").first()[0]
+def series_gaps(
+    daily: DataFrame, locations: DataFrame, start: dt.date = HISTORY_START
+) -> DataFrame:
+    """The runs of days without a row, from ``start`` to the latest date in the whole table."""
+    end = daily.agg(F.max("date")).first()[0]
     period_days = (end - start).days + 1 if end else 0
 
-    offset = f"datediff(date, DATE '{start}')"
-    blocks = (
-        daily.where(f"date >= DATE '{start}'")
-        .groupBy("location_id", *exprs(f"INT({offset} DIV {_BLOCK_DAYS}) AS block"))
-        .agg(*exprs(f"bit_or(shiftleft(1L, {offset} % {_BLOCK_DAYS})) AS present"))
+    # Every listed location opens a gap on the first day, closed at once if that day is stored.
+    first_day = locations.select(
+        F.col("id").alias("location_id"), F.lit(0).alias("day"), F.lit(True).alias("opens")
     )
-    edges = (
-        blocks.selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS})) AS bit")
-        .where("getbit(present ^ shiftleft(present, 1), bit) = 1")
-        .selectExpr(
-            "location_id", f"block * {_BLOCK_DAYS} + bit AS day", "getbit(present, bit) = 0 AS opens"
-        )
-    )
-    # A gap opens on the first day, to be closed at once if that day is stored.
-    first_day = locations.selectExpr("id AS location_id", "0 AS day", "true AS opens")
-    in_order = "OVER (PARTITION BY location_id ORDER BY day, opens DESC)"
+    in_order = Window.partitionBy("location_id").orderBy("day", F.desc("opens"))
+    day, closes = F.col("day"), F.col("closes")
     gaps = (
-        edges.union(first_day)
-        .selectExpr(
+        _gap_edges(daily, start)
+        .unionByName(first_day)
+        .select(
             "*",
-            f"lead(day, 1, {period_days}) {in_order} AS closes",
-            f"first(opens) {in_order} AS is_listed",
+            F.lead(day, 1, period_days).over(in_order).alias("closes"),
+            F.first("opens").over(in_order).alias("listed"),
         )
-        .where("is_listed AND opens AND closes > day")
+        .where(F.col("listed") & F.col("opens") & (closes > day))
+    )
+    from_first, to_last = day == 0, closes == period_days
+    kind = (
+        F.when(from_first & to_last, "empty")
+        .when(from_first, "leading")
+        .when(to_last, "trailing")
+        .otherwise("inner")
     )
-    return gaps.selectExpr(
+    return gaps.select(
         "location_id",
-        f"date_add(DATE '{start}', day) AS start_date",
-        f"date_add(DATE '{start}', closes - 1) AS end_date",
-        "BIGINT(closes - day) AS days",
-        f"""CASE
-            WHEN day = 0 AND closes = {period_days} THEN 'empty'
-            WHEN day = 0 THEN 'leading'
-            WHEN closes = {period_days} THEN 'trailing'
-            ELSE 'inner'
-        END AS kind""",
+        F.date_add(F.lit(start), day).alias("start_date"),
+        F.date_add(F.lit(start), closes - 1).alias("end_date"),
+        (closes - day).cast("long").alias("days"),
+        kind.alias("kind"),
+    )
+
+
+def repair_requests(gaps: DataFrame, locations: DataFrame) -> DataFrame:
+    """The archive requests that would fill the gaps: one per location and calendar year.
+
+    A request spans the year's first to last missing day. That keeps answers small and
+    spares a series with many short gaps a request for each. ``missing_days`` says how many
+    of the requested days are not stored. Locations without coordinates cannot be requested.
+    """
+    years = F.sequence(F.year("start_date"), F.year("end_date"))
+    first = F.greatest("start_date", F.make_date("year", F.lit(1), F.lit(1)))
+    last = F.least("end_date", F.make_date("year", F.lit(12), F.lit(31)))
+    return (
+        gaps.withColumn("year", F.explode(years))
+        .groupBy("location_id", "year")
+        .agg(
+            F.min(first).alias("start_date"),
+            F.max(last).alias("end_date"),
+            F.sum(F.datediff(last, first) + 1).alias("missing_days"),
+        )
+        .join(requested_locations(locations), "location_id")
+        .select(*request_columns(), "missing_days")
     )
 
 
 def monthly_coverage(daily: DataFrame) -> DataFrame:
     """Rows and values per measure for every month of a location's span, empty ones included."""
-    measure_counts = [f"{measure}_days" for measure in MEASURES]
-    stored = daily.groupBy("location_id", *exprs(f"{month_index()} AS stored_month")).agg(
-        *exprs("count(*) AS stored_days", *(f"count({m}) AS {m}_days" for m in MEASURES))
+    value_counts = {f"{measure}_days": F.count(measure) for measure in MEASURES}
+    counts = {"stored_days": F.count("*"), **value_counts}
+    stored = daily.groupBy("location_id", month_index().alias("stored_month")).agg(
+        *(count.alias(name) for name, count in counts.items())
     )
-    following = "lead(stored_month) OVER (PARTITION BY location_id ORDER BY stored_month)"
+    # Each stored month produces itself and the empty months up to the next stored one.
+    in_order = Window.partitionBy("location_id").orderBy("stored_month")
+    until = F.coalesce(F.lead("stored_month").over(in_order) - 1, "stored_month")
+    first_day = month_start(F.col("month_index"))
+    is_stored = F.col("month_index") == F.col("stored_month")
     return (
-        stored.selectExpr("*", f"coalesce({following} - 1, stored_month) AS until")
-        .selectExpr("*", "explode(sequence(stored_month, until)) AS month_index")
-        .selectExpr(
+        stored.withColumn("until", until)
+        .withColumn("month_index", F.explode(F.sequence("stored_month", "until")))
+        .select(
             "location_id",
-            *year_and_month(),
-            f"day(last_day({month_start()})) AS calendar_days",
-            *(
-                f"IF(month_index = stored_month, {count}, 0) AS {count}"
-                for count in ("stored_days", *measure_counts)
-            ),
+            *year_and_month(first_day),
+            F.day(F.last_day(first_day)).alias("calendar_days"),
+            *(F.when(is_stored, F.col(name)).otherwise(0).alias(name) for name in counts),
         )
-        .selectExpr("*", f"least({listed(measure_counts)}) = calendar_days AS complete")
+        .withColumn("complete", F.least(*value_counts) == F.col("calendar_days"))
     )
 
 
@@ -89,27 +106,50 @@ def gap_interpolation(daily: DataFrame, max_gap_days: int = 7) -> DataFrame:
 
     ``source`` tells 'observed' from 'interpolated' and 'missing'. Nothing is extrapolated.
     """
-    is_end = f"lag(date) OVER ({BY_DATE}) IS NULL OR lead(date) OVER ({BY_DATE}) IS NULL"
-    anchors = daily.selectExpr(*DAY_KEY, "temp_mean AS reading", f"{is_end} AS is_end").where(
-        "reading IS NOT NULL OR is_end"
-    )
+    in_order = by_date()
+    reading, span, step = F.col("reading"), F.col("span"), F.col("step")
+    is_end = F.lag("date").over(in_order).isNull() | F.lead("date").over(in_order).isNull()
+    anchors = daily.select(
+        *DAY_KEY, F.col("temp_mean").alias("reading"), is_end.alias("is_end")
+    ).where(reading.isNotNull() | F.col("is_end"))
+
     # Each anchor produces its own day and the days up to the next anchor.
-    days = anchors.selectExpr(
+    days = anchors.select(
         "*",
-        f"coalesce(datediff(lead(date) OVER ({BY_DATE}), date), 1) AS span",
-        f"lead(reading) OVER ({BY_DATE}) - reading AS rise",
-    ).selectExpr("*", "explode(sequence(0, span - 1)) AS step")
-    return days.selectExpr(
-        "location_id",
-        "date_add(date, step) AS date",
-        f"""CASE
-            WHEN step = 0 THEN reading
-            WHEN span - 1 <= {max_gap_days} THEN reading + rise * step / span
-        END AS temp_mean""",
-        "step",
-    ).selectExpr(
-        "* EXCEPT (step)",
-        """CASE
-            WHEN temp_mean IS NULL THEN 'missing' WHEN step = 0 THEN 'observed' ELSE 'interpolated'
-        END AS source""",
+        F.coalesce(F.datediff(F.lead("date").over(in_order), "date"), F.lit(1)).alias("span"),
+        (F.lead(reading).over(in_order) - reading).alias("rise"),
+    ).withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
+    bridged = F.when(span - 1 <= max_gap_days, reading + F.col("rise") * step / span)
+    source = (
+        F.when(F.isnull("temp_mean"), "missing")
+        .when(step == 0, "observed")
+        .otherwise("interpolated")
+    )
+    return days.withColumn("temp_mean", F.when(step == 0, reading).otherwise(bridged)).select(
+        "location_id", F.date_add("date", step).alias("date"), "temp_mean", source.alias("source")
+    )
+
+
+def _gap_edges(daily: DataFrame, start: dt.date) -> DataFrame:
+    """Each ``day``, counted from ``start``, on which a gap ``opens`` or stored days resume.
+
+    Stored days cross the shuffle as one bit each, and only the bits that differ from the one
+    before are unpacked again. Between two full blocks, a gap opens and closes on the same day.
+    """
+    offset = F.datediff("date", F.lit(start))
+    blocks = (
+        daily.where(F.col("date") >= start)
+        .withColumn("bit", offset % _BLOCK_DAYS)
+        .groupBy("location_id", (offset - F.col("bit")).alias("block_start"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("present"))
+    )
+    flips = F.col("present").bitwiseXOR(F.shiftleft("present", 1))
+    return (
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS))))
+        .where(F.getbit(flips, "bit") == 1)
+        .select(
+            "location_id",
+            (F.col("block_start") + F.col("bit")).alias("day"),
+            (F.getbit("present", "bit") == 0).alias("opens"),
+        )
     )

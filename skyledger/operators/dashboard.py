@@ -3,43 +3,39 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.dates import calendar_day, lookback_range
+from skyledger.functions.dates import calendar_day, lookback_range, year_and_month
 from skyledger.functions.numbers import rounded
-from skyledger.functions.text import exprs, listed
 from skyledger.operators import views
 from skyledger.operators.keys import first_rows
 from skyledger.schemas import DAY_KEY, MEASURES, MONTH_KEY
 
+_DAY_COLUMNS = ("location_id", "location_name", "date", "temp_mean", "temp_anomaly")
+
 
 def combined_days(anomalies: DataFrame, months: DataFrame, moving: DataFrame) -> DataFrame:
     """One row per day with its anomaly, its month's figures and its trailing statistics."""
     month_figures = ("avg_temp", "total_precipitation")
-    trailing = moving.selectExpr(
-        *DAY_KEY, "year(date) AS year", "month(date) AS month", *views.TRAILING_STATS
-    )
-    figures = trailing.join(months.selectExpr(*MONTH_KEY, *month_figures), list(MONTH_KEY))
-    return anomalies.join(figures, list(DAY_KEY)).selectExpr(
-        "location_id",
-        "location_name",
-        "date",
-        "temp_mean",
-        "temp_anomaly",
-        *month_figures,
-        *views.TRAILING_STATS,
+    trailing = moving.select(*DAY_KEY, *year_and_month(), *views.TRAILING_STATS)
+    figures = trailing.join(months.select(*MONTH_KEY, *month_figures), list(MONTH_KEY))
+    return anomalies.join(figures, list(DAY_KEY)).select(
+        *_DAY_COLUMNS, *month_figures, *views.TRAILING_STATS
     )
 
 
 def month_highlights(anomalies: DataFrame, months: DataFrame, moving: DataFrame) -> DataFrame:
     """The monthly summary with each month's days, largest anomaly and wettest week."""
-    month = exprs("location_id", "year(date) AS year", "month(date) AS month")
+    month = ("location_id", *year_and_month())
     unusual = anomalies.groupBy(*month).agg(
-        *exprs("count(*) AS days", "max(abs(temp_anomaly)) AS max_abs_anomaly")
+        F.count("*").alias("days"), F.max(F.abs("temp_anomaly")).alias("max_abs_anomaly")
+    )
+    wettest = moving.groupBy(*month).agg(
+        F.max("precipitation_7d_sum").alias("max_precipitation_7d")
     )
-    wettest = moving.groupBy(*month).agg(*exprs("max(precipitation_7d_sum) AS max_precipitation_7d"))
     highlights = months.join(unusual, list(MONTH_KEY)).join(wettest, list(MONTH_KEY))
-    return highlights.selectExpr(*months.columns, "days", "max_abs_anomaly", "max_precipitation_7d")
+    return highlights.select(*months.columns, "days", "max_abs_anomaly", "max_precipitation_7d")
 
 
 def lookback_report(
@@ -47,53 +43,40 @@ def lookback_report(
 ) -> DataFrame:
     """The ``days`` days before ``as_of``, with the same values as in the unfiltered views.
 
-    ``as_of`` defaults to the day after the latest stored date. The history is scanned but
-    not shuffled: only the newest rows of each location and the baselines of the reported
-    calendar days leave the scan.
+    ``as_of`` defaults to the day after the latest stored date. Each scan task passes on only
+    the newest rows of its locations and the baselines of the reported calendar days.
     """
     if as_of is None:
-        as_of = daily.selectExpr("date_add(max(date), 1)").first()[0]
-    first, last = lookback_range(f"DATE '{as_of}'" if as_of else "DATE(NULL)", days)
+        as_of = daily.agg(F.date_add(F.max("date"), 1)).first()[0]
+    first, last = lookback_range(F.lit(as_of).cast("date"), days)
+    date, day_of_calendar = F.col("date"), calendar_day()
 
-    reported_days = listed(calendar_day(f"date_add({first}, {offset})") for offset in range(days))
+    reported = [calendar_day(F.date_add(first, offset)) for offset in range(days)]
     baselines = (
-        daily.where(f"{calendar_day()} IN ({reported_days})")
-        .groupBy("location_id", *exprs(f"{calendar_day()} AS calendar_day"))
-        .agg(*exprs("avg(temp_mean) AS baseline"))
+        daily.where(day_of_calendar.isin(reported))
+        .groupBy("location_id", day_of_calendar.alias("calendar_day"))
+        .agg(F.avg("temp_mean").alias("baseline"))
     )
     needed_rows = days + views.MONTH_ROWS - 1
-    newest = first_rows(daily.where(f"date <= {last}"), ["location_id"], "date DESC", needed_rows)
-    recent = views.with_trailing_stats(newest).where(f"date >= {first}")
-    return (
-        views.with_name(recent, locations)
-        .selectExpr("*", f"{calendar_day()} AS calendar_day")
+    newest = first_rows(daily.where(date <= last), ["location_id"], [date.desc()], needed_rows)
+    recent = (
+        views.with_name(views.with_trailing_stats(newest).where(date >= first), locations)
+        .withColumn("calendar_day", day_of_calendar)
         .join(baselines, ["location_id", "calendar_day"])
-        .selectExpr(
-            "location_id",
-            "location_name",
-            "date",
-            "temp_mean",
-            *views.ANOMALY_COLUMNS,
-            *views.TRAILING_STATS,
-        )
-        .drop("historical_avg_temp")
     )
+    return views.against_baseline(recent).select(*_DAY_COLUMNS, *views.TRAILING_STATS)
 
 
 def yoy_change(summary: DataFrame) -> DataFrame:
     """Add to a monthly summary the change since the same month of the year directly before."""
-    same_month = "OVER (PARTITION BY location_id, month ORDER BY year)"
-    compared = summary.selectExpr(
-        "*", f"lag(struct(year, avg_temp, total_precipitation)) {same_month} AS earlier"
-    )
+    same_month = Window.partitionBy("location_id", "month").orderBy("year")
+    follows_directly = F.lag("year").over(same_month) == F.col("year") - 1
 
-    def delta(figure: str) -> str:
-        return f"IF(earlier.year = year - 1, {rounded(f'{figure} - earlier.{figure}')}, NULL)"
+    def delta(figure: str) -> Column:
+        return F.when(follows_directly, rounded(F.col(figure) - F.lag(figure).over(same_month)))
 
-    return compared.selectExpr(
-        "* EXCEPT (earlier)",
-        f"{delta('avg_temp')} AS avg_temp_delta",
-        f"{delta('total_precipitation')} AS precipitation_delta",
+    return summary.withColumns(
+        {"avg_temp_delta": delta("avg_temp"), "precipitation_delta": delta("total_precipitation")}
     )
 
 
@@ -108,51 +91,45 @@ def location_comparison(
 ) -> DataFrame:
     """One row per date, with the measure of the n-th chosen id in ``location_<n>``."""
     if measure not in MEASURES:
-        raise ValueError(f"unknown measure {measure!r}; choose one of {listed(MEASURES)}")
+        raise ValueError(f"unknown measure {measure!r}; choose one of {', '.join(MEASURES)}")
     if not ids:
         raise ValueError("choose at least one location")
-    chosen = ["NULL" if id_ is None else f"{int(id_)}L" for id_ in ids]
+    location, value = F.col("location_id"), F.col(measure)
     cells = (
-        f"max(IF(location_id = {id_}, {measure}, NULL)) AS location_{place}"
-        for place, id_ in enumerate(chosen, start=1)
+        F.max(F.when(location == chosen, value)).alias(f"location_{place}")
+        for place, chosen in enumerate(ids, start=1)
     )
-    return daily.where(f"location_id IN ({listed(chosen)})").groupBy("date").agg(*exprs(*cells))
+    return daily.where(location.isin(*ids)).groupBy("date").agg(*cells)
 
 
 def location_overview(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """One map marker per location with stored days: its period and overall figures."""
-    figures = {
-        "first_date": "min(date)",
-        "last_date": "max(date)",
-        "days": "count(*)",
-        "avg_temp": rounded("avg(temp_mean)"),
-        "total_precipitation": rounded("sum(precipitation)"),
-    }
     series = daily.groupBy("location_id").agg(
-        *exprs(*(f"{figure} AS {name}" for name, figure in figures.items()))
-    )
-    return views.with_location(series, locations, "name", "country", "lat", "lon").selectExpr(
-        "location_id", "name AS location_name", "country", "lat", "lon", *figures
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("days"),
+        rounded(F.avg("temp_mean")).alias("avg_temp"),
+        rounded(F.sum("precipitation")).alias("total_precipitation"),
     )
+    places = locations.withColumnsRenamed({"id": "location_id", "name": "location_name"})
+    return places.join(series, "location_id")
 
 
 def precipitation_pattern(summary: DataFrame) -> DataFrame:
     """Wet and dry seasons: a monthly summary's totals per calendar month, over the years."""
     return summary.groupBy("location_id", "location_name", "month").agg(
-        *exprs(
-            "count(total_precipitation) AS years",
-            "avg(total_precipitation) AS avg_total_precipitation",
-            "min(total_precipitation) AS min_total",
-            "max(total_precipitation) AS max_total",
-        )
+        F.count("total_precipitation").alias("years"),
+        F.avg("total_precipitation").alias("avg_total_precipitation"),
+        F.min("total_precipitation").alias("min_total"),
+        F.max("total_precipitation").alias("max_total"),
     )
 
 
 def top_anomalies(daily: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     """Each location's ``k`` largest absolute anomalies; the earlier date wins a tie."""
     anomalies = views.with_anomaly(views.temperatures(daily).repartition("location_id"))
-    top = first_rows(anomalies, ["location_id"], "abs(temp_anomaly) DESC, date", k)
-    return views.with_name(top, locations).selectExpr(
+    top = first_rows(anomalies, ["location_id"], [F.abs("temp_anomaly").desc(), "date"], k)
+    return views.with_name(top, locations).select(
         "location_id",
         "location_name",
         "rank",

@@ -3,183 +3,186 @@
 Space is cut into cubic cells so small that all locations in a cell are linked, as in
 grid-based DBSCAN (Gan and Tao, 2015). What remains is a graph of cells. Its size depends on
 the link distance and not on the number of locations: about 23 million cells at 10 km.
+
+``reach`` is the link distance as a chord, and the diagonal of a cell. A ``patch`` is a cell
+or a part of one, given by three coordinates. A ``cell`` packs its coordinates into one number.
 """
 
 import itertools
 import math
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions import sphere
+from skyledger.functions.numbers import added
 from skyledger.functions.sphere import AXES
-from skyledger.functions.text import double, exprs, listed
 from skyledger.operators.keys import first_rows
 from skyledger.operators.skew import lookup_side
 from skyledger.sources.scratch import checkpointed, checkpointed_with_count
 
 LINK_KM = 10
 
-# Two patches are compared through at most this many of their points each.
+# Shorter links would need more cells per axis than fit into a cell's number.
+_MIN_LINK_KM = 0.02
+_AXIS_BITS = 21
+_AXIS_UNITS = (2 ** (2 * _AXIS_BITS), 2**_AXIS_BITS, 1)
+# Tiles are 2 ** bits cells wide. The last size spans the globe.
+_TILE_BITS = range(6, _AXIS_BITS + 1, 3)
+# Two patches are first compared through this many of their points each.
 _WITNESSES = 16
-_FIRST_TILE_CELLS = 64
-_TILE_GROWTH = 8
 _SLACK = 1e-12
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Cells whose diagonal is the chord ``reach``. Halving a cell gives smaller patches."""
-
-    reach: float
-
-    @property
-    def side(self) -> float:
-        return self.reach / math.sqrt(3)
-
-    @property
-    def cells_across(self) -> int:
-        return int(2 / self.side) + 1
-
-    def patch(self, halvings: int = 0) -> str:
-        """The coordinates of the patch that holds ``point``."""
-        scale = double(2**halvings / self.side)
-        return f"array({listed(f'floor((point.{axis} + 1) * {scale})' for axis in AXES)})"
-
-    def number(self, cell: str) -> str:
-        """A cell's coordinates as one number."""
-        return f"(({cell}[0] * {self.cells_across} + {cell}[1]) * {self.cells_across} + {cell}[2])"
-
-    def tile(self, number: str, cells: int) -> str:
-        """The coordinates of the cube, ``cells`` wide, that holds a numbered cell."""
-        across = self.cells_across
-        axes = (f"{number} DIV {across**power} % {across} DIV {cells}" for power in range(3))
-        return f"array({listed(axes)})"
-
-
 def location_groups(locations: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     """Each location's ``group_id``, the lowest id in its group, and the ``group_size``.
 
     A location without valid coordinates is a group of its own.
     """
-    if link_km < 0.02:
-        raise ValueError(f"links must be at least 0.02 km long, got {link_km}")
-    grid = _Grid(sphere.chord_of_km(link_km))
-    points = locations.where(sphere.ON_THE_GLOBE).selectExpr(
-        "id", f"{sphere.unit_vector()} AS point"
+    if link_km < _MIN_LINK_KM:
+        raise ValueError(f"links must be at least {_MIN_LINK_KM} km long, got {link_km}")
+    reach, placed = sphere.chord_of_km(link_km), sphere.on_the_globe()
+    points = (
+        locations.where(placed)
+        .select("id", sphere.unit_vector().alias("point"))
+        .withColumn("patch", _patch(reach))
     )
-    cells = checkpointed(_patches(points.selectExpr("*", f"{grid.patch()} AS patch")))
-
-    nodes = cells.selectExpr("patch", "lowest_id", "members", f"{grid.number('patch')} AS node")
-    joined = _with_components(nodes, _links(points, cells, grid), grid)
-    groups = joined.selectExpr(
-        "patch",
-        "min(lowest_id) OVER (PARTITION BY node) AS group_id",
-        "sum(members) OVER (PARTITION BY node) AS group_size",
+    cell = _cell_number().alias("cell")
+    cells = checkpointed(_patches(points).select("*", cell))
+
+    joined = _with_components(cells.drop("shape"), _links(points, cells, reach))
+    totals = joined.groupBy("component").agg(
+        F.min("lowest_id").alias("group_id"), F.sum("members").alias("group_size")
     )
-    grouped = points.selectExpr("id", f"{grid.patch()} AS patch").join(lookup_side(groups), "patch")
-    alone = locations.where(f"{sphere.ON_THE_GLOBE} IS NOT TRUE")
-    return grouped.selectExpr("id AS location_id", "group_id", "group_size").union(
-        alone.selectExpr("id", "id", "1L")
+    groups = joined.join(totals, "component").select("cell", "group_id", "group_size")
+    grouped = points.select("id", cell).join(lookup_side(groups), "cell").drop("cell")
+    alone = locations.where(~placed).select(
+        "id", F.col("id").alias("group_id"), F.lit(1).alias("group_size")
     )
+    return grouped.unionByName(alone).withColumnRenamed("id", "location_id")
+
+
+def _patch(reach: float, halvings: int = 0) -> Column:
+    """The coordinates of the patch that holds ``point``, after halving the cells so often."""
+    per_unit = 2**halvings * math.sqrt(3) / reach
+    return F.array(*(F.floor((F.col(f"point.{axis}") + 1) * per_unit) for axis in AXES))
+
+
+def _cell_number() -> Column:
+    return added(F.get("patch", place) * unit for place, unit in enumerate(_AXIS_UNITS))
 
 
 def _patches(points: DataFrame) -> DataFrame:
     """Per patch: its lowest id, its size and its ``shape``, a bounding box with witnesses."""
-    low, high = (
-        "struct(" + listed(f"{bound}(point.{axis}) AS {axis}" for axis in AXES) + ")"
-        for bound in ("min", "max")
-    )
     boxes = points.groupBy("patch").agg(
-        *exprs("min(id) AS lowest_id", "count(*) AS members", f"{low} AS low", f"{high} AS high")
+        F.min("id").alias("lowest_id"),
+        F.count("*").alias("members"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in AXES)).alias("high"),
     )
     witnesses = (
-        first_rows(points, ["patch"], "xxhash64(id)", _WITNESSES)
+        first_rows(points, ["patch"], [F.xxhash64("id")], _WITNESSES)
         .groupBy("patch")
-        .agg(*exprs("collect_list(point) AS witnesses"))
+        .agg(F.collect_list("point").alias("witnesses"))
     )
-    shape = f"struct(patch, low, high, witnesses, members > {_WITNESSES} AS has_more) AS shape"
-    return boxes.join(witnesses, "patch").selectExpr("patch", "lowest_id", "members", shape)
+    has_more = (F.col("members") > _WITNESSES).alias("has_more")
+    shape = F.struct("patch", "low", "high", "witnesses", has_more).alias("shape")
+    return boxes.join(witnesses, "patch").select("patch", "lowest_id", "members", shape)
 
 
-def _links(points: DataFrame, cells: DataFrame, grid: _Grid) -> DataFrame:
-    """The pairs of numbered cells, ``a`` and ``b``, that hold two linked locations.
+def _links(points: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
+    """The pairs of cells, ``a`` and ``b``, that hold two linked locations.
 
     Two patches are linked if two witnesses are, and apart if their boxes are. If neither
     holds and they have more points, both are halved and their parts are compared again.
     """
-    offsets = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    steps = listed(f"array({listed(offset)})" for offset in offsets)
-    beside = listed(f"patch[{axis}] + step[{axis}]" for axis in range(3))
-    pairs = (
-        cells.selectExpr("patch", "shape AS one", f"explode(array({steps})) AS step")
-        .selectExpr("one", f"array({beside}) AS patch")
-        .join(cells.selectExpr("patch", "shape AS other"), "patch")
-        .selectExpr("*", f"{grid.number('one.patch')} AS a", f"{grid.number('patch')} AS b")
-    )
     box_gap = sphere.length(
-        [f"greatest(one.low.{a} - other.high.{a}, other.low.{a} - one.high.{a}, 0)" for a in AXES]
+        F.greatest(
+            F.col(f"one.low.{axis}") - F.col(f"other.high.{axis}"),
+            F.col(f"other.low.{axis}") - F.col(f"one.high.{axis}"),
+            F.lit(0.0),
+        )
+        for axis in AXES
     )
-    in_reach = f"{sphere.chord('p', 'q')} <= {double(grid.reach + _SLACK)}"
+
+    def reaches_other(point: Column) -> Column:
+        return F.exists("other.witnesses", lambda far: sphere.chord(point, far) <= reach + _SLACK)
+
     verdict = (
-        "one.patch AS one_parent",
-        "other.patch AS other_parent",
-        f"exists(one.witnesses, p -> exists(other.witnesses, q -> {in_reach})) AS linked",
-        "one.has_more OR other.has_more AS has_more",
+        F.col("one.patch").alias("one_parent"),
+        F.col("other.patch").alias("other_parent"),
+        F.exists("one.witnesses", reaches_other).alias("linked"),
+        (F.col("one.has_more") | F.col("other.has_more")).alias("has_more"),
     )
-
-    found = []
-    for halvings in itertools.count(1):
-        close = pairs.where(f"{box_gap} <= {double(grid.reach)}").selectExpr("a", "b", *verdict)
-        judged, doubtful = checkpointed_with_count(close, "has_more AND NOT linked")
-        found.append(judged.where("linked").selectExpr("a", "b").distinct())
+    pairs, found = _adjacent_pairs(cells), []
+    while True:
+        close = pairs.where(box_gap <= reach).select("a", "b", *verdict)
+        judged, doubtful = checkpointed_with_count(close, F.col("has_more") & ~F.col("linked"))
+        found.append(judged.where("linked").select("a", "b").distinct())
         if not doubtful:
             return reduce(DataFrame.union, found)
         undecided = judged.where("has_more").join(found[-1], ["a", "b"], "left_anti")
-        pairs = _halved(undecided, points, grid, halvings)
+        pairs = _halved(undecided, points, reach, halvings=len(found))
+
+
+def _adjacent_pairs(cells: DataFrame) -> DataFrame:
+    """Once each, the pairs of cells that are at most two apart on every axis."""
+    steps = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    return (
+        cells.select(F.col("cell").alias("a"), F.col("shape").alias("one"))
+        .withColumn("step", F.explode(F.lit(np.dot(steps, _AXIS_UNITS))))
+        .select("a", "one", (F.col("a") + F.col("step")).alias("b"))
+        .join(cells.select(F.col("cell").alias("b"), F.col("shape").alias("other")), "b")
+    )
 
 
-def _halved(undecided: DataFrame, points: DataFrame, grid: _Grid, halvings: int) -> DataFrame:
+def _halved(undecided: DataFrame, points: DataFrame, reach: float, halvings: int) -> DataFrame:
     """Replace each pair of patches by the pairs of their parts, of which each has up to eight."""
-    parents = undecided.selectExpr("explode(array(one_parent, other_parent)) AS parent").distinct()
-    inside = points.selectExpr(
-        "*", f"{grid.patch(halvings - 1)} AS parent", f"{grid.patch(halvings)} AS patch"
-    ).join(lookup_side(parents), "parent", "left_semi")
+    parents = undecided.select(F.explode(F.array("one_parent", "other_parent")).alias("parent"))
+    inside = points.withColumns(
+        {"parent": _patch(reach, halvings - 1), "patch": _patch(reach, halvings)}
+    ).join(lookup_side(parents.distinct()), "parent", "left_semi")
     parts = checkpointed(_patches(inside))
+    parent = F.transform("patch", lambda coordinate: F.shiftright(coordinate, 1))
     for side in ("one", "other"):
-        parent = f"transform(patch, index -> index DIV 2) AS {side}_parent"
-        undecided = undecided.join(parts.selectExpr(parent, f"shape AS {side}"), f"{side}_parent")
+        of_side = parts.select(parent.alias(f"{side}_parent"), F.col("shape").alias(side))
+        undecided = undecided.join(of_side, f"{side}_parent")
     return undecided
 
 
-def _with_components(nodes: DataFrame, links: DataFrame, grid: _Grid) -> DataFrame:
-    """Replace each ``node`` by the lowest one that it is connected to.
+def _with_components(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component``: the lowest cell that the cell is connected to.
 
     Links are resolved inside tiles that grow until one spans the globe, so the number of
     passes does not depend on the length of chains. A larger tile sees only the links across
     the borders of the smaller ones, which keeps every tile's graph bounded by geometry.
     """
-    tile_cells = _FIRST_TILE_CELLS
-    while True:
-        tile_a, tile_b = grid.tile("a", tile_cells), grid.tile("b", tile_cells)
-        inside = links.where(f"{tile_a} = {tile_b}").selectExpr("a", "b", f"{tile_a} AS tile")
-        roots = inside.groupBy("tile").applyInArrow(_lowest_connected, "old BIGINT, root BIGINT")
-        roots = checkpointed(roots)
-        nodes = _renamed(nodes, "node", roots)
-
-        crossing = _renamed(_renamed(links.where(f"{tile_a} != {tile_b}"), "a", roots), "b", roots)
+    cells = cells.withColumn("component", F.col("cell"))
+    for bits in _TILE_BITS:
+        within_tile = (2**bits - 1) * sum(_AXIS_UNITS)
+        tile_a, tile_b = F.col("a").bitwiseOR(within_tile), F.col("b").bitwiseOR(within_tile)
+        inside = links.where(tile_a == tile_b).withColumn("tile", tile_a)
+        roots = checkpointed(
+            inside.groupBy("tile").applyInArrow(_lowest_connected, "old BIGINT, root BIGINT")
+        )
+        cells = _renamed(cells, "component", roots)
+
+        crossing = _renamed(_renamed(links.where(tile_a != tile_b), "a", roots), "b", roots)
         links, remaining = checkpointed_with_count(crossing.distinct())
         if not remaining:
-            return nodes
-        tile_cells *= _TILE_GROWTH
+            break
+    return cells
 
 
-def _renamed(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
-    return rows.join(roots.selectExpr(f"old AS {node}", "root"), node, "left").selectExpr(
-        f"* EXCEPT ({node}, root)", f"coalesce(root, {node}) AS {node}"
+def _renamed(rows: DataFrame, cell: str, roots: DataFrame) -> DataFrame:
+    """Replace the cell in the named column by its root, where it has one."""
+    return (
+        rows.join(roots.withColumnRenamed("old", cell), cell, "left")
+        .withColumn(cell, F.coalesce("root", cell))
+        .drop("root")
     )
 
 

@@ -3,19 +3,23 @@
 The method follows pairwise homogenization (Menne and Williams, 2009). The difference between
 two nearby series cancels the weather that they share, so a step in it is artificial. A step
 belongs to the location that shows it against most of its neighbours. The time before the
-step is then moved to the later level, and the search is repeated for further steps.
+step is then moved to the later level, and the segments on both sides are searched again.
+
+A location's ``segment`` is numbered by the count of its known breaks that come later.
 """
 
+import itertools
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_index, month_start
-from skyledger.functions.numbers import rounded
-from skyledger.functions.text import exprs, listed
+from skyledger.functions.numbers import array_sum, rounded
 from skyledger.operators.keys import first_rows
 from skyledger.operators.monthly import monthly_means, without_seasons
 from skyledger.operators.neighbours import PAIR_KEY, beside_neighbours
+from skyledger.operators.skew import hinted_by_size
 from skyledger.operators.trends import best_split
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import checkpointed, checkpointed_with_count
@@ -27,137 +31,144 @@ MIN_SEGMENT_MONTHS = 6
 # Neighbours that date a step within this many months of each other agree on it.
 DATING_MONTHS = 2
 
+_BREAKS = "location_id BIGINT, break_month DATE, shift DOUBLE, votes BIGINT"
+_SEGMENT_KEY = ("location_id", "segment")
+
 
 def find_breaks(
-    daily: DataFrame,
-    links: DataFrame,
-    min_t: float = 5,
-    min_shift: float = 0.3,
-    max_passes: int = 8,
+    daily: DataFrame, links: DataFrame, min_t: float = 5, min_shift: float = 0.3
 ) -> DataFrame:
     """The breaks per location: ``break_month``, ``shift`` and the ``votes`` of neighbours.
 
     A step counts if it is at least ``min_shift`` degrees and ``min_t`` standard errors high.
-    Each pass finds at most one per location; the search ends with a pass that finds none.
+    Every new break cuts a segment in two, so the passes come to an end by themselves. After
+    the first, they look only at locations in whose neighbourhood something has changed.
     """
-    if max_passes < 1:
-        raise ValueError(f"at least one pass is needed, got {max_passes}")
-    links = checkpointed(links.selectExpr(*PAIR_KEY))
-    observed = checkpointed(monthly_means(daily))
-    breaks, count = checkpointed_with_count(_agreed_steps(observed, links, min_t, min_shift))
-    if not count:
-        return breaks
-
-    newest = breaks
-    for _ in range(max_passes - 1):
-        months, open_links = _adjusted(observed, breaks), _unsettled(links, newest)
-        newest, count = checkpointed_with_count(_agreed_steps(months, open_links, min_t, min_shift))
+    links = checkpointed(links.select(*PAIR_KEY))
+    means = F.map_from_entries(F.collect_list(F.struct("month_index", "mean_temp")))
+    observed = checkpointed(monthly_means(daily).groupBy("location_id").agg(means.alias("means")))
+
+    breaks, open_links = daily.sparkSession.createDataFrame([], _BREAKS).limit(0), links
+    for number in itertools.count(1):
+        differences = _differences(_adjusted(observed, breaks), open_links)
+        found, count = checkpointed_with_count(_agreed_steps(differences, min_t, min_shift))
+        log.info("pass %d found %d breaks", number, count)
         if not count:
             break
-        breaks = breaks.union(newest)
-    else:
-        log.warning("breaks were still being found in pass %d", max_passes)
+        breaks = checkpointed(breaks.unionByName(found))
+        open_links = checkpointed(_unsettled(links, hinted_by_size(found, count)))
     return _refitted(breaks, observed, links)
 
 
 def homogenize(daily: DataFrame, breaks: DataFrame) -> DataFrame:
     """Every stored day with the ``adjustment`` that brings it to its series' latest level."""
-    days = _with_adjustment(daily.selectExpr(*DAY_KEY, "temp_mean"), breaks, month_index())
-    return days.selectExpr("*", "temp_mean + adjustment AS homogenized_temp")
+    adjustment = rounded(F.col("later_shifts"))
+    return (
+        _with_steps(daily, breaks)
+        .withColumn("later_shifts", array_sum(_steps_after(month_index())["shift"]))
+        .select(*DAY_KEY, "temp_mean", adjustment.alias("adjustment"))
+        .withColumn("homogenized_temp", F.col("temp_mean") + F.col("adjustment"))
+    )
 
 
-def _unsettled(links: DataFrame, breaks: DataFrame) -> DataFrame:
-    """All links of the locations that have a new break or a neighbour with one."""
-    ends = links.selectExpr("location_id AS owner", f"explode(array({listed(PAIR_KEY)})) AS end")
-    moved = ends.join(breaks.selectExpr("location_id AS end"), "end", "left_semi")
-    return links.join(moved.selectExpr("owner AS location_id"), "location_id", "left_semi")
+def _with_steps(rows: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Add the location's known breaks as the array ``steps``."""
+    step = F.struct(month_index("break_month").alias("month_index"), "shift")
+    steps = breaks.groupBy("location_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    joined = rows.join(steps, "location_id", "left")
+    return joined.withColumn("steps", F.coalesce("steps", F.array()))
 
 
-def _adjusted(months: DataFrame, breaks: DataFrame) -> DataFrame:
-    return _with_adjustment(months, breaks, "month_index").selectExpr(
-        "location_id", "month_index", "mean_temp + adjustment AS mean_temp", "later_breaks"
+def _steps_after(month: Column) -> Column:
+    return F.filter("steps", lambda step: step["month_index"] > month)
+
+
+def _adjusted(observed: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Each location's monthly ``means`` at its latest level."""
+    moved = F.transform_values(
+        "means", lambda month, mean: mean + array_sum(_steps_after(month)["shift"])
     )
+    return _with_steps(observed, breaks).withColumn("means", moved)
 
 
-def _differences(months: DataFrame, links: DataFrame) -> DataFrame:
-    """The location's months minus the neighbour's, partitioned by location."""
-    return (
-        beside_neighbours(months, links, "month_index")
-        .join(months, ["location_id", "month_index"])
-        .selectExpr("* EXCEPT (mean_temp, theirs)", "mean_temp - theirs.mean_temp AS difference")
-        .repartition("location_id")
+def _differences(series: DataFrame, links: DataFrame) -> DataFrame:
+    """Per link and shared month, the ``anomaly`` of the location's mean minus the neighbour's.
+
+    Series are joined as one row each and unpacked afterwards, partitioned by location.
+    """
+    paired = beside_neighbours(series.drop("steps"), links).repartition("location_id")
+    apart = F.map_zip_with("means", "theirs.means", lambda _, own, other: own - other)
+    months = (
+        paired.join(series, "location_id")
+        .select(*PAIR_KEY, "steps", F.explode(apart).alias("month_index", "difference"))
+        .where(F.isnotnull("difference"))
+        .withColumn("segment", F.array_size(_steps_after(F.col("month_index"))))
+        .drop("steps")
     )
+    return without_seasons(months, PAIR_KEY, "difference")
 
 
-def _agreed_steps(months: DataFrame, links: DataFrame, min_t: float, min_shift: float) -> DataFrame:
-    """Per location the step, if any, that at least two and most of its neighbours show."""
-    differences = _differences(months, links)
-    steps = best_split(differences, PAIR_KEY, "difference", MIN_SHARED_MONTHS, MIN_SEGMENT_MONTHS)
-    # Twelve seasonal means and the step itself have been fitted.
-    significant = f"score * (months - 13) >= {min_t**2} * (variation - score)"
+def _agreed_steps(differences: DataFrame, min_t: float, min_shift: float) -> DataFrame:
+    """Per segment the step, if any, that at least two and most of the neighbours show."""
+    shared, score, shift, votes = map(F.col, ("shared", "score", "shift", "votes"))
+    counted = differences.withColumn("shared", F.count("*").over(Window.partitionBy(*PAIR_KEY)))
+    comparable = counted.where(shared >= MIN_SHARED_MONTHS)
+    steps = best_split(comparable, [*PAIR_KEY, "shared", "segment"], MIN_SEGMENT_MONTHS)
+
+    # Two levels have been fitted to the segment, and twelve seasonal means to the whole pair.
+    freedom = (F.col("months") - 2) * (shared - 12) / shared
+    significant = score * freedom >= min_t**2 * (F.col("variation") - score)
     agreeing = (
-        "OVER (PARTITION BY location_id, shift > 0 ORDER BY month_index "
-        f"RANGE BETWEEN {DATING_MONTHS} PRECEDING AND {DATING_MONTHS} FOLLOWING)"
+        Window.partitionBy(*_SEGMENT_KEY, shift > 0)
+        .orderBy("month_index")
+        .rangeBetween(-DATING_MONTHS, DATING_MONTHS)
     )
     proposals = (
-        steps.selectExpr("*", "count(*) OVER (PARTITION BY location_id) AS voters")
-        .where(f"abs(shift) >= {min_shift} AND {significant}")
-        .selectExpr(
+        steps.withColumn("voters", F.count("*").over(Window.partitionBy(*_SEGMENT_KEY)))
+        .where(significant & (F.abs(shift) >= min_shift))
+        .select(
             "*",
-            f"count(*) {agreeing} AS votes",
-            f"sort_array(collect_list(month_index) {agreeing}) AS dated",
-            f"avg(shift) {agreeing} AS agreed_shift",
+            F.count("*").over(agreeing).alias("votes"),
+            F.sort_array(F.collect_list("month_index").over(agreeing)).alias("dated"),
+            F.avg(shift).over(agreeing).alias("agreed_shift"),
         )
-        .where("votes >= 2 AND 2 * votes > voters")
+        .where((votes >= 2) & (2 * votes > F.col("voters")))
     )
-    chosen = first_rows(proposals, ["location_id"], "votes DESC, month_index, neighbour_id", 1)
-    return chosen.selectExpr(
+    chosen = first_rows(proposals, _SEGMENT_KEY, [votes.desc(), "month_index", "neighbour_id"], 1)
+    return chosen.select(
         "location_id",
-        f"{month_start('dated[INT(votes DIV 2)]')} AS break_month",
-        f"{rounded('agreed_shift')} AS shift",
+        month_start(F.get("dated", (votes / 2).cast("int"))).alias("break_month"),
+        rounded(F.col("agreed_shift")).alias("shift"),
         "votes",
     )
 
 
-def _refitted(steps: DataFrame, observed: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled(links: DataFrame, breaks: DataFrame) -> DataFrame:
+    """All links of the locations that have a new break or a neighbour with one."""
+    ends = links.select("location_id", F.explode(F.array(*PAIR_KEY)).alias("end"))
+    moved = ends.join(breaks.select(F.col("location_id").alias("end")), "end", "left_semi")
+    return links.join(moved.select("location_id").distinct(), "location_id", "left_semi")
+
+
+def _refitted(breaks: DataFrame, observed: DataFrame, links: DataFrame) -> DataFrame:
     """Measure each break again between just its two adjacent segments.
 
     A step found early was measured across breaks that were not known yet.
     """
-    breaks = steps.groupBy("location_id", "break_month").agg(
-        *exprs("sum(shift) AS shift", "max(votes) AS votes")
-    )
     broken = links.join(breaks, "location_id", "left_semi")
-    differences = _differences(_adjusted(observed, breaks), broken)
-    next_segment = (
-        f"OVER (PARTITION BY {listed(PAIR_KEY)} ORDER BY later_breaks "
-        "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    )
+    next_segment = Window.partitionBy(*PAIR_KEY).orderBy("segment").rangeBetween(-1, -1)
     leftovers = (
-        without_seasons(differences, PAIR_KEY, "difference")
-        .groupBy(*PAIR_KEY, "later_breaks")
-        .agg(*exprs("avg(anomaly) AS level"))
-        .selectExpr("*", f"max(level) {next_segment} - level AS step")
-        .groupBy("location_id", "later_breaks")
-        .agg(*exprs("median(step) AS leftover"))
-    )
-    from_last = "row_number() OVER (PARTITION BY location_id ORDER BY break_month DESC)"
-    shift = rounded("shift + coalesce(leftover, 0)")
-    return (
-        breaks.selectExpr("*", f"{from_last} AS later_breaks")
-        .join(leftovers, ["location_id", "later_breaks"], "left")
-        .selectExpr("location_id", "break_month", f"{shift} AS shift", "votes")
+        _differences(_adjusted(observed, breaks), broken)
+        .groupBy(*PAIR_KEY, "segment")
+        .agg(F.avg("anomaly").alias("level"))
+        .withColumn("step", F.max("level").over(next_segment) - F.col("level"))
+        .groupBy(*_SEGMENT_KEY)
+        .agg(F.median("step").alias("leftover"))
     )
-
-
-def _with_adjustment(rows: DataFrame, breaks: DataFrame, month: str) -> DataFrame:
-    """Add the number of ``later_breaks`` of the location and their summed ``adjustment``."""
-    steps = f"collect_list(struct({month_index('break_month')} AS at, shift)) AS steps"
-    later = f"filter(coalesce(steps, array()), step -> step.at > {month})"
-    total = "aggregate(later, 0D, (total, step) -> total + step.shift)"
+    latest_first = Window.partitionBy("location_id").orderBy(F.desc("break_month"))
+    shift = rounded(F.col("shift") + F.zeroifnull("leftover"))
     return (
-        rows.join(breaks.groupBy("location_id").agg(*exprs(steps)), "location_id", "left")
-        .selectExpr("* EXCEPT (steps)", f"{later} AS later")
-        .selectExpr("* EXCEPT (later)", "size(later) AS later_breaks", f"{total} AS total")
-        .selectExpr("* EXCEPT (total)", f"{rounded('total')} AS adjustment")
+        breaks.withColumn("segment", F.row_number().over(latest_first))
+        .join(leftovers, list(_SEGMENT_KEY), "left")
+        .select("location_id", "break_month", shift.alias("shift"), "votes")
     )

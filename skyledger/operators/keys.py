@@ -2,22 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.text import listed
 
-
-def first_rows(rows: DataFrame, key: Sequence[str], order: str, count: int) -> DataFrame:
+def first_rows(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first ``count`` rows of each key in the given order, numbered from 1 in ``rank``.
 
     Spark applies the limit on both sides of the shuffle, so a hot key sends at most
     ``count`` rows per input partition.
     """
-    rank = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) AS rank"
-    return rows.selectExpr("*", rank).where(f"rank <= {count}")
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def latest(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``newest_by``; nulls count as oldest."""
-    order = listed(f"{column} DESC" for column in newest_by)
-    return first_rows(rows, key, order, 1).drop("rank")
+    return first_rows(rows, key, [F.desc(column) for column in newest_by], 1).drop("rank")

@@ -3,24 +3,18 @@
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sphere import ON_THE_GLOBE
-from skyledger.functions.text import exprs
+from skyledger.functions.sphere import on_the_globe
 from skyledger.operators.keys import latest
 
 _CONFIGURED = ("name", "lat", "lon")
-_ENTRY_FAULT = f"""CASE
-    WHEN id IS NULL THEN 'no id'
-    WHEN name IS NULL OR trim(name) = '' THEN 'no name'
-    WHEN {ON_THE_GLOBE} IS NOT TRUE THEN 'coordinates missing or out of range'
-END"""
 
 
 def invalid_entries(config: DataFrame) -> DataFrame:
     """The entries that cannot be applied, each with its ``fault``."""
-    return config.selectExpr("*", f"{_ENTRY_FAULT} AS fault").where("fault IS NOT NULL")
+    return config.withColumn("fault", _entry_fault()).where(F.isnotnull("fault"))
 
 
 def merge_config(config: DataFrame, locations: DataFrame) -> DataFrame:
@@ -28,15 +22,15 @@ def merge_config(config: DataFrame, locations: DataFrame) -> DataFrame:
 
     An entry sets name and coordinates. Countries are not configured, so they are kept.
     """
-    entries = _newest_entries(config.where(f"{_ENTRY_FAULT} IS NULL"))
-    name, lat, lon = (f"coalesce(entry.{column}, {column}) AS {column}" for column in _CONFIGURED)
-    change = """CASE
-        WHEN listed IS NULL THEN 'insert'
-        WHEN entry IS NULL OR entry <=> struct(name, lat, lon) THEN 'unchanged'
-        ELSE 'update'
-    END AS change"""
-    both = locations.selectExpr("*", "true AS listed").join(entries, "id", "full")
-    return both.selectExpr("id", name, "country", lat, lon, change)
+    entries = _newest_entries(config.where(_entry_fault().isNull()))
+    change = (
+        F.when(F.isnull("listed"), "insert")
+        .when(F.isnull("entry") | F.equal_null("entry", F.struct(*_CONFIGURED)), "unchanged")
+        .otherwise("update")
+    )
+    name, lat, lon = (F.coalesce(f"entry.{column}", column).alias(column) for column in _CONFIGURED)
+    both = locations.withColumn("listed", F.lit(True)).join(entries, "id", "full")
+    return both.select("id", name, "country", lat, lon, change.alias("change"))
 
 
 def audit(config: DataFrame, locations: DataFrame, daily: DataFrame) -> DataFrame:
@@ -44,39 +38,48 @@ def audit(config: DataFrame, locations: DataFrame, daily: DataFrame) -> DataFram
 
     ``hidden_days`` are stored days that no view shows because the dimension lacks the id.
     """
-    entries = _newest_entries(config.where("id IS NOT NULL"))
-    stored = daily.groupBy(*exprs("location_id AS id")).agg(*exprs("count(*) AS days"))
+    entries = _newest_entries(config.where(F.isnotnull("id")))
+    stored = daily.groupBy(F.col("location_id").alias("id")).agg(F.count("*").alias("days"))
     known = (
-        locations.selectExpr("*", "true AS in_dimension")
+        locations.withColumn("in_dimension", F.lit(True))
         .join(entries, "id", "full")
         .join(stored, "id", "full")
     )
-    # Spark has no Unicode decomposition. Python sees only the names that differ.
-    fold = F.pandas_udf(_fold_names, "string")
-    folded = known.withColumns(
-        {
-            "folded_entry": fold(F.expr("IF(entry.name != name, entry.name, NULL)")),
-            "folded_name": fold(F.expr("IF(entry.name != name, name, NULL)")),
-        }
+    configured, listed = F.isnotnull("entry"), F.isnotnull("in_dimension")
+    stored_days = F.zeroifnull("days")
+    same_spot = F.equal_null("entry.lat", "lat") & F.equal_null("entry.lon", "lon")
+    return known.select(
+        F.col("id").alias("location_id"),
+        configured.alias("configured"),
+        listed.alias("listed"),
+        stored_days.alias("stored_days"),
+        F.when(listed, 0).otherwise(stored_days).alias("hidden_days"),
+        _name_match(F.col("entry.name"), F.col("name")).alias("name_match"),
+        F.when(configured & listed, same_spot).alias("coordinates_match"),
     )
-    return folded.selectExpr(
-        "id AS location_id",
-        "entry IS NOT NULL AS configured",
-        "in_dimension IS NOT NULL AS listed",
-        "coalesce(days, 0) AS stored_days",
-        "IF(in_dimension, 0, coalesce(days, 0)) AS hidden_days",
-        """CASE
-            WHEN entry.name = name THEN 'same'
-            WHEN folded_entry = folded_name THEN 'variant'
-            WHEN entry.name != name THEN 'different'
-        END AS name_match""",
-        "IF(entry IS NOT NULL AND in_dimension, entry.lat <=> lat AND entry.lon <=> lon, NULL)"
-        " AS coordinates_match",
+
+
+def _entry_fault() -> Column:
+    return (
+        F.when(F.isnull("id"), "no id")
+        .when(F.isnull("name") | (F.trim("name") == ""), "no name")
+        .when(~on_the_globe(), "coordinates missing or out of range")
     )
 
 
 def _newest_entries(config: DataFrame) -> DataFrame:
-    return latest(config, ["id"], ["entry_id"]).selectExpr("id", "struct(name, lat, lon) AS entry")
+    return latest(config, ["id"], ["entry_id"]).select("id", F.struct(*_CONFIGURED).alias("entry"))
+
+
+def _name_match(one: Column, other: Column) -> Column:
+    # Spark has no Unicode decomposition. Python sees only the names that differ.
+    fold = F.pandas_udf(_fold_names, "string")
+    differ = one != other
+    return (
+        F.when(one == other, "same")
+        .when(fold(F.when(differ, one)) == fold(F.when(differ, other)), "variant")
+        .when(differ, "different")
+    )
 
 
 def _fold_names(names: pd.Series) -> pd.Series:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_index
-from skyledger.functions.text import exprs, listed
 from skyledger.operators import views
 
 MIN_DAYS_IN_MONTH = 20
@@ -15,22 +15,23 @@ def monthly_means(daily: DataFrame, min_days: int = MIN_DAYS_IN_MONTH) -> DataFr
     """``mean_temp`` per location and ``month_index``, for months with enough readings."""
     return (
         views.temperatures(daily)
-        .groupBy("location_id", *exprs(f"{month_index()} AS month_index"))
-        .agg(*exprs("avg(temp_mean) AS mean_temp", "count(*) AS days"))
-        .where(f"days >= {min_days}")
+        .groupBy("location_id", month_index().alias("month_index"))
+        .agg(F.avg("temp_mean").alias("mean_temp"), F.count("*").alias("days"))
+        .where(F.col("days") >= min_days)
         .drop("days")
     )
 
 
 def monthly_anomalies(daily: DataFrame) -> DataFrame:
     """The mean unrounded daily ``anomaly`` per location and ``month_index``."""
-    days = views.with_baseline(views.temperatures(daily).repartition("location_id"))
-    return days.groupBy("location_id", *exprs(f"{month_index()} AS month_index")).agg(
-        *exprs("avg(temp_mean - baseline) AS anomaly")
+    return (
+        views.with_baseline(views.temperatures(daily).repartition("location_id"))
+        .groupBy("location_id", month_index().alias("month_index"))
+        .agg(F.avg(F.col("temp_mean") - F.col("baseline")).alias("anomaly"))
     )
 
 
 def without_seasons(months: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     """Add ``anomaly``: the value minus its series' mean for that calendar month."""
-    usual = f"avg({value}) OVER (PARTITION BY {listed(series)}, month_index % 12)"
-    return months.selectExpr("*", f"{value} - {usual} AS anomaly")
+    same_month = Window.partitionBy(*series, F.col("month_index") % 12)
+    return months.withColumn("anomaly", F.col(value) - F.avg(value).over(same_month))

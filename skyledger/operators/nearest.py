@@ -8,20 +8,22 @@ The search adapts to the density: a location only uses a coarse grid if hardly a
 share its finer cells, so each cell is searched by a bounded number of locations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import sphere
+from skyledger.functions.numbers import added
 from skyledger.functions.sphere import AXES
-from skyledger.functions.text import exprs
 from skyledger.operators.keys import first_rows
 from skyledger.operators.skew import lookup_side
 from skyledger.sources.scratch import checkpointed_with_count
 
 NEIGHBOURS = 5
 
-_GRID_RATIO = 4
+_GRID_RATIO = 4.0
 _WORD_BITS = 21
+# The longest chord, which reaches every point.
+_DIAMETER = 2.0
 # Distances within a hundredth of a millimetre tie; the search radius allows for that.
 _TIE_KM = 1e-8
 _SLACK = 1e-11
@@ -32,31 +34,30 @@ def nearest_locations(locations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
     Equal distances go to the lower id.
     """
-    placed = locations.where(sphere.ON_THE_GLOBE).selectExpr(
-        "id", "lat", f"{sphere.CANONICAL_LON} AS lon"
+    placed = locations.where(sphere.on_the_globe()).select(
+        "id", "lat", sphere.canonical_lon().alias("lon")
     )
     # Beyond the k + 1 lowest ids, no location on a spot can be anybody's neighbour.
-    eligible = first_rows(placed, ["lat", "lon"], "id", k + 1)
-    points, full_spots = checkpointed_with_count(
-        _with_search_radius(eligible.selectExpr("*", f"{sphere.unit_vector()} AS point"), k),
-        f"rank > {k}",
-    )
-    order = f"rint(distance_km / {_TIE_KM}), neighbour_id"
-    nearest = first_rows(_within_radius(points), ["location_id"], order, k).selectExpr(
+    eligible = first_rows(placed, ["lat", "lon"], ["id"], k + 1)
+    searching = _with_search_radius(eligible.withColumn("point", sphere.unit_vector()), k)
+    points, full_spots = checkpointed_with_count(searching, F.col("rank") > k)
+
+    closest_first = [F.rint(F.col("distance_km") / _TIE_KM), "neighbour_id"]
+    nearest = first_rows(_within_radius(points), ["location_id"], closest_first, k).select(
         "location_id", "rank", "neighbour_id", "distance_km"
     )
-    return nearest.union(_crowd_neighbours(placed, points, k)) if full_spots else nearest
+    return nearest.unionByName(_crowd_neighbours(placed, points, k)) if full_spots else nearest
 
 
-def _curve_word(skipped_bits: int) -> str:
+def _curve_word(skipped_bits: int) -> Column:
     """63 bits of the point's Z-order code. Reading bits as octal digits spaces them by three."""
     cells = 2 ** (2 * _WORD_BITS) - 1
-    parts = []
+    spaced = []
     for place, axis in enumerate(AXES):
-        cell = f"BIGINT((point.{axis} + 1) / 2 * {cells})"
-        bits = f"shiftright({cell}, {skipped_bits}) & {2**_WORD_BITS - 1}"
-        parts.append(f"shiftleft(BIGINT(conv(bin({bits}), 8, 10)), {place})")
-    return " | ".join(parts)
+        cell = ((F.col(f"point.{axis}") + 1) * (cells / 2)).cast("long")
+        bits = F.shiftright(cell, skipped_bits).bitwiseAND(2**_WORD_BITS - 1)
+        spaced.append(F.shiftleft(F.conv(F.bin(bits), 8, 10).cast("long"), place))
+    return added(spaced)
 
 
 def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
@@ -64,49 +65,48 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
 
     Any ``k`` points give a valid bound, so the curve may be cut into stretches anywhere.
     """
+    curve = ("coarse", "fine", "id")
     on_curve = (
-        points.selectExpr("*", f"{_curve_word(_WORD_BITS)} AS coarse", f"{_curve_word(0)} AS fine")
-        .repartitionByRange("coarse", "fine", "id")
-        .selectExpr("*", "spark_partition_id() AS stretch")
+        points.withColumns({"coarse": _curve_word(_WORD_BITS), "fine": _curve_word(0)})
+        .repartitionByRange(*curve)
+        .withColumn("stretch", F.spark_partition_id())
     )
-    around = (
-        "collect_list(point) OVER (PARTITION BY stretch ORDER BY coarse, fine, id "
-        f"ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING) AS around"
-    )
-    chords = f"sort_array(transform(around, other -> {sphere.chord('point', 'other')}))"
+    around = Window.partitionBy("stretch").orderBy(*curve).rowsBetween(-k, k)
+    chords = F.sort_array(F.transform("around", lambda other: sphere.chord(F.col("point"), other)))
+    radius = F.coalesce(F.get(chords, k), F.lit(_DIAMETER)) + _SLACK
     return (
-        on_curve.selectExpr("*", around)
-        .selectExpr(*points.columns, f"coalesce(get({chords}, {k}), 2) + {_SLACK} AS radius")
-        .selectExpr("*", f"INT(floor(-log({_GRID_RATIO}, 2 * radius))) AS level")
+        on_curve.withColumn("around", F.collect_list("point").over(around))
+        .select(*points.columns, radius.alias("radius"))
+        .withColumn("level", F.floor(-F.log(_GRID_RATIO, 2 * F.col("radius"))).cast("int"))
     )
 
 
 def _within_radius(points: DataFrame) -> DataFrame:
     """Every other point within each point's radius, which touches at most eight cells."""
+    point, target, radius = F.col("point"), F.col("target"), F.col("radius")
+    cells_per_unit = F.pow(_GRID_RATIO, "level")
 
-    def cell(coordinate: str) -> str:
-        return f"floor(({coordinate}) * power({_GRID_RATIO}, level))"
+    def cell(coordinate: Column) -> Column:
+        return F.floor(coordinate * cells_per_unit)
 
-    seekers = points.selectExpr("id AS location_id", "point", "radius", "level")
+    seekers = points.select(F.col("id").alias("location_id"), "point", "radius", "level")
     for axis in AXES:
-        low, high = cell(f"point.{axis} - radius"), cell(f"point.{axis} + radius")
-        seekers = seekers.selectExpr("*", f"explode(sequence({low}, {high})) AS {axis}")
+        touched = F.sequence(cell(point[axis] - radius), cell(point[axis] + radius))
+        seekers = seekers.withColumn(axis, F.explode(touched))
 
-    levels_in_use = points.selectExpr("collect_set(level)").scalar()
+    levels_in_use = points.agg(F.collect_set("level")).scalar()
     targets = (
-        points.selectExpr("id AS neighbour_id", "point AS target")
+        points.select(F.col("id").alias("neighbour_id"), point.alias("target"))
         .withColumn("level", F.explode(levels_in_use))
-        .selectExpr("*", *(f"{cell(f'target.{axis}')} AS {axis}" for axis in AXES))
+        .withColumns({axis: cell(target[axis]) for axis in AXES})
     )
+    distance = sphere.great_circle_km(point, target).alias("distance_km")
     # Spark does not count exploded rows in its size estimates, so rule out a broadcast.
     return (
         seekers.join(targets.hint("merge"), ["level", *AXES])
-        .where(f"neighbour_id != location_id AND {sphere.chord('point', 'target')} <= radius")
-        .selectExpr(
-            "location_id",
-            "neighbour_id",
-            f"{sphere.great_circle_km('point', 'target')} AS distance_km",
-        )
+        .where(F.col("neighbour_id") != F.col("location_id"))
+        .where(sphere.chord(point, target) <= radius)
+        .select("location_id", "neighbour_id", distance)
     )
 
 
@@ -114,12 +114,17 @@ def _crowd_neighbours(placed: DataFrame, points: DataFrame, k: int) -> DataFrame
     """Locations beyond the first ``k + 1`` on a spot get its ``k`` lowest ids."""
     full = (
         points.groupBy("lat", "lon")
-        .agg(*exprs("sort_array(collect_list(id)) AS lowest"))
-        .where(f"size(lowest) > {k}")
+        .agg(F.sort_array(F.collect_list("id")).alias("lowest"))
+        .where(F.array_size("lowest") > k)
     )
     return (
         placed.join(lookup_side(full), ["lat", "lon"])
-        .where(f"id > lowest[{k}]")
-        .selectExpr("id", f"posexplode(slice(lowest, 1, {k})) AS (place, neighbour_id)")
-        .selectExpr("id AS location_id", "place + 1 AS rank", "neighbour_id", "0D AS distance_km")
+        .where(F.col("id") > F.get("lowest", k))
+        .select("id", F.posexplode(F.slice("lowest", 1, k)).alias("place", "neighbour_id"))
+        .select(
+            F.col("id").alias("location_id"),
+            (F.col("place") + 1).alias("rank"),
+            "neighbour_id",
+            F.lit(0.0).alias("distance_km"),
+        )
     )

@@ -5,30 +5,35 @@ A day's departure is its temperature minus the location's mean in that year and
 Readings travel as one array per month, so the joins move a thirtieth of the rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import rounded
-from skyledger.functions.text import exprs, how_many, listed
+from skyledger.functions.numbers import how_many, rounded
 from skyledger.operators.nearest import NEIGHBOURS
 from skyledger.operators.skew import salted_join
 from skyledger.operators.views import temperatures
 from skyledger.sources.scratch import checkpointed
 
+PAIR_KEY = ("location_id", "neighbour_id")
+
 # All locations on a crowded spot share the same few neighbours.
-LINKS_PER_SHARD = 2_000
+_LINKS_PER_SHARD = 2_000
+_MONTH_KEY = ("location_id", "month_start")
+# Departures that span less than this many degrees count as constant.
+_MIN_SPAN = 1e-6
 
-PAIR_KEY = ("location_id", "neighbour_id")
 
+def beside_neighbours(series: DataFrame, links: DataFrame, *shared: str) -> DataFrame:
+    """Per link, each of the neighbour's rows in ``series``.
 
-def beside_neighbours(
-    months: DataFrame, links: DataFrame, month: str, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
-    """Per link and month of the neighbour: its row of ``months`` as the struct ``theirs``."""
-    theirs = months.selectExpr(
-        "location_id AS neighbour_id", month, f"struct(* EXCEPT (location_id, {month})) AS theirs"
+    The ``shared`` columns keep their names; all others are packed into the struct ``theirs``.
+    """
+    packed = (name for name in series.columns if name not in ("location_id", *shared))
+    theirs = series.select(
+        F.col("location_id").alias("neighbour_id"), *shared, F.struct(*packed).alias("theirs")
     )
-    pairs = links.selectExpr(*PAIR_KEY)
-    return salted_join(pairs, theirs, "neighbour_id", "location_id", links_per_shard)
+    pairs = links.select(*PAIR_KEY)
+    return salted_join(pairs, theirs, "neighbour_id", "location_id", _LINKS_PER_SHARD)
 
 
 def neighbour_check(
@@ -45,64 +50,74 @@ def neighbour_check(
     """
     months = _month_arrays(daily)
     around = (
-        beside_neighbours(months, checkpointed(links.where(f"rank <= {k}")), "month_start")
-        .groupBy("location_id", "month_start")
-        .agg(*exprs("collect_list(theirs) AS around"))
-        .where(f"size(around) >= {min_neighbours}")
+        beside_neighbours(months, checkpointed(links.where(F.col("rank") <= k)), "month_start")
+        .groupBy(*_MONTH_KEY)
+        .agg(F.collect_list("theirs").alias("around"))
+        .where(F.array_size("around") >= min_neighbours)
+    )
+    departures = [_departure(F.get("around", place)) for place in range(k)]
+    days = _each_day(months.join(around, list(_MONTH_KEY))).select(
+        "location_id",
+        F.date_add("month_start", "day").alias("date"),
+        "departure",
+        how_many(map(F.isnotnull, departures)).cast("long").alias("neighbours"),
+        # In descending order, the missing departures come last.
+        F.sort_array(F.array(*departures), asc=False).alias("sorted"),
     )
-    departures = [f"get(around, {n}).temps[day] - get(around, {n}).mean" for n in range(k)]
-    # Sorted in descending order, the missing departures come last.
-    middle = "(sorted[INT((neighbours - 1) DIV 2)] + sorted[INT(neighbours DIV 2)]) / 2"
+    known = F.col("neighbours")
+    lower, upper = (F.get("sorted", (place / 2).cast("int")) for place in (known, known - 1))
+    # As the output of a generator the median is not worked out again inside the last filter.
     return (
-        months.join(around, ["location_id", "month_start"])
-        .selectExpr("* EXCEPT (temps)", "posexplode(temps) AS (day, temp)")
-        .selectExpr(
-            "location_id",
-            "date_add(month_start, day) AS date",
-            "temp - mean AS departure",
-            f"BIGINT({how_many(f'{d} IS NOT NULL' for d in departures)}) AS neighbours",
-            f"sort_array(array({listed(departures)}), false) AS sorted",
-        )
-        .where(f"departure IS NOT NULL AND neighbours >= {min_neighbours}")
-        .selectExpr("* EXCEPT (sorted)", f"explode(array({middle})) AS neighbour_median")
-        .selectExpr("*", "departure - neighbour_median AS residual")
-        .where(f"{rounded('abs(residual)', 6)} > {tolerance}")
+        days.where(known >= min_neighbours)
+        .withColumn("neighbour_median", F.explode(F.array((lower + upper) / 2)))
+        .withColumn("residual", F.col("departure") - F.col("neighbour_median"))
+        .where(rounded(F.abs("residual"), 6) > tolerance)
+        .drop("sorted")
     )
 
 
 def neighbour_correlation(daily: DataFrame, links: DataFrame, min_days: int = 30) -> DataFrame:
     """Per link: how much warmer the location is, and the correlation of the departures."""
-    months, links = _month_arrays(daily), checkpointed(links.selectExpr(*PAIR_KEY))
+    months, links = _month_arrays(daily), checkpointed(links.select(*PAIR_KEY))
+    paired = beside_neighbours(months, links, "month_start").join(months, list(_MONTH_KEY))
+    own, other = F.col("departure"), F.col("their_departure")
     shared = (
-        beside_neighbours(months, links, "month_start")
-        .join(months, ["location_id", "month_start"])
-        .selectExpr("* EXCEPT (temps)", "posexplode(temps) AS (day, temp)")
-        .selectExpr(
-            *PAIR_KEY,
-            "temp - theirs.temps[day] AS difference",
-            "temp - mean AS own",
-            "theirs.temps[day] - theirs.mean AS other",
-        )
-        .where("difference IS NOT NULL")
+        _each_day(paired)
+        .withColumn("their_departure", _departure(F.col("theirs")))
+        .where(other.isNotNull())
     )
-    both_vary = "least(max(own) - min(own), max(other) - min(other)) >= 1e-6"
-    pearson = "covar_pop(own, other) / sqrt(var_pop(own) * var_pop(other))"
+    both_vary = F.least(F.max(own) - F.min(own), F.max(other) - F.min(other)) >= _MIN_SPAN
+    # The built-in correlation would fail the job on a constant series under ANSI rules.
+    pearson = F.covar_pop(own, other) / F.sqrt(F.var_pop(own) * F.var_pop(other))
     compared = shared.groupBy(*PAIR_KEY).agg(
-        *exprs(
-            "count(*) AS shared_days",
-            "avg(difference) AS mean_difference",
-            f"IF(count(*) >= {min_days} AND {both_vary}, {pearson}, NULL) AS correlation",
-        )
+        F.count("*").alias("shared_days"),
+        F.avg(F.col("temp") - F.get("theirs.temps", "day")).alias("mean_difference"),
+        F.when((F.count("*") >= min_days) & both_vary, pearson).alias("correlation"),
     )
     return links.join(compared, list(PAIR_KEY), "left").fillna(0, ["shared_days"])
 
 
 def _month_arrays(daily: DataFrame) -> DataFrame:
     """Per location and month: the ``mean`` and the 31 ``temps``, null where there is none."""
-    slots = listed(f"max(IF(day = {day}, temp_mean, NULL))" for day in range(1, 32))
+    day, temp = F.col("day"), F.col("temp_mean")
+    slots = (F.max(F.when(day == number, temp)) for number in range(1, 32))
     return checkpointed(
         temperatures(daily)
-        .selectExpr("*", "trunc(date, 'MONTH') AS month_start", "day(date) AS day")
-        .groupBy("location_id", "month_start")
-        .agg(*exprs("avg(temp_mean) AS mean", f"array({slots}) AS temps"))
+        .withColumns({"month_start": F.trunc("date", "month"), "day": F.day("date")})
+        .groupBy(*_MONTH_KEY)
+        .agg(F.avg(temp).alias("mean"), F.array(*slots).alias("temps"))
     )
+
+
+def _each_day(months: DataFrame) -> DataFrame:
+    """One row per known ``temp``, with its ``departure`` and its ``day``, counted from 0."""
+    return (
+        months.select("*", F.posexplode("temps").alias("day", "temp"))
+        .where(F.isnotnull("temp"))
+        .withColumn("departure", F.col("temp") - F.col("mean"))
+    )
+
+
+def _departure(month: Column) -> Column:
+    """The departure on ``day`` in a neighbour's packed month."""
+    return F.get(month["temps"], "day") - month["mean"]

@@ -1,62 +1,61 @@
 """Finding impossible, suspect and frozen readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import FLOAT_NOISE
-from skyledger.functions.text import listed
+from skyledger.functions.windows import by_date, on_previous_day
 from skyledger.operators.spells import consecutive_runs
-from skyledger.operators.views import BY_DATE
 from skyledger.schemas import DAY_KEY, MEASURES
 
-# A comparison with a missing value breaks no rule.
-RULES = {
-    "min_above_max": "temp_min > temp_max",
-    "mean_outside_range": "temp_mean < temp_min OR temp_mean > temp_max",
-    "negative_precipitation": "precipitation < 0",
-    "negative_wind": "wind_speed < 0",
-    "humidity_out_of_range": "humidity NOT BETWEEN 0 AND 100",
-    "all_missing": f"coalesce({listed(MEASURES)}) IS NULL",
-    "temp_jump": f"abs(temp_mean - previous_temp) > 10 + {FLOAT_NOISE}",
-}
-
-
-def on_previous_day(value: str) -> str:
-    """The location's value on the previous calendar day, null if that day has no row."""
-    adjacent = f"datediff(date, lag(date) OVER ({BY_DATE})) = 1"
-    return f"IF({adjacent}, lag({value}) OVER ({BY_DATE}), NULL)"
+# Degrees by which the mean temperature may move from one day to the next.
+MAX_DAILY_JUMP = 10
 
 
 def with_broken_rules(daily: DataFrame) -> DataFrame:
-    """Add ``rules``: the names of the ``RULES`` that the day breaks, empty if it is clean."""
-    names = listed(f"IF({broken}, '{rule}', NULL)" for rule, broken in RULES.items())
-    return daily.selectExpr("*", f"{on_previous_day('temp_mean')} AS previous_temp").selectExpr(
-        "* EXCEPT (previous_temp)", f"array_compact(array({names})) AS rules"
+    """Add ``rules``: the names of the rules that the day breaks, empty if it is clean."""
+    names = (F.when(broken, name) for name, broken in _rules().items())
+    return (
+        daily.withColumn("previous_temp", on_previous_day("temp_mean"))
+        .withColumn("rules", F.array_compact(F.array(*names)))
+        .drop("previous_temp")
     )
 
 
 def stuck_readings(daily: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of days on which a measure keeps exactly one value; dry spells do not count.
 
-    Only days that repeat the day before are unpivoted, and those are rare.
+    Only values that repeat the day before are followed further, and those are rare. A run
+    starts one day before its first repeat.
     """
     if min_days < 2:
         raise ValueError(f"a value needs at least two days to repeat, got {min_days}")
-    watched = {measure: measure for measure in MEASURES}
-    watched["precipitation"] = "IF(precipitation = 0, NULL, precipitation)"
+    days = by_date()
+    follows_directly = F.datediff("date", F.lag("date").over(days)) == 1
+
+    def if_repeated(measure: str) -> Column:
+        value = F.col(measure)
+        return F.when(follows_directly & (value == F.lag(value).over(days)), value).alias(measure)
+
     repeats = (
-        daily.selectExpr(
-            *DAY_KEY,
-            *(f"IF({v} = {on_previous_day(m)}, {m}, NULL) AS {m}" for m, v in watched.items()),
-        )
-        .unpivot(list(DAY_KEY), None, "measure", "repeated")
-        .where("repeated IS NOT NULL")
-    )
-    runs = consecutive_runs(repeats, "measure", min_days - 1, ["min(repeated) AS value"])
-    return runs.selectExpr(
-        "location_id",
-        "measure",
-        "date_sub(start_date, 1) AS start_date",
-        "end_date",
-        "days + 1 AS days",
-        "value",
+        daily.withColumn("precipitation", F.nullif("precipitation", F.lit(0.0)))
+        .select(*DAY_KEY, *map(if_repeated, MEASURES))
+        .unpivot(list(DAY_KEY), list(MEASURES), "measure", "repeated")
+        .where(F.isnotnull("repeated"))
     )
+    runs = consecutive_runs(repeats, "measure", min_days - 1, F.min("repeated").alias("value"))
+    return runs.withColumns({"start_date": F.date_sub("start_date", 1), "days": F.col("days") + 1})
+
+
+def _rules() -> dict[str, Column]:
+    """When each rule is broken. A comparison with a missing value breaks none."""
+    low, mean, high = F.col("temp_min"), F.col("temp_mean"), F.col("temp_max")
+    return {
+        "min_above_max": low > high,
+        "mean_outside_range": (mean < low) | (mean > high),
+        "negative_precipitation": F.col("precipitation") < 0,
+        "negative_wind": F.col("wind_speed") < 0,
+        "humidity_out_of_range": ~F.col("humidity").between(0, 100),
+        "all_missing": F.coalesce(*MEASURES).isNull(),
+        "temp_jump": F.abs(mean - F.col("previous_temp")) > MAX_DAILY_JUMP + FLOAT_NOISE,
+    }

@@ -1,73 +1,74 @@
 """Figures per country and map cell. Countries compare exactly; null is a group of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.dates import year_and_month
-from skyledger.functions.sphere import ON_THE_GLOBE
-from skyledger.functions.text import exprs, listed
+from skyledger.functions.dates import month_start, year_and_month
+from skyledger.functions.numbers import differs
+from skyledger.functions.sphere import on_the_globe
+from skyledger.functions.windows import ALL_ROWS, ROWS_SO_FAR
 from skyledger.operators import views
 from skyledger.operators.monthly import monthly_anomalies
 from skyledger.sources.scratch import checkpointed
 
+# From the finest to the coarsest; a level's place is the number of columns that it rolls up.
+ROLLUP_LEVELS = ("month", "year", "country", "all")
+
+_RANKED_FIGURES = ("avg_temp", "total_precipitation")
+
 
 def country_rollup(daily: DataFrame, locations: DataFrame) -> DataFrame:
-    """Totals at four levels: 'month', 'year', 'country' and 'all'.
+    """Totals at the four ``ROLLUP_LEVELS``.
 
     Days are reduced to location months first. A location is counted in just one of its
     months per level, which makes every figure additive and spares a distinct count.
     """
-    months = daily.groupBy("location_id", *exprs("year(date) AS year", "month(date) AS month")).agg(
-        *exprs(
-            "count(*) AS stored",
-            "sum(temp_mean) AS temp_sum",
-            "count(temp_mean) AS temp_days",
-            "sum(precipitation) AS rain_sum",
-            "count(precipitation) AS rain_days",
-            "max(temp_max) AS highest",
-            "min(temp_min) AS lowest",
-        )
+    months = daily.groupBy("location_id", *year_and_month()).agg(
+        F.count("*").alias("stored"),
+        F.sum("temp_mean").alias("temp_sum"),
+        F.count("temp_mean").alias("temp_days"),
+        F.sum("precipitation").alias("rain_sum"),
+        F.count("precipitation").alias("rain_days"),
+        F.max("temp_max").alias("highest"),
+        F.min("temp_min").alias("lowest"),
     )
-    sequenced = months.selectExpr(
-        "*", "year - lag(year) OVER (PARTITION BY location_id ORDER BY year, month) AS year_step"
+    previous_year = F.lag("year").over(Window.partitionBy("location_id").orderBy("year", "month"))
+    marked = months.withColumns(
+        {"opens_year": differs("year", previous_year), "opens_series": previous_year.isNull()}
     )
-    locations_by_level = (
-        "count(*)",
-        "count_if(year_step IS DISTINCT FROM 0)",
-        "count_if(year_step IS NULL)",
-        "count_if(year_step IS NULL)",
+    depth = F.bit_count(F.grouping_id())
+    distinct_locations = (
+        F.when(depth == 0, F.count("*"))
+        .when(depth == 1, F.count_if("opens_year"))
+        .otherwise(F.count_if("opens_series"))
     )
-    depth = "bit_count(grouping_id())"
-    return (
-        views.with_location(sequenced, locations, "country")
+    totals = (
+        views.with_location(marked, locations, "country")
         .rollup("country", "year", "month")
         .agg(
-            *exprs(
-                f"array('month', 'year', 'country', 'all')[{depth}] AS level",
-                f"array({listed(locations_by_level)})[{depth}] AS locations",
-                "sum(stored) AS days",
-                "try_divide(sum(temp_sum), sum(temp_days)) AS avg_temp",
-                "try_divide(sum(rain_sum), sum(rain_days)) AS avg_daily_precipitation",
-                "max(highest) AS highest_temp",
-                "min(lowest) AS lowest_temp",
-            )
+            F.get(F.lit(list(ROLLUP_LEVELS)), depth).alias("level"),
+            distinct_locations.alias("locations"),
+            F.sum("stored").alias("days"),
+            F.try_divide(F.sum("temp_sum"), F.sum("temp_days")).alias("avg_temp"),
+            F.try_divide(F.sum("rain_sum"), F.sum("rain_days")).alias("avg_daily_precipitation"),
+            F.max("highest").alias("highest_temp"),
+            F.min("lowest").alias("lowest_temp"),
         )
-        .selectExpr("level", "* EXCEPT (level)")
     )
+    return totals.select("level", *(name for name in totals.columns if name != "level"))
 
 
 def anomaly_map_grid(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Monthly anomalies per one-degree cell, each location weighing the same."""
-    cells = ("INT(floor(lat)) AS cell_lat", "INT(floor(lon)) AS cell_lon")
+    cell = (F.floor(axis).cast("int").alias(f"cell_{axis}") for axis in ("lat", "lon"))
     return (
-        views.with_location(monthly_anomalies(daily), locations.where(ON_THE_GLOBE), *cells)
-        .groupBy("cell_lat", "cell_lon", *exprs(*year_and_month()))
+        views.with_location(monthly_anomalies(daily), locations.where(on_the_globe()), *cell)
+        .groupBy("cell_lat", "cell_lon", *year_and_month(month_start(F.col("month_index"))))
         .agg(
-            *exprs(
-                "count(*) AS locations",
-                "avg(anomaly) AS avg_anomaly",
-                "min(anomaly) AS min_anomaly",
-                "max(anomaly) AS max_anomaly",
-            )
+            F.count("*").alias("locations"),
+            F.avg("anomaly").alias("avg_anomaly"),
+            F.min("anomaly").alias("min_anomaly"),
+            F.max("anomaly").alias("max_anomaly"),
         )
     )
 
@@ -75,24 +76,22 @@ def anomaly_map_grid(daily: DataFrame, locations: DataFrame) -> DataFrame:
 def country_daily_anomaly(daily: DataFrame, locations: DataFrame, marked: float = 2) -> DataFrame:
     """Per country and day: how many locations ran ``marked`` degrees warm or cold, and the peak."""
     anomalies = views.with_anomaly(views.temperatures(daily).repartition("location_id"))
-    return (
+    anomaly = F.col("temp_anomaly")
+    peak = F.min(F.struct(-F.abs(anomaly), "location_id", "temp_anomaly"))
+    # A struct aggregate sorts its input, which is fastest with the selective key in front.
+    days = (
         views.with_location(anomalies, locations, "country")
-        .groupBy("country", "date")
+        .groupBy("date", "country")
         .agg(
-            *exprs(
-                "count(*) AS locations",
-                "avg(temp_anomaly) AS avg_anomaly",
-                f"count_if(temp_anomaly >= {marked}) AS warm_locations",
-                f"count_if(temp_anomaly <= -{marked}) AS cold_locations",
-                "min(struct(-abs(temp_anomaly), location_id, temp_anomaly)) AS peak",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (peak)",
-            "peak.location_id AS peak_location_id",
-            "peak.temp_anomaly AS peak_anomaly",
+            F.count("*").alias("locations"),
+            F.avg(anomaly).alias("avg_anomaly"),
+            F.count_if(anomaly >= marked).alias("warm_locations"),
+            F.count_if(anomaly <= -marked).alias("cold_locations"),
+            peak["location_id"].alias("peak_location_id"),
+            peak["temp_anomaly"].alias("peak_anomaly"),
         )
     )
+    return days.select("country", *(name for name in days.columns if name != "country"))
 
 
 def location_rankings(daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -101,35 +100,36 @@ def location_rankings(daily: DataFrame, locations: DataFrame) -> DataFrame:
     A country may hold most locations, so its rows are never sorted in one task. Ranks come
     from a histogram of the rounded values, which has a few thousand bars at any scale.
     """
-    figures = ("avg_temp", "total_precipitation")
-    months = checkpointed(
-        views.with_location(views.summarize_months(daily), locations, "country").selectExpr(
-            "location_id", "struct(year, month, country) AS contest", *figures
-        )
+    contest = F.struct("year", "month", "country").alias("contest")
+    summary = views.with_location(views.summarize_months(daily), locations, "country")
+    months = checkpointed(summary.select("location_id", contest, *_RANKED_FIGURES))
+    bars = checkpointed(_ranked_bars(months))
+
+    def with_rank(rows: DataFrame, figure: str, *columns: Column | str) -> DataFrame:
+        # Struct keys match on null countries and values too.
+        keyed = rows.withColumn("bar", F.struct("contest", F.col(figure).alias("value")))
+        ranks = bars.where(F.col("figure") == figure).select("bar", *columns)
+        return keyed.join(ranks, "bar").drop("bar")
+
+    warm = with_rank(months, "avg_temp", F.col("rank").alias("warm_rank"))
+    both = with_rank(warm, "total_precipitation", F.col("rank").alias("wet_rank"), "peers")
+    return both.select(
+        "location_id", "contest.*", *_RANKED_FIGURES, "warm_rank", "wet_rank", "peers"
     )
+
+
+def _ranked_bars(months: DataFrame) -> DataFrame:
+    """The ``rank`` of each value that a figure takes in a contest, and the contest's ``peers``."""
     bars = (
-        months.selectExpr("contest", f"posexplode(array({listed(figures)})) AS (figure, value)")
+        months.unpivot("contest", list(_RANKED_FIGURES), "figure", "value")
         .groupBy("contest", "figure", "value")
-        .agg(*exprs("count(*) AS tied"))
-    )
-    by_figure = "PARTITION BY contest, figure"
-    at_or_above = f"sum(tied) OVER ({by_figure} ORDER BY value DESC ROWS UNBOUNDED PRECEDING)"
-    ranks = checkpointed(
-        bars.selectExpr(
-            "figure",
-            "struct(contest, value) AS bar",
-            f"IF(value IS NULL, NULL, INT({at_or_above} - tied + 1)) AS rank",
-            f"sum(tied) OVER ({by_figure}) AS peers",
-        )
+        .agg(F.count("*").alias("tied"))
     )
-
-    def with_rank(rows: DataFrame, figure: str, *columns: str) -> DataFrame:
-        # Struct keys match on null countries and values too.
-        lookup = ranks.where(f"figure = {figures.index(figure)}").selectExpr("bar", *columns)
-        keyed = rows.selectExpr("*", f"struct(contest, {figure} AS value) AS bar")
-        return keyed.join(lookup, "bar").drop("bar")
-
-    warm = with_rank(months, "avg_temp", "rank AS warm_rank")
-    return with_rank(warm, "total_precipitation", "rank AS wet_rank", "peers").selectExpr(
-        "location_id", "contest.*", *figures, "warm_rank", "wet_rank", "peers"
+    highest_first = Window.partitionBy("contest", "figure").orderBy(F.desc_nulls_last("value"))
+    above = F.sum("tied").over(highest_first.rowsBetween(*ROWS_SO_FAR)) - F.col("tied")
+    return bars.select(
+        "figure",
+        F.struct("contest", "value").alias("bar"),
+        F.when(F.isnotnull("value"), above + 1).cast("int").alias("rank"),
+        F.sum("tied").over(highest_first.rowsBetween(*ALL_ROWS)).alias("peers"),
     )

@@ -2,12 +2,15 @@
 
 A good response is a JSON object whose member ``daily`` holds seven equally long, non-empty
 arrays: ``time`` with real yyyy-MM-dd dates, and six measures with numbers or nulls.
+
+Spark's parser stops after the first JSON value and would accept any text behind it. Bodies
+are therefore parsed inside a frame, in which they must be followed by their own hash.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.text import exprs, listed
-from skyledger.schemas import ARCHIVE_FIELDS, FETCH_KEY, MEASURES
+from skyledger.schemas import ARCHIVE_FIELDS, FETCH_KEY, MEASURE_COLUMNS
 
 # The kinds of failure that a load reports, each also the prefix of its messages.
 API_ERROR = "API error"
@@ -16,27 +19,26 @@ DB_ERROR = "DB error"
 UNEXPECTED = "Unexpected"
 
 _ARRAYS = ("time", *ARCHIVE_FIELDS.values())
-_TYPED_ARRAYS = "time ARRAY<STRING>, " + listed(f"{f} ARRAY<DOUBLE>" for f in _ARRAYS[1:])
-_ANY_ARRAYS = listed(f"{field} ARRAY<STRING>" for field in _ARRAYS)
+_NUMBER_ARRAYS = ", ".join(f"{field} ARRAY<DOUBLE>" for field in ARCHIVE_FIELDS.values())
+_ANY_ARRAYS = ", ".join(f"{field} ARRAY<STRING>" for field in _ARRAYS)
+_DAYS = f"ARRAY<STRUCT<date DATE, {MEASURE_COLUMNS}>>"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mistyped",
+}
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'mistyped')"
-)
-_ANSWERED = "transport_error IS NULL AND http_status < 400"
+def answered() -> Column:
+    """Whether the fetch came back with a status of success."""
+    return F.isnull("transport_error") & (F.col("http_status") < 400)
 
-# Spark's parser stops after the first JSON value and would accept trailing text. A body is
-# therefore parsed as the first item of an array, and must be followed by its own hash.
-_IS_JSON = (
-    "slice(from_json(concat('[', body, ',', hash(body), ']'), "
-    f"'ARRAY<STRING>', {_STRICT_JSON}), 2, 2) <=> array(STRING(hash(body)))"
-)
 
-# A bare cast would also take '2024' and '2024-1-5'.
-_REAL_DATE = (
-    "IF(length(day) = 10 AND day RLIKE '^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}', "
-    "try_cast(day AS DATE), NULL)"
-)
+def error_kind(error: Column | str) -> Column:
+    """The kind of failure that an error message starts with."""
+    return F.substring_index(error, ":", 1)
 
 
 def check(responses: DataFrame) -> DataFrame:
@@ -45,96 +47,124 @@ def check(responses: DataFrame) -> DataFrame:
     A good response gains ``days``, an array of typed day structs, and their number in
     ``records``. Any other gains ``error_kind`` and the message ``error`` instead.
     """
-    parsed = _parse(responses, f"daily STRUCT<{_TYPED_ARRAYS}>", only_if=_ANSWERED)
-    dated = parsed.selectExpr("*", f"transform(members.daily.time, day -> {_REAL_DATE}) AS date")
-
-    measures = [f"members.daily.{field}" for field in ARCHIVE_FIELDS.values()]
-    aligned = " AND ".join(f"array_size({values}) = array_size(date)" for values in measures)
-    good = f"well_typed AND array_size(date) > 0 AND {aligned} AND forall(date, d -> d IS NOT NULL)"
-    day_type = "STRUCT<date DATE, " + listed(f"{measure} DOUBLE" for measure in MEASURES) + ">"
-    days = f"CAST(arrays_zip(date, {listed(measures)}) AS ARRAY<{day_type}>)"
+    parsed = _parse(responses, f"daily STRUCT<time ARRAY<STRING>, {_NUMBER_ARRAYS}>", answered())
+    time, *measures = (F.col(f"members.daily.{field}") for field in _ARRAYS)
+    length = F.array_size(time)
+    good = F.col("well_typed") & _are_real_dates(time)
+    for values in measures:
+        good &= F.array_size(values) == length
+
+    days = F.arrays_zip(time.try_cast("ARRAY<DATE>"), *measures).cast(_DAYS)
     return (
-        dated.selectExpr(*responses.columns, f"IF({good}, {days}, NULL) AS days")
-        .selectExpr(
-            "*",
-            "BIGINT(array_size(days)) AS records",
-            f"IF(days IS NULL, {_failure_message()}, NULL) AS error",
+        parsed.withColumn("records", F.when(good, length).cast("long"))
+        .select(
+            *responses.columns,
+            "records",
+            F.when(F.isnotnull("records"), days).alias("days"),
+            F.when(F.isnull("records"), _failure_message()).alias("error"),
         )
-        .selectExpr("*", "substring_index(error, ':', 1) AS error_kind")
+        .withColumn("error_kind", error_kind("error"))
     )
 
 
 def day_rows(checked: DataFrame, *carried: str) -> DataFrame:
     """One row per day of every good checked response, with any further columns carried."""
-    return checked.selectExpr(*FETCH_KEY, *carried, "posexplode(days) AS (row_pos, day)").select(
-        *FETCH_KEY, "row_pos", "day.*", *carried
+    # Before an inner explode, Spark would build the days a second time to filter out nulls.
+    return (
+        checked.select(*FETCH_KEY, *carried, F.posexplode_outer("days").alias("row_pos", "day"))
+        .where(F.isnotnull("row_pos"))
+        .select(*FETCH_KEY, "row_pos", "day.*", *carried)
     )
 
 
 def decode(responses: DataFrame) -> DataFrame:
     """Typed day rows of the good responses. A response that landed twice counts once."""
-    needed = responses.selectExpr(*FETCH_KEY, "http_status", "transport_error", "body")
-    return day_rows(check(needed.where(_ANSWERED).distinct()))
+    return day_rows(check(responses.where(answered()).dropDuplicates(list(FETCH_KEY))))
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
     """One row per fetch with its records or its error. Only failures keep their body."""
-    outcome = ("error_kind", "records", "error", "IF(records IS NULL, body, NULL) AS body")
-    return check(responses).selectExpr(*FETCH_KEY, *outcome).distinct()
+    body = F.when(F.isnull("records"), F.col("body")).alias("body")
+    return check(responses).select(*FETCH_KEY, "error_kind", "records", "error", body).distinct()
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The daily fields and units that each run received, from failed responses too."""
-    parsed = _parse(responses, "daily MAP<STRING, STRING>, daily_units MAP<STRING, STRING>")
-    field_and_unit = "struct(field, coalesce(members.daily_units[field], '') AS unit)"
-    shown = (
-        parsed.where(f"members.daily IS NOT NULL AND (well_typed OR {_IS_JSON})")
-        .selectExpr(
-            *FETCH_KEY,
-            "run_id",
-            "fetched_at",
-            f"transform(array_distinct(map_keys(members.daily)), field -> {field_and_unit})"
-            " AS fields",
-        )
+
+    def with_unit(field: Column) -> Column:
+        unit = F.coalesce(F.try_element_at("members.daily_units", field), F.lit(""))
+        return F.struct(field.alias("field"), unit.alias("unit"))
+
+    members = "daily MAP<STRING, STRING>, daily_units MAP<STRING, STRING>"
+    fields = F.transform(F.array_distinct(F.map_keys("members.daily")), with_unit)
+    return (
+        _parse(responses, members, F.isnotnull("body"))
+        .where(F.isnotnull("members.daily") & (F.col("well_typed") | _is_json()))
+        .select(*FETCH_KEY, "run_id", "fetched_at", fields.alias("fields"))
         .distinct()
-        .selectExpr("run_id", "location_id", "fetched_at", "inline(fields) AS (field, unit)")
-    )
-    return shown.groupBy("run_id", "field", "unit").agg(
-        *exprs(
-            f"field IN ({listed(map(repr, _ARRAYS))}) AS expected",
-            "count(*) AS responses",
-            "count(DISTINCT location_id) AS locations",
-            "min(fetched_at) AS first_seen",
-            "max(fetched_at) AS last_seen",
+        .select("run_id", "location_id", "fetched_at", F.inline("fields"))
+        .groupBy("run_id", "field", "unit")
+        .agg(
+            F.col("field").isin(*_ARRAYS).alias("expected"),
+            F.count("*").alias("responses"),
+            F.count_distinct("location_id").alias("locations"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
         )
     )
 
 
-def _parse(responses: DataFrame, members: str, only_if: str = "true") -> DataFrame:
+def _parse(responses: DataFrame, members: str, only_if: Column) -> DataFrame:
     """Add the body's ``members`` and ``well_typed``: it is JSON and they have these types."""
-    framed = """concat('{"items":[', body, ',{"seal":', hash(body), '}]}')"""
     schema = f"items ARRAY<STRUCT<{members}, seal STRING>>, mistyped STRING"
-    parse = f"IF({only_if}, from_json({framed}, '{schema}', {_STRICT_JSON}), NULL)"
+    framed = F.concat(F.lit('{"items":['), "body", F.lit(',{"seal":'), _seal(), F.lit("}]}"))
+    frame = F.when(only_if, F.from_json(framed, schema, _STRICT_JSON))
+    sealed = F.get("frame.items", 1)["seal"].eqNullSafe(_seal())
     # As the output of a generator the parse is never copied into later filters.
-    return responses.selectExpr("*", f"explode(array({parse})) AS frame").selectExpr(
-        "* EXCEPT (frame)",
-        "get(frame.items, 0) AS members",
-        "frame.mistyped IS NULL AND get(frame.items, 1).seal <=> STRING(hash(body)) AS well_typed",
+    return responses.withColumn("frame", F.explode(F.array(frame))).select(
+        *responses.columns,
+        F.get("frame.items", 0).alias("members"),
+        (F.isnull("frame.mistyped") & sealed).alias("well_typed"),
     )
 
 
-def _failure_message() -> str:
+def _is_json() -> Column:
+    """Whether the body is exactly one JSON value, of any type."""
+    framed = F.concat(F.lit("["), "body", F.lit(","), _seal(), F.lit("]"))
+    after_body = F.slice(F.from_json(framed, "ARRAY<STRING>", _STRICT_JSON), 2, 2)
+    return after_body.eqNullSafe(F.array(_seal()))
+
+
+def _seal() -> Column:
+    return F.hash("body").cast("string")
+
+
+def _are_real_dates(texts: Column) -> Column:
+    """Whether there are texts and all are dates. A cast alone would also take '2024-1-5'."""
+    well_formed = F.array_join(texts, ",").rlike(rf"\A{_ISO_DATE}(?:,{_ISO_DATE})*+\z")
+    # Nulls sort first. Unlike a lambda, sorting keeps the check in generated code.
+    earliest = F.get(F.sort_array(texts.try_cast("ARRAY<DATE>")), 0)
+    return well_formed & earliest.isNotNull()
+
+
+def _is_uneven(daily: Column) -> Column:
+    sizes = [F.array_size(daily[field]) for field in _ARRAYS]
+    return F.least(*sizes) < F.greatest(*sizes)
+
+
+def _failure_message() -> Column:
     """Why a response is not good; evaluated only for the failures. The first match wins."""
-    arrays = f"from_json(body, 'daily STRUCT<{_ANY_ARRAYS}>', {_STRICT_JSON}).daily"
-    sizes = listed(f"array_size(daily.{field})" for field in _ARRAYS)
-    return f"""CASE
-        WHEN transport_error IS NOT NULL THEN concat('{API_ERROR}: ', transport_error)
-        WHEN http_status IS NULL THEN '{API_ERROR}: no answer'
-        WHEN http_status >= 400 THEN concat('{API_ERROR}: HTTP ', http_status)
-        WHEN NOT ({_IS_JSON}) THEN '{API_ERROR}: the body is not JSON'
-        WHEN array_contains(json_object_keys(body), 'daily') IS NOT TRUE
-            THEN '{DATA_ERROR}: the body has no member named daily'
-        WHEN exists(array({arrays}), daily -> least({sizes}) < greatest({sizes}))
-            THEN '{UNEXPECTED}: the daily arrays differ in length'
-        ELSE '{DB_ERROR}: a daily array is absent or empty, or holds a value of the wrong type'
-    END"""
+    transport_error, status = F.col("transport_error"), F.col("http_status")
+    has_daily = F.array_contains(F.json_object_keys("body"), "daily").eqNullSafe(True)
+    untyped = F.from_json("body", f"daily STRUCT<{_ANY_ARRAYS}>", _STRICT_JSON)["daily"]
+    # Passing the arrays through a lambda parses them once for all seven sizes.
+    uneven = F.exists(F.array(untyped), _is_uneven)
+    return (
+        F.when(transport_error.isNotNull(), F.concat(F.lit(f"{API_ERROR}: "), transport_error))
+        .when(status.isNull(), f"{API_ERROR}: no answer")
+        .when(status >= 400, F.format_string(f"{API_ERROR}: HTTP %d", status))
+        .when(~_is_json(), f"{API_ERROR}: the body is not JSON")
+        .when(~has_daily, f"{DATA_ERROR}: the body has no member named daily")
+        .when(uneven, f"{UNEXPECTED}: the daily arrays differ in length")
+        .otherwise(f"{DB_ERROR}: a daily array is absent or empty, or holds a wrong type of value")
+    )

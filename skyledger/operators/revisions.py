@@ -1,69 +1,63 @@
 """The versions that an upsert overwrites, rebuilt from the batches that it received.
 
-``rows`` means the day rows of accepted batches (see ``upsert.accepted_rows``).
+``rows`` means the day rows of accepted batches (see ``upsert.accepted_rows``). They give one
+reading per fetch and date: repeats count once, and of a date listed twice the later position.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import local_date
-from skyledger.functions.text import differs, exprs, listed
+from skyledger.functions.numbers import differs
+from skyledger.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR
 from skyledger.operators.keys import latest
-from skyledger.operators.skew import lookup_side, with_ordered_slices
-from skyledger.schemas import DAY_KEY, MEASURES
+from skyledger.operators.skew import hot_keys, lookup_side, with_ordered_slices
+from skyledger.schemas import DAY_KEY, MEASURES, READING_ORDER
 from skyledger.sources.scratch import checkpointed
 
 ROWS_PER_SLICE = 1_000_000
 
-_MEASURES = f"struct({listed(MEASURES)}) AS measures"
+_READING_KEY = (*DAY_KEY, "batch_seq")
 _SLICE_KEY = (*DAY_KEY, "slice")
 
 
-def distinct_readings(rows: DataFrame) -> DataFrame:
-    """One reading per fetch and date: of a date listed twice, the later position."""
-    return latest(rows, (*DAY_KEY, "batch_seq"), ["row_pos"])
-
-
 def reading_history(rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Every successive value of each day: when it held and how often it was seen.
 
-    A location that is polled without pause has too many readings for one task. Its fetches
-    are cut into consecutive slices that are versioned apart and then stitched together.
+    Ordinary days take one shuffle. A day that is polled without pause has too many rows for
+    one task: it is cut into consecutive slices that are versioned apart and stitched together.
     """
-    readings = distinct_readings(rows).selectExpr(*DAY_KEY, "batch_seq", "fetched_at", _MEASURES)
-    sliced = with_ordered_slices(readings, rows, "location_id", "batch_seq", rows_per_slice)
-    if sliced is None:
-        versions = _versions(readings, DAY_KEY)
-    else:
-        versions = _stitched(checkpointed(_versions(sliced, _SLICE_KEY)))
-    return versions.selectExpr(
-        *DAY_KEY,
-        "INT(version) AS version",
-        "measures.*",
-        "start.batch_seq AS from_seq",
-        "next.batch_seq AS to_seq",
-        "start.fetched_at AS valid_from",
-        "next.fetched_at AS valid_to",
-        "coalesce(next.place, readings + 1) - start.place AS times_seen",
-    )
+    rows = rows.select(*DAY_KEY, *READING_ORDER, "fetched_at", _measures())
+    hot_days = _hot_days(rows, rows_per_slice)
+    if hot_days is None:
+        return _as_history(_versions(rows, DAY_KEY))
+
+    ordinary = rows.join(hot_days, list(DAY_KEY), "left_anti")
+    polled = rows.join(hot_days, list(DAY_KEY), "left_semi")
+    readings = checkpointed(latest(polled, _READING_KEY, ["row_pos"]))
+    sliced = with_ordered_slices(readings, DAY_KEY, "batch_seq", rows_per_slice)
+    stitched = _stitched(checkpointed(_versions(sliced, _SLICE_KEY)))
+    return _as_history(_versions(ordinary, DAY_KEY)).unionByName(_as_history(stitched))
 
 
 def known_at(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The readings as they were known at a moment, and whether they were revised since."""
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
-    reading = f"struct(batch_seq, row_pos, {_MEASURES})"
-    in_time = f"fetched_at <= TIMESTAMP_LTZ '{as_of.isoformat()}'"
+    reading = F.struct(*READING_ORDER, _measures())
+    in_time = F.col("fetched_at") <= as_of
     return (
         rows.groupBy(*DAY_KEY)
-        .agg(*exprs(f"max(IF({in_time}, {reading}, NULL)) AS known", f"max({reading}) AS final"))
-        .where("known IS NOT NULL")
-        .selectExpr(
+        .agg(F.max(F.when(in_time, reading)).alias("known"), F.max(reading).alias("final"))
+        .where(F.isnotnull("known"))
+        .select(
             *DAY_KEY,
             "known.batch_seq",
             "known.measures.*",
-            f"{differs('known.measures', 'final.measures')} AS revised_since",
+            differs("known.measures", "final.measures").alias("revised_since"),
         )
     )
 
@@ -74,107 +68,140 @@ def revision_by_lag(rows: DataFrame) -> DataFrame:
     Readings of one day with the same age and value are tallied before they meet in a
     window, so frequent polling adds to a count and not to the size of a group.
     """
-    lag = f"datediff({local_date('fetched_at')}, date) AS lag_days"
-    newest_first = f"OVER (PARTITION BY {listed(DAY_KEY)} ORDER BY last_seq DESC ROWS UNBOUNDED PRECEDING)"
+    lag = F.datediff(local_date(F.max_by("fetched_at", "row_pos")), "date")
     tallies = (
-        distinct_readings(rows)
-        .groupBy(*DAY_KEY, "temp_mean", *exprs(lag))
-        .agg(*exprs("count(*) AS seen", "max(batch_seq) AS last_seq"))
-        .selectExpr(
-            "*",
-            f"first(temp_mean) {newest_first} AS final",
-            f"seen - INT(row_number() {newest_first} = 1) AS followed",
-        )
+        rows.groupBy(*_READING_KEY)
+        .agg(F.max_by("temp_mean", "row_pos").alias("temp_mean"), lag.alias("lag_days"))
+        .groupBy(*DAY_KEY, "temp_mean", "lag_days")
+        .agg(F.count("*").alias("seen"), F.max("batch_seq").alias("last_seq"))
     )
-    revision = "abs(temp_mean - final)"
-    return tallies.groupBy("lag_days").agg(
-        *exprs(
-            "sum(seen) AS readings",
-            "sum(IF(temp_mean IS NULL, seen, 0)) AS missing",
-            "sum(followed) AS superseded",
-            "sum(IF(temp_mean <=> final, 0, seen)) AS revised",
-            f"try_divide(sum({revision} * followed), sum(IF({revision} IS NULL, 0, followed)))"
-            " AS mean_abs_revision",
-        )
+    newest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc("last_seq"))
+    seen, followed = F.col("seen"), F.col("followed")
+    holds_final = F.row_number().over(newest_first) == 1
+    compared = tallies.select(
+        "*",
+        F.first("temp_mean").over(newest_first.rowsBetween(*ROWS_SO_FAR)).alias("final"),
+        (seen - holds_final.cast("long")).alias("followed"),
+    )
+    revision = F.abs(F.col("temp_mean") - F.col("final"))
+    comparable = F.sum(F.when(revision.isNotNull(), followed))
+    return compared.groupBy("lag_days").agg(
+        F.sum(seen).alias("readings"),
+        F.sum(F.when(F.isnull("temp_mean"), seen).otherwise(0)).alias("missing"),
+        F.sum(followed).alias("superseded"),
+        F.sum(F.when(differs("temp_mean", "final"), seen).otherwise(0)).alias("revised"),
+        F.try_divide(F.sum(revision * followed), comparable).alias("mean_abs_revision"),
     )
 
 
-def _versions(readings: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _measures() -> Column:
+    return F.struct(*MEASURES).alias("measures")
+
+
+def _hot_days(rows: DataFrame, more_than: int) -> DataFrame | None:
+    """Only a hot location can have a hot day, and locations are far cheaper to count."""
+    locations = hot_keys(rows, ["location_id"], more_than)
+    if locations is None:
+        return None
+    return hot_keys(rows.join(locations, "location_id", "left_semi"), DAY_KEY, more_than)
+
+
+def _versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The readings that differ from the one before, numbered within ``key``.
 
     ``start`` and ``next`` locate this version's first reading and the following one's.
     """
-    group = f"PARTITION BY {listed(key)} ORDER BY batch_seq"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    placed = readings.selectExpr(
-        "*",
-        f"BIGINT(row_number() OVER ({group})) AS place",
-        f"count(*) OVER ({group} {whole}) AS readings",
-        f"lag(measures) OVER ({group}) AS previous",
+    in_order = Window.partitionBy(*key).orderBy(*READING_ORDER)
+    readings = (
+        rows.withColumn("next_seq", F.lead("batch_seq").over(in_order))
+        .where(differs("batch_seq", "next_seq"))
+        .select(
+            "*",
+            F.row_number().over(in_order).cast("long").alias("place"),
+            F.count("*").over(in_order.rowsBetween(*ALL_ROWS)).alias("readings"),
+            F.lag("measures").over(in_order).alias("previous"),
+        )
     )
-    start = "struct(place, batch_seq, fetched_at)"
-    return placed.where(differs("measures", "previous")).selectExpr(
+    start = F.struct("place", "batch_seq", "fetched_at")
+    return readings.where(differs("measures", "previous")).select(
         *key,
         "measures",
         "readings",
-        f"row_number() OVER ({group}) AS version",
-        f"{start} AS start",
-        f"lead({start}) OVER ({group}) AS next",
+        F.row_number().over(in_order).alias("version"),
+        start.alias("start"),
+        F.lead(start).over(in_order).alias("next"),
+    )
+
+
+def _as_history(versions: DataFrame) -> DataFrame:
+    end = F.coalesce("next.place", F.col("readings") + 1)
+    return versions.select(
+        *DAY_KEY,
+        F.col("version").cast("int"),
+        "measures.*",
+        F.col("start.batch_seq").alias("from_seq"),
+        F.col("next.batch_seq").alias("to_seq"),
+        F.col("start.fetched_at").alias("valid_from"),
+        F.col("next.fetched_at").alias("valid_to"),
+        (end - F.col("start.place")).alias("times_seen"),
     )
 
 
 def _stitched(versions: DataFrame) -> DataFrame:
-    """Turn versions per slice into versions per day, using one summary row per slice.
+    """Turn versions per slice into versions per day."""
+    version, continues = F.col("version"), F.col("continues")
+    return (
+        versions.join(lookup_side(_seams(versions)), list(_SLICE_KEY))
+        .where(version > continues)
+        .select(
+            *DAY_KEY,
+            "measures",
+            F.col("day_readings").alias("readings"),
+            (F.col("versions_before") + version - continues).alias("version"),
+            _within_day(F.col("start")).alias("start"),
+            F.coalesce(_within_day(F.col("next")), "next_opening").alias("next"),
+        )
+    )
 
-    A slice ``continues`` if it opens with the measures that the slice before ended on. Its
-    first version is then not a new one.
-    """
 
-    def within_day(start: str) -> str:
-        moved = f"{start}.place + readings_before AS place"
-        return f"IF({start} IS NULL, NULL, struct({moved}, {start}.batch_seq, {start}.fetched_at))"
+def _seams(versions: DataFrame) -> DataFrame:
+    """One row per slice with what it needs to know of the day's other slices.
 
-    day = f"PARTITION BY {listed(DAY_KEY)}"
-    passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier, later = f"({day} ORDER BY slice {passed})", f"({day} ORDER BY slice DESC {passed})"
-    seams = (
-        versions.where("version = 1 OR next IS NULL")
+    ``continues`` is 1 if the slice opens with the measures that the slice before ended on.
+    Its first version is then not a new one.
+    """
+    slices = (
+        versions.where((F.col("version") == 1) | F.isnull("next"))
         .groupBy(*_SLICE_KEY)
         .agg(
-            *exprs(
-                "max(readings) AS readings",
-                "max(version) AS versions",
-                "min_by(struct(measures, start, next), version) AS head",
-                "max_by(measures, version) AS tail",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"INT(head.measures <=> lag(tail) OVER ({day} ORDER BY slice)) AS continues",
-            f"coalesce(sum(readings) OVER {earlier}, 0) AS readings_before",
-            f"sum(readings) OVER ({day}) AS day_readings",
-        )
-        .where("day_readings > readings")
-        .selectExpr("*", "IF(continues = 1, head.next, head.start) AS opening")
-        .selectExpr(
-            *_SLICE_KEY,
-            "continues",
-            "readings_before",
-            "day_readings",
-            f"coalesce(sum(versions - continues) OVER {earlier}, 0) AS versions_before",
-            f"last({within_day('opening')}, true) OVER {later} AS next_opening",
+            F.max("readings").alias("readings"),
+            F.max("version").alias("versions"),
+            F.min_by(F.struct("measures", "start", "next"), "version").alias("head"),
+            F.max_by("measures", "version").alias("tail"),
         )
     )
-    return (
-        versions.join(lookup_side(seams), list(_SLICE_KEY), "left")
-        .fillna(0, ["continues", "readings_before", "versions_before"])
-        .where("version > continues")
-        .selectExpr(
-            *DAY_KEY,
-            "measures",
-            "coalesce(day_readings, readings) AS readings",
-            "versions_before + version - continues AS version",
-            f"{within_day('start')} AS start",
-            f"coalesce({within_day('next')}, next_opening) AS next",
-        )
+    day = Window.partitionBy(*DAY_KEY)
+    earlier = day.orderBy("slice").rowsBetween(*EARLIER_ROWS)
+    later = day.orderBy(F.desc("slice")).rowsBetween(*EARLIER_ROWS)
+    previous_tail = F.lag("tail").over(day.orderBy("slice"))
+    placed = slices.select(
+        "*",
+        F.equal_null("head.measures", previous_tail).cast("int").alias("continues"),
+        F.zeroifnull(F.sum("readings").over(earlier)).alias("readings_before"),
+        F.sum("readings").over(day).alias("day_readings"),
+    )
+    continues = F.col("continues")
+    opening = F.when(continues == 1, F.col("head.next")).otherwise(F.col("head.start"))
+    return placed.select(
+        *_SLICE_KEY,
+        "continues",
+        "readings_before",
+        "day_readings",
+        F.zeroifnull(F.sum(F.col("versions") - continues).over(earlier)).alias("versions_before"),
+        F.last(_within_day(opening), ignorenulls=True).over(later).alias("next_opening"),
     )
+
+
+def _within_day(start: Column) -> Column:
+    """A reading's place in its slice, counted from the day's first reading instead."""
+    return start.withField("place", start["place"] + F.col("readings_before"))

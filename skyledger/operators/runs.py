@@ -1,25 +1,17 @@
-"""Load runs: what each must request, what came of it, and what it left undelivered.
+"""Load runs: the period that each covers, what it requests and which days it delivers.
 
-``checked`` means responses after ``responses.check``; ``planned`` means runs after ``plan``.
+``planned`` means runs after ``plan``.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import local_date, lookback_range
-from skyledger.functions.text import exprs
-from skyledger.operators.responses import (
-    API_ERROR,
-    DATA_ERROR,
-    DB_ERROR,
-    UNEXPECTED,
-    check,
-    day_rows,
-)
-from skyledger.operators.skew import short_list
-from skyledger.schemas import ARCHIVE_FIELDS, DATA_TIME_ZONE, DAY_KEY
+from skyledger.operators.responses import check, day_rows
+from skyledger.operators.skew import hinted_by_size, short_list
+from skyledger.schemas import ARCHIVE_FIELDS, DATA_TIME_ZONE
 
 BACKFILL = "backfill"
 REFRESH = "refresh"
@@ -29,18 +21,10 @@ HISTORY_START = dt.date(2020, 1, 1)
 HISTORY_END = dt.date(2026, 7, 28)
 LOOKBACK_DAYS = 3
 
-_HAS_COORDINATES = "lat IS NOT NULL AND lon IS NOT NULL"
-_ERROR_COUNTS = {
-    "api_errors": API_ERROR,
-    "data_errors": DATA_ERROR,
-    "unexpected_errors": UNEXPECTED,
-    "db_errors": DB_ERROR,
-}
-
 
 def of_kind(runs: DataFrame, kind: str) -> DataFrame:
     """The backfill or the refresh runs."""
-    return runs.where(f"kind = '{kind}'")
+    return runs.where(F.col("kind") == kind)
 
 
 def plan(
@@ -57,160 +41,58 @@ def plan(
     """
     if start > end:
         raise ValueError(f"the period starts on {start}, after its end on {end}")
-    today = f"DATE '{as_of}'" if as_of else local_date("started_at")
+    today = F.lit(as_of) if as_of else local_date("started_at")
     first, last = lookback_range(today, lookback_days)
-    return runs.where(f"kind IN ('{BACKFILL}', '{REFRESH}')").selectExpr(
-        "*",
-        f"IF(kind = '{BACKFILL}', DATE '{start}', {first}) AS start_date",
-        f"IF(kind = '{BACKFILL}', DATE '{end}', {last}) AS end_date",
+    kind = F.col("kind")
+    return runs.where(kind.isin(BACKFILL, REFRESH)).withColumns(
+        {
+            "start_date": F.when(kind == BACKFILL, start).otherwise(first),
+            "end_date": F.when(kind == BACKFILL, end).otherwise(last),
+        }
     )
 
 
+def has_coordinates() -> Column:
+    """Whether a location can be requested: it has both coordinates, plausible or not."""
+    return F.isnotnull("lat") & F.isnotnull("lon")
+
+
 def requested_locations(locations: DataFrame) -> DataFrame:
-    """The locations that a run asks for: those with both coordinates, plausible or not."""
-    return locations.where(_HAS_COORDINATES).selectExpr("id AS location_id", "lat", "lon")
+    """The locations that a run asks for."""
+    return locations.where(has_coordinates()).select(F.col("id").alias("location_id"), "lat", "lon")
 
 
 def request_table(locations: DataFrame, planned: DataFrame) -> DataFrame:
     """One archive request per run and location."""
-    periods = short_list(planned.selectExpr("run_id", "start_date", "end_date"))
+    periods = short_list(planned.select("run_id", "start_date", "end_date"))
     requests = requested_locations(locations).select("*", F.inline(periods))
-    return requests.selectExpr(
-        "run_id",
+    return requests.select("run_id", *request_columns())
+
+
+def request_columns() -> list[Column | str]:
+    """What the archive is asked: a place, a period, the six variables and the time zone."""
+    return [
         "location_id",
         "lat",
         "lon",
         "start_date",
         "end_date",
-        f"'{','.join(ARCHIVE_FIELDS.values())}' AS variables",
-        f"'{DATA_TIME_ZONE}' AS timezone",
-    )
-
-
-def check_runs(responses: DataFrame, planned: DataFrame) -> DataFrame:
-    """Check the responses of these runs, each tagged with its run's period."""
-    periods = planned.selectExpr("run_id", "start_date", "end_date")
-    return check(responses.join(periods, "run_id")).drop("body")
-
-
-def covered_days(checked: DataFrame) -> DataFrame:
-    """The day rows of ``check_runs`` that lie within their run's period."""
-    rows = day_rows(checked, "start_date", "end_date")
-    return rows.where("date BETWEEN start_date AND end_date").drop("start_date", "end_date")
-
-
-def load_status(locations: DataFrame, runs: DataFrame, checked: DataFrame) -> DataFrame:
-    """Exactly one outcome per run and location: the records received, or an error.
-
-    The newest good response decides; without one, the newest response of any kind.
-    """
-    deciding = "max_by(struct(records, error), struct(records IS NOT NULL, batch_seq)) AS outcome"
-    outcomes = checked.groupBy("run_id", "location_id").agg(*exprs(deciding))
-    expected = locations.selectExpr(
-        "id AS location_id", "name AS location", f"{_HAS_COORDINATES} AS requested"
-    ).select("*", F.inline(short_list(runs.selectExpr("run_id", "started_at"))))
-    error = f"""CASE
-        WHEN NOT requested THEN '{DATA_ERROR}: the location has no coordinates'
-        WHEN outcome IS NULL THEN '{API_ERROR}: no response landed'
-        ELSE outcome.error
-    END AS error"""
-    return (
-        expected.join(outcomes, ["run_id", "location_id"], "left")
-        .selectExpr("*", error)
-        .selectExpr(
-            "run_id",
-            "location_id",
-            "location",
-            "IF(error IS NULL, 'success', 'failed') AS status",
-            "IF(error IS NULL, outcome.records, NULL) AS records",
-            "substring_index(error, ':', 1) AS error_kind",
-            "error",
-            "started_at",
-        )
-    )
-
+        F.lit(",".join(ARCHIVE_FIELDS.values())).alias("variables"),
+        F.lit(DATA_TIME_ZONE).alias("timezone"),
+    ]
 
-def failed_locations(statuses: DataFrame) -> DataFrame:
-    """The failures among the statuses, with their messages."""
-    failures = statuses.where("status = 'failed'")
-    return failures.selectExpr("run_id", "location_id", "location", "error_kind", "error")
 
+def check_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Check the responses of these runs, each joined with its run's columns.
 
-def run_summary(runs: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per run: locations succeeded and failed, failures by kind, records and the exit code."""
-    totals = {
-        "succeeded": "count_if(status = 'success')",
-        "failed": "count_if(status = 'failed')",
-        **{name: f"count_if(error_kind = '{kind}')" for name, kind in _ERROR_COUNTS.items()},
-        "records": "sum(records)",
-    }
-    counted = statuses.groupBy("run_id").agg(
-        *exprs(*(f"{total} AS {name}" for name, total in totals.items()))
-    )
-    return runs.join(counted, "run_id", "left").selectExpr(
-        "run_id",
-        "kind",
-        *(f"coalesce({name}, 0) AS {name}" for name in totals),
-        "IF(failed > 0, 1, 0) AS exit_code",
-    )
-
-
-def missed_days(
-    locations: DataFrame, runs: DataFrame, responses: DataFrame, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """The days between the first and last refreshed day that no refresh delivered.
-
-    A refresh has no memory, so these stay missing until a backfill covers them.
+    The range of run ids goes to the scan, which can then skip the files of other runs.
     """
-    planned = plan(of_kind(runs, REFRESH), lookback_days=lookback_days)
-    covered = planned.selectExpr("explode(sequence(start_date, end_date)) AS date", "1 AS runs")
-    spanned = planned.selectExpr("sequence(min(start_date), max(end_date)) AS dates").selectExpr(
-        "explode(dates) AS date", "0 AS runs"
-    )
-    calendar = covered.union(spanned).groupBy("date").agg(*exprs("sum(runs) AS covering_runs"))
-
-    expected = requested_locations(locations).select("location_id", F.inline(short_list(calendar)))
-    delivered = covered_days(check_runs(responses, planned)).selectExpr(*DAY_KEY).distinct()
-    return expected.join(delivered, list(DAY_KEY), "left_anti").selectExpr(
-        "*", "IF(covering_runs = 0, 'no_run', 'not_delivered') AS cause"
-    )
+    count, lowest, highest = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    in_range = responses.where(F.col("run_id").between(lowest, highest))
+    return check(in_range.join(hinted_by_size(runs, count), "run_id")).drop("body")
 
 
-def failure_streaks(
-    locations: DataFrame, runs: DataFrame, responses: DataFrame, min_runs: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Maximal streaks of at least ``min_runs`` refreshes in a row that a location failed.
-
-    A streak is the space between two successes, so failures are never listed one by one.
-    """
-    refreshes = of_kind(runs, REFRESH).selectExpr("started_at", "run_id")
-    successes = (
-        check(responses.join(refreshes, "run_id", "left_semi"))
-        .where("records IS NOT NULL")
-        .groupBy("location_id")
-        .agg(*exprs("collect_set(run_id) AS good_runs"))
-    )
-    good_places = (
-        f"IF({_HAS_COORDINATES} AND good_runs IS NOT NULL, "
-        "sort_array(transform(good_runs, run -> INT(array_position(schedule, run)))), array())"
-    )
-    # Places count from 1; places 0 and size + 1 close the first and the last streak.
-    spaces = (
-        "zip_with(array_prepend(places, 0), array_append(places, size(schedule) + 1), "
-        "(previous, next) -> struct(previous + 1 AS first_place, next - 1 AS last_place))"
-    )
-    return (
-        locations.selectExpr("id AS location_id", "lat", "lon")
-        .join(successes, "location_id", "left")
-        .withColumn("schedule", short_list(refreshes)["run_id"])
-        .selectExpr("location_id", "schedule", f"{good_places} AS places")
-        .selectExpr("location_id", "schedule", f"inline({spaces})")
-        .where(f"last_place - first_place + 1 >= {max(min_runs, 1)}")
-        .selectExpr(
-            "location_id",
-            "element_at(schedule, first_place) AS first_run_id",
-            "element_at(schedule, last_place) AS last_run_id",
-            "BIGINT(last_place - first_place + 1) AS runs",
-            "last_place = size(schedule) AS ongoing",
-        )
-    )
+def covered_days(checked: DataFrame) -> DataFrame:
+    """Of ``check_runs`` on planned runs, the day rows that lie within their run's period."""
+    covered = F.col("date").between(F.col("start_date"), F.col("end_date"))
+    return day_rows(checked, "start_date", "end_date").where(covered).drop("start_date", "end_date")

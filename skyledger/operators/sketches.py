@@ -3,39 +3,41 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_date
-from skyledger.functions.text import exprs, listed
 from skyledger.operators.views import with_location
-from skyledger.schemas import MEASURES
+from skyledger.schemas import DAY_KEY, MEASURES
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# A KLL sketch of this size finds a rank within 0.07% with 99% confidence.
+_KLL_SIZE = 4096
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 _MERGE_TASKS = 64
 
 
-def measure_quantiles(
-    daily: DataFrame, locations: DataFrame, rank_error: float = 0.0005
-) -> DataFrame:
+def measure_quantiles(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """The ``QUANTILES`` of every measure per country and calendar month, with exact counts."""
-    fractions, accuracy = listed(QUANTILES.values()), math.ceil(1 / rank_error)
-    summaries = listed(
-        f"struct('{measure}' AS measure, count({measure}) AS n, "
-        f"percentile_approx({measure}, array({fractions}), {accuracy}) AS quantiles)"
+    summaries = (
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n"),
+            F.kll_sketch_agg_double(measure, _KLL_SIZE).alias("sketch"),
+        )
         for measure in MEASURES
     )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
+    named = (F.get("quantiles", place).alias(name) for place, name in enumerate(QUANTILES))
     return (
         with_location(daily, locations, "country")
-        .groupBy("country", *exprs("month(date) AS month"))
-        .agg(*exprs(f"array({summaries}) AS summaries"))
-        .selectExpr("country", "month", "inline(summaries)")
-        .where("n > 0")
-        .selectExpr(
-            "* EXCEPT (quantiles)",
-            *(f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)),
-        )
+        .groupBy("country", F.month("date").alias("month"))
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("country", "month", F.inline("summaries"))
+        .where(F.col("n") > 0)
+        .withColumn("quantiles", quantiles)
+        .select("country", "month", "measure", "n", *named)
     )
 
 
@@ -45,29 +47,24 @@ def refetch_volume(batches: DataFrame) -> DataFrame:
     Rows are sketched once, per day of fetching. Months and the total merge those sketches.
     """
     by_day = (
-        batches.where("date IS NOT NULL")
-        .groupBy(*exprs(f"{utc_date('fetched_at')} AS fetched_on"))
+        batches.where(F.isnotnull("date"))
+        .groupBy(utc_date("fetched_at").alias("fetched_on"))
         .agg(
-            *exprs(
-                "count(*) AS received",
-                f"hll_sketch_agg(xxhash64(location_id, date), {_HLL_BITS}) AS days",
-                f"hll_sketch_agg(location_id, {_HLL_BITS}) AS locations",
-            )
+            F.count("*").alias("received"),
+            F.hll_sketch_agg(F.xxhash64(*DAY_KEY), _HLL_BITS).alias("days"),
+            F.hll_sketch_agg("location_id", _HLL_BITS).alias("locations"),
         )
     )
-    periods = (
-        "stack(3, 'day', STRING(fetched_on), 'month', substring_index(STRING(fetched_on), '-', 2), "
-        "'all', 'all') AS (level, period)"
-    )
+    day = F.col("fetched_on").cast("string")
+    periods = {"day": day, "month": F.substring_index(day, "-", 2), "all": F.lit("all")}
     return (
-        by_day.selectExpr("*", periods)
+        by_day.withColumns(periods)
+        .unpivot(["received", "days", "locations"], list(periods), "level", "period")
         .groupBy("level", "period")
         .agg(
-            *exprs(
-                "sum(received) AS rows_received",
-                "hll_sketch_estimate(hll_union_agg(days)) AS distinct_days",
-                "hll_sketch_estimate(hll_union_agg(locations)) AS distinct_locations",
-            )
+            F.sum("received").alias("rows_received"),
+            F.hll_sketch_estimate(F.hll_union_agg("days")).alias("distinct_days"),
+            F.hll_sketch_estimate(F.hll_union_agg("locations")).alias("distinct_locations"),
         )
     )
 
@@ -80,14 +77,15 @@ def hot_locations(batches: DataFrame, share: float = 0.01) -> DataFrame:
     """
     # The sketch's error is at most 3.5 rows in every `tracked` rows.
     tracked, reported = math.ceil(100 / share), math.ceil(1.2 / share)
-    partial = batches.groupBy(*exprs(f"spark_partition_id() % {_MERGE_TASKS}")).agg(
-        *exprs(f"approx_top_k_accumulate(location_id, {tracked}) AS sketch", "count(*) AS seen")
+    partial = batches.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(location_id, {tracked})").alias("sketch"),
+        F.count("*").alias("seen"),
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     return (
-        partial.groupBy(*exprs("'all'"))
-        .agg(*exprs(f"{top} AS top", "sum(seen) AS total_rows"))
-        .selectExpr("inline(top) AS (location_id, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= total_rows * {0.95 * share}D")
+        partial.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("seen").alias("total_rows"))
+        .select(F.inline("top").alias("location_id", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.95 * share))
     )

@@ -1,17 +1,16 @@
 """Joins and orderings in which one key may hold a large share of the rows."""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import double, exprs, listed
 from skyledger.sources.scratch import checkpointed_with_count
 
 BROADCAST_ROWS = 500_000
 SHORT_LIST_ROWS = 100_000
-# Any key outside this many busiest ones holds under 1/256 of the rows and is left unsplit.
-_HOT_KEYS = 256
 _MAX_SLICE_BITS = 12
 
 
@@ -22,69 +21,77 @@ def lookup_side(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFr
     shuffled at all. Many are joined by a shuffle of both sides, which is the form of join
     whose oversized partitions adaptive execution can split.
     """
-    kept, count = checkpointed_with_count(rows)
-    return kept.hint("broadcast" if count <= broadcast_rows else "merge")
+    return hinted_by_size(*checkpointed_with_count(rows), broadcast_rows)
+
+
+def hinted_by_size(rows: DataFrame, count: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Like ``lookup_side``, for rows whose number is already known."""
+    return rows.hint("broadcast" if count <= broadcast_rows else "merge")
 
 
 def short_list(rows: DataFrame) -> Column:
     """A table that grows only with the calendar, such as the runs, as one sorted array."""
     refusal = f"expected at most {SHORT_LIST_ROWS} runs or days; process them in several ranges"
-    items = (
-        f"IF(count(*) <= {SHORT_LIST_ROWS}, sort_array(collect_list(struct(*))), "
-        f"raise_error('{refusal}'))"
-    )
-    return rows.selectExpr(items).scalar()
+    items = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+    bounded = F.when(F.count("*") <= SHORT_LIST_ROWS, items).otherwise(F.raise_error(refusal))
+    return rows.agg(bounded).scalar()
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> DataFrame | None:
+    """The keys with more than so many rows, as a lookup side with their ``key_rows``.
+
+    Returns None if there is no such key, so that callers can take their plain way.
+    """
+    counts = rows.groupBy(*key).agg(F.count("*").alias("key_rows"))
+    hot, count = checkpointed_with_count(counts.where(F.col("key_rows") > more_than))
+    return hinted_by_size(hot, count) if count else None
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_shard: int
 ) -> DataFrame:
-    """Inner join on ``key`` that spreads the busiest keys of ``rows`` over many tasks.
+    """Inner join on ``key`` that spreads the hot keys of ``rows`` over many tasks.
 
     For joins that multiply their input, where adaptive execution underrates the skew.
-    Rows of a busy key are dealt to shards by ``spread_by``; its lookup rows go to all shards.
+    Rows of a hot key are dealt to shards by ``spread_by``; its lookup rows go to all shards.
     """
-    hot, hot_count = _hot_keys(rows, key, rows_per_shard)
-    if not hot_count:
+    hot = hot_keys(rows, [key], rows_per_shard)
+    if hot is None:
         return rows.join(lookup, key)
-    shards = F.broadcast(hot.selectExpr(key, f"ceil(key_rows / {rows_per_shard}) AS shards"))
-    dealt = rows.join(shards, key, "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(shards, 1)) AS shard"
+    shards = F.coalesce(F.ceil(F.col("key_rows") / rows_per_shard), F.lit(1))
+    dealt = rows.join(hot, key, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(spread_by), shards).alias("shard")
     )
-    copied = lookup.join(shards, key, "left").selectExpr(
-        *lookup.columns, "explode(sequence(0L, coalesce(shards, 1) - 1)) AS shard"
+    copied = lookup.join(hot, key, "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     )
     return dealt.join(copied, [key, "shard"]).drop("shard")
 
 
 def with_ordered_slices(
-    rows: DataFrame, census: DataFrame, key: str, order: str, rows_per_slice: int
-) -> DataFrame | None:
-    """Cut the busiest keys into consecutive ranges of ``order``, numbered in ``slice``.
+    rows: DataFrame, key: Sequence[str], order: str, rows_per_slice: int
+) -> DataFrame:
+    """Cut each hot key into consecutive ranges of ``order``, numbered in ``slice``.
 
-    Cut points are quantiles of ``census``, a cheaper table distributed like ``rows``.
-    Other keys get slice 0. Returns None if no key needs cutting.
+    The cut points are quantiles, so slices are even however the values are spaced.
+    Other keys get slice 0.
     """
-    hot, hot_count = _hot_keys(census, key, rows_per_slice)
-    if not hot_count:
-        return None
-    busiest = hot.selectExpr("max(key_rows)").first()[0]
+    sliced = rows.withColumn("slice", F.lit(0))
+    hot = hot_keys(rows, key, rows_per_slice)
+    if hot is None:
+        return sliced
+    busiest = hot.agg(F.max("key_rows")).first()[0]
     bits = min(math.ceil(math.log2(busiest / rows_per_slice)), _MAX_SLICE_BITS)
-    fractions = listed(double(cut / 2**bits) for cut in range(1, 2**bits))
+    fractions = F.lit(np.arange(1, 2**bits) / 2**bits)
     cuts = (
-        census.join(F.broadcast(hot), key, "left_semi")
-        .groupBy(key)
-        .agg(*exprs(f"percentile_approx({order}, array({fractions})) AS cuts"))
+        rows.join(hot, list(key), "left_semi")
+        .groupBy(*key)
+        .agg(F.percentile_approx(order, fractions).alias("cuts"))
     )
-    sliced = rows.join(F.broadcast(cuts), key, "left").selectExpr("*", "0 AS slice")
+    sliced = sliced.join(lookup_side(cuts, BROADCAST_ROWS // 2**bits), list(key), "left")
     # A binary search, one step per bit of the slice number.
+    number = F.col("slice")
     for step in (2**bit for bit in reversed(range(bits))):
-        advance = f"slice + IF(cuts[slice + {step - 1}] < {order}, {step}, 0)"
-        sliced = sliced.withColumn("slice", F.expr(advance))
+        beyond_cut = F.get("cuts", number + step - 1) < F.col(order)
+        sliced = sliced.withColumn("slice", F.when(beyond_cut, number + step).otherwise(number))
     return sliced.drop("cuts")
-
-
-def _hot_keys(rows: DataFrame, key: str, more_than: int) -> tuple[DataFrame, int]:
-    counts = rows.groupBy(key).agg(*exprs("count(*) AS key_rows"))
-    busy = counts.where(f"key_rows > {more_than}")
-    return checkpointed_with_count(busy.orderBy(F.desc("key_rows"), key).limit(_HOT_KEYS))

@@ -1,31 +1,36 @@
 """Runs of consecutive calendar days: heat waves, cold spells, dry and wet spells."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import rounded
-from skyledger.functions.text import exprs
-from skyledger.operators.views import BY_DATE
+from skyledger.functions.windows import by_date
 from skyledger.schemas import DAY_KEY
 
-WET_DAY = "precipitation >= 1"
+WET_DAY_MM = 1
+
+
+def is_wet() -> Column:
+    """Whether the day counts as wet; null without a precipitation value."""
+    return F.col("precipitation") >= WET_DAY_MM
 
 
-def consecutive_runs(
-    days: DataFrame, kind: str, min_days: int, figures: Sequence[str]
-) -> DataFrame:
+def consecutive_runs(days: DataFrame, kind: str, min_days: int, *figures: Column) -> DataFrame:
     """Maximal runs of consecutive dates per location and ``kind``, with further aggregates.
 
     Within a run, the date minus the row's number is constant, which identifies the run.
     """
-    number = f"row_number() OVER (PARTITION BY location_id, {kind} ORDER BY date)"
-    extent = ("min(date) AS start_date", "max(date) AS end_date", "count(*) AS days")
+    number = F.row_number().over(Window.partitionBy("location_id", kind).orderBy("date"))
     return (
-        days.selectExpr("*", f"unix_date(date) - {number} AS run")
+        days.withColumn("run", F.unix_date("date") - number)
         .groupBy("location_id", kind, "run")
-        .agg(*exprs(*extent, *figures))
-        .where(f"days >= {min_days}")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").alias("days"),
+            *figures,
+        )
+        .where(F.col("days") >= min_days)
         .drop("run")
     )
 
@@ -37,48 +42,46 @@ def temperature_spells(daily: DataFrame, min_days: int = 3) -> DataFrame:
     below the ``temp_min`` at position ceil(n/10).
     """
     months = (
-        daily.selectExpr(*DAY_KEY, "temp_max", "temp_min")
-        .repartition("location_id")
-        .groupBy("location_id", *exprs("month(date)"))
+        daily.repartition("location_id")
+        .groupBy("location_id", F.month("date"))
         .agg(
-            *exprs(
-                "collect_list(struct(date, temp_max, temp_min)) AS readings",
-                "sort_array(collect_list(temp_max)) AS highs",
-                "sort_array(collect_list(temp_min)) AS lows",
-            )
+            F.collect_list(F.struct("date", "temp_max", "temp_min")).alias("readings"),
+            _decile("temp_max", 9).alias("hot_above"),
+            _decile("temp_min", 1).alias("cold_below"),
         )
     )
-    limits = months.selectExpr(
-        "location_id",
-        "readings",
-        "get(highs, INT((9 * size(highs) + 9) DIV 10) - 1) AS hot_above",
-        "get(lows, INT((size(lows) + 9) DIV 10) - 1) AS cold_below",
-    )
+    hot, cold = F.col("temp_max") > F.col("hot_above"), F.col("temp_min") < F.col("cold_below")
     extremes = (
-        limits.selectExpr("* EXCEPT (readings)", "inline(readings)")
-        .where("temp_max > hot_above OR temp_min < cold_below")
-        .selectExpr("*", "explode(array('hot', 'cold')) AS kind")
-        .where("IF(kind = 'hot', temp_max > hot_above, temp_min < cold_below)")
+        months.select("location_id", "hot_above", "cold_below", F.inline("readings"))
+        .where(hot | cold)
+        .withColumn("kind", F.explode(F.array(F.when(hot, "hot"), F.when(cold, "cold"))))
+        .where(F.isnotnull("kind"))
     )
-    peak = "IF(kind = 'hot', max(temp_max), min(temp_min)) AS peak"
-    return consecutive_runs(extremes, "kind", min_days, [peak])
+    peak = F.when(F.col("kind") == "hot", F.max("temp_max")).otherwise(F.min("temp_min"))
+    return consecutive_runs(extremes, "kind", min_days, peak.alias("peak"))
 
 
 def rain_spells(daily: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of 'wet' or of 'dry' days. ``closed`` means that both adjacent days are known."""
-    days = daily.where("precipitation IS NOT NULL").selectExpr(
-        *DAY_KEY,
-        "precipitation",
-        f"{WET_DAY} AS wet",
-        f"datediff(lead(date) OVER ({BY_DATE}), lag(date) OVER ({BY_DATE})) <=> 2 AS flanked",
+    known_days = by_date()
+    span = F.datediff(F.lead("date").over(known_days), F.lag("date").over(known_days))
+    days = daily.where(F.isnotnull("precipitation")).select(
+        *DAY_KEY, "precipitation", is_wet().alias("wet"), span.eqNullSafe(2).alias("flanked")
     )
-    figures = (f"{rounded('sum(precipitation)')} AS total_precipitation", "min(flanked) AS closed")
-    return consecutive_runs(days, "wet", min_days, figures).selectExpr(
+    total = rounded(F.sum("precipitation")).alias("total_precipitation")
+    spells = consecutive_runs(days, "wet", min_days, total, F.bool_and("flanked").alias("closed"))
+    return spells.select(
         "location_id",
         "start_date",
         "end_date",
-        "IF(wet, 'wet', 'dry') AS kind",
+        F.when(F.col("wet"), "wet").otherwise("dry").alias("kind"),
         "days",
         "total_precipitation",
         "closed",
     )
+
+
+def _decile(measure: str, tenths: int) -> Column:
+    """The group's value at ascending position ceil(n * tenths / 10); null without values."""
+    values = F.sort_array(F.collect_list(measure))
+    return F.get(values, F.ceil(F.array_size(values) * tenths / 10).cast("int") - 1)

@@ -4,14 +4,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import calendar_day, month_start
 from skyledger.functions.numbers import FLOAT_NOISE
-from skyledger.functions.text import ALL_ROWS, EARLIER_ROWS, exprs, listed
+from skyledger.functions.windows import ALL_ROWS, EARLIER_ROWS
 from skyledger.operators.monthly import monthly_means, without_seasons
 from skyledger.operators.views import temperatures
 
+_SLOPES = "location_id BIGINT, pairs BIGINT, rising BIGINT, falling BIGINT, median_slope DOUBLE"
+
 
 def warming_trend(daily: DataFrame) -> DataFrame:
     """Seasonal Kendall's tau and the median slope between years of the same calendar day.
@@ -19,62 +22,65 @@ def warming_trend(daily: DataFrame) -> DataFrame:
     Medians of like days are insensitive to seasons, gaps and spikes (Hirsch, Slack and
     Smith, 1982). Slopes exist only as a vector while their location is being processed.
     """
-    series = (
+    reading = F.struct(F.year("date"), calendar_day(), "temp_mean")
+    return (
         temperatures(daily)
         .groupBy("location_id")
-        .agg(*exprs(f"collect_list(struct(year(date), {calendar_day()}, temp_mean)) AS readings"))
+        .agg(F.collect_list(reading).alias("readings"))
+        .mapInArrow(_slope_statistics, _SLOPES)
+        .where(F.col("pairs") > 0)
+        .withColumn("tau", (F.col("rising") - F.col("falling")) / F.col("pairs"))
+        .withColumn("trend_per_decade", 10 * F.col("median_slope"))
+        .drop("median_slope")
     )
-    slopes = series.mapInArrow(
-        _slope_statistics,
-        "location_id BIGINT, pairs BIGINT, rising BIGINT, falling BIGINT, median_slope DOUBLE",
-    )
-    return slopes.where("pairs > 0").selectExpr(
-        "* EXCEPT (median_slope)",
-        "(rising - falling) / pairs AS tau",
-        "10 * median_slope AS trend_per_decade",
+
+
+def level_shifts(daily: DataFrame, min_months: int = 36, min_side: int = 6) -> DataFrame:
+    """The most likely abrupt shift of each temperature series, as after a change of site."""
+    anomalies = without_seasons(monthly_means(daily), ["location_id"], "mean_temp")
+    shift_month = month_start(F.col("month_index")).alias("shift_month")
+    return (
+        best_split(anomalies, ["location_id"], min_side)
+        .where(F.col("months") >= min_months)
+        .select("location_id", "months", shift_month, "shift", "score")
     )
 
 
-def best_split(
-    months: DataFrame, series: Sequence[str], value: str, min_months: int, min_side: int
-) -> DataFrame:
-    """Where each monthly series is best cut into two levels, after removing its seasons.
+def best_split(anomalies: DataFrame, series: Sequence[str], min_side: int) -> DataFrame:
+    """Where each monthly series of ``anomaly`` is best cut into two levels.
 
     Returns the series' ``months``, the ``month_index`` after the cut, the ``shift`` between
-    the levels, the sum of squares that the cut explains (``score``) and the whole sum
-    (``variation``). Of equal scores the earliest cut wins.
+    the levels, the sum of squares that the cut explains (``score``) and the whole sum about
+    the mean (``variation``). Of equal scores the earliest cut wins.
     """
-    in_time = f"PARTITION BY {listed(series)} ORDER BY month_index"
-    whole, before = f"OVER ({in_time} {ALL_ROWS})", f"OVER ({in_time} {EARLIER_ROWS})"
-    cuts = (
-        without_seasons(months, series, value)
-        .selectExpr(
-            "*",
-            f"count(*) {whole} AS months",
-            f"sum(anomaly) {whole} AS total",
-            f"sum(anomaly * anomaly) {whole} AS variation",
-            f"count(*) {before} AS early",
-            f"sum(anomaly) {before} AS early_total",
-        )
-        .where(f"months >= {min_months} AND least(early, months - early) >= {min_side}")
-        .selectExpr("*", "(total - early_total) / (months - early) - early_total / early AS shift")
-        .selectExpr("*", "shift * shift * early * (months - early) / months AS score")
+    in_time = Window.partitionBy(*series).orderBy("month_index")
+    whole, before = in_time.rowsBetween(*ALL_ROWS), in_time.rowsBetween(*EARLIER_ROWS)
+    anomaly = F.col("anomaly")
+    sums = anomalies.select(
+        *series,
+        "month_index",
+        F.count("*").over(whole).alias("months"),
+        F.sum(anomaly).over(whole).alias("total"),
+        F.sum(anomaly * anomaly).over(whole).alias("squares"),
+        F.count("*").over(before).alias("early"),
+        F.sum(anomaly).over(before).alias("early_total"),
     )
-    figures = ("shift", "score", "variation")
-    earliest = (f"min_by({figure}, month_index) AS {figure}" for figure in figures)
+    months, total, early, early_total = map(F.col, ("months", "total", "early", "early_total"))
+    late = months - early
+    shift = (total - early_total) / late - early_total / early
+    figures = {
+        "shift": shift,
+        "score": shift * shift * early * late / months,
+        "variation": F.col("squares") - total * total / months,
+    }
+    earliest = (F.min_by(name, "month_index").alias(name) for name in figures)
     return (
-        cuts.selectExpr("*", f"max(score) {whole} AS top_score")
-        .where(f"score >= top_score - {FLOAT_NOISE}")
+        sums.where(F.least(early, late) >= min_side)
+        .withColumns(figures)
+        .withColumn("top_score", F.max("score").over(whole))
+        .where(F.col("score") >= F.col("top_score") - FLOAT_NOISE)
         .groupBy(*series, "months")
-        .agg(*exprs("min(month_index) AS month_index", *earliest))
-    )
-
-
-def level_shifts(daily: DataFrame, min_months: int = 36, min_side: int = 6) -> DataFrame:
-    """The most likely abrupt shift of each temperature series, as after a change of site."""
-    best = best_split(monthly_means(daily), ["location_id"], "mean_temp", min_months, min_side)
-    return best.selectExpr(
-        "location_id", "months", f"{month_start()} AS shift_month", "shift", "score"
+        .agg(F.min("month_index").alias("month_index"), *earliest)
     )
 
 

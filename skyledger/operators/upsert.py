@@ -1,4 +1,4 @@
-"""The upsert as a transformation, and what it changes in the table and in the views.
+"""The upsert as a transformation, and what it changes in the table.
 
 A batch is the rows that share location and ``batch_seq``. It applies wholly or not at all.
 Per day the newest row wins and replaces all six measures, even with nulls.
@@ -7,22 +7,19 @@ Per day the newest row wins and replaces all six measures, even with nulls.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import rounded
-from skyledger.functions.text import differs, exprs, how_many, listed
-from skyledger.operators import views
+from skyledger.functions.numbers import differs, how_many
 from skyledger.operators.keys import latest
 from skyledger.operators.skew import lookup_side
-from skyledger.schemas import DAY_KEY, FETCH_KEY, MEASURES, MONTH_KEY, READING_ORDER
-
-_CHANGED_MEASURES = how_many(differs(measure, f"old_{measure}") for measure in MEASURES)
+from skyledger.schemas import DAY_KEY, FETCH_KEY, MEASURES, READING_ORDER
 
 
 def rejected_batches(batches: DataFrame) -> DataFrame:
     """The batches that hold a row without a date, and the position of the first such row."""
-    undated = batches.where("date IS NULL")
-    return undated.groupBy(*FETCH_KEY).agg(*exprs("min(row_pos) AS first_undated_pos"))
+    undated = batches.where(F.isnull("date"))
+    return undated.groupBy(*FETCH_KEY).agg(F.min("row_pos").alias("first_undated_pos"))
 
 
 def accepted_rows(batches: DataFrame) -> DataFrame:
@@ -45,118 +42,69 @@ def before_and_after(
 ) -> DataFrame:
     """Every day of the upserted table, with its earlier measures as ``old_<measure>``.
 
-    ``stored`` and ``sent`` say on which sides the day occurs. The result is partitioned by
-    location, so windows over it need no further shuffle.
+    ``stored`` says whether the day was there before. The result is partitioned by location,
+    so windows and groupings within a location need no further shuffle.
     """
-    old = daily.selectExpr(*DAY_KEY, *measures, "false AS is_new")
-    new = winners.selectExpr(*DAY_KEY, *measures, "true AS is_new")
+    old = daily.select(*DAY_KEY, *measures, F.lit(True).alias("is_old"))
+    new = winners.select(*DAY_KEY, *measures, F.lit(False).alias("is_old"))
+    is_old = F.col("is_old")
     return (
-        old.union(new)
+        old.unionByName(new)
         .repartition("location_id")
         .groupBy(*DAY_KEY)
         .agg(
-            *exprs(
-                "NOT min(is_new) AS stored",
-                "max(is_new) AS sent",
-                *(f"max_by({measure}, is_new) AS {measure}" for measure in measures),
-                *(f"max(IF(is_new, NULL, {measure})) AS old_{measure}" for measure in measures),
-            )
+            F.bool_or(is_old).alias("stored"),
+            *(F.min_by(name, is_old).alias(name) for name in measures),
+            *(F.max(F.when(is_old, F.col(name))).alias(f"old_{name}") for name in measures),
         )
     )
 
 
 def upserted(daily: DataFrame, winners: DataFrame) -> DataFrame:
     """The table after the upsert."""
-    return before_and_after(daily, winners).selectExpr(*DAY_KEY, *MEASURES)
+    return before_and_after(daily, winners).select(*DAY_KEY, *MEASURES)
 
 
 def change_feed(daily: DataFrame, winners: DataFrame) -> DataFrame:
     """The inserts and real updates, with how many measures changed or were lost to nulls."""
-    old = daily.selectExpr(*DAY_KEY, "true AS stored", *(f"{m} AS old_{m}" for m in MEASURES))
-    lost = how_many(f"{m} IS NULL AND old_{m} IS NOT NULL" for m in MEASURES)
+    lost = how_many(F.isnull(name) & F.isnotnull(f"old_{name}") for name in MEASURES)
     return (
-        winners.join(old, list(DAY_KEY), "left")
-        .selectExpr(
+        winners.join(_as_old(daily), list(DAY_KEY), "left")
+        .select(
             *DAY_KEY,
-            "IF(stored, 'update', 'insert') AS change",
-            f"{_CHANGED_MEASURES} AS changed_measures",
-            f"{lost} AS lost_measures",
+            F.when(F.col("stored"), "update").otherwise("insert").alias("change"),
+            _changed_measures().alias("changed_measures"),
+            lost.alias("lost_measures"),
             *MEASURES,
             "old_temp_mean",
             "old_precipitation",
         )
-        .where("change = 'insert' OR changed_measures > 0")
+        .where((F.col("change") == "insert") | (F.col("changed_measures") > 0))
     )
 
 
 def reconciliation(daily: DataFrame, archive: DataFrame) -> DataFrame:
     """Per location and year, how the stored days compare with the archive's newest ones."""
-    on_both = "stored AND sent"
+    sent = archive.select(*DAY_KEY, *MEASURES, F.lit(True).alias("sent"))
+    changed = F.col("changed")
     return (
-        before_and_after(daily, archive)
-        .groupBy("location_id", *exprs("year(date) AS year"))
+        sent.join(_as_old(daily), list(DAY_KEY), "full")
+        .withColumn("changed", F.when(F.col("stored") & F.col("sent"), _changed_measures()))
+        .groupBy("location_id", F.year("date").alias("year"))
         .agg(
-            *exprs(
-                "count_if(NOT sent) AS stored_only",
-                "count_if(NOT stored) AS archive_only",
-                f"count_if({on_both} AND {_CHANGED_MEASURES} = 0) AS equal_days",
-                f"count_if({on_both} AND {_CHANGED_MEASURES} > 0) AS differing_days",
-                "max(IF(sent, abs(temp_mean - old_temp_mean), NULL)) AS max_temp_difference",
-            )
+            F.count_if(F.isnull("sent")).alias("stored_only"),
+            F.count_if(F.isnull("stored")).alias("archive_only"),
+            F.count_if(changed == 0).alias("equal_days"),
+            F.count_if(changed > 0).alias("differing_days"),
+            F.max(F.abs(F.col("temp_mean") - F.col("old_temp_mean"))).alias("max_temp_difference"),
         )
     )
 
 
-def restated_anomalies(daily: DataFrame, winners: DataFrame, locations: DataFrame) -> DataFrame:
-    """Stored days whose rounded anomaly changes, through their reading or their baseline."""
-    days = before_and_after(daily, winners, ["temp_mean"]).selectExpr(
-        "*",
-        f"avg(old_temp_mean) OVER ({views.SAME_CALENDAR_DAY}) AS old_baseline",
-        f"avg(temp_mean) OVER ({views.SAME_CALENDAR_DAY}) AS baseline",
-    )
-    anomalies = days.where("stored").selectExpr(
-        *DAY_KEY,
-        f"{rounded('old_temp_mean - old_baseline')} AS old_anomaly",
-        f"{rounded('temp_mean - baseline')} AS new_anomaly",
-        "IF(temp_mean <=> old_temp_mean, 'baseline', 'reading') AS cause",
-    )
-    return views.with_location(anomalies.where(differs("old_anomaly", "new_anomaly")), locations)
-
-
-def restated_moving_stats(daily: DataFrame, winners: DataFrame, locations: DataFrame) -> DataFrame:
-    """The rows of ``views.moving_stats`` whose longest frame holds a new or changed day."""
-    measures = ["temp_mean", "precipitation"]
-    changed = "NOT stored OR " + " OR ".join(differs(m, f"old_{m}") for m in measures)
-    days = before_and_after(daily, winners, measures).selectExpr(
-        *DAY_KEY, *measures, f"max({changed}) OVER {views.last_rows(views.MONTH_ROWS)} AS affected"
-    )
-    affected = views.with_trailing_stats(days).where("affected")
-    return views.with_name(affected, locations).selectExpr(
-        "location_id", "location_name", "date", *measures, *views.TRAILING_STATS
-    )
-
-
-def in_months_of(daily: DataFrame, rows: DataFrame) -> DataFrame:
-    """The days that share location and month with any of the rows."""
-    month = "trunc(date, 'MONTH') AS month_start"
-    touched = rows.selectExpr("location_id", month).distinct()
-    kept = daily.selectExpr("*", month).join(touched, ["location_id", "month_start"], "left_semi")
-    return kept.drop("month_start")
+def _as_old(daily: DataFrame) -> DataFrame:
+    renamed = daily.select(*DAY_KEY, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
+    return renamed.withColumn("stored", F.lit(True))
 
 
-def restated_months(
-    summary: DataFrame, daily: DataFrame, winners: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """The rows to merge into a monthly summary, marked as 'insert' or 'update' in ``change``.
-
-    Only months that receive a day are summarized again.
-    """
-    touched = upserted(in_months_of(daily, winners), winners)
-    figures = f"struct({listed(views.MONTHLY_FIGURES)})"
-    earlier = summary.selectExpr(*MONTH_KEY, f"{figures} AS earlier")
-    return (
-        views.monthly_summary(touched, locations, ordered=False)
-        .join(earlier, list(MONTH_KEY), "left")
-        .where(differs(figures, "earlier"))
-        .selectExpr("* EXCEPT (earlier)", "IF(earlier IS NULL, 'insert', 'update') AS change")
-    )
+def _changed_measures() -> Column:
+    return how_many(differs(name, f"old_{name}") for name in MEASURES)

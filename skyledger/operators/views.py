@@ -1,111 +1,110 @@
 """The three analyses behind the dashboard: anomalies, monthly summary, trailing statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.dates import calendar_day
+from skyledger.functions.dates import year_and_month
 from skyledger.functions.numbers import rounded
-from skyledger.functions.text import exprs
+from skyledger.functions.windows import last_rows, same_calendar_day
 from skyledger.schemas import DAY_KEY, MONTH_KEY
 
-SAME_CALENDAR_DAY = f"PARTITION BY location_id, {calendar_day()}"
-BY_DATE = "PARTITION BY location_id ORDER BY date"
-
 WEEK_ROWS = 7
 MONTH_ROWS = 30
 TRAILING_STATS = ("temp_mean_7d_avg", "temp_mean_30d_avg", "precipitation_7d_sum")
-
-MONTHLY_FIGURES = {
-    "avg_temp": "avg(temp_mean)",
-    "avg_temp_max": "avg(temp_max)",
-    "avg_temp_min": "avg(temp_min)",
-    "total_precipitation": "sum(precipitation)",
-}
-
-# The anomaly is taken from the unrounded baseline, so it may differ by 0.01 from the
-# difference of the two displayed values.
-ANOMALY_COLUMNS = (
-    f"{rounded('baseline')} AS historical_avg_temp",
-    f"{rounded('temp_mean - baseline')} AS temp_anomaly",
-)
+MONTHLY_FIGURES = ("avg_temp", "avg_temp_max", "avg_temp_min", "total_precipitation")
 
 
-def with_location(rows: DataFrame, locations: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of the dimension, dropping the rows of locations that it lacks."""
-    return rows.join(locations.selectExpr("id AS location_id", *attributes), "location_id")
+def temperature_anomaly(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
+    """Each day's mean temperature against its location's average for that calendar day."""
+    days = with_anomaly(_named_days(daily, locations, ordered)).select(
+        "location_id", "location_name", "date", "temp_mean", "historical_avg_temp", "temp_anomaly"
+    )
+    return days.orderBy(*DAY_KEY) if ordered else days
 
 
-def with_name(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``location_name``, dropping the rows of unknown locations."""
-    return with_location(rows, locations, "name AS location_name")
+def monthly_summary(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
+    """Mean temperatures and total precipitation per location and month, complete or not."""
+    months = with_name(summarize_months(daily), locations).select(
+        "location_id", "location_name", "year", "month", *MONTHLY_FIGURES
+    )
+    return months.orderBy(*MONTH_KEY) if ordered else months
 
 
-def temperatures(daily: DataFrame) -> DataFrame:
-    """Location, date and ``temp_mean`` of the days that have one."""
-    return daily.selectExpr(*DAY_KEY, "temp_mean").where("temp_mean IS NOT NULL")
+def moving_stats(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
+    """Unrounded statistics over the last 7 and 30 stored rows, for every stored day."""
+    days = with_trailing_stats(_named_days(daily, locations, ordered)).select(
+        "location_id", "location_name", "date", "temp_mean", "precipitation", *TRAILING_STATS
+    )
+    return days.orderBy(*DAY_KEY) if ordered else days
 
 
 def calendar_baseline(daily: DataFrame) -> DataFrame:
     """Each location's unrounded mean temperature per calendar day, and the years behind it."""
-    return daily.groupBy("location_id", *exprs("month(date) AS month", "day(date) AS day")).agg(
-        *exprs("avg(temp_mean) AS historical_avg_temp", "count(temp_mean) AS years")
+    month, day = F.month("date").alias("month"), F.day("date").alias("day")
+    return daily.groupBy("location_id", month, day).agg(
+        F.avg("temp_mean").alias("historical_avg_temp"), F.count("temp_mean").alias("years")
     )
 
 
-def with_baseline(daily: DataFrame) -> DataFrame:
-    """Add ``baseline``: the mean of this calendar day over all years, later ones included."""
-    return daily.selectExpr("*", f"avg(temp_mean) OVER ({SAME_CALENDAR_DAY}) AS baseline")
+def summarize_months(daily: DataFrame) -> DataFrame:
+    """The rounded ``MONTHLY_FIGURES`` and the stored ``days`` per location and month."""
+    return daily.groupBy("location_id", *year_and_month()).agg(
+        rounded(F.avg("temp_mean")).alias("avg_temp"),
+        rounded(F.avg("temp_max")).alias("avg_temp_max"),
+        rounded(F.avg("temp_min")).alias("avg_temp_min"),
+        rounded(F.sum("precipitation")).alias("total_precipitation"),
+        F.count("*").alias("days"),
+    )
 
 
-def with_anomaly(daily: DataFrame) -> DataFrame:
-    """Add the rounded ``historical_avg_temp`` and ``temp_anomaly``."""
-    return with_baseline(daily).selectExpr("* EXCEPT (baseline)", *ANOMALY_COLUMNS)
+def temperatures(daily: DataFrame) -> DataFrame:
+    """Location, date and ``temp_mean`` of the days that have one."""
+    return daily.select(*DAY_KEY, "temp_mean").where(F.isnotnull("temp_mean"))
 
 
-def last_rows(count: int) -> str:
-    """The frame of a stored day and the rows before it, which reaches across gaps."""
-    return f"({BY_DATE} ROWS {count - 1} PRECEDING)"
+def with_location(rows: DataFrame, locations: DataFrame, *attributes: Column | str) -> DataFrame:
+    """Add attributes of the dimension, dropping the rows of locations that it lacks."""
+    return rows.join(locations.select(F.col("id").alias("location_id"), *attributes), "location_id")
 
 
-def with_trailing_stats(daily: DataFrame) -> DataFrame:
-    """Add the ``TRAILING_STATS``. A null takes a place in a frame but is skipped."""
-    return daily.selectExpr(
-        "*",
-        f"avg(temp_mean) OVER {last_rows(WEEK_ROWS)} AS temp_mean_7d_avg",
-        f"avg(temp_mean) OVER {last_rows(MONTH_ROWS)} AS temp_mean_30d_avg",
-        f"sum(precipitation) OVER {last_rows(WEEK_ROWS)} AS precipitation_7d_sum",
-    )
+def with_name(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``location_name``, dropping the rows of unknown locations."""
+    return with_location(rows, locations, F.col("name").alias("location_name"))
 
 
-def summarize_months(daily: DataFrame) -> DataFrame:
-    """The rounded ``MONTHLY_FIGURES`` and the stored ``days`` per location and month."""
-    figures = (f"{rounded(figure)} AS {name}" for name, figure in MONTHLY_FIGURES.items())
-    return daily.groupBy("location_id", *exprs("year(date) AS year", "month(date) AS month")).agg(
-        *exprs(*figures, "count(*) AS days")
-    )
+def with_baseline(daily: DataFrame) -> DataFrame:
+    """Add ``baseline``: the mean of this calendar day over all years, later ones included."""
+    return daily.withColumn("baseline", F.avg("temp_mean").over(same_calendar_day()))
 
 
-def temperature_anomaly(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
-    """Each day's mean temperature against its location's average for that calendar day."""
-    days = with_anomaly(_named_days(daily, locations, ordered)).selectExpr(
-        "location_id", "location_name", "date", "temp_mean", "historical_avg_temp", "temp_anomaly"
-    )
-    return days.orderBy(*DAY_KEY) if ordered else days
+def against_baseline(rows: DataFrame) -> DataFrame:
+    """Replace ``baseline`` by the rounded ``historical_avg_temp`` and ``temp_anomaly``.
 
+    The anomaly is taken from the unrounded baseline, so it may differ by 0.01 from the
+    difference of the two displayed values.
+    """
+    baseline = F.col("baseline")
+    return rows.select(
+        "*",
+        rounded(baseline).alias("historical_avg_temp"),
+        rounded(F.col("temp_mean") - baseline).alias("temp_anomaly"),
+    ).drop("baseline")
 
-def monthly_summary(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
-    """Mean temperatures and total precipitation per location and month, complete or not."""
-    months = with_name(summarize_months(daily), locations).selectExpr(
-        "location_id", "location_name", "year", "month", *MONTHLY_FIGURES
-    )
-    return months.orderBy(*MONTH_KEY) if ordered else months
+
+def with_anomaly(daily: DataFrame) -> DataFrame:
+    """Add the rounded ``historical_avg_temp`` and ``temp_anomaly``."""
+    return against_baseline(with_baseline(daily))
 
 
-def moving_stats(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
-    """Unrounded statistics over the last 7 and 30 stored rows, for every stored day."""
-    days = with_trailing_stats(_named_days(daily, locations, ordered)).selectExpr(
-        "location_id", "location_name", "date", "temp_mean", "precipitation", *TRAILING_STATS
+def with_trailing_stats(daily: DataFrame) -> DataFrame:
+    """Add the ``TRAILING_STATS``. A null takes a place in a frame but is skipped."""
+    week, month = last_rows(WEEK_ROWS), last_rows(MONTH_ROWS)
+    return daily.select(
+        "*",
+        F.avg("temp_mean").over(week).alias("temp_mean_7d_avg"),
+        F.avg("temp_mean").over(month).alias("temp_mean_30d_avg"),
+        F.sum("precipitation").over(week).alias("precipitation_7d_sum"),
     )
-    return days.orderBy(*DAY_KEY) if ordered else days
 
 
 def _named_days(daily: DataFrame, locations: DataFrame, ordered: bool) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import upkeep
-from skyledger.operators import revisions, upsert, views
+from skyledger.operators import restatements, revisions, upsert, views
 from skyledger.plans.workspace import empty_warehouse
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
@@ -22,8 +22,8 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published anomalies that the upsert changes, also in other years whose baseline moved."""
     tables = Tables(spark, data_dir)
-    winners = upsert.winners_of(tables.batches)
-    return upsert.restated_anomalies(tables.daily, winners, tables.locations)
+    rows = upsert.accepted_rows(tables.batches)
+    return restatements.restated_anomalies(tables.daily, rows, tables.locations)
 
 
 def monthly_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,7 @@ def monthly_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(tables, "daily_weather")
     before = views.monthly_summary(daily, locations, ordered=False)
     upkeep.monthly_summary_table(warehouse).merge(before)
-    winners = upsert.winners_of(tables.batches)
-    return upkeep.update_monthly_summary(warehouse, daily, winners, locations)
+    return upkeep.update_monthly_summary(warehouse, daily, tables.batches, locations)
 
 
 def moving_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +43,7 @@ def moving_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(tables, "daily_weather")
     before = views.moving_stats(daily, locations, ordered=False)
     upkeep.moving_stats_table(warehouse).merge(before)
-    winners = upsert.winners_of(tables.batches)
-    return upkeep.update_moving_stats(warehouse, daily, winners, locations)
+    return upkeep.update_moving_stats(warehouse, daily, tables.batches, locations)
 
 
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:

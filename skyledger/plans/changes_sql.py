@@ -1,6 +1,5 @@
 """The results of ``changes``, stated in DuckDB SQL."""
 
-from skyledger.functions.text import listed
 from skyledger.plans.shared_sql import (
     ACCEPTED_ROWS,
     DAYS,
@@ -75,8 +74,9 @@ FROM versions WINDOW day AS (PARTITION BY location_id, date ORDER BY version)
 """
 
 _KNOWN = f"(FROM {ACCEPTED_ROWS} WHERE fetched_at <= TIMESTAMPTZ '2026-10-01 00:00:00+00')"
+_KNOWN_MEASURES = ", ".join(f"o.{measure}" for measure in MEASURES)
 WEATHER_AS_OF = f"""
-SELECT location_id, date, o.batch_seq, {listed(f"o.{measure}" for measure in MEASURES)},
+SELECT location_id, date, o.batch_seq, {_KNOWN_MEASURES},
     {_CHANGED} > 0 AS revised_since
 FROM {newest(_KNOWN)} o JOIN {newest(ACCEPTED_ROWS)} n USING (location_id, date)
 """

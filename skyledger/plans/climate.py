@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import climate, spells, trends
+from skyledger.operators import climate, outliers, spells, trends
 from skyledger.sources.tables import Tables
 
 
@@ -23,12 +23,12 @@ def precipitation_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature scored against its seasonal spread, so that climates compare."""
-    return climate.anomaly_scores(Tables(spark, data_dir).daily)
+    return outliers.anomaly_scores(Tables(spark, data_dir).daily)
 
 
 def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperature baselines that spikes cannot distort."""
-    return climate.robust_baseline(Tables(spark, data_dir).daily)
+    return outliers.robust_baseline(Tables(spark, data_dir).daily)
 
 
 def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The results of ``dashboard``, stated in DuckDB SQL."""
 
-from skyledger.functions.text import listed
 from skyledger.plans.shared_sql import (
     DAYS,
     ON_THE_GLOBE,
@@ -30,7 +29,7 @@ FROM months m LEFT JOIN months e
     ON e.location_id = m.location_id AND e.month = m.month AND e.year = m.year - 1
 """
 
-_CELLS = listed(f"max(temp_mean) FILTER (place = {n}) AS location_{n}" for n in range(1, 6))
+_CELLS = ", ".join(f"max(temp_mean) FILTER (place = {n}) AS location_{n}" for n in range(1, 6))
 LOCATION_COMPARISON = f"""
 WITH chosen AS (
     SELECT id AS location_id, row_number() OVER (ORDER BY id) AS place

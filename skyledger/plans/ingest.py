@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import upkeep
-from skyledger.operators import locations, responses, runs, upsert
+from skyledger.operators import locations, outcomes, responses, runs, upsert
 from skyledger.plans.workspace import empty_warehouse
 from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tables import Tables
@@ -43,20 +43,20 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's successes, failures by kind and exit code; the failed locations are stored."""
     tables = Tables(spark, data_dir)
     statuses = checkpointed(_statuses(tables))
-    Warehouse.scratch(spark).write_report("failed_locations", runs.failed_locations(statuses))
-    return runs.run_summary(tables.runs, statuses)
+    Warehouse.scratch(spark).write_report("failed_locations", outcomes.failed_locations(statuses))
+    return outcomes.run_summary(tables.runs, statuses)
 
 
 def refresh_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that no refresh delivered, through missed runs or failed fetches."""
     tables = Tables(spark, data_dir)
-    return runs.missed_days(tables.locations, tables.runs, tables.responses)
+    return outcomes.missed_days(tables.locations, tables.runs, tables.responses)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations that failed more refreshes in a row than the lookback can make up for."""
     tables = Tables(spark, data_dir)
-    return runs.failure_streaks(tables.locations, tables.runs, tables.responses)
+    return outcomes.failure_streaks(tables.locations, tables.runs, tables.responses)
 
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,4 @@ def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statuses(tables: Tables) -> DataFrame:
-    return runs.load_status(tables.locations, tables.runs, responses.check(tables.responses))
+    return outcomes.load_status(tables.locations, tables.runs, responses.check(tables.responses))

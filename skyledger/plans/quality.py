@@ -24,6 +24,12 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.series_gaps(tables.daily, tables.locations)
 
 
+def repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive requests that would fill the gaps, one per location and calendar year."""
+    gaps = series_gaps(spark, data_dir)
+    return completeness.repair_requests(gaps, Tables(spark, data_dir).locations)
+
+
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month is per measure, which the monthly summary does not show."""
     return completeness.monthly_coverage(Tables(spark, data_dir).daily)

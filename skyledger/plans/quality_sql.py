@@ -1,8 +1,7 @@
 """The results of ``quality``, stated in DuckDB SQL."""
 
-from skyledger.functions.text import listed
-from skyledger.plans.shared_sql import DAYS, SIX, TEMPS, millionths
-from skyledger.schemas import MEASURES
+from skyledger.plans.shared_sql import DAYS, REQUESTED, SIX, TEMPS, millionths
+from skyledger.schemas import ARCHIVE_FIELDS, MEASURES
 
 QUALITY_SCREEN = f"""
 WITH previous AS (SELECT location_id, date + 1 AS date, temp_mean AS previous_temp FROM {TEMPS})
@@ -50,7 +49,19 @@ SELECT * EXCLUDE (from_first, to_last), CASE WHEN from_first AND to_last THEN 'e
 FROM gaps
 """
 
-_VALUE_COUNTS = listed(f"count({measure}) AS {measure}_days" for measure in MEASURES)
+REPAIR_REQUESTS = f"""
+WITH period AS (
+    SELECT generate_series(DATE '2020-01-01', max(date), INTERVAL 1 DAY) FROM daily_weather
+)
+SELECT location_id, lat, lon, min(date) AS start_date, max(date) AS end_date,
+    '{",".join(ARCHIVE_FIELDS.values())}' AS variables, 'America/Bogota' AS timezone,
+    count(*) AS missing_days
+FROM (SELECT *, unnest((FROM period))::DATE AS date FROM {REQUESTED})
+ANTI JOIN daily_weather USING (location_id, date)
+GROUP BY location_id, lat, lon, year(date)
+"""
+
+_VALUE_COUNTS = ", ".join(f"count({measure}) AS {measure}_days" for measure in MEASURES)
 MONTHLY_COVERAGE = f"""
 WITH days AS (SELECT *, date_trunc('month', date)::DATE AS start FROM {DAYS}),
 months AS (

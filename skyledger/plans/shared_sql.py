@@ -4,7 +4,6 @@ The statements favour being obviously right over being fast, and take other rout
 Spark code wherever they can: integer arithmetic for rounding, joins in place of windows.
 """
 
-from skyledger.functions.text import listed
 from skyledger.schemas import ARCHIVE_FIELDS, MEASURES
 
 
@@ -50,7 +49,8 @@ def anomalies_of(days: str) -> str:
         )
         SELECT location_id, location_name, date, temp_mean,
             {two_places("total", "n")} AS historical_avg_temp, {anomaly} AS temp_anomaly
-        FROM series JOIN sums USING (location_id, calendar_day) JOIN {PLACES} USING (location_id))"""
+        FROM series JOIN sums USING (location_id, calendar_day)
+        JOIN {PLACES} USING (location_id))"""
 
 
 def months_of(days: str) -> str:
@@ -78,9 +78,9 @@ def moving_of(days: str) -> str:
         FROM {trailing_of(days)} JOIN {PLACES} USING (location_id))"""
 
 
-SIX = listed(MEASURES)
+SIX = ", ".join(MEASURES)
 TRAILING = "temp_mean_7d_avg, temp_mean_30d_avg, precipitation_7d_sum"
-_NAN_AS_NULL = listed(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES)
+_NAN_AS_NULL = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES)
 
 PLACES = "(SELECT id AS location_id, name AS location_name, country, lat, lon FROM locations)"
 ON_THE_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
@@ -90,7 +90,7 @@ DATED_ROWS = f"(SELECT * REPLACE ({_NAN_AS_NULL}) FROM weather_batches WHERE dat
 ACCEPTED_ROWS = f"""(SELECT * FROM {DATED_ROWS}
     ANTI JOIN (FROM weather_batches WHERE date IS NULL) USING (location_id, batch_seq))"""
 
-ARRAY_NAMES = listed(map(repr, ("time", *ARCHIVE_FIELDS.values())))
+ARRAY_NAMES = ", ".join(map(repr, ("time", *ARCHIVE_FIELDS.values())))
 PARSED_RESPONSES = """(
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS document FROM responses)"""
 
@@ -122,7 +122,7 @@ CHECKED_RESPONSES = f"""(
     )
     SELECT *, CASE WHEN error_kind IS NULL THEN len(dates) END AS records FROM judged)"""
 
-_UNNESTED = listed(f"unnest(arrays[{n}])::DOUBLE AS {m}" for n, m in enumerate(MEASURES, start=2))
+_UNNESTED = ", ".join(f"unnest(arrays[{n}])::DOUBLE AS {m}" for n, m in enumerate(MEASURES, start=2))
 DECODED_ROWS = f"""(
     SELECT location_id, batch_seq, unnest(range(records))::INT AS row_pos,
         unnest(dates)::DATE AS date, {_UNNESTED}, run_id
@@ -136,5 +136,6 @@ PLANNED_RUNS = """(
     WHERE kind IN ('backfill', 'refresh'))"""
 REQUESTED = f"(FROM {PLACES} WHERE lat IS NOT NULL AND lon IS NOT NULL)"
 LOADED_ROWS = f"""(
-    FROM {DECODED_ROWS} JOIN {PLANNED_RUNS} USING (run_id) SEMI JOIN {REQUESTED} USING (location_id)
+    FROM {DECODED_ROWS} JOIN {PLANNED_RUNS} USING (run_id)
+    SEMI JOIN {REQUESTED} USING (location_id)
     WHERE date BETWEEN start_date AND end_date)"""

@@ -37,6 +37,7 @@ WEATHER_BATCHES = (
 
 # Stored days remember which fetch wrote them, so an older fetch never undoes a newer one.
 STORED_DAYS = f"{DAILY_WEATHER}, batch_seq BIGINT, row_pos INT"
+PLANNED_RUNS = f"{LOAD_RUNS}, start_date DATE, end_date DATE"
 LOAD_STATUS = (
     "run_id BIGINT, location_id BIGINT, location STRING, status STRING, records BIGINT, "
     "error_kind STRING, error STRING, started_at TIMESTAMP"

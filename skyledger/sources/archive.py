@@ -10,8 +10,10 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.operators.responses import answered
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import read_table
 
@@ -93,8 +95,8 @@ def land(requests: DataFrame, transport: Transport, folder: str, **limits: int)
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """The answers, with ``failed`` set where none came back or the archive refused."""
-    failed = "(transport_error IS NULL AND http_status < 400) IS NOT TRUE AS failed"
-    return responses.selectExpr("location_id", "http_status", "body", "transport_error", failed)
+    failed = F.coalesce(~answered(), F.lit(True)).alias("failed")
+    return responses.select("location_id", "http_status", "body", "transport_error", failed)
 
 
 def _send(transport: Transport, request: dict) -> dict:

@@ -1,7 +1,5 @@
 """Folders on any file system that Spark can reach."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -11,13 +9,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -35,16 +40,18 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file, creating the folder if needed."""
-        self._files.create(self._new_path(self._path, name)).close()
-
-
-class OwnFolder(Folder):
-    """A folder under a fresh random name: the only kind that this package ever removes."""
-
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
-
-    def remove(self, marker: str) -> None:
-        """Remove the folder, its marker first, so that a leftover never looks complete."""
-        self._files.delete(self._new_path(self._path, marker), False)
-        self._files.delete(self._path, True)
+        self._files.create((self / name)._path).close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a new path.
+
+        Object stores move a folder file by file and may be stopped halfway. If the target
+        exists already, it therefore receives the files that it still lacks.
+        """
+        if target.exists():
+            for name in set(self.names()) - set(target.names()):
+                (self / name).move_to(target / name)
+            return
+        target.parent.create()
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")

@@ -1,35 +1,35 @@
 """Upserts into partitioned Parquet that can be stopped at any point and run again.
 
-Only partitions that receive rows are rewritten, by Spark's dynamic partition overwrite.
-Its commit is not atomic: a stop between dropping a partition and moving the new one in
-would lose rows that the upsert never touched. Merged partitions are therefore staged first,
-and the next writer installs any complete stage that it finds. One writer at a time is assumed.
+Only partitions that receive rows are rewritten. They take the place of the old ones through
+``staging``, so the table stays a plain Parquet folder. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.keys import latest
-from skyledger.sources.folders import Folder, OwnFolder
+from skyledger.sources.folders import Folder
+from skyledger.sources.scratch import cached
+from skyledger.sources.staging import finish_stopped_swaps, staged
 
-_STAGES = "_staged"
-_COMPLETE = "_COMPLETE"
-_INSTALLED = "_INSTALLED"
+# Each partition is dealt to this many tasks, so that a few partitions keep many cores busy.
+_WRITERS_PER_PARTITION = 8
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Partitioning:
     """A partition column and the integer expression behind it, fixed for any one key."""
 
     column: str
-    expression: str
+    value: Column
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A Parquet folder that holds one row per key.
 
@@ -46,7 +46,7 @@ class KeyedTable:
 
     @property
     def name(self) -> str:
-        return self.folder.path.rpartition("/")[2]
+        return self.folder.name
 
     @cached_property
     def columns(self) -> list[str]:
@@ -59,85 +59,74 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall into."""
-        return self._read_partitions(self._stored_partitions_of(rows))
+        partitions = self._partitions()
+        if not partitions:
+            return self.read().limit(0)
+        touched = rows.select(self.partitioning.value).distinct().collect()
+        partitions &= {f"{self.partitioning.column}={value}" for (value,) in touched}
+        return self._scan(*(f"{self.folder.path}/{name}" for name in sorted(partitions)))
+
+    def recover(self) -> None:
+        """Finish the work of a writer that stopped while replacing partitions."""
+        finish_stopped_swaps(self.folder)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace existing ones; ``rows`` may repeat a key."""
-        self._merge(latest(rows, self.key, self.newest_by), touching=rows)
+        self.merge(latest(rows, self.key, self.newest_by))
 
     def merge(self, rows: DataFrame) -> None:
         """Like ``upsert``, with one shuffle less, for rows that hold each key once."""
-        self._merge(rows, touching=rows)
+        self.recover()
+        rows = rows.select(*self.columns)
+        if self._partitions():
+            with cached(rows):
+                self._replace_partitions(self._merged(self.read_near(rows), rows))
+        else:
+            self._replace_partitions(self._dealt(rows))
+        self.after_write()
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the keys not stored yet. For rows that never change: nothing is rewritten."""
         self.recover()
-        fresh = rows.selectExpr(*self.columns).distinct()
-        if shared := self._stored_partitions_of(rows):
-            fresh = fresh.join(self._read_partitions(shared), list(self.key), "left_anti")
-        self._writer(self._rebalanced(fresh)).mode("append").parquet(self.folder.path)
+        rows = rows.select(*self.columns).distinct()
+        if self._partitions():
+            with cached(rows):
+                self._append(rows.join(self.read_near(rows), list(self.key), "left_anti"))
+        else:
+            self._append(rows)
         self.after_write()
 
-    def _merge(self, incoming: DataFrame, touching: DataFrame) -> None:
-        self.recover()
-        shared = self._stored_partitions_of(touching)
-        if not shared:
-            self._overwrite_partitions(self._rebalanced(incoming))
-            return
-
-        # One range shuffle brings equal keys together and lays the files out in key order.
+    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """One range shuffle brings equal keys together and lays the files out in key order."""
+        old = stored.withColumn("incoming", F.lit(False))
+        new = incoming.withColumn("incoming", F.lit(True))
         layout = (self.partitioning.column, *self.key)
-        stored = self._placed(self._read_partitions(shared)).selectExpr("*", "false AS incoming")
-        both = stored.unionByName(self._placed(incoming).selectExpr("*", "true AS incoming"))
-        merged = latest(both.repartitionByRange(*layout), layout, (*self.newest_by, "incoming"))
-
-        stage = OwnFolder(self.folder / _STAGES)
-        self._writer(merged.drop("incoming")).parquet(stage.path)
-        stage.mark(_COMPLETE)
-        self._install(stage)
-        stage.remove(_COMPLETE)
+        both = self._placed(old.unionByName(new)).repartitionByRange(*layout)
+        return latest(both, layout, (*self.newest_by, "incoming")).drop("incoming")
 
-    def recover(self) -> None:
-        """Finish the work of a writer that stopped while replacing partitions."""
-        stages = self.folder / _STAGES
-        for name in stages.names():
-            stage = stages / name
-            markers = stage.names()
-            if _COMPLETE in markers and _INSTALLED not in markers:
-                self._install(stage)
-                stage.mark(_INSTALLED)
-
-    def _install(self, stage: Folder) -> None:
-        self._overwrite_partitions(self._placed(self._scan(stage.path)))
-
-    def _overwrite_partitions(self, placed: DataFrame) -> None:
-        writer = self._writer(placed).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
-        self.after_write()
-
-    def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
-        """Names of the existing partitions that the rows fall into."""
-        prefix = f"{self.partitioning.column}="
-        stored = {name for name in self.folder.names() if name.startswith(prefix)}
-        if not stored:
-            return stored
-        touched = rows.selectExpr(self.partitioning.expression).distinct().collect()
-        return stored & {f"{prefix}{value}" for (value,) in touched}
-
-    def _read_partitions(self, names: Collection[str]) -> DataFrame:
-        return self._scan(*(f"{self.folder.path}/{name}" for name in sorted(names)))
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Rows grouped by partition; Spark splits large groups and packs small ones."""
+        writer = F.pmod(F.hash(self.key[0]), _WRITERS_PER_PARTITION)
+        dealt = self._placed(rows).withColumn("writer", writer)
+        return dealt.hint("rebalance", self.partitioning.column, "writer").drop("writer")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        partition = f"{self.partitioning.expression} AS {self.partitioning.column}"
-        return rows.selectExpr(*self.columns, partition)
+        return rows.withColumn(self.partitioning.column, self.partitioning.value)
+
+    def _replace_partitions(self, placed: DataFrame) -> None:
+        with staged(self.folder) as stage:
+            self._writer(placed).parquet(stage.path)
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped by partition; Spark splits large partitions and packs small ones."""
-        return self._placed(rows).hint("rebalance", self.partitioning.column)
+    def _append(self, rows: DataFrame) -> None:
+        self._writer(self._dealt(rows)).mode("append").parquet(self.folder.path)
 
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
         column = self.partitioning.column
         return placed.sortWithinPartitions(column, *self.key).write.partitionBy(column)
+
+    def _partitions(self) -> set[str]:
+        prefix = f"{self.partitioning.column}="
+        return {name for name in self.folder.names() if name.startswith(prefix)}
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

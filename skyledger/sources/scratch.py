@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
@@ -39,10 +39,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint the rows and, in the same pass, count those that meet a condition."""
+def checkpointed_with_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and count them, or those that meet a condition, in the same pass."""
     observation = Observation()
-    kept = checkpointed(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
+    matches = F.count("*") if where is None else F.count_if(where)
+    kept = checkpointed(rows.observe(observation, matches.alias("matches")))
     return kept, observation.get["matches"]
 
 

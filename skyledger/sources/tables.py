@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.numbers import nan_to_null
 from skyledger.sources.folders import Folder
 
 _TEXT_FORMATS = {
@@ -16,12 +16,20 @@ _TEXT_FORMATS = {
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
     """Replace NaN measures by null, the one form of "missing" that operators expect."""
-    return rows.selectExpr(
-        *(
-            f"{nan_to_null(name)} AS {name}" if name in schemas.MEASURES else f"`{name}`"
-            for name in rows.columns
-        )
-    )
+    measures = [name for name in rows.columns if name in schemas.MEASURES]
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in measures})
+
+
+def balanced_for_parsing(responses: DataFrame) -> DataFrame:
+    """Deal a small scan of responses evenly to all cores; a large one is left unshuffled.
+
+    Parsing costs far more than reading, and the long bodies of a backfill lie together.
+    With under two waves of tasks, the one task that reads them would hold up the job.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= 2 * cores:
+        return responses
+    return responses.repartition(cores, *schemas.FETCH_KEY)
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -32,7 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         rows = reader.load(path, format=suffix, mode="FAILFAST", **_TEXT_FORMATS[suffix])
     else:
         rows = reader.parquet(path)
-    return missing_as_null(rows) if schemas.MEASURE_COLUMNS in schema else rows
+    return missing_as_null(rows)
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,8 @@ class Tables:
     @property
     def responses(self) -> DataFrame:
         """Raw archive answers; a fetch may have landed more than once."""
-        return read_table(self.spark, self.path("responses"), schemas.RESPONSES)
+        landed = read_table(self.spark, self.path("responses"), schemas.RESPONSES)
+        return balanced_for_parsing(landed)
 
     @property
     def batches(self) -> DataFrame:

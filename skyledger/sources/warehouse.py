@@ -1,14 +1,18 @@
 """The folder in which jobs keep their tables, reports and stream checkpoints."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.dates import utc_date
+from skyledger.functions.dates import calendar_day, utc_date
 from skyledger.sources.folders import Folder
 from skyledger.sources.keyed_table import KeyedTable, Partitioning
 from skyledger.sources.scratch import fresh_path
+from skyledger.sources.staging import staged
 
 
 @dataclass(frozen=True)
@@ -16,21 +20,19 @@ class Grain:
     """How finely tables are partitioned. An upsert rewrites whole partitions."""
 
     name: str
-    period_template: str
+    period_of: Callable[[Column], Column]
     location_buckets: int
     suits_bytes: float
 
 
 GRAINS = {
-    grain.name: grain
-    for grain in (
-        Grain("year", "year({0})", 1, 10e9),
-        Grain("month", "year({0}) * 100 + month({0})", 32, 1e12),
-        Grain("day", "year({0}) * 10000L + month({0}) * 100 + day({0})", 1024, float("inf")),
-    )
+    "year": Grain("year", F.year, 1, 10e9),
+    "month": Grain("month", lambda date: F.year(date) * 100 + F.month(date), 32, 1e12),
+    "day": Grain("day", lambda date: F.year(date) * 10_000 + calendar_day(date), 1024, math.inf),
 }
 
 _MARKER = "_warehouse_by_"
+_REPORTS = "reports"
 
 
 def grain_for(table_bytes: int) -> str:
@@ -65,14 +67,14 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"
 
-    def by_period(self, date: str) -> Partitioning:
-        """Partition by the year, month or day of a date expression."""
-        return Partitioning(f"p_{self.grain.name}", self.grain.period_template.format(date))
+    def by_period(self, date: Column) -> Partitioning:
+        """Partition by the year, month or day of a date."""
+        return Partitioning(f"p_{self.grain.name}", self.grain.period_of(date))
 
     def by_location(self, location_id: str) -> Partitioning:
         """Partition by a hash of the location, for tables without a date in their key."""
-        buckets = self.grain.location_buckets
-        return Partitioning("p_bucket", f"pmod(xxhash64({location_id}), {buckets})")
+        bucket = F.pmod(F.xxhash64(location_id), self.grain.location_buckets)
+        return Partitioning("p_bucket", bucket)
 
     def table(
         self,
@@ -86,14 +88,14 @@ class Warehouse:
 
     def day_table(self, name: str) -> KeyedTable:
         """A table of readings in which the newest fetch of each day wins."""
-        by_date = self.by_period("date")
+        by_date = self.by_period(F.col("date"))
         return self.table(
             name, schemas.STORED_DAYS, schemas.DAY_KEY, by_date, schemas.READING_ORDER
         )
 
     def month_table(self, name: str, schema: str) -> KeyedTable:
         """A table with one row per location and month."""
-        by_month = self.by_period("make_date(year, month, 1)")
+        by_month = self.by_period(F.make_date("year", "month", F.lit(1)))
         return self.table(name, schema, schemas.MONTH_KEY, by_month)
 
     @property
@@ -106,20 +108,28 @@ class Warehouse:
 
     @property
     def runs(self) -> KeyedTable:
-        by_year = Partitioning("p_year", f"year({utc_date('started_at')})")
-        return self.table("load_runs", schemas.LOAD_RUNS, ("run_id",), by_year)
+        by_year = Partitioning("p_year", F.year(utc_date("started_at")))
+        return self.table("load_runs", schemas.PLANNED_RUNS, ("run_id",), by_year)
 
     @property
     def load_status(self) -> KeyedTable:
         by_start = self.by_period(utc_date("started_at"))
-        return self.table("load_status", schemas.LOAD_STATUS, ("run_id", "location_id"), by_start)
+        return self.table("load_status", schemas.LOAD_STATUS, ("location_id", "run_id"), by_start)
 
     def write_report(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        """Write ``reports/<name>`` in place of its earlier edition and read it back."""
-        path = self.path(f"reports/{name}")
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=split_by)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Write ``reports/<name>`` and read it back.
+
+        An earlier edition stays readable until the new one is complete.
+        """
+        with staged(self.root / _REPORTS) as stage:
+            rows.write.parquet((stage / name).path, partitionBy=split_by)
+        return self._read_report(name, rows)
+
+    def write_report_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``write_report``, but an earlier edition is kept and returned instead."""
+        if name in (self.root / _REPORTS).names():
+            return self._read_report(name, rows)
+        return self.write_report(name, rows)
 
     def expose(self, name: str, rows: DataFrame) -> None:
         """Create or replace a view over stored tables that follows this warehouse's writes."""
@@ -131,3 +141,6 @@ class Warehouse:
         for name in self._views:
             if self.spark.catalog.tableExists(name):
                 self.spark.catalog.refreshTable(name)
+
+    def _read_report(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(self.path(f"{_REPORTS}/{name}"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.tables import missing_as_null
@@ -21,19 +21,22 @@ class Landing:
     poll_every: str | None = None
     batch_bytes: int = 64 * 2**30
 
-    def follow(
-        self, warehouse: Warehouse, name: str, schema: str, apply: Callable[[DataFrame], None]
-    ) -> StreamingQuery:
-        """Start passing new rows to ``apply``, resuming from ``checkpoints/<name>``."""
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The landing rows as a stream."""
         # Spark streams a folder, or a pattern that may also match a single file.
         parent, separator, leaf = str(self.path).rstrip("/").rpartition("/")
-        reader = warehouse.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
         # By default, files dated a week before the newest one would be ignored.
         reader = reader.option("maxFileAge", "36500d")
-        arrivals = reader.schema(schema).parquet(f"{parent}{separator}{{{leaf}}}")
+        return missing_as_null(reader.parquet(f"{parent}{separator}{{{leaf}}}"))
+
+    def follow(
+        self, stream: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str
+    ) -> StreamingQuery:
+        """Start passing micro-batches to ``apply``, resuming from ``checkpoints/<name>``."""
         pace = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return (
-            arrivals.writeStream.foreachBatch(lambda rows, _: apply(missing_as_null(rows)))
+            stream.writeStream.foreachBatch(lambda rows, _: apply(rows))
             .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
             .trigger(**pace)
             .start()

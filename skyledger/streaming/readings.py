@@ -4,21 +4,21 @@ Rows without a date are skipped one by one; the rest of their batch counts.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
-from skyledger.functions.text import exprs, listed
 from skyledger.operators import views
 from skyledger.operators.keys import first_rows
-from skyledger.operators.upsert import in_months_of, newest_readings
+from skyledger.operators.restatements import in_months, touched_months
+from skyledger.operators.skew import hinted_by_size
+from skyledger.operators.upsert import newest_readings
 from skyledger.schemas import FETCH_KEY, MEASURES, READING_ORDER
 from skyledger.sources.keyed_table import KeyedTable
-from skyledger.sources.scratch import cached
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import Landing
 
 _READING = ("date", *MEASURES, *READING_ORDER)
-_FROZEN = "_FROZEN"
 
 
 def live_summary_table(warehouse: Warehouse) -> KeyedTable:
@@ -54,14 +54,13 @@ def follow_monthly_summary(
     days, summary = warehouse.day_table("live_days"), live_summary_table(warehouse)
 
     def apply(rows: DataFrame) -> None:
-        with cached(newest_readings(rows.where("date IS NOT NULL"))) as arrived:
-            days.merge(arrived)
-            stored = days.read_near(_whole_months(arrived))
-            months = views.summarize_months(in_months_of(stored, arrived))
-            with cached(views.with_name(months, locations)) as named:
-                summary.merge(named)
+        days.upsert(rows)
+        months = touched_months(rows)
+        dates = months.select(F.explode(F.sequence("month_start", F.last_day("month_start"))))
+        stored = in_months(days.read_near(dates.toDF("date")), months)
+        summary.merge(views.with_name(views.summarize_months(stored), locations))
 
-    return landing.follow(warehouse, "monthly_summary", schemas.WEATHER_BATCHES, apply)
+    return landing.follow(_dated_rows(warehouse, landing), apply, warehouse, "monthly_summary")
 
 
 def follow_latest_conditions(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -72,17 +71,14 @@ def follow_latest_conditions(warehouse: Warehouse, landing: Landing) -> Streamin
     """
     table = latest_conditions_table(warehouse)
 
-    def newest_days(readings: DataFrame) -> DataFrame:
-        return first_rows(newest_readings(readings), ["location_id"], "date DESC", views.MONTH_ROWS)
-
     def apply(rows: DataFrame) -> None:
         table.recover()
-        dated = rows.where("date IS NOT NULL").selectExpr("location_id", *_READING)
-        known = table.read_near(dated).selectExpr("location_id", "inline(recent)")
-        with cached(_conditions(newest_days(known.union(dated)))) as conditions:
-            table.merge(conditions)
+        arrived = rows.select("location_id").distinct()
+        known = table.read_near(rows).join(arrived, "location_id", "left_semi")
+        days = newest_readings(known.select("location_id", F.inline("recent")).unionByName(rows))
+        table.merge(_conditions(days))
 
-    return landing.follow(warehouse, "latest_conditions", schemas.WEATHER_BATCHES, apply)
+    return landing.follow(_dated_rows(warehouse, landing), apply, warehouse, "latest_conditions")
 
 
 def follow_anomaly_alerts(
@@ -96,43 +92,41 @@ def follow_anomaly_alerts(
 
     The baselines are taken from ``daily`` at the first start and kept across restarts.
     """
-    baselines, alerts = _frozen_baselines(warehouse, daily), alert_table(warehouse)
-
-    def apply(rows: DataFrame) -> None:
-        readings = rows.selectExpr("*", "month(date) AS month", "day(date) AS day")
-        scored = readings.join(
-            baselines.where(f"years >= {min_years}"), ["location_id", "month", "day"]
-        ).selectExpr(*FETCH_KEY, "row_pos", "date", "temp_mean", *views.ANOMALY_COLUMNS)
-        with cached(scored.where(f"abs(temp_anomaly) >= {threshold}")) as raised:
-            alerts.insert_new(raised)
-
-    return landing.follow(warehouse, "anomaly_alerts", schemas.WEATHER_BATCHES, apply)
-
-
-def _whole_months(rows: DataFrame) -> DataFrame:
-    """Every date of the months that the rows fall into."""
-    months = rows.selectExpr("trunc(date, 'MONTH') AS first_day").distinct()
-    return months.selectExpr("explode(sequence(first_day, last_day(first_day))) AS date")
-
-
-def _conditions(ranked: DataFrame) -> DataFrame:
-    """One row per location from its newest readings, ranked from 1 for the newest."""
-    this_week = f"FILTER (WHERE rank <= {views.WEEK_ROWS})"
-    summarized = ranked.groupBy("location_id").agg(
-        *exprs(
-            f"sort_array(collect_list(struct({listed(_READING)})), false) AS recent",
-            f"avg(temp_mean) {this_week} AS temp_mean_7d_avg",
-            "avg(temp_mean) AS temp_mean_30d_avg",
-            f"sum(precipitation) {this_week} AS precipitation_7d_sum",
-        )
+    baselines = warehouse.write_report_once(
+        "alert_baselines",
+        views.calendar_baseline(daily)
+        .where(F.col("years") >= min_years)
+        .withColumnRenamed("historical_avg_temp", "baseline"),
+    )
+    table = alert_table(warehouse)
+    alerts = (
+        _dated_rows(warehouse, landing)
+        .withColumns({"month": F.month("date"), "day": F.day("date")})
+        .join(hinted_by_size(baselines, baselines.count()), ["location_id", "month", "day"])
+        .transform(views.against_baseline)
+        .where(F.abs("temp_anomaly") >= threshold)
+        .select(*table.columns)
     )
-    return summarized.selectExpr("*", *(f"recent[0].{name} AS {name}" for name in _READING))
+    return landing.follow(alerts, table.insert_new, warehouse, "anomaly_alerts")
 
 
-def _frozen_baselines(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
-    baselines = views.calendar_baseline(daily).withColumnRenamed("historical_avg_temp", "baseline")
-    folder = warehouse.root / "alert_baselines"
-    if _FROZEN not in folder.names():
-        baselines.write.parquet(folder.path, mode="overwrite")
-        folder.mark(_FROZEN)
-    return warehouse.spark.read.schema(baselines.schema).parquet(folder.path)
+def _dated_rows(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    arrivals = landing.read(warehouse.spark, schemas.WEATHER_BATCHES)
+    return arrivals.where(F.isnotnull("date")).select("location_id", *_READING)
+
+
+def _conditions(days: DataFrame) -> DataFrame:
+    """One row per location from its newest days."""
+    this_week = F.col("rank") <= views.WEEK_ROWS
+    return (
+        first_rows(days, ["location_id"], [F.desc("date")], views.MONTH_ROWS)
+        .groupBy("location_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*_READING)), asc=False).alias("recent"),
+            F.avg(F.when(this_week, F.col("temp_mean"))).alias("temp_mean_7d_avg"),
+            F.avg("temp_mean").alias("temp_mean_30d_avg"),
+            F.sum(F.when(this_week, F.col("precipitation"))).alias("precipitation_7d_sum"),
+        )
+        .withColumn("newest", F.get("recent", 0))
+        .select("location_id", "newest.*", *views.TRAILING_STATS, "recent")
+    )

@@ -1,15 +1,15 @@
 """Streams over landing archive responses: the continuous upsert and the archive's health."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.functions.dates import utc_date, utc_hour
-from skyledger.functions.text import exprs
-from skyledger.jobs.concurrency import together
 from skyledger.operators.responses import check, day_rows
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import cached
+from skyledger.sources.tables import balanced_for_parsing
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import Landing
 
@@ -37,13 +37,12 @@ def follow_upsert(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     statuses = response_status_table(warehouse)
 
     def apply(responses: DataFrame) -> None:
-        with cached(check(responses).drop("body")) as checked:
-            together(
-                lambda: warehouse.daily.upsert(day_rows(checked)),
-                lambda: statuses.insert_new(checked),
-            )
+        with cached(check(balanced_for_parsing(responses)).drop("body")) as checked:
+            warehouse.daily.upsert(day_rows(checked))
+            statuses.insert_new(checked)
 
-    return landing.follow(warehouse, "upsert", schemas.RESPONSES, apply)
+    arrivals = landing.read(warehouse.spark, schemas.RESPONSES)
+    return landing.follow(arrivals, apply, warehouse, "upsert")
 
 
 def follow_fetch_health(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -52,15 +51,17 @@ def follow_fetch_health(warehouse: Warehouse, landing: Landing) -> StreamingQuer
     fetch_log = _fetch_table(warehouse, "fetch_log", log_schema)
     health = fetch_health_table(warehouse)
 
-    def apply(responses: DataFrame) -> None:
-        status = "IF(transport_error IS NULL, http_status, NULL) AS answered_status"
-        with cached(responses.selectExpr("*", status)) as fetches:
-            fetch_log.insert_new(fetches)
-            with cached(_hourly_health(fetch_log.read_near(fetches))) as hours:
-                health.merge(hours)
+    def apply(fetches: DataFrame) -> None:
+        fetch_log.insert_new(fetches)
+        health.merge(_hourly_health(fetch_log.read_near(fetches)))
 
-    without_bodies = schemas.RESPONSES.replace("body STRING, ", "")
-    return landing.follow(warehouse, "fetch_health", without_bodies, apply)
+    status = F.when(F.isnull("transport_error"), F.col("http_status"))
+    arrivals = (
+        landing.read(warehouse.spark, schemas.RESPONSES)
+        .withColumn("answered_status", status)
+        .select(*fetch_log.columns)
+    )
+    return landing.follow(arrivals, apply, warehouse, "fetch_health")
 
 
 def _fetch_table(warehouse: Warehouse, name: str, schema: str) -> KeyedTable:
@@ -70,13 +71,13 @@ def _fetch_table(warehouse: Warehouse, name: str, schema: str) -> KeyedTable:
 
 def _hourly_health(fetches: DataFrame) -> DataFrame:
     """An hour raises an alert if more than a fifth of its fetches failed."""
-    hours = fetches.groupBy(*exprs(f"{utc_hour('fetched_at')} AS hour_start")).agg(
-        *exprs(
-            "count(*) AS fetches",
-            "count_if(answered_status IS NULL) AS transport_failures",
-            "count_if(answered_status >= 400) AS http_failures",
-            "count_if(answered_status = 429) AS throttled",
-            "avg(elapsed_ms) AS avg_elapsed_ms",
-        )
+    status = F.col("answered_status")
+    hours = fetches.groupBy(utc_hour("fetched_at").alias("hour_start")).agg(
+        F.count("*").alias("fetches"),
+        F.count_if(status.isNull()).alias("transport_failures"),
+        F.count_if(status >= 400).alias("http_failures"),
+        F.count_if(status == 429).alias("throttled"),
+        F.avg("elapsed_ms").alias("avg_elapsed_ms"),
     )
-    return hours.selectExpr("*", "5 * (transport_failures + http_failures) > fetches AS alert")
+    failures = F.col("transport_failures") + F.col("http_failures")
+    return hours.withColumn("alert", 5 * failures > F.col("fetches"))

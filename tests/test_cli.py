@@ -6,8 +6,11 @@ import json
 import pytest
 
 from skyledger import cli
+from skyledger.jobs import fetching
 from skyledger.sources import archive
-from tests.builders import tuples
+from tests.builders import dates, tuples
+
+ARCHIVE = ("--archive-url", "https://archive.invalid", "--tasks", 1)
 
 
 @pytest.fixture
@@ -27,16 +30,14 @@ def command(spark, tmp_path, monkeypatch):
 
 def test_from_a_list_of_locations_to_published_views(spark, tmp_path, command):
     config = tmp_path / "config.csv"
-    fetching = ("--archive-url", "https://archive.invalid", "--tasks", 1)
-
     config.write_text("entry_id,id,name,lat,lon\n1,1,North,5,5\n")
     assert command("sync-locations", "--config", config) == 0
-    assert command("backfill", *fetching, "--start", "2024-01-01", "--end", "2024-01-10") == 0
+    assert command("backfill", *ARCHIVE, "--start", "2024-01-01", "--end", "2024-01-10") == 0
 
     config.write_text("entry_id,id,name,lat,lon\n2,2,South,-5,5\n")
     assert command("sync-locations", "--config", config) == 0
-    assert command("refresh", *fetching, "--as-of", "2024-01-12") == 1
-    assert command("refresh", *fetching, "--resume", 2) == 1
+    assert command("refresh", *ARCHIVE, "--as-of", "2024-01-12") == 1
+    assert command("refresh", *ARCHIVE, "--resume", 2) == 1
 
     statement = "SELECT run_id, location, records, error FROM load_status"
     assert command("sql", statement, "--output", tmp_path / "statuses") == 0
@@ -50,9 +51,27 @@ def test_from_a_list_of_locations_to_published_views(spark, tmp_path, command):
     assert tuples(monthly, "location_name", "total_precipitation") == [("North", 8 * 10 + 3 * 3)]
 
 
+def test_a_resumed_run_loads_the_period_that_it_was_opened_with(
+    spark, tmp_path, command, monkeypatch
+):
+    config = tmp_path / "config.csv"
+    config.write_text("entry_id,id,name,lat,lon\n1,1,North,5,5\n")
+    command("sync-locations", "--config", config)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fetching, "load", stop)
+        command("backfill", *ARCHIVE, "--start", "2019-05-01", "--end", "2019-05-04")
+    assert command("backfill", *ARCHIVE, "--resume", 1) == 0
+    stored = spark.read.parquet(str(tmp_path / "warehouse/daily_weather"))
+    assert tuples(stored, "date") == [(on,) for on in dates("2019-05-01", 4)]
+
+
 def test_only_a_recorded_run_can_be_resumed(command):
     with pytest.raises(ValueError, match="no refresh run 7"):
-        command("refresh", "--archive-url", "https://archive.invalid", "--resume", 7)
+        command("refresh", *ARCHIVE, "--resume", 7)
 
 
 def test_a_ready_made_query_can_be_exported(spark, data_dir, tmp_path):

@@ -1,12 +1,13 @@
 """The batch jobs and what they leave in the warehouse. Archive answers are made up."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from skyledger.jobs import loading, publishing, upkeep
 from skyledger.jobs.concurrency import together
-from skyledger.operators import upsert, views
+from skyledger.operators import views
 from skyledger.plans import changes_sql, shared_sql
 from skyledger.sources.tables import Tables
 from tests.builders import (
@@ -66,12 +67,25 @@ def test_a_failing_location_loads_nothing_and_stops_nobody(spark, warehouse):
     assert report.failures.where("startswith(error, error_kind || ': ')").count() == 7
 
 
+def test_no_success_is_recorded_for_days_that_could_not_be_stored(spark, warehouse):
+    # A made-up, corrupt file in the partition that the load has to rewrite.
+    partition = Path(warehouse.path("daily_weather/p_year=2024"))
+    partition.mkdir(parents=True)
+    (partition / "part-0.parquet").write_text("not Parquet")
+
+    locations, landed = locations_of(spark, place(1)), responses_of(spark, response(body(DAYS)))
+    with pytest.raises(Exception, match="part-0.parquet"):
+        loading.refresh(warehouse, locations, runs_of(spark, run(1)), landed)
+    assert warehouse.load_status.read().isEmpty()
+
+
 def test_a_backfill_keeps_to_its_period_and_its_kind_of_run(spark, warehouse):
     landed = responses_of(
         spark, response(body(DAYS, [1, 2, 3])), response(body(DAYS), batch_seq=2, run_id=2)
     )
     both_runs = runs_of(spark, run(1, "backfill"), run(2, "refresh"))
-    report = loading.backfill(warehouse, locations_of(spark, place(1)), both_runs, landed, *DAYS[1:])
+    locations = locations_of(spark, place(1))
+    report = loading.backfill(warehouse, locations, both_runs, landed, start=DAYS[1], end=DAYS[2])
     assert (report.succeeded, report.exit_code) == (1, 0)
     assert tuples(warehouse.daily.read(), "temp_mean") == [(2,), (3,)]
 
@@ -113,7 +127,8 @@ def test_every_day_is_either_clean_or_quarantined(spark, warehouse):
     clean = report_of(warehouse, "screened_days/verdict=clean")
     quarantine = report_of(warehouse, "screened_days/verdict=quarantine")
     assert tuples(clean, "date") == [(DAYS[0],), (DAYS[1],)]
-    assert tuples(quarantine, "date", "rules") == [(DAYS[2], ["humidity_out_of_range", "temp_jump"])]
+    rules = ["humidity_out_of_range", "temp_jump"]
+    assert tuples(quarantine, "date", "rules") == [(DAYS[2], rules)]
 
 
 def test_syncing_locations_again_changes_nothing(spark, warehouse, data_dir):
@@ -129,9 +144,10 @@ def test_updating_a_stored_summary_twice_equals_summarizing_afresh(spark, wareho
     tables = Tables(spark, data_dir)
     stored = upkeep.monthly_summary_table(warehouse)
     stored.merge(views.monthly_summary(tables.daily, tables.locations))
-    winners = upsert.winners_of(tables.batches)
     for _ in range(2):
-        marked = upkeep.update_monthly_summary(warehouse, tables.daily, winners, tables.locations)
+        marked = upkeep.update_monthly_summary(
+            warehouse, tables.daily, tables.batches, tables.locations
+        )
     assert set(tuples(marked, "change")) == {("unchanged",)}
     afresh = f"SELECT * EXCLUDE (change) FROM ({changes_sql.MONTHLY_SUMMARY_UPDATE})"
     assert_matches_sql(stored.read(), afresh, data_dir)
@@ -141,8 +157,7 @@ def test_updating_stored_trailing_statistics_equals_computing_afresh(spark, ware
     tables = Tables(spark, data_dir)
     stored = upkeep.moving_stats_table(warehouse)
     stored.merge(views.moving_stats(tables.daily, tables.locations))
-    winners = upsert.winners_of(tables.batches)
-    upkeep.update_moving_stats(warehouse, tables.daily, winners, tables.locations)
+    upkeep.update_moving_stats(warehouse, tables.daily, tables.batches, tables.locations)
     afresh = shared_sql.moving_of(shared_sql.upserted(shared_sql.ACCEPTED_ROWS))
     assert_matches_sql(stored.read(), f"FROM {afresh}", data_dir)
 

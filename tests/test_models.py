@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs.scoring import store_and_score
 from skyledger.models import country_index, forecasts, imputation, patterns, seasons, zones
@@ -67,7 +68,7 @@ def test_patterns_without_substance_are_left_out(spark):
 def test_country_index_equals_constrained_least_squares(spark, daily, data_dir):
     # Two pairs of locations that share no month, so the country falls into two parts.
     spans = {-1: "2020-01-01", -2: "2020-03-01", -3: "2023-01-01", -4: "2023-02-01"}
-    added = [day(on, on.month * id_, id_) for id_, first in spans.items() for on in dates(first, 90)]
+    added = [day(on, on.month * id_, id_) for id_ in spans for on in dates(spans[id_], 90)]
     daily = daily.union(daily_of(spark, *added))
     locations = Tables(spark, data_dir).locations.union(locations_of(spark, *map(place, spans)))
 
@@ -88,8 +89,8 @@ def test_country_index_equals_constrained_least_squares(spark, daily, data_dir):
 
 
 def standardized_profiles(daily) -> pd.DataFrame:
-    means = calendar_frame(daily).pivot_table(["temp_mean", "precipitation"], "location_id", "month")
-    full = means.dropna()
+    days = calendar_frame(daily)
+    full = days.pivot_table(["temp_mean", "precipitation"], "location_id", "month").dropna()
     return ((full - full.mean()) / full.std(ddof=0)).fillna(0)
 
 
@@ -142,7 +143,7 @@ def test_zones_do_not_depend_on_partitioning(daily, shuffling_spark, data_dir):
 
 # Name: the model, its score, the predicted column, the error to stay under relative to baseline.
 PREDICTORS = {
-    "temperature": (forecasts.temperature_forecast, forecasts.temperature_errors, "predicted_temp", 1),
+    "temp": (forecasts.temperature_forecast, forecasts.temperature_errors, "predicted_temp", 1),
     "wet_day": (forecasts.wet_day_forecast, forecasts.wet_day_errors, "wet_probability", 0.9),
     "imputation": (imputation.impute_temp_mean, imputation.imputation_errors, "estimated_temp", 1),
 }
@@ -162,9 +163,8 @@ def test_predictions_beat_their_baseline_on_held_out_days(spark, warehouse, dail
 def test_predictions_ignore_the_answer_and_the_future(daily, name):
     predict, _, column, _ = PREDICTORS[name]
     hidden = ["temp_mean"] if name == "imputation" else daily.columns[2:]
-    altered = daily.selectExpr(
-        *(f"IF(date >= '2026-01-01', {c} + 5, {c}) AS {c}" if c in hidden else c for c in daily.columns)
-    )
+    tampering = F.when(F.col("date") >= forecasts.CUT_OFF, 5).otherwise(0)
+    altered = daily.withColumns({measure: F.col(measure) + tampering for measure in hidden})
     honest, tempted = (
         tuples(predict(days).where("date = '2026-01-01'"), "location_id", column)
         for days in (daily, altered)
@@ -172,10 +172,10 @@ def test_predictions_ignore_the_answer_and_the_future(daily, name):
     assert honest and honest == tempted
 
 
-@pytest.mark.parametrize("name", ["temperature", "wet_day"])
+@pytest.mark.parametrize("name", ["temp", "wet_day"])
 def test_forecasts_need_only_the_previous_day(spark, name):
     predict, _, column, _ = PREDICTORS[name]
     days = dates("2026-05-01", 5)
     known = [day(days[0], 8, precipitation=3), day(days[1]), day(days[2], 9, precipitation=0)]
     forecast = predict(daily_of(spark, *known, day(days[4], 9, precipitation=0)))
-    assert tuples(forecast, "date", column) == [(days[1], 8 if name == "temperature" else 0.5)]
+    assert tuples(forecast, "date", column) == [(days[1], 8 if name == "temp" else 0.5)]

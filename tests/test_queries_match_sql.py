@@ -39,7 +39,8 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["tables"]): pool.submit(

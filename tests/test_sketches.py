@@ -4,17 +4,20 @@ import numpy as np
 import pandas as pd
 
 from skyledger.operators import sketches
+from skyledger.operators.views import with_location
 from skyledger.schemas import MEASURES
 from skyledger.sources.tables import Tables
-from tests.builders import tuples
+from tests.builders import locations_of, place, tuples
 
 
 def test_quantiles_are_values_near_the_right_rank(shuffling_spark, data_dir):
     tables = Tables(shuffling_spark, data_dir)
-    days = tables.daily.join(tables.locations.selectExpr("id AS location_id", "country"), "location_id")
-    values = days.selectExpr("*", "month(date) AS month").unpivot(["country", "month"], list(MEASURES), "measure", "value")
-    groups = values.toArrow().to_pandas().dropna(subset="value").fillna({"country": "none"})
-    exact = {key: np.sort(group.value) for key, group in groups.groupby(["country", "month", "measure"])}
+    days = with_location(tables.daily, tables.locations, "country").selectExpr(
+        "coalesce(country, 'none') AS country", "month(date) AS month", *MEASURES
+    )
+    values = days.toArrow().to_pandas().melt(["country", "month"], var_name="measure").dropna()
+    groups = values.groupby(["country", "month", "measure"])
+    exact = {key: np.sort(group.value) for key, group in groups}
 
     estimates = sketches.measure_quantiles(tables.daily, tables.locations).collect()
     assert len(estimates) == len(exact)
@@ -26,12 +29,25 @@ def test_quantiles_are_values_near_the_right_rank(shuffling_spark, data_dir):
             assert np.abs(positions - fraction * row.n).min() <= 0.002 * row.n + 1
 
 
+def test_quantiles_hold_for_a_group_far_larger_than_the_sketch(shuffling_spark):
+    total = 1_000_000
+    daily = shuffling_spark.range(1, total + 1, 1, 16).selectExpr(
+        "1L AS location_id",
+        "DATE '2024-01-01' AS date",
+        f"DOUBLE(id) AS {MEASURES[0]}",
+        *(f"DOUBLE(NULL) AS {measure}" for measure in MEASURES[1:]),
+    )
+    (row,) = sketches.measure_quantiles(daily, locations_of(shuffling_spark, place(1))).collect()
+    for name, fraction in sketches.QUANTILES.items():
+        assert abs(row[name] - fraction * total) <= 0.002 * total
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     batches = Tables(spark, data_dir).batches
     rows = batches.toArrow().to_pandas().dropna(subset="date")
-    exact = {}
+    fetched_at, exact = pd.to_datetime(rows.fetched_at, utc=True), {}
     for level, pattern in (("day", "%Y-%m-%d"), ("month", "%Y-%m"), ("all", "all")):
-        for period, group in rows.groupby(pd.to_datetime(rows.fetched_at, utc=True).dt.strftime(pattern)):
+        for period, group in rows.groupby(fetched_at.dt.strftime(pattern)):
             days = len(group.drop_duplicates(["location_id", "date"]))
             exact[level, period] = len(group), days, group.location_id.nunique()
 
@@ -45,7 +61,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_hot_locations_are_found_among_more_locations_than_the_sketch_tracks(shuffling_spark):
     total = 1_000_000
-    location = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 15000 THEN -2 WHEN id >= 986502 THEN -3 ELSE id END"
+    location = """CASE
+        WHEN id % 3 = 0 THEN -1 WHEN id < 15000 THEN -2 WHEN id >= 986502 THEN -3 ELSE id
+    END"""
     batches = shuffling_spark.range(0, total, 1, 3).selectExpr(f"{location} AS location_id")
     exact = dict(tuples(batches.where("location_id < 0").groupBy("location_id").count()))
     assert (exact[-2], exact[-3]) == (10_000, 8998)

@@ -21,13 +21,20 @@ def test_salted_join_equals_the_plain_join(spark, lopsided):
     assert tuples(salted) == tuples(lopsided.join(lookup, "key"))
 
 
+def test_hot_keys_are_those_above_the_bound(lopsided):
+    assert tuples(skew.hot_keys(lopsided, ["key"], more_than=999)) == [(0, 1000)]
+    assert skew.hot_keys(lopsided, ["key"], more_than=1000) is None
+
+
 def test_slices_are_even_and_keep_the_order(lopsided):
-    sliced = skew.with_ordered_slices(lopsided, lopsided, "key", "seq", rows_per_slice=70)
+    sliced = skew.with_ordered_slices(lopsided, ["key"], "seq", rows_per_slice=70)
     slices = [number for _, number in tuples(sliced.where("key = 0"), "seq", "slice")]
     assert slices == sorted(slices)
     assert max(map(slices.count, slices)) <= 70
     assert set(tuples(sliced.where("key != 0"), "slice")) == {(0,)}
-    assert skew.with_ordered_slices(lopsided, lopsided, "key", "seq", rows_per_slice=1000) is None
+
+    uncut = skew.with_ordered_slices(lopsided, ["key"], "seq", rows_per_slice=1000)
+    assert set(tuples(uncut, "slice")) == {(0,)}
 
 
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, lopsided):
@@ -55,6 +62,6 @@ def test_history_stitched_from_slices_equals_the_plain_history(spark, rows_per_s
             for sequence in sorted(chance.sample(range(2 * fetches), fetches)):
                 temp = chance.choice([None, 1, 2]) if chance.random() < restlessness else temp
                 rows.append(reading(on, temp, sequence**3, on.day, location_id=location_id))
-    batches = batches_of(spark, *rows, *rows[::7])
+    batches = batches_of(spark, *rows, *rows[::7], *[rows[-1]] * 500)
     plain = revisions.reading_history(batches)
     assert tuples(revisions.reading_history(batches, rows_per_slice)) == tuples(plain)

@@ -25,15 +25,30 @@ def layouts():
     random = np.random.default_rng(3)
     return {
         "few and far": [(0, 0), (0, 180), (90, 10), (-45, -90)],
-        "crowded spots": [(5, 5)] * 300 + [(5.01, 5)] * 6 + [(90, lon) for lon in range(9)]
-        + [(0, 180), (0, -180)] * 4 + cloud(random, 30, 5, 5, 40),
-        "mixed densities": cloud(random, 400, 48, 2, 0.001) + cloud(random, 300, 48, 2, 60)
-        + cloud(random, 150, 0, 180, 70) + cloud(random, 100, 0, 0, 9000)
-        + list(zip(random.uniform(89.6, 90, 60), random.uniform(-180, 180, 60))),
-        "long chains": [(0, lon) for lon in np.arange(-30, 30, 0.0899)]
-        + [(lat, 100) for lat in np.arange(0, 10, 0.09)],
-        "dense lines just within and beyond reach": diagonal(300, 0) + diagonal(300, 10.002)
-        + diagonal(300, -10.2) + diagonal(300, -9.9995)[140:141],
+        "crowded spots": [
+            *[(5, 5)] * 300,
+            *[(5.01, 5)] * 6,
+            *((90, lon) for lon in range(9)),
+            *[(0, 180), (0, -180)] * 4,
+            *cloud(random, 30, 5, 5, 40),
+        ],
+        "mixed densities": [
+            *cloud(random, 400, 48, 2, 0.001),
+            *cloud(random, 300, 48, 2, 60),
+            *cloud(random, 150, 0, 180, 70),
+            *cloud(random, 100, 0, 0, 9000),
+            *zip(random.uniform(89.6, 90, 60), random.uniform(-180, 180, 60)),
+        ],
+        "long chains": [
+            *((0, lon) for lon in np.arange(-30, 30, 0.0899)),
+            *((lat, 100) for lat in np.arange(0, 10, 0.09)),
+        ],
+        "dense lines just within and beyond reach": [
+            *diagonal(300, 0),
+            *diagonal(300, 10.002),
+            *diagonal(300, -10.2),
+            diagonal(300, -9.9995)[140],
+        ],
     }
 
 
@@ -88,7 +103,8 @@ def test_homogenization_undoes_planted_breaks_and_leaves_real_change_alone(spark
 
     rows, truth = [], []
     for id_ in range(12):
-        series = climate + (5 + id_ / 3) * np.cos(elapsed / 58.13) + random.normal(id_, 1, len(days))
+        seasons = (5 + id_ / 3) * np.cos(elapsed / 58.13)
+        series = climate + seasons + random.normal(id_, 1, len(days))
         truth.extend(series)
         for start, shift in planted.get(id_, {}).items():
             series = series - shift * (np.array(days) < date(start))

@@ -1,6 +1,6 @@
 """Keyed tables, the warehouse and the shared scratch folder."""
 
-import shutil
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from skyledger import schemas
 from skyledger.jobs import loading
-from skyledger.sources import scratch
-from skyledger.sources.keyed_table import KeyedTable
+from skyledger.sources import scratch, staging
+from skyledger.sources.folders import Folder
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import GRAINS, Warehouse, grain_for
 from tests.builders import batches_of, daily_of, date, dates, day, reading, tuples
@@ -55,37 +55,88 @@ def test_upsert_rewrites_only_touched_partitions_and_can_be_repeated(spark, tmp_
         assert temperatures(warehouse) == MERGED
     assert untouched and untouched == set(tmp_path.glob("daily_weather/*=2022*/*.parquet"))
     assert spark.read.parquet(warehouse.path("daily_weather")).count() == len(MERGED)
-    assert not list(tmp_path.glob("daily_weather/_staged/*"))
+    assert not list(tmp_path.glob("_staged/daily_weather/*"))
 
 
-def test_a_stop_that_loses_a_partition_is_repaired_by_the_next_write(spark, warehouse, monkeypatch):
-    loading.import_days(warehouse, daily_of(spark, *STORED))
+def stop_before_step(patch, steps: int) -> None:
+    """Let so many moves and markers through, then stop."""
+    counter = itertools.count()
+
+    def stopping(operation):
+        def step(*arguments):
+            if next(counter) == steps:
+                raise Stopped
+            operation(*arguments)
+
+        return step
 
-    def stop_between_drop_and_move(table, rows):
-        shutil.rmtree(Path(table.folder.path, "p_year=2023"))
-        raise Stopped
+    patch.setattr(Folder, "move_to", stopping(Folder.move_to))
+    patch.setattr(Folder, "mark", stopping(Folder.mark))
 
+
+# Two markers, one partition moved out, two moved in, and the stage put away.
+@pytest.mark.parametrize("steps", range(6))
+def test_a_write_that_stops_at_any_step_is_repaired(spark, warehouse, monkeypatch, steps):
+    loading.import_days(warehouse, daily_of(spark, *STORED))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "_overwrite_partitions", stop_between_drop_and_move)
+        stop_before_step(patch, steps)
         warehouse.daily.upsert(batches_of(spark, *BATCH))
 
-    warehouse.daily.upsert(batches_of(spark, *BATCH))
-    assert temperatures(warehouse) == MERGED
-
-    # The stage left by the stopped writer must not come back over later writes.
-    warehouse.daily.upsert(batches_of(spark, reading("2023-12-30", 99, 2)))
+    warehouse.daily.upsert(batches_of(spark, *BATCH, reading("2023-12-30", 99, 2)))
+    # The stage left by the stopped writer must not come back over the later write.
     warehouse.daily.recover()
-    assert temperatures(warehouse)[1] == (1, date("2023-12-30"), 99)
+    assert temperatures(warehouse) == [MERGED[0], (1, date("2023-12-30"), 99), *MERGED[2:]]
+
+
+@pytest.mark.parametrize("direction", ["out", "in"])
+def test_a_partition_moved_halfway_as_on_an_object_store_is_repaired(
+    spark, tmp_path, monkeypatch, direction
+):
+    table, move = Folder(spark, str(tmp_path / "table")), Folder.move_to
+
+    def write(*names):
+        with staging.staged(table) as stage:
+            for name in names:
+                (stage / "p=1").mark(name)
+
+    def stop_halfway(source, target):
+        if (source if direction == "out" else target).path == f"{table.path}/p=1":
+            moved, copied, _ = source.names()
+            move(source / moved, target / moved)
+            target.mark(copied)
+            raise Stopped
+        move(source, target)
+
+    write("old1", "old2", "old3")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move_to", stop_halfway)
+        write("new1", "new2", "new3")
+    staging.finish_stopped_swaps(table)
+    assert (table / "p=1").names() == ["new1", "new2", "new3"]
 
 
 def test_an_incomplete_stage_is_ignored(spark, warehouse):
     loading.import_days(warehouse, daily_of(spark, *STORED))
-    half_written = warehouse.path("daily_weather/_staged/abandoned/p_year=2023")
+    half_written = warehouse.path("_staged/daily_weather/abandoned/new/p_year=2023")
     batches_of(spark, reading("2023-12-30", -1, 9)).write.parquet(half_written)
     warehouse.daily.upsert(batches_of(spark, *BATCH))
     assert temperatures(warehouse) == MERGED
 
 
+def test_replaced_partitions_are_set_aside_and_not_deleted(spark, warehouse):
+    loading.import_days(warehouse, daily_of(spark, *STORED))
+    warehouse.daily.upsert(batches_of(spark, *BATCH))
+    (earlier,) = Path(warehouse.path("_replaced")).glob("daily_weather/*/old-*/p_year=2023")
+    assert tuples(spark.read.parquet(str(earlier)), "temp_mean") == [(10,), (11,), (20,)]
+
+
+def test_a_report_that_fails_leaves_its_earlier_edition(spark, warehouse):
+    warehouse.write_report("numbers", spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.write_report("numbers", spark.range(3).selectExpr("1 / id AS inverse"))
+    assert spark.read.parquet(warehouse.path("reports/numbers")).count() == 3
+
+
 READINGS = st.tuples(
     st.integers(1, 2), st.sampled_from(dates("2023-12-30", 4)), st.none() | st.integers(0, 3)
 )
@@ -96,7 +147,10 @@ READINGS = st.tuples(
 def test_the_order_of_upserts_does_not_matter(spark, tmp_path_factory, fetches, data):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("ordered")))
     for sequence, fetch in data.draw(st.permutations(list(enumerate(fetches)))):
-        rows = (reading(on, t, sequence, n, location_id=id_) for n, (id_, on, t) in enumerate(fetch))
+        rows = (
+            reading(on, temp, sequence, position, location_id=id_)
+            for position, (id_, on, temp) in enumerate(fetch)
+        )
         warehouse.daily.upsert(batches_of(spark, *rows))
     last_wins = {(id_, on): temp for fetch in fetches for id_, on, temp in fetch}
     assert temperatures(warehouse) == [(*key, last_wins[key]) for key in sorted(last_wins)]

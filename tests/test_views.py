@@ -43,7 +43,8 @@ def test_frames_count_rows_and_skip_nulls(spark, locations):
 
 def test_long_frame_holds_thirty_rows(spark, locations):
     daily = daily_of(spark, *(day(on, on.day) for on in dates("2024-01-01", 31)))
-    assert [r.temp_mean_30d_avg for r in views.moving_stats(daily, locations).tail(2)] == [15.5, 16.5]
+    last_two = views.moving_stats(daily, locations).tail(2)
+    assert [row.temp_mean_30d_avg for row in last_two] == [15.5, 16.5]
 
 
 def test_anomaly_subtracts_before_rounding_and_keeps_the_leap_day_apart(spark, locations):
@@ -121,7 +122,8 @@ def test_publishing_again_replaces_the_output(spark, warehouse, three_januaries)
 def test_lookback_report_for_an_earlier_day_equals_the_views(spark, data_dir):
     tables = Tables(spark, data_dir)
     report = dashboard.lookback_report(tables.daily, tables.locations, date("2024-03-02"), days=4)
-    whole = views.with_name(views.with_trailing_stats(views.with_anomaly(tables.daily)), tables.locations)
+    named = views.with_name(tables.daily, tables.locations)
+    whole = views.with_trailing_stats(views.with_anomaly(named))
     expected = whole.where("date BETWEEN '2024-02-27' AND '2024-03-01'")
     assert tuples(report) == tuples(expected, *report.columns)
 
