@@ -114,17 +114,15 @@ def _pulls() -> dict[str, Column]:
     """The features: distances from the previous day's temperature, 0 where unknown."""
 
     def towards(level: Column) -> Column:
-        return F.zeroifnull(F.nanvl(level - F.col("previous_temp"), F.lit(0.0)))
+        distance = level - F.col("previous_temp")
+        return F.when(is_finite(distance), distance).otherwise(0.0)
 
-    def if_finite(name: str) -> Column:
-        return F.when(is_finite(F.col(name)), F.col(name))
-
-    to_recent = towards(if_finite("recent_temp"))
+    to_recent = towards(F.col("recent_temp"))
     return {
         "to_season": towards(curve_value()),
         "to_recent": to_recent,
         "to_recent_without_season": F.when(F.isnull("mean_level"), to_recent).otherwise(0.0),
-        "to_midpoint": towards(if_finite("previous_midpoint")),
+        "to_midpoint": towards(F.col("previous_midpoint")),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import month_index, month_start, year_and_month
 from skyledger.functions.windows import by_date
 from skyledger.operators.runs import HISTORY_START, request_columns, requested_locations
+from skyledger.operators.views import latest_date
 from skyledger.schemas import DAY_KEY, MEASURES
 
 # Days whose presence is packed into one long, leaving room to shift it by one.
@@ -18,7 +19,7 @@ def series_gaps(
     daily: DataFrame, locations: DataFrame, start: dt.date = HISTORY_START
 ) -> DataFrame:
     """The runs of days without a row, from ``start`` to the latest date in the whole table."""
-    end = daily.agg(F.max("date")).first()[0]
+    end = latest_date(daily)
     period_days = (end - start).days + 1 if end else 0
 
     # Every listed location opens a gap on the first day, closed at once if that day is stored.

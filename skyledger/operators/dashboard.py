@@ -46,9 +46,8 @@ def lookback_report(
     ``as_of`` defaults to the day after the latest stored date. Each scan task passes on only
     the newest rows of its locations and the baselines of the reported calendar days.
     """
-    if as_of is None:
-        as_of = daily.agg(F.date_add(F.max("date"), 1)).first()[0]
-    first, last = lookback_range(F.lit(as_of).cast("date"), days)
+    today = F.lit(as_of) if as_of else F.date_add(F.lit(views.latest_date(daily)), 1)
+    first, last = lookback_range(today, days)
     date, day_of_calendar = F.col("date"), calendar_day()
 
     reported = [calendar_day(F.date_add(first, offset)) for offset in range(days)]

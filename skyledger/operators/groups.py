@@ -57,7 +57,7 @@ def location_groups(locations: DataFrame, link_km: float = LINK_KM) -> DataFrame
     totals = joined.groupBy("component").agg(
         F.min("lowest_id").alias("group_id"), F.sum("members").alias("group_size")
     )
-    groups = joined.join(totals, "component").select("cell", "group_id", "group_size")
+    groups = joined.join(lookup_side(totals), "component").select("cell", "group_id", "group_size")
     grouped = points.select("id", cell).join(lookup_side(groups), "cell").drop("cell")
     alone = locations.where(~placed).select(
         "id", F.col("id").alias("group_id"), F.lit(1).alias("group_size")

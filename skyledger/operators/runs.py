@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import local_date, lookback_range
 from skyledger.operators.responses import check, day_rows
-from skyledger.operators.skew import hinted_by_size, short_list
+from skyledger.operators.skew import collect_short_list, short_list
 from skyledger.schemas import ARCHIVE_FIELDS, DATA_TIME_ZONE
 
 BACKFILL = "backfill"
@@ -85,11 +85,11 @@ def request_columns() -> list[Column | str]:
 def check_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Check the responses of these runs, each joined with its run's columns.
 
-    The range of run ids goes to the scan, which can then skip the files of other runs.
+    Listing the ids proves that the runs are few, and lets the scan skip the other runs' files.
     """
-    count, lowest, highest = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
-    in_range = responses.where(F.col("run_id").between(lowest, highest))
-    return check(in_range.join(hinted_by_size(runs, count), "run_id")).drop("body")
+    run_ids = [run.run_id for run in collect_short_list(runs.select("run_id"))]
+    wanted = responses.where(F.col("run_id").isin(run_ids))
+    return check(wanted.join(F.broadcast(runs), "run_id")).drop("body")
 
 
 def covered_days(checked: DataFrame) -> DataFrame:

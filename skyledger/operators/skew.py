@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import checkpointed_with_count
@@ -31,10 +31,12 @@ def hinted_by_size(rows: DataFrame, count: int, broadcast_rows: int = BROADCAST_
 
 def short_list(rows: DataFrame) -> Column:
     """A table that grows only with the calendar, such as the runs, as one sorted array."""
-    refusal = f"expected at most {SHORT_LIST_ROWS} runs or days; process them in several ranges"
-    items = F.sort_array(F.collect_list(F.struct(*rows.columns)))
-    bounded = F.when(F.count("*") <= SHORT_LIST_ROWS, items).otherwise(F.raise_error(refusal))
-    return rows.agg(bounded).scalar()
+    return _as_one_array(rows).scalar()
+
+
+def collect_short_list(rows: DataFrame) -> list[Row]:
+    """Like ``short_list``, as Python rows."""
+    return _as_one_array(rows).first()[0]
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> DataFrame | None:
@@ -95,3 +97,10 @@ def with_ordered_slices(
         beyond_cut = F.get("cuts", number + step - 1) < F.col(order)
         sliced = sliced.withColumn("slice", F.when(beyond_cut, number + step).otherwise(number))
     return sliced.drop("cuts")
+
+
+def _as_one_array(rows: DataFrame) -> DataFrame:
+    refusal = f"expected at most {SHORT_LIST_ROWS} runs or days; process them in several ranges"
+    items = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+    is_short = F.count("*") <= SHORT_LIST_ROWS
+    return rows.agg(F.when(is_short, items).otherwise(F.raise_error(refusal)))

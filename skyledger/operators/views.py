@@ -1,5 +1,7 @@
 """The three analyses behind the dashboard: anomalies, monthly summary, trailing statistics."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def summarize_months(daily: DataFrame) -> DataFrame:
     )
 
 
+def latest_date(daily: DataFrame) -> dt.date | None:
+    """The latest date in the whole table, None if it is empty."""
+    return daily.agg(F.max("date")).first()[0]
+
+
 def temperatures(daily: DataFrame) -> DataFrame:
     """Location, date and ``temp_mean`` of the days that have one."""
     return daily.select(*DAY_KEY, "temp_mean").where(F.isnotnull("temp_mean"))
