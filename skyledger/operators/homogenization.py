@@ -18,6 +18,7 @@ from skyledger.functions.dates import month_index, month_start
 from skyledger.functions.numbers import array_sum, rounded
 from skyledger.operators.keys import first_rows
 from skyledger.operators.monthly import monthly_means, without_seasons
+from skyledger.operators.nearest import nearest_locations
 from skyledger.operators.neighbours import PAIR_KEY, beside_neighbours
 from skyledger.operators.skew import hinted_by_size
 from skyledger.operators.trends import best_split
@@ -36,17 +37,25 @@ _SEGMENT_KEY = ("location_id", "segment")
 
 
 def find_breaks(
-    daily: DataFrame, links: DataFrame, min_t: float = 5, min_shift: float = 0.3
+    daily: DataFrame, locations: DataFrame, min_t: float = 5, min_shift: float = 0.3
 ) -> DataFrame:
     """The breaks per location: ``break_month``, ``shift`` and the ``votes`` of neighbours.
 
     A step counts if it is at least ``min_shift`` degrees and ``min_t`` standard errors high.
+    Neighbours are chosen among the series that are long enough to be compared.
+
     Every new break cuts a segment in two, so the passes come to an end by themselves. After
     the first, they look only at locations in whose neighbourhood something has changed.
     """
-    links = checkpointed(links.select(*PAIR_KEY))
     means = F.map_from_entries(F.collect_list(F.struct("month_index", "mean_temp")))
-    observed = checkpointed(monthly_means(daily).groupBy("location_id").agg(means.alias("means")))
+    observed = checkpointed(
+        monthly_means(daily)
+        .groupBy("location_id")
+        .agg(means.alias("means"))
+        .where(F.size("means") >= MIN_SHARED_MONTHS)
+    )
+    comparable = locations.join(observed, F.col("id") == F.col("location_id"), "left_semi")
+    links = checkpointed(nearest_locations(comparable).select(*PAIR_KEY))
 
     breaks, open_links = daily.sparkSession.createDataFrame([], _BREAKS).limit(0), links
     for number in itertools.count(1):
@@ -109,7 +118,10 @@ def _differences(series: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _agreed_steps(differences: DataFrame, min_t: float, min_shift: float) -> DataFrame:
-    """Per segment the step, if any, that at least two and most of the neighbours show."""
+    """Per segment the step, if any, that at least two and most of the neighbours show.
+
+    A neighbour has a vote only if its own series reaches across the step.
+    """
     shared, score, shift, votes = map(F.col, ("shared", "score", "shift", "votes"))
     counted = differences.withColumn("shared", F.count("*").over(Window.partitionBy(*PAIR_KEY)))
     comparable = counted.where(shared >= MIN_SHARED_MONTHS)
@@ -123,8 +135,12 @@ def _agreed_steps(differences: DataFrame, min_t: float, min_shift: float) -> Dat
         .orderBy("month_index")
         .rangeBetween(-DATING_MONTHS, DATING_MONTHS)
     )
+    spans = F.collect_list(F.struct("first_cut", "last_cut"))
+    voters = F.filter(
+        "spans", lambda span: F.col("month_index").between(span["first_cut"], span["last_cut"])
+    )
     proposals = (
-        steps.withColumn("voters", F.count("*").over(Window.partitionBy(*_SEGMENT_KEY)))
+        steps.withColumn("spans", spans.over(Window.partitionBy(*_SEGMENT_KEY)))
         .where(significant & (F.abs(shift) >= min_shift))
         .select(
             "*",
@@ -132,7 +148,7 @@ def _agreed_steps(differences: DataFrame, min_t: float, min_shift: float) -> Dat
             F.sort_array(F.collect_list("month_index").over(agreeing)).alias("dated"),
             F.avg(shift).over(agreeing).alias("agreed_shift"),
         )
-        .where((votes >= 2) & (2 * votes > F.col("voters")))
+        .where((votes >= 2) & (2 * votes > F.array_size(voters)))
     )
     chosen = first_rows(proposals, _SEGMENT_KEY, [votes.desc(), "month_index", "neighbour_id"], 1)
     return chosen.select(

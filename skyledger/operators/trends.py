@@ -50,8 +50,9 @@ def best_split(anomalies: DataFrame, series: Sequence[str], min_side: int) -> Da
     """Where each monthly series of ``anomaly`` is best cut into two levels.
 
     Returns the series' ``months``, the ``month_index`` after the cut, the ``shift`` between
-    the levels, the sum of squares that the cut explains (``score``) and the whole sum about
-    the mean (``variation``). Of equal scores the earliest cut wins.
+    the levels, the sum of squares that the cut explains (``score``), the whole sum about the
+    mean (``variation``), and the ``first_cut`` and ``last_cut`` that were possible.
+    Of equal scores the earliest cut wins.
     """
     in_time = Window.partitionBy(*series).orderBy("month_index")
     whole, before = in_time.rowsBetween(*ALL_ROWS), in_time.rowsBetween(*EARLIER_ROWS)
@@ -77,9 +78,14 @@ def best_split(anomalies: DataFrame, series: Sequence[str], min_side: int) -> Da
     return (
         sums.where(F.least(early, late) >= min_side)
         .withColumns(figures)
-        .withColumn("top_score", F.max("score").over(whole))
+        .select(
+            "*",
+            F.max("score").over(whole).alias("top_score"),
+            F.min("month_index").over(whole).alias("first_cut"),
+            F.max("month_index").over(whole).alias("last_cut"),
+        )
         .where(F.col("score") >= F.col("top_score") - FLOAT_NOISE)
-        .groupBy(*series, "months")
+        .groupBy(*series, "months", "first_cut", "last_cut")
         .agg(F.min("month_index").alias("month_index"), *earliest)
     )
 

@@ -30,8 +30,8 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artificial breaks in each temperature series that its neighbours agree on."""
-    links = nearest_locations(spark, data_dir)
-    return homogenization.find_breaks(Tables(spark, data_dir).daily, links)
+    tables = Tables(spark, data_dir)
+    return homogenization.find_breaks(tables.daily, tables.locations)
 
 
 def series_homogenization(spark: SparkSession, data_dir: str) -> DataFrame:

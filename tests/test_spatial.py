@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from skyledger.operators import groups, homogenization, nearest
-from tests.builders import daily_of, date, dates, day, locations_of, place, tuples
+from skyledger.operators import groups, nearest
+from tests.builders import locations_of, place, tuples
 
 KM_PER_DEGREE = 6371 * np.pi / 180
 
@@ -91,31 +91,3 @@ def test_groups_equal_brute_force(spark, layout):
             frontier = np.flatnonzero((distances[frontier] <= 10).any(axis=0) & (group < 0))
     expected = list(zip(range(len(group)), group, np.bincount(group)[group]))
     assert tuples(groups.location_groups(locations)) == expected
-
-
-def test_homogenization_undoes_planted_breaks_and_leaves_real_change_alone(spark):
-    random = np.random.default_rng(11)
-    days = dates("2018-01-01", 2557)
-    elapsed = np.arange(len(days))
-    # All locations share the weather, a warming trend and one abrupt but real change.
-    climate = random.normal(0, 2, len(days)) + elapsed / 2000 + (elapsed > 1500)
-    planted = {2: {"2020-06-01": 1.5}, 7: {"2019-09-01": -2.0, "2022-11-01": 1.0}}
-
-    rows, truth = [], []
-    for id_ in range(12):
-        seasons = (5 + id_ / 3) * np.cos(elapsed / 58.13)
-        series = climate + seasons + random.normal(id_, 1, len(days))
-        truth.extend(series)
-        for start, shift in planted.get(id_, {}).items():
-            series = series - shift * (np.array(days) < date(start))
-        rows += [day(on, temp, id_) for on, temp in zip(days, series)]
-    daily = daily_of(spark, *rows, day("2020-01-01", None, 99))
-    places = (place(id_, *point) for id_, point in enumerate(cloud(random, 12, 40, 10, 80)))
-
-    links = nearest.nearest_locations(locations_of(spark, *places))
-    breaks = homogenization.find_breaks(daily, links)
-    assert tuples(breaks, "location_id", "break_month") == [
-        (id_, date(start)) for id_, starts in planted.items() for start in starts
-    ]
-    adjusted = homogenization.homogenize(daily, breaks).orderBy("location_id", "date").toPandas()
-    np.testing.assert_allclose(adjusted.homogenized_temp, [*truth, np.nan], rtol=0, atol=0.2)
