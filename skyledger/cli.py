@@ -15,12 +15,14 @@ from skyledger.session import build_session
 from skyledger.sources import archive
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import GRAINS, Warehouse
+from skyledger.streaming import readings, responses
 from skyledger.streaming.landing import Landing
-from skyledger.streaming.responses import follow_upsert
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
 
+_STREAMS = ("upsert", "fetch-health", "monthly-summary", "latest-conditions", "anomaly-alerts")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code of a load is 1 if any location failed."""
@@ -61,8 +63,8 @@ def load(spark: SparkSession, options: Options) -> int:
     """Load runs whose responses have already landed."""
     warehouse = _warehouse(spark, options)
     planned = runs.plan(read_table(spark, options.runs, schemas.LOAD_RUNS))
-    responses = read_table(spark, options.responses, schemas.RESPONSES)
-    return _conclude(loading.load(warehouse, warehouse.locations.read(), planned, responses))
+    landed = read_table(spark, options.responses, schemas.RESPONSES)
+    return _conclude(loading.load(warehouse, warehouse.locations.read(), planned, landed))
 
 
 def upsert(spark: SparkSession, options: Options) -> None:
@@ -73,9 +75,20 @@ def upsert(spark: SparkSession, options: Options) -> None:
 
 
 def follow(spark: SparkSession, options: Options) -> None:
-    """Upsert responses as they land in a folder."""
-    landing = Landing(options.landing, options.poll_every)
-    follow_upsert(_warehouse(spark, options), landing).awaitTermination()
+    """Keep a table current from responses or day rows as they land in a folder."""
+    warehouse, landing = _warehouse(spark, options), Landing(options.landing, options.poll_every)
+    match options.stream:
+        case "upsert":
+            stream = responses.follow_upsert(warehouse, landing)
+        case "fetch-health":
+            stream = responses.follow_fetch_health(warehouse, landing)
+        case "monthly-summary":
+            stream = readings.follow_monthly_summary(warehouse, landing, warehouse.locations.read())
+        case "latest-conditions":
+            stream = readings.follow_latest_conditions(warehouse, landing)
+        case "anomaly-alerts":
+            stream = readings.follow_anomaly_alerts(warehouse, landing, warehouse.daily.read())
+    stream.awaitTermination()
 
 
 def publish(spark: SparkSession, options: Options) -> None:
@@ -91,7 +104,7 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 
 def query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query over a folder of input tables."""
+    """Run a ready-made query over a warehouse or a folder of input tables."""
     _deliver(ready_made_queries()[options.name](spark, options.data), options)
 
 
@@ -159,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--batches", required=True, help="the day rows to merge")
 
     options = add(follow, stored)
-    options.add_argument("--landing", required=True, help="the folder in which responses land")
+    options.add_argument("--landing", required=True, help="the folder in which Parquet files land")
+    options.add_argument("--stream", choices=_STREAMS, default="upsert")
     options.add_argument("--poll-every", help="such as '1 minute'; else stop when nothing is left")
 
     add(publish, stored)
@@ -170,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(query, output)
     names = sorted(ready_made_queries())
     options.add_argument("name", choices=names, metavar="name", help="%(choices)s")
-    options.add_argument("--data", required=True, help="the folder of input tables")
+    options.add_argument("--data", required=True, help="a warehouse or a folder of input tables")
     return parser
 
 

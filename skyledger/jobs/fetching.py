@@ -47,5 +47,5 @@ def fetch_and_load(
     warehouse.locations.recover()
     locations = warehouse.locations.read()
     requests = runs.request_table(locations, planned)
-    landed = archive.land(requests, transport, warehouse.path(f"landing/{run.run_id}"), **limits)
-    return load(warehouse, locations, planned, landed)
+    folder = warehouse.path(f"responses/p_run={run.run_id}")
+    return load(warehouse, locations, planned, archive.land(requests, transport, folder, **limits))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.jobs.concurrency import together
 from skyledger.operators import dashboard, views
+from skyledger.schemas import DAY_KEY, MONTH_KEY
 from skyledger.sources.warehouse import Warehouse
 
 # The names under which dashboards query the three analyses.
@@ -18,6 +19,7 @@ VIEWS = {
     MONTHLY_VIEW: views.monthly_summary,
     MOVING_VIEW: views.moving_stats,
 }
+_ORDERS = {ANOMALY_VIEW: DAY_KEY, MONTHLY_VIEW: MONTH_KEY, MOVING_VIEW: DAY_KEY}
 
 
 def install_view(name: str, daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -32,10 +34,13 @@ def install_views(daily: DataFrame, locations: DataFrame) -> list[DataFrame]:
 
 
 def install_live_views(warehouse: Warehouse, locations: DataFrame) -> None:
-    """Define the views over the warehouse's daily table, so that they show later loads too."""
+    """Define the views over the warehouse's daily table, so that they show later loads too.
+
+    They end in a plain sort, which Spark drops when a reader joins or aggregates them.
+    """
     daily = warehouse.daily.read()
     for name, view in VIEWS.items():
-        warehouse.expose(name, view(daily, locations))
+        warehouse.expose(name, view(daily, locations, ordered=False).orderBy(*_ORDERS[name]))
 
 
 def install_warehouse(warehouse: Warehouse) -> None:

@@ -37,7 +37,8 @@ def warming_trend(daily: DataFrame) -> DataFrame:
 
 def level_shifts(daily: DataFrame, min_months: int = 36, min_side: int = 6) -> DataFrame:
     """The most likely abrupt shift of each temperature series, as after a change of site."""
-    anomalies = without_seasons(monthly_means(daily), ["location_id"], "mean_temp")
+    months = monthly_means(daily).repartition("location_id")
+    anomalies = without_seasons(months, ["location_id"], "mean_temp")
     shift_month = month_start(F.col("month_index")).alias("shift_month")
     return (
         best_split(anomalies, ["location_id"], min_side)

@@ -122,7 +122,7 @@ CHECKED_RESPONSES = f"""(
     )
     SELECT *, CASE WHEN error_kind IS NULL THEN len(dates) END AS records FROM judged)"""
 
-_UNNESTED = ", ".join(f"unnest(arrays[{n}])::DOUBLE AS {m}" for n, m in enumerate(MEASURES, start=2))
+_UNNESTED = ", ".join(f"unnest(arrays[{n}])::DOUBLE AS {m}" for n, m in enumerate(MEASURES, 2))
 DECODED_ROWS = f"""(
     SELECT location_id, batch_seq, unnest(range(records))::INT AS row_pos,
         unnest(dates)::DATE AS date, {_UNNESTED}, run_id

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.sources.folders import Folder
@@ -33,25 +34,33 @@ def balanced_for_parsing(responses: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file or folder: CSV or JSON lines if its name ends so, Parquet otherwise."""
-    reader = spark.read.schema(schema)
+    """Read a file or folder: CSV or JSON lines if its name ends so, Parquet otherwise.
+
+    Only the declared columns are returned, whatever else the folder is partitioned by.
+    """
+    declared = StructType.fromDDL(schema)
+    reader = spark.read.schema(declared)
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix in _TEXT_FORMATS:
         rows = reader.load(path, format=suffix, mode="FAILFAST", **_TEXT_FORMATS[suffix])
     else:
         rows = reader.parquet(path)
-    return missing_as_null(rows)
+    return missing_as_null(rows.to(declared))
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder."""
+    """A folder that holds each input table as ``<name>.parquet`` or, like a warehouse, ``<name>``.
+
+    Only the tables that a query reads have to be there.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        bare = Folder(self.spark, f"{self.folder}/{name}")
+        return bare.path if bare.exists() else f"{bare.path}.parquet"
 
     def size_bytes(self, name: str) -> int:
         return Folder(self.spark, self.path(name)).size_bytes()

@@ -15,19 +15,22 @@ class Landing:
     """A landing folder and the pace at which to read it.
 
     Without ``poll_every`` (such as '1 minute') a stream takes what has landed and then ends.
+    Every micro-batch rewrites the partitions that it touches, so a backlog is cheapest as a
+    single one. Set ``batch_bytes`` to get earlier results at the price of more rewriting.
     """
 
     path: str
     poll_every: str | None = None
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The landing rows as a stream."""
         # Spark streams a folder, or a pattern that may also match a single file.
         parent, separator, leaf = str(self.path).rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
         # By default, files dated a week before the newest one would be ignored.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return missing_as_null(reader.parquet(f"{parent}{separator}{{{leaf}}}"))
 
     def follow(

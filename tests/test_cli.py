@@ -50,6 +50,17 @@ def test_from_a_list_of_locations_to_published_views(spark, tmp_path, command):
     monthly = spark.read.parquet(str(tmp_path / "warehouse/reports/vw_weather_yoy_monthly"))
     assert tuples(monthly, "location_name", "total_precipitation") == [("North", 8 * 10 + 3 * 3)]
 
+    options = ["--data", str(tmp_path / "warehouse"), "--output", str(tmp_path / "runs")]
+    assert cli.main(["query", "run_summary", *options], spark) == 0
+    summary = spark.read.parquet(str(tmp_path / "runs"))
+    # The query judges all runs by today's locations, so South lacks its backfill too.
+    assert tuples(summary, "kind", "records", "failed") == [("backfill", 10, 1), ("refresh", 3, 1)]
+
+    landing = tmp_path / "warehouse/responses"
+    assert command("follow", "--landing", landing, "--stream", "fetch-health") == 0
+    health = spark.read.parquet(str(tmp_path / "warehouse/fetch_health"))
+    assert tuple(health.groupBy().sum("fetches", "http_failures").first()) == (3, 1)
+
 
 def test_a_resumed_run_loads_the_period_that_it_was_opened_with(
     spark, tmp_path, command, monkeypatch

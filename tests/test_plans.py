@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from skyledger.jobs import loading, publishing
 from skyledger.operators import responses
 from skyledger.plans.catalog import ready_made_queries
 from skyledger.sources.tables import balanced_for_parsing
-from tests.builders import response, responses_of
+from tests.builders import daily_of, day, locations_of, place, response, responses_of
 
 QUERIES = ready_made_queries()
 
@@ -53,6 +54,14 @@ def test_views_read_only_the_chosen_location_and_the_needed_columns(spark, data_
     assert "humidity" not in plan
 
 
+def test_live_views_are_sorted_only_for_readers_who_see_the_order(spark, warehouse):
+    loading.import_days(warehouse, daily_of(spark, day("2024-01-01", 5)))
+    publishing.install_live_views(warehouse, locations_of(spark, place(1)))
+    for view in map(spark.table, publishing.VIEWS):
+        assert "rangepartitioning" in plan_of(view)
+        assert "rangepartitioning" not in plan_of(view.groupBy("location_name").count())
+
+
 def test_many_responses_are_parsed_once_and_without_a_shuffle(spark):
     tasks = 2 * spark.sparkContext.defaultParallelism
     landed = responses_of(spark, response("{}")).repartition(tasks)

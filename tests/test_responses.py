@@ -138,7 +138,7 @@ def test_decoding_keeps_positions_and_counts_a_repeated_response_once(spark):
 def test_drift_counts_a_field_once_and_ignores_what_is_not_json(spark):
     landed = responses_of(
         spark,
-        response('{"daily": {"time": null, "sky": 1, "sky": 2}, "daily_units": {"sky": "okta"}}', 1),
+        response('{"daily": {"time": null, "sky": 1, "sky": 2}, "daily_units": {"sky": "okta"}}'),
         response('{"daily_units": 5, "daily": {"time": []}}', 2, http_status=500),
         response('{"daily": {"time": []}} and more', 3),
     )

@@ -12,7 +12,7 @@ from skyledger import schemas
 from skyledger.jobs import loading
 from skyledger.sources import scratch, staging
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import Tables, read_table
 from skyledger.sources.warehouse import GRAINS, Warehouse, grain_for
 from tests.builders import batches_of, daily_of, date, dates, day, reading, tuples
 
@@ -177,6 +177,12 @@ def test_larger_tables_get_finer_partitions():
     assert [grain_for(size) for size in (0, 10**11, 10**14)] == ["year", "month", "day"]
 
 
+def test_a_warehouse_can_be_read_as_input_tables(spark, warehouse):
+    daily = daily_of(spark, *STORED)
+    loading.import_days(warehouse, daily)
+    assert tuples(Tables(spark, warehouse.root.path).daily) == tuples(daily)
+
+
 def test_csv_input_keeps_quotes_and_line_breaks(spark, tmp_path):
     path = tmp_path / "places.csv"
     path.write_text('id,name,country,lat,lon\n1,"A ""b"",\né",,1.5,\n', encoding="utf-8")

@@ -35,7 +35,9 @@ STREAMS = {
     ),
     "monthly_summary": (
         "weather_batches",
-        lambda *where: readings.follow_monthly_summary(*where[:2], where[2].locations),
+        lambda warehouse, landing, tables: readings.follow_monthly_summary(
+            warehouse, landing, tables.locations
+        ),
         lambda warehouse: readings.live_summary_table(warehouse).read(),
         streams_sql.STREAM_MONTHLY_SUMMARY,
     ),
@@ -47,7 +49,9 @@ STREAMS = {
     ),
     "anomaly_alerts": (
         "weather_batches",
-        lambda *where: readings.follow_anomaly_alerts(*where[:2], where[2].daily),
+        lambda warehouse, landing, tables: readings.follow_anomaly_alerts(
+            warehouse, landing, tables.daily
+        ),
         lambda warehouse: readings.alert_table(warehouse).read(),
         streams_sql.STREAM_ANOMALY_ALERTS,
     ),
@@ -135,4 +139,5 @@ def test_a_polling_stream_takes_files_that_land_while_it_runs(warehouse, landing
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert tuples(responses.fetch_health_table(warehouse).read(), "throttled", "alert") == [(1, True)]
+    health = responses.fetch_health_table(warehouse).read()
+    assert tuples(health, "throttled", "alert") == [(1, True)]
