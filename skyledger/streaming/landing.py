@@ -24,11 +24,12 @@ class Landing:
     batch_bytes: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The landing rows as a stream."""
+        """The landing rows as a stream. Subfolders are read too; their names add no columns."""
         # Spark streams a folder, or a pattern that may also match a single file.
         parent, separator, leaf = str(self.path).rstrip("/").rpartition("/")
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         # By default, files dated a week before the newest one would be ignored.
-        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", "36500d")
         if self.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return missing_as_null(reader.parquet(f"{parent}{separator}{{{leaf}}}"))
