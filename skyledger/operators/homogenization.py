@@ -20,7 +20,7 @@ from skyledger.operators.keys import first_rows
 from skyledger.operators.monthly import monthly_means, without_seasons
 from skyledger.operators.nearest import nearest_locations
 from skyledger.operators.neighbours import PAIR_KEY, beside_neighbours
-from skyledger.operators.skew import hinted_by_size
+from skyledger.operators.skew import hinted_by_size, lookup_side
 from skyledger.operators.trends import best_split
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import checkpointed, checkpointed_with_count
@@ -57,16 +57,18 @@ def find_breaks(
     comparable = locations.join(observed, F.col("id") == F.col("location_id"), "left_semi")
     links = checkpointed(nearest_locations(comparable).select(*PAIR_KEY))
 
-    breaks, open_links = daily.sparkSession.createDataFrame([], _BREAKS).limit(0), links
+    breaks = daily.sparkSession.createDataFrame([], _BREAKS).limit(0)
+    open_series, open_links = observed, links
     for number in itertools.count(1):
-        differences = _differences(_adjusted(observed, breaks), open_links)
+        differences = _differences(_adjusted(open_series, breaks), open_links)
         found, count = checkpointed_with_count(_agreed_steps(differences, min_t, min_shift))
         log.info("pass %d found %d breaks", number, count)
         if not count:
             break
         breaks = checkpointed(breaks.unionByName(found))
-        open_links = checkpointed(_unsettled(links, hinted_by_size(found, count)))
-    return _refitted(breaks, observed, links)
+        unsettled = _beside_a_break(links, hinted_by_size(found, count))
+        open_series, open_links = _narrowed(observed, links, unsettled)
+    return _refitted(breaks, *_narrowed(observed, links, breaks))
 
 
 def homogenize(daily: DataFrame, breaks: DataFrame) -> DataFrame:
@@ -159,11 +161,23 @@ def _agreed_steps(differences: DataFrame, min_t: float, min_shift: float) -> Dat
     )
 
 
-def _unsettled(links: DataFrame, breaks: DataFrame) -> DataFrame:
-    """All links of the locations that have a new break or a neighbour with one."""
-    ends = links.select("location_id", F.explode(F.array(*PAIR_KEY)).alias("end"))
-    moved = ends.join(breaks.select(F.col("location_id").alias("end")), "end", "left_semi")
-    return links.join(moved.select("location_id").distinct(), "location_id", "left_semi")
+def _beside_a_break(links: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The links that have one of the breaks at either end."""
+    ends = links.withColumn("end", F.explode(F.array(*PAIR_KEY)))
+    return ends.join(breaks.select(F.col("location_id").alias("end")), "end", "left_semi")
+
+
+def _narrowed(
+    observed: DataFrame, links: DataFrame, chosen: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Just the series and links needed to compare the chosen locations with their neighbours."""
+
+    def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return checkpointed(rows.join(lookup_side(ids.distinct()), "location_id", "left_semi"))
+
+    their_links = only(links, chosen.select("location_id"))
+    ends = their_links.select(F.explode(F.array(*PAIR_KEY)).alias("location_id"))
+    return only(observed, ends), their_links
 
 
 def _refitted(breaks: DataFrame, observed: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,10 +185,9 @@ def _refitted(breaks: DataFrame, observed: DataFrame, links: DataFrame) -> DataF
 
     A step found early was measured across breaks that were not known yet.
     """
-    broken = links.join(breaks, "location_id", "left_semi")
     next_segment = Window.partitionBy(*PAIR_KEY).orderBy("segment").rangeBetween(-1, -1)
     leftovers = (
-        _differences(_adjusted(observed, breaks), broken)
+        _differences(_adjusted(observed, breaks), links)
         .groupBy(*PAIR_KEY, "segment")
         .agg(F.avg("anomaly").alias("level"))
         .withColumn("step", F.max("level").over(next_segment) - F.col("level"))

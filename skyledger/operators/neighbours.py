@@ -5,13 +5,14 @@ A day's departure is its temperature minus the location's mean in that year and
 Readings travel as one array per month, so the joins move a thirtieth of the rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import how_many, rounded
+from skyledger.functions.numbers import array_sum, how_many, rounded
 from skyledger.operators.nearest import NEIGHBOURS
 from skyledger.operators.skew import salted_join
 from skyledger.operators.views import temperatures
+from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import checkpointed
 
 PAIR_KEY = ("location_id", "neighbour_id")
@@ -97,6 +98,40 @@ def neighbour_correlation(daily: DataFrame, links: DataFrame, min_days: int = 30
     return links.join(compared, list(PAIR_KEY), "left").fillna(0, ["shared_days"])
 
 
+def neighbour_gap_fill(daily: DataFrame, links: DataFrame, min_days: int = 10) -> DataFrame:
+    """Estimates for the days without a temperature between a location's first and last row.
+
+    A neighbour offers its own reading plus the usual difference between the two in that
+    calendar month, if at least ``min_days`` shared days stand behind it. ``estimated_temp``
+    is the mean of the offers and ``neighbours`` their number. Days without one stay missing.
+    """
+    months = _month_arrays(daily)
+    spans = daily.groupBy("location_id").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    apart = F.array_compact(F.zip_with("temps", "theirs.temps", lambda own, other: own - other))
+    same_season = Window.partitionBy(*PAIR_KEY, F.month("month_start"))
+    shared_days = F.sum(F.array_size("apart")).over(same_season)
+    usual = F.sum(array_sum("apart")).over(same_season) / shared_days
+    offers = (
+        beside_neighbours(months, checkpointed(links.select(*PAIR_KEY)), "month_start")
+        .join(months, list(_MONTH_KEY), "left")
+        .repartition("location_id")
+        .withColumn("apart", apart)
+        .withColumn("usual", F.when(shared_days >= min_days, usual))
+        .where(F.isnotnull("usual"))
+        .join(spans, "location_id")
+        .select("*", F.posexplode("theirs.temps").alias("day", "their_temp"))
+        .where(F.isnotnull("their_temp") & F.get("temps", "day").isNull())
+        .withColumn("date", F.date_add("month_start", "day"))
+        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+    )
+    return offers.groupBy(*DAY_KEY).agg(
+        F.avg(F.col("their_temp") + F.col("usual")).alias("estimated_temp"),
+        F.count("*").alias("neighbours"),
+    )
+
+
 def _month_arrays(daily: DataFrame) -> DataFrame:
     """Per location and month: the ``mean`` and the 31 ``temps``, null where there is none."""
     day, temp = F.col("day"), F.col("temp_mean")

@@ -28,6 +28,12 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.neighbour_correlation(Tables(spark, data_dir).daily, links)
 
 
+def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing mean temperatures estimated from nearby locations, however long the gap."""
+    links = nearest_locations(spark, data_dir)
+    return neighbours.neighbour_gap_fill(Tables(spark, data_dir).daily, links)
+
+
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artificial breaks in each temperature series that its neighbours agree on."""
     tables = Tables(spark, data_dir)

@@ -51,3 +51,23 @@ SELECT location_id, neighbour_id, count(date) AS shared_days, avg(difference) AS
         THEN corr(own, other) END AS correlation
 FROM ({NEAREST_LOCATIONS}) LEFT JOIN {_SHARED_DAYS} USING (location_id, neighbour_id) GROUP BY 1, 2
 """
+
+NEIGHBOUR_GAP_FILL = f"""
+WITH beside AS (
+    SELECT l.location_id, l.neighbour_id, other.date, other.temp_mean AS their_temp,
+        own.temp_mean - other.temp_mean AS difference, month(other.date) AS month
+    FROM ({NEAREST_LOCATIONS}) l
+    JOIN {TEMPS} other ON other.location_id = l.neighbour_id
+    LEFT JOIN {TEMPS} own ON own.location_id = l.location_id AND own.date = other.date
+), seasons AS (
+    SELECT location_id, neighbour_id, month, avg(difference) AS usual
+    FROM beside GROUP BY ALL HAVING count(difference) >= 10
+), spans AS (
+    SELECT location_id, min(date) AS first_date, max(date) AS last_date
+    FROM daily_weather GROUP BY ALL
+)
+SELECT location_id, date, avg(their_temp + usual) AS estimated_temp, count(*) AS neighbours
+FROM beside JOIN seasons USING (location_id, neighbour_id, month) JOIN spans USING (location_id)
+WHERE difference IS NULL AND date BETWEEN first_date AND last_date
+GROUP BY ALL
+"""

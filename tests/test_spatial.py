@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators import groups, nearest
+from skyledger.operators import groups, nearest, neighbours, views
+from skyledger.sources.tables import Tables
 from tests.builders import locations_of, place, tuples
 
 KM_PER_DEGREE = 6371 * np.pi / 180
@@ -91,3 +93,18 @@ def test_groups_equal_brute_force(spark, layout):
             frontier = np.flatnonzero((distances[frontier] <= 10).any(axis=0) & (group < 0))
     expected = list(zip(range(len(group)), group, np.bincount(group)[group]))
     assert tuples(groups.location_groups(locations)) == expected
+
+
+def test_neighbours_fill_a_hidden_month_better_than_the_calendar_baseline(spark, test_data):
+    tables = Tables(spark, str(test_data / "sf0.1"))
+    hidden = (F.col("location_id") % 3 == 0) & F.col("date").between("2026-03-01", "2026-03-31")
+    known = tables.daily.withColumns(
+        {"truth": F.col("temp_mean"), "temp_mean": F.when(~hidden, F.col("temp_mean"))}
+    )
+    filled = neighbours.neighbour_gap_fill(known, nearest.nearest_locations(tables.locations))
+    scored = views.with_baseline(known).join(filled, ["location_id", "date"]).toPandas()
+    scored = scored.dropna(subset=["truth", "baseline"])
+
+    assert len(scored) > 1000
+    error = (scored.estimated_temp - scored.truth).abs().mean()
+    assert error < 0.7 * (scored.baseline - scored.truth).abs().mean()
