@@ -58,17 +58,16 @@ def find_breaks(
     links = checkpointed(nearest_locations(comparable).select(*PAIR_KEY))
 
     breaks = daily.sparkSession.createDataFrame([], _BREAKS).limit(0)
-    open_series, open_links = observed, links
+    differences = _differences(_adjusted(observed, breaks), links)
     for number in itertools.count(1):
-        differences = _differences(_adjusted(open_series, breaks), open_links)
         found, count = checkpointed_with_count(_agreed_steps(differences, min_t, min_shift))
         log.info("pass %d found %d breaks", number, count)
         if not count:
             break
-        breaks = checkpointed(breaks.unionByName(found))
+        breaks = breaks.unionByName(found)
         unsettled = _beside_a_break(links, hinted_by_size(found, count))
-        open_series, open_links = _narrowed(observed, links, unsettled)
-    return _refitted(breaks, *_narrowed(observed, links, breaks))
+        differences = _differences_at(unsettled, observed, breaks, links)
+    return _refitted(breaks, _differences_at(breaks, observed, breaks, links))
 
 
 def homogenize(daily: DataFrame, breaks: DataFrame) -> DataFrame:
@@ -119,6 +118,16 @@ def _differences(series: DataFrame, links: DataFrame) -> DataFrame:
     return without_seasons(months, PAIR_KEY, "difference")
 
 
+def _differences_at(
+    chosen: DataFrame, observed: DataFrame, breaks: DataFrame, links: DataFrame
+) -> DataFrame:
+    """The ``_differences`` of a few locations. Only the series that they need leave the scan."""
+    links = checkpointed(links.join(chosen.select("location_id"), "location_id", "left_semi"))
+    needed = links.select(F.explode(F.array(*PAIR_KEY)).alias("location_id")).distinct()
+    series = observed.join(lookup_side(needed), "location_id", "left_semi")
+    return _differences(checkpointed(_adjusted(series, breaks)), links)
+
+
 def _agreed_steps(differences: DataFrame, min_t: float, min_shift: float) -> DataFrame:
     """Per segment the step, if any, that at least two and most of the neighbours show.
 
@@ -167,28 +176,14 @@ def _beside_a_break(links: DataFrame, breaks: DataFrame) -> DataFrame:
     return ends.join(breaks.select(F.col("location_id").alias("end")), "end", "left_semi")
 
 
-def _narrowed(
-    observed: DataFrame, links: DataFrame, chosen: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Just the series and links needed to compare the chosen locations with their neighbours."""
-
-    def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
-        return checkpointed(rows.join(lookup_side(ids.distinct()), "location_id", "left_semi"))
-
-    their_links = only(links, chosen.select("location_id"))
-    ends = their_links.select(F.explode(F.array(*PAIR_KEY)).alias("location_id"))
-    return only(observed, ends), their_links
-
-
-def _refitted(breaks: DataFrame, observed: DataFrame, links: DataFrame) -> DataFrame:
+def _refitted(breaks: DataFrame, differences: DataFrame) -> DataFrame:
     """Measure each break again between just its two adjacent segments.
 
     A step found early was measured across breaks that were not known yet.
     """
     next_segment = Window.partitionBy(*PAIR_KEY).orderBy("segment").rangeBetween(-1, -1)
     leftovers = (
-        _differences(_adjusted(observed, breaks), links)
-        .groupBy(*PAIR_KEY, "segment")
+        differences.groupBy(*PAIR_KEY, "segment")
         .agg(F.avg("anomaly").alias("level"))
         .withColumn("step", F.max("level").over(next_segment) - F.col("level"))
         .groupBy(*_SEGMENT_KEY)

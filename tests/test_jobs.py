@@ -14,7 +14,6 @@ from tests.builders import (
     batches_of,
     body,
     daily_of,
-    date,
     dates,
     day,
     locations_of,
