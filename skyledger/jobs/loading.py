@@ -99,8 +99,9 @@ def set_up(
 
 def upsert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches of day rows into the stored table; returns the rejected batches."""
-    _, rejected = together(
-        lambda: warehouse.daily.upsert(upsert.accepted_rows(batches)),
-        lambda: warehouse.write_report("rejected_batches", upsert.rejected_batches(batches)),
+    accepted, rejected = upsert.split_batches(batches)
+    together(
+        lambda: warehouse.daily.upsert(accepted),
+        lambda: warehouse.write_report("rejected_batches", rejected),
     )
     return rejected

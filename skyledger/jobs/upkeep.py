@@ -8,7 +8,6 @@ from skyledger.jobs.concurrency import together
 from skyledger.operators import locations as location_ops
 from skyledger.operators import quality, restatements
 from skyledger.operators.responses import verdicts
-from skyledger.operators.upsert import accepted_rows
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import checkpointed
 from skyledger.sources.warehouse import Warehouse
@@ -74,8 +73,7 @@ def update_monthly_summary(
     """
     table = monthly_summary_table(warehouse)
     table.recover()
-    rows = accepted_rows(batches)
-    changes = checkpointed(restatements.restated_months(table.read(), daily, rows, locations))
+    changes = checkpointed(restatements.restated_months(table.read(), daily, batches, locations))
     table.merge(changes)
     marks = changes.select(*schemas.MONTH_KEY, "change")
     marked = table.read().join(marks, list(schemas.MONTH_KEY), "left")
@@ -89,7 +87,6 @@ def update_moving_stats(
 
     Returns the rows that were merged in.
     """
-    rows = accepted_rows(batches)
-    changes = checkpointed(restatements.restated_moving_stats(daily, rows, locations))
+    changes = checkpointed(restatements.restated_moving_stats(daily, batches, locations))
     moving_stats_table(warehouse).merge(changes)
     return changes

@@ -1,7 +1,6 @@
 """The rows of the three views that an upsert changes.
 
-``daily`` is the table before the upsert. ``rows`` are the day rows of accepted batches (see
-``upsert.accepted_rows``).
+``daily`` is the table before the upsert. ``batches`` are what it receives (see ``upsert``).
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,14 @@ from skyledger.functions.numbers import differs, rounded
 from skyledger.functions.windows import ALL_ROWS, ROWS_SO_FAR, by_date, same_calendar_day
 from skyledger.operators import views
 from skyledger.operators.skew import lookup_side
-from skyledger.operators.upsert import before_and_after, newest_readings, upserted
+from skyledger.operators.upsert import before_and_after, upserted, winners_of
 from skyledger.schemas import DAY_KEY, MONTH_KEY
 
 
-def restated_anomalies(daily: DataFrame, rows: DataFrame, locations: DataFrame) -> DataFrame:
+def restated_anomalies(daily: DataFrame, batches: DataFrame, locations: DataFrame) -> DataFrame:
     """Stored days whose rounded anomaly changes, through their reading or their baseline."""
     old, new, peers = F.col("old_temp_mean"), F.col("temp_mean"), same_calendar_day()
-    anomalies = before_and_after(daily, newest_readings(rows), ["temp_mean"]).select(
+    anomalies = before_and_after(daily, winners_of(batches), ["temp_mean"]).select(
         *DAY_KEY,
         "stored",
         rounded(old - F.avg(old).over(peers)).alias("old_anomaly"),
@@ -29,7 +28,7 @@ def restated_anomalies(daily: DataFrame, rows: DataFrame, locations: DataFrame)
     return views.with_location(restated.drop("stored"), locations)
 
 
-def restated_moving_stats(daily: DataFrame, rows: DataFrame, locations: DataFrame) -> DataFrame:
+def restated_moving_stats(daily: DataFrame, batches: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows of ``views.moving_stats`` whose longest frame holds a new or changed day.
 
     Frames are the costly part, so they are not computed for days before the first change.
@@ -42,7 +41,7 @@ def restated_moving_stats(daily: DataFrame, rows: DataFrame, locations: DataFram
     place, in_order = F.col("place"), by_date()
     changed_at = F.when(changed, place)
     needed = (
-        before_and_after(daily, newest_readings(rows), ["temp_mean", "precipitation"])
+        before_and_after(daily, winners_of(batches), ["temp_mean", "precipitation"])
         .withColumn("place", F.row_number().over(in_order))
         .select(
             "*",
@@ -58,13 +57,13 @@ def restated_moving_stats(daily: DataFrame, rows: DataFrame, locations: DataFram
 
 
 def restated_months(
-    summary: DataFrame, daily: DataFrame, rows: DataFrame, locations: DataFrame
+    summary: DataFrame, daily: DataFrame, batches: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """The rows to merge into a monthly summary, marked as 'insert' or 'update' in ``change``.
 
     Only months that receive a day are summarized again.
     """
-    touched = upserted(in_months(daily, touched_months(rows)), newest_readings(rows))
+    touched = upserted(in_months(daily, touched_months(batches)), winners_of(batches))
     figures = F.struct(*views.MONTHLY_FIGURES)
     return (
         views.monthly_summary(touched, locations, ordered=False)

@@ -1,7 +1,7 @@
 """The versions that an upsert overwrites, rebuilt from the batches that it received.
 
-``rows`` means the day rows of accepted batches (see ``upsert.accepted_rows``). They give one
-reading per fetch and date: repeats count once, and of a date listed twice the later position.
+Rejected batches (see ``upsert``) are left out. The others give one reading per fetch and date:
+repeated rows count once, and of a date listed twice only the later position counts.
 """
 
 import datetime as dt
@@ -15,6 +15,7 @@ from skyledger.functions.numbers import differs
 from skyledger.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR
 from skyledger.operators.keys import latest
 from skyledger.operators.skew import hot_keys, lookup_side, with_ordered_slices
+from skyledger.operators.upsert import accepted_rows
 from skyledger.schemas import DAY_KEY, MEASURES, READING_ORDER
 from skyledger.sources.scratch import checkpointed
 
@@ -24,14 +25,14 @@ _READING_KEY = (*DAY_KEY, "batch_seq")
 _SLICE_KEY = (*DAY_KEY, "slice")
 
 
-def reading_history(rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def reading_history(batches: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Every successive value of each day: when it held and how often it was seen.
 
     Ordinary days take one shuffle. A day that is polled without pause has too many rows for
     one task: it is cut into consecutive slices that are versioned apart and stitched together.
     """
-    rows = rows.select(*DAY_KEY, *READING_ORDER, "fetched_at", _measures())
-    hot_days = _hot_days(rows, rows_per_slice)
+    rows = accepted_rows(batches).select(*DAY_KEY, *READING_ORDER, "fetched_at", _measures())
+    hot_days = _hot_days(batches, rows_per_slice)
     if hot_days is None:
         return _as_history(_versions(rows, DAY_KEY))
 
@@ -43,14 +44,15 @@ def reading_history(rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Da
     return _as_history(_versions(ordinary, DAY_KEY)).unionByName(_as_history(stitched))
 
 
-def known_at(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
+def known_at(batches: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The readings as they were known at a moment, and whether they were revised since."""
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
     reading = F.struct(*READING_ORDER, _measures())
     in_time = F.col("fetched_at") <= as_of
     return (
-        rows.groupBy(*DAY_KEY)
+        accepted_rows(batches)
+        .groupBy(*DAY_KEY)
         .agg(F.max(F.when(in_time, reading)).alias("known"), F.max(reading).alias("final"))
         .where(F.isnotnull("known"))
         .select(
@@ -62,7 +64,7 @@ def known_at(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def revision_by_lag(rows: DataFrame) -> DataFrame:
+def revision_by_lag(batches: DataFrame) -> DataFrame:
     """How often ``temp_mean`` is missing or later revised, by the reading's age in days.
 
     Readings of one day with the same age and value are tallied before they meet in a
@@ -70,7 +72,8 @@ def revision_by_lag(rows: DataFrame) -> DataFrame:
     """
     lag = F.datediff(local_date(F.max_by("fetched_at", "row_pos")), "date")
     tallies = (
-        rows.groupBy(*_READING_KEY)
+        accepted_rows(batches)
+        .groupBy(*_READING_KEY)
         .agg(F.max_by("temp_mean", "row_pos").alias("temp_mean"), lag.alias("lag_days"))
         .groupBy(*DAY_KEY, "temp_mean", "lag_days")
         .agg(F.count("*").alias("seen"), F.max("batch_seq").alias("last_seq"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import differs, how_many
 from skyledger.operators.keys import latest
-from skyledger.operators.skew import lookup_side
+from skyledger.operators.skew import hinted_by_size
 from skyledger.schemas import DAY_KEY, FETCH_KEY, MEASURES, READING_ORDER
+from skyledger.sources.scratch import checkpointed_with_count
 
 
 def rejected_batches(batches: DataFrame) -> DataFrame:
@@ -22,9 +23,15 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
     return undated.groupBy(*FETCH_KEY).agg(F.min("row_pos").alias("first_undated_pos"))
 
 
+def split_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all accepted batches, and the ``rejected_batches``, which are found once."""
+    rejected, count = checkpointed_with_count(rejected_batches(batches))
+    return batches.join(hinted_by_size(rejected, count), list(FETCH_KEY), "left_anti"), rejected
+
+
 def accepted_rows(batches: DataFrame) -> DataFrame:
     """The rows of all batches that are not rejected."""
-    return batches.join(lookup_side(rejected_batches(batches)), list(FETCH_KEY), "left_anti")
+    return split_batches(batches)[0]
 
 
 def newest_readings(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published anomalies that the upsert changes, also in other years whose baseline moved."""
     tables = Tables(spark, data_dir)
-    rows = upsert.accepted_rows(tables.batches)
-    return restatements.restated_anomalies(tables.daily, rows, tables.locations)
+    return restatements.restated_anomalies(tables.daily, tables.batches, tables.locations)
 
 
 def monthly_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def moving_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of every successive value of each day, and when it held."""
-    history = revisions.reading_history(upsert.accepted_rows(Tables(spark, data_dir).batches))
+    history = revisions.reading_history(Tables(spark, data_dir).batches)
     return Warehouse.scratch(spark).write_report("reading_history", history)
 
 
@@ -56,9 +55,9 @@ def weather_as_of(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORTED_AT
 ) -> DataFrame:
     """The readings as they were known at a past moment, to reproduce an earlier report."""
-    return revisions.known_at(upsert.accepted_rows(Tables(spark, data_dir).batches), as_of)
+    return revisions.known_at(Tables(spark, data_dir).batches, as_of)
 
 
 def revision_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting delay and revisions by age of the reading, to judge the lookback's length."""
-    return revisions.revision_by_lag(upsert.accepted_rows(Tables(spark, data_dir).batches))
+    return revisions.revision_by_lag(Tables(spark, data_dir).batches)
