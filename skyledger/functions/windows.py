@@ -17,7 +17,10 @@ def by_date() -> WindowSpec:
 
 
 def by_day_number() -> WindowSpec:
-    """Like ``by_date``, for range frames that are measured in days."""
+    """Like ``by_date``, for range frames that are measured in days.
+
+    Repartition by location first, or the day number crosses the shuffle as a further column.
+    """
     return Window.partitionBy("location_id").orderBy(F.unix_date("date"))
 
 
@@ -38,6 +41,6 @@ def last_days(count: int) -> WindowSpec:
 
 def on_previous_day(value: Column | str) -> Column:
     """The location's value on the previous calendar day, null if that day has no row."""
-    days = by_day_number()
+    days = by_date()
     adjacent = F.datediff("date", F.lag("date").over(days)) == 1
     return F.when(adjacent, F.lag(value).over(days))

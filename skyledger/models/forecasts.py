@@ -95,17 +95,20 @@ def wet_day_errors(forecast: DataFrame) -> DataFrame:
 
 def _after_known_days(daily: DataFrame, curves: DataFrame) -> DataFrame:
     """The days that follow a known temperature, with what was known by then."""
-    recent = by_day_number().rangeBetween(-_RECENT_DAYS, -1)
+    days = by_day_number()
+    recent = days.rangeBetween(-_RECENT_DAYS, -1)
     return (
         daily.withColumn("midpoint", (F.col("temp_max") + F.col("temp_min")) / 2)
+        .repartition("location_id")
         .select(
             *DAY_KEY,
             "temp_mean",
-            on_previous_day("temp_mean").alias("previous_temp"),
-            on_previous_day("midpoint").alias("previous_midpoint"),
+            F.lag("date").over(days).alias("previous_date"),
+            F.lag("temp_mean").over(days).alias("previous_temp"),
+            F.lag("midpoint").over(days).alias("previous_midpoint"),
             F.avg("temp_mean").over(recent).alias("recent_temp"),
         )
-        .where(F.isnotnull("previous_temp"))
+        .where((F.datediff("date", "previous_date") == 1) & F.isnotnull("previous_temp"))
         .join(curves, "location_id", "left")
     )
 

@@ -30,7 +30,7 @@ _YEAR_IN_STAMPS = 10_000
 def calendar_moving_stats(daily: DataFrame) -> DataFrame:
     """Trailing statistics over true 7-day and 30-day periods, with the values behind them."""
     week, month = last_days(7), last_days(30)
-    return daily.select(
+    return daily.repartition("location_id").select(
         *DAY_KEY,
         F.avg("temp_mean").over(week).alias("temp_mean_7d_avg"),
         F.avg("temp_mean").over(month).alias("temp_mean_30d_avg"),
@@ -104,7 +104,8 @@ def annual_climate_indices(daily: DataFrame) -> DataFrame:
     complete = F.count("precipitation").over(five_days) == 5
     excess = F.col("temp_mean") - DEGREE_DAY_BASE
     return (
-        daily.withColumn("five_day_sum", F.when(complete, F.sum("precipitation").over(five_days)))
+        daily.repartition("location_id")
+        .withColumn("five_day_sum", F.when(complete, F.sum("precipitation").over(five_days)))
         .groupBy("location_id", F.year("date").alias("year"))
         .agg(
             F.count("*").alias("days"),
