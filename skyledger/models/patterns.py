@@ -47,14 +47,19 @@ def anomaly_patterns(daily: DataFrame, patterns: int = 3) -> DataFrame:
 
 
 def _loading(months: np.ndarray, vector: np.ndarray) -> Column:
-    """A series times the vector, which has one weight for each of the sorted months."""
+    """A series times the vector, which has one weight for each of the sorted months.
+
+    Months in which every anomaly is zero are not among them, and weigh nothing.
+    """
     first = int(months[0])
     dense = np.zeros(months[-1] - first + 1)
     dense[months - first] = vector
     weights = F.lit(dense)
-    return array_sum(
-        F.zip_with("months", "values", lambda month, value: value * F.get(weights, month - first))
-    )
+
+    def weighted(month: Column, value: Column) -> Column:
+        return value * F.zeroifnull(F.get(weights, month - first))
+
+    return array_sum(F.zip_with("months", "values", weighted))
 
 
 def _leading(gram: np.ndarray, count: int) -> list[tuple[float, np.ndarray]]:

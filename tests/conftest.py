@@ -5,6 +5,7 @@ import pytest
 
 from skyledger.session import build_session
 from skyledger.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -40,6 +41,17 @@ def data_dir(test_data) -> str:
     return str(test_data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """Each of the ordinary and the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

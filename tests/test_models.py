@@ -1,5 +1,6 @@
 """Models against dense linear algebra on one machine, and against held-out days."""
 
+import datetime as dt
 import itertools
 
 import numpy as np
@@ -11,7 +12,7 @@ from skyledger.jobs.scoring import store_and_score
 from skyledger.models import country_index, forecasts, imputation, patterns, seasons, zones
 from skyledger.models.regression import least_squares
 from skyledger.sources.tables import Tables
-from tests.builders import daily_of, dates, day, locations_of, place, tuples
+from tests.builders import daily_of, date, dates, day, locations_of, place, tuples
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +20,11 @@ def daily(spark, data_dir):
     return Tables(spark, data_dir).daily
 
 
+@pytest.fixture
+def any_daily(spark, any_dir):
+    return Tables(spark, any_dir).daily
+
+
 def calendar_frame(daily) -> pd.DataFrame:
     days = daily.toArrow().to_pandas(date_as_object=False)
     return days.assign(year=days.date.dt.year, month=days.date.dt.month, day=days.date.dt.day)
@@ -30,10 +36,10 @@ def test_constant_and_redundant_features_get_no_weight(spark):
     assert fitted.first()[1:] == pytest.approx((-1, 0, 2, 0, 0), abs=1e-6)
 
 
-def test_seasonal_curves_equal_least_squares_per_location(spark, daily):
+def test_seasonal_curves_equal_least_squares_per_location(spark, any_daily):
     constant = [day(on, 25.3, -1) for on in dates("2020-01-01", 2000)]
     no_winter = [day(on, 9, -2) for on in dates("2020-01-01", 2000) if on.month != 1]
-    daily = daily.union(daily_of(spark, *constant, *no_winter))
+    daily = any_daily.union(daily_of(spark, *constant, *no_winter))
     expected = []
     for id_, days in calendar_frame(daily).dropna(subset="temp_mean").groupby("location_id"):
         if len(days) >= 365 and days.month.nunique() == 12:
@@ -44,8 +50,8 @@ def test_seasonal_curves_equal_least_squares_per_location(spark, daily):
     np.testing.assert_allclose(tuples(seasons.seasonal_curve(daily)), expected, atol=1e-7)
 
 
-def test_patterns_equal_the_singular_value_decomposition(daily):
-    days = calendar_frame(daily).dropna(subset="temp_mean")
+def test_patterns_equal_the_singular_value_decomposition(any_daily):
+    days = calendar_frame(any_daily).dropna(subset="temp_mean")
     baseline = days.groupby(["location_id", "month", "day"]).temp_mean.transform("mean")
     matrix = days.assign(anomaly=days.temp_mean - baseline).pivot_table(
         "anomaly", "location_id", ["year", "month"], fill_value=0
@@ -56,7 +62,7 @@ def test_patterns_equal_the_singular_value_decomposition(daily):
         for id_, row in zip(matrix.index, matrix.to_numpy())
         for n, v in enumerate(vectors[:3])
     ]
-    np.testing.assert_allclose(tuples(patterns.anomaly_patterns(daily)), expected, atol=1e-7)
+    np.testing.assert_allclose(tuples(patterns.anomaly_patterns(any_daily)), expected, atol=1e-7)
 
 
 def test_patterns_without_substance_are_left_out(spark):
@@ -65,12 +71,12 @@ def test_patterns_without_substance_are_left_out(spark):
     assert patterns.anomaly_patterns(daily_of(spark, *one_location[:300])).isEmpty()
 
 
-def test_country_index_equals_constrained_least_squares(spark, daily, data_dir):
+def test_country_index_equals_constrained_least_squares(spark, any_daily, any_dir):
     # Two pairs of locations that share no month, so the country falls into two parts.
     spans = {-1: "2020-01-01", -2: "2020-03-01", -3: "2023-01-01", -4: "2023-02-01"}
     added = [day(on, on.month * id_, id_) for id_ in spans for on in dates(spans[id_], 90)]
-    daily = daily.union(daily_of(spark, *added))
-    locations = Tables(spark, data_dir).locations.union(locations_of(spark, *map(place, spans)))
+    daily = any_daily.union(daily_of(spark, *added))
+    locations = Tables(spark, any_dir).locations.union(locations_of(spark, *map(place, spans)))
 
     days = calendar_frame(daily).merge(locations.toPandas(), left_on="location_id", right_on="id")
     means = days.groupby(["country", "year", "month", "id"]).temp_mean.agg(["mean", "count"])
@@ -104,11 +110,11 @@ def monthly_profiles(spark, temps_by_location):
 
 
 @pytest.mark.parametrize("summary_rows", [3, 4096])
-def test_zones_are_a_fixed_point_whatever_the_summary_missed(daily, summary_rows):
-    profiles = standardized_profiles(daily)
-    zoned = zones.climate_zones(daily, summary_rows=summary_rows).orderBy("location_id").toPandas()
+def test_zones_are_a_fixed_point_whatever_the_summary_missed(any_daily, summary_rows):
+    profiles = standardized_profiles(any_daily)
+    zoned = zones.climate_zones(any_daily, summary_rows=summary_rows).sort("location_id").toPandas()
     assert zoned.location_id.tolist() == profiles.index.tolist()
-    assert sorted(set(zoned.zone)) == list(range(6))
+    assert sorted(set(zoned.zone)) == list(range(min(6, len(profiles))))
     assert zoned.zone_size.tolist() == zoned.groupby("zone").zone.transform("size").tolist()
 
     means = profiles.groupby(zoned.zone.to_numpy()).mean().to_numpy()
@@ -172,6 +178,25 @@ def test_predictions_ignore_the_answer_and_the_future(daily, name):
     assert honest and honest == tempted
 
 
+@pytest.mark.parametrize("name", PREDICTORS)
+def test_every_due_day_of_awkward_series_gets_a_finite_prediction(spark, awkward_dir, name):
+    predict, _, column, _ = PREDICTORS[name]
+    daily, cut_off = Tables(spark, awkward_dir).daily, date("2024-01-01")
+    stored = {(row.location_id, row.date): row for row in daily.collect()}
+
+    def is_due(row) -> bool:
+        if name == "imputation":
+            has_range = row.temp_max is not None and row.temp_min is not None
+            return has_range and (row.temp_mean is None or row.date >= cut_off)
+        before = stored.get((row.location_id, row.date - dt.timedelta(1)))
+        measure = "temp_mean" if name == "temp" else "precipitation"
+        return row.date >= cut_off and before is not None and before[measure] is not None
+
+    predicted = tuples(predict(daily, cut_off), "location_id", "date", column)
+    assert [row[:2] for row in predicted] == sorted(key for key in stored if is_due(stored[key]))
+    assert predicted and np.isfinite([row[2] for row in predicted]).all()
+
+
 @pytest.mark.parametrize("name", ["temp", "wet_day"])
 def test_forecasts_need_only_the_previous_day(spark, name):
     predict, _, column, _ = PREDICTORS[name]

@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.plans import ingest_sql
 from skyledger.plans.catalog import ready_made_queries
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_empty_tables
 from tests.comparison import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -32,11 +32,11 @@ def compare(spark, name: str, folder: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
+def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
     """The selected comparisons, run side by side because each mostly waits for small jobs."""
     folders = {
         "ordinary": data_dir,
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "awkward": awkward_dir,
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }
     selected = (item for item in request.session.items if item.module is request.module)

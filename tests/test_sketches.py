@@ -10,8 +10,8 @@ from skyledger.sources.tables import Tables
 from tests.builders import locations_of, place, tuples
 
 
-def test_quantiles_are_values_near_the_right_rank(shuffling_spark, data_dir):
-    tables = Tables(shuffling_spark, data_dir)
+def test_quantiles_are_values_near_the_right_rank(shuffling_spark, any_dir):
+    tables = Tables(shuffling_spark, any_dir)
     days = with_location(tables.daily, tables.locations, "country").selectExpr(
         "coalesce(country, 'none') AS country", "month(date) AS month", *MEASURES
     )
@@ -22,7 +22,7 @@ def test_quantiles_are_values_near_the_right_rank(shuffling_spark, data_dir):
     estimates = sketches.measure_quantiles(tables.daily, tables.locations).collect()
     assert len(estimates) == len(exact)
     for row in estimates:
-        ordered = exact[row.country or "none", row.month, row.measure]
+        ordered = exact["none" if row.country is None else row.country, row.month, row.measure]
         assert row.n == len(ordered)
         for name, fraction in sketches.QUANTILES.items():
             positions = np.flatnonzero(ordered == row[name]) + 1
@@ -42,8 +42,8 @@ def test_quantiles_hold_for_a_group_far_larger_than_the_sketch(shuffling_spark):
         assert abs(row[name] - fraction * total) <= 0.002 * total
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    batches = Tables(spark, data_dir).batches
+def test_distinct_counts_are_within_five_percent(spark, any_dir):
+    batches = Tables(spark, any_dir).batches
     rows = batches.toArrow().to_pandas().dropna(subset="date")
     fetched_at, exact = pd.to_datetime(rows.fetched_at, utc=True), {}
     for level, pattern in (("day", "%Y-%m-%d"), ("month", "%Y-%m"), ("all", "all")):
@@ -59,6 +59,18 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             assert abs(estimate - true) <= max(2, 0.05 * true)
 
 
+def test_hot_locations_agree_with_exact_counts(spark, any_dir):
+    batches = Tables(spark, any_dir).batches
+    exact = dict(tuples(batches.groupBy("location_id").count()))
+    total = sum(exact.values())
+
+    found = {id_: estimate for id_, estimate, _ in sketches.hot_locations(batches).collect()}
+    assert {id_ for id_ in exact if exact[id_] >= 0.01 * total} <= found.keys()
+    for id_, estimate in found.items():
+        assert exact[id_] >= 0.009 * total
+        assert abs(estimate - exact[id_]) <= 0.001 * total
+
+
 def test_hot_locations_are_found_among_more_locations_than_the_sketch_tracks(shuffling_spark):
     total = 1_000_000
     location = """CASE
