@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.keys import latest
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import cached
-from skyledger.sources.staging import finish_stopped_swaps, staged
+from skyledger.sources.staging import finish_stopped_swaps, staged, unfinished_swaps
 
 # Each partition is dealt to this many tasks, so that a few partitions keep many cores busy.
 _WRITERS_PER_PARTITION = 8
@@ -53,7 +53,11 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def read(self) -> DataFrame:
-        """All rows. A table that is absent is created empty."""
+        """All rows. An absent table is created empty; a half-written one is refused."""
+        if unfinished_swaps(self.folder):
+            raise RuntimeError(
+                f"{self.name} is in the middle of a write; if its job has stopped, run that again"
+            )
         self.folder.create()
         return self._scan(self.folder.path)
 

@@ -36,13 +36,17 @@ def staged(target: Folder) -> Iterator[Folder]:
     _swap_in(stage, target)
 
 
+def unfinished_swaps(target: Folder) -> list[Folder]:
+    """The stages that are complete but not yet fully in place. Incomplete ones never count."""
+    stages = _stages(target)
+    return [stages / name for name in stages.names() if (stages / name / _WRITTEN).exists()]
+
+
 def finish_stopped_swaps(target: Folder) -> None:
-    """Install every complete stage that a stopped writer left. Incomplete ones never count."""
-    for name in _stages(target).names():
-        stage = _stages(target) / name
-        if (stage / _WRITTEN).exists():
-            log.warning("finishing the stopped write %s", stage.path)
-            _swap_in(stage, target)
+    """Put in place what a stopped writer left. Only a table's one writer may call this."""
+    for stage in unfinished_swaps(target):
+        log.warning("finishing the stopped write %s", stage.path)
+        _swap_in(stage, target)
 
 
 def _swap_in(stage: Folder, target: Folder) -> None:

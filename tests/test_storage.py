@@ -81,6 +81,11 @@ def test_a_write_that_stops_at_any_step_is_repaired(spark, warehouse, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_step(patch, steps)
         warehouse.daily.upsert(batches_of(spark, *BATCH))
+    if steps:
+        with pytest.raises(RuntimeError, match="middle of a write"):
+            warehouse.daily.read()
+    else:
+        assert warehouse.daily.read().count() == len(STORED)
 
     warehouse.daily.upsert(batches_of(spark, *BATCH, reading("2023-12-30", 99, 2)))
     # The stage left by the stopped writer must not come back over the later write.
