@@ -42,6 +42,10 @@ class Folder:
         """Leave an empty marker file, creating the folder if needed."""
         self._files.create((self / name)._path).close()
 
+    def expire_with_application(self) -> None:
+        """Have a scratch folder that this application made removed when it ends."""
+        self._files.deleteOnExit(self._path)
+
     def move_to(self, target: "Folder") -> None:
         """Give the folder a new path.
 

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +50,31 @@ def checkpointed_with_count(rows: DataFrame, where: Column | None = None) -> tup
     return kept, observation.get["matches"]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as a Parquet table that lasts until the application ends.
+
+    Meant for wide rows: the table is compressed, readers skip the columns that they do not need,
+    and the shuffle files behind it are freed as soon as it is written.
+    """
+    spark = rows.sparkSession
+    table = Folder(spark, fresh_path(spark))
+    previous = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(table.path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, previous)
+    table.expire_with_application()
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def stored_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store the rows and count them in the same pass."""
+    observation = Observation()
+    kept = stored(rows.observe(observation, F.count("*").alias("rows")))
+    return kept, observation.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block. Lost parts are recomputed."""
