@@ -25,6 +25,8 @@ class CellIndex:
 
     Every vector is indexed: it is at home in its nearest cell and visits the next ``probes - 1``.
     Only the centroids come from a sample, of about ``sample_rows`` vectors for each split.
+    Centroids with a cosine of ``merge_cosine`` or more become one, since a crowd of near copies
+    that was spread over more cells than a vector probes would lose most of its links.
     """
 
     cell_rows: int = 1024
@@ -32,6 +34,7 @@ class CellIndex:
     branching: int = 256
     sample_rows: int = 16_384
     iterations: int = 10
+    merge_cosine: float = 0.95
 
 
 def unit_rows(embeddings: pa.ChunkedArray) -> np.ndarray:
@@ -42,9 +45,9 @@ def unit_rows(embeddings: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def spherical_kmeans(points: np.ndarray, clusters: int, iterations: int) -> np.ndarray:
-    """Unit centroids that start at the first points. One that attracts no point stays put."""
-    centroids = points[:clusters].copy()
+def spherical_kmeans(points: np.ndarray, start: np.ndarray, iterations: int) -> np.ndarray:
+    """Unit centroids, refined from a start. One that attracts no point stays put."""
+    centroids = start.copy()
     for _ in range(iterations):
         nearest = (points @ centroids.T).argmax(axis=1)
         sums = np.stack([np.bincount(nearest, axis, len(centroids)) for axis in points.T], axis=1)
@@ -53,11 +56,19 @@ def spherical_kmeans(points: np.ndarray, clusters: int, iterations: int) -> np.n
     return centroids
 
 
+def thinned(centroids: np.ndarray, merge_cosine: float) -> np.ndarray:
+    """The centroids without those that are so close to an earlier one that stays."""
+    close, stays = centroids @ centroids.T >= merge_cosine, np.ones(len(centroids), bool)
+    for row in range(len(centroids)):
+        stays[row] = not (close[row, :row] & stays[:row]).any()
+    return centroids[stays]
+
+
 def assign_cells(vectors: DataFrame, count: int, index: CellIndex) -> DataFrame:
     """A row for each of ``count`` vectors (``node, embedding``) and each cell that it probes.
 
-    Adds ``cell`` and the list ``probed`` of all the vector's cells, its home first. Vectors of
-    different dimensions never share a cell.
+    Adds ``cell``, the ``cosine`` with its centroid and the list ``probed`` of all the vector's
+    cells, its home first. Vectors of different dimensions never share a cell.
     """
     root = F.size("embedding").cast("long")
     places = vectors.select("node", root.alias("cell"), F.array(root).alias("probed"))
@@ -68,7 +79,7 @@ def assign_cells(vectors: DataFrame, count: int, index: CellIndex) -> DataFrame:
         whole = Window.unboundedPreceding, Window.unboundedFollowing
         by_rank = Window.partitionBy("node").orderBy("rank").rowsBetween(*whole)
         probed = F.collect_list("cell").over(by_rank).alias("probed")
-        places = stored(best.select("node", "cell", probed))
+        places = stored(best.select("node", "cell", "cosine", probed))
     return vectors.join(places, "node")
 
 
@@ -77,8 +88,10 @@ def _nearest_children(rows: DataFrame, levels_left: int, index: CellIndex) -> Da
 
     def fit(sample: pa.Table) -> pa.Table:
         points = unit_rows(sample.sort_by("lot")["embedding"])
-        clusters = math.ceil((sample["residents"][0].as_py() / index.cell_rows) ** (1 / levels_left))
-        centroids = spherical_kmeans(points, clusters, index.iterations)
+        leaves = sample["residents"][0].as_py() / index.cell_rows
+        clusters = min(math.ceil(leaves ** (1 / levels_left)), index.branching)
+        centroids = spherical_kmeans(points, points[:clusters], index.iterations)
+        centroids = spherical_kmeans(points, thinned(centroids, index.merge_cosine), 1)
         return pa.table({"cell": sample["cell"][:1], "centroids": [centroids.tobytes()]})
 
     def assign(members: pa.Table, model: pa.Table) -> pa.Table:

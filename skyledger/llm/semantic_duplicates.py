@@ -1,17 +1,23 @@
 """Near duplicates among embeddings: k-means cells, blocked cosine products, one keeper a group."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import bounds_of
 from skyledger.llm.cells import CellIndex, assign_cells, unit_rows
 from skyledger.llm.components import connected_components, local_roots, with_component
 from skyledger.llm.corpus import lookup
 from skyledger.llm.tiles import tile_sides, tiled
 from skyledger.sources.scratch import stored, stored_with_count
 
+# Keeps rounding from deciding a link that only the triangle inequality vouches for.
+_MARGIN = 1e-9
+
 
 def semantic_duplicates(
     embeddings: DataFrame,
@@ -22,8 +28,9 @@ def semantic_duplicates(
     """Link vectors (``vec_id, embedding``) whose cosine, in doubles, reaches the threshold.
 
     Two vectors are compared if one probes the home cell of the other. Equal vectors are compared
-    once for all, and a crowded cell is cut into tiles of ``block_rows`` squared. A tile returns
-    counts and a spanning forest, never its pairs.
+    once for all, a tight crowd around a centroid is counted without comparing, and the rest of a
+    cell is cut into tiles of ``block_rows`` squared. A tile returns counts and a spanning forest,
+    never its pairs.
 
     Returns a row per vector: ``vec_id, n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable) and ``kept`` (that id is its own). Vectors that are null, empty or
@@ -39,19 +46,14 @@ def semantic_duplicates(
         .withColumn("node", F.monotonically_increasing_id())
     )
     placed = assign_cells(nodes.drop("first_id"), count, index)
-    is_visitor = F.col("cell") != F.col("probed")[0]
-    found = stored(
-        tiled(placed, "cell", is_visitor, F.lit(1), block_rows).applyInArrow(
-            lambda tile: _compare(tile, threshold), "node BIGINT, links BIGINT, root BIGINT"
-        )
-    )
+    found = stored(_links_in_cells(placed, threshold, block_rows))
     forest = found.where("node != root").select("node", "root").toDF("source", "target")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = nodes.join(lookup(degrees), "node", "left").withColumn("n_links", n_links)
     linked = with_component(linked.where("n_links > 0"), connected_components(forest))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    verdicts = linked.join(lookup(names), "component").select("embedding", "n_links", "component_id")
+    verdicts = linked.join(lookup(names), "component")
 
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(verdicts, "embedding", "left").select(
@@ -67,19 +69,35 @@ def _has_direction() -> Column:
     return is_finite & F.exists("embedding", lambda value: value != 0)
 
 
+def _links_in_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """``node, links, root``: partial counts of linked rows, and a node that each is connected to.
+
+    Residents within half the linking angle of their centroid form its core. They all link with
+    each other, and with nothing that lies more than one and a half such angles from the centroid.
+    """
+    angle, cosine = math.acos(threshold), F.col("cosine")
+    at_home = F.col("cell") == F.col("probed")[0]
+    in_core = at_home & (cosine > math.cos(angle / 2) + _MARGIN)
+    from_afar = ~at_home & (cosine < math.cos(min(1.5 * angle, math.pi)) - _MARGIN)
+    compared = tiled(placed, "cell", in_core | from_afar, F.lit(1), block_rows).applyInArrow(
+        lambda tile: _compare(tile, threshold), "node BIGINT, links BIGINT, root BIGINT"
+    )
+    core = placed.where(in_core)
+    totals = core.groupBy("cell").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    counted = core.join(lookup(totals), "cell").selectExpr("node", "rows - copies AS links", "root")
+    return compared.unionByName(counted)
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked node of a tile: the rows that it links to, and its tree's root."""
     left, right = tile_sides(tile)
     if not len(left) or not len(right):
         return pa.table({})
     linked = unit_rows(left["embedding"]) @ unit_rows(right["embedding"]).T >= threshold
-    if left is right:
-        members, shift, linked = left, 0, np.triu(linked, 1)
-    else:
-        members, shift = pa.concat_tables([left, right]), len(left)
-        linked &= ~_counted_elsewhere(left, right)
-    ours, theirs = np.nonzero(linked)
-    theirs = theirs + shift
+    ours, theirs = np.nonzero(np.triu(linked, 1) if left is right else linked)
+    members = left if left is right else pa.concat_tables([left, right])
+    theirs = theirs + len(members) - len(right)
+    counts_here = _meeting_cells(members["probed"], ours, theirs) == tile["cell"][0].as_py()
+    ours, theirs = ours[counts_here], theirs[counts_here]
 
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     links = np.zeros(len(nodes), np.int64)
@@ -89,13 +107,13 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
 
-def _counted_elsewhere(residents: pa.Table, others: pa.Table) -> np.ndarray:
-    """Two vectors that visit each other's homes meet twice, and count in the lower cell."""
-    cell = residents["cell"][0].as_py()
-    homes = pc.list_element(others["probed"], 0).combine_chunks().dictionary_encode()
-    probed = residents["probed"].combine_chunks()
-    places = pc.index_in(probed.flatten(), homes.dictionary).fill_null(-1).to_numpy()
-    matches = (places >= 0) & (probed.flatten().to_numpy() < cell)
-    visits = np.zeros((len(residents), len(homes.dictionary)), bool)
-    visits[pc.list_parent_indices(probed).to_numpy()[matches], places[matches]] = True
-    return visits.take(homes.indices.to_numpy(), axis=1)
+def _meeting_cells(probed: pa.ChunkedArray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The one cell in which each pair counts: the lower of the homes that the other one probes."""
+    bounds = bounds_of(pc.list_value_length(probed).to_numpy())
+    ranks = np.arange(np.diff(bounds).max())[:, None]
+    cells = pc.list_flatten(probed).to_numpy()[np.minimum(bounds[:-1] + ranks, bounds[1:] - 1)]
+    first, second, nowhere = cells[:, ours], cells[:, theirs], np.iinfo(np.int64).max
+    return np.minimum(
+        np.where((first[0] == second).any(axis=0), first[0], nowhere),
+        np.where((second[0] == first).any(axis=0), second[0], nowhere),
+    )

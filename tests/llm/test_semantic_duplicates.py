@@ -53,6 +53,15 @@ def test_the_default_index_recalls_links_just_above_the_threshold(spark, tmp_pat
     assert np.all(links <= expected) and links.sum() >= 0.97 * expected.sum()
 
 
+def test_a_crowd_of_a_third_of_the_rows_keeps_all_its_links(spark):
+    draw, others = np.random.default_rng(2), with_partners(1000, (0.1, 0.2))
+    noise = draw.normal(size=(1000, 64)) * draw.uniform(0.001, 0.035, (1000, 1))
+    vectors = np.vstack([others, others[0] + noise]).astype(np.float32)
+    rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    found = sorted(semantic_duplicates(rows, index=CellIndex(cell_rows=60)).collect())
+    assert [row.n_links for row in found] == links_by_brute_force(vectors).sum(axis=1).tolist()
+
+
 def test_a_tree_of_cells_keeps_its_recall(spark):
     vectors = with_partners(2000, (0.9501, 0.96))
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
