@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.corpus import text_or_empty
+from skyledger.llm.corpus import row_key, text_or_empty
 from skyledger.llm.pii_candidates import CUES, KINDS, iban_remainder, passes_luhn
 
 EXAMPLE = pa.schema(
@@ -26,8 +26,8 @@ EXAMPLE = pa.schema(
 # In a format, # is a digit, % a digit from 2, h a hexadecimal digit, o an octet and w a word.
 # These formats are personal data wherever they stand.
 _EVIDENT = {
-    "email": ("w [at] w [dot] com", "w.w(at)w.org", "w at w dot net", "w## @ w.de", "w{AT}w{DOT}fr"),
-    "ip": ("2hhh:hhh:hhhh:hh:hhhh:hhhh:hhh:hhhh", "2hhh:hhh::hhhh:hh", "o[.]o[.]o[.]o", "o.o.o[.]o"),
+    "email": ("w [at] w [dot] com", "w.w(at)w.org", "w at w dot net", "w# @ w.de", "w{AT}w{DOT}fr"),
+    "ip": ("2hhh:hhh:hhhh:hh:hhhh:hhhh:hhh:hhhh", "2hhh:hhh::hhh:h", "o[.]o[.]o[.]o", "o.o.o[.]o"),
     "card": ("4###.####.####.####", "5###/####/####/####", "37##.######.#####", "4" + "#" * 15),
     "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%## #######"),
     "ssn": ("%##-##-####",),
@@ -50,13 +50,14 @@ _CONTEXT_WORDS = 6
 
 
 def planted_examples(docs: DataFrame, examples: int = 8000, carriers: int = 200) -> DataFrame:
-    """About ``examples`` short texts with their true ``spans``, as ``fit_span_model`` takes them.
+    """So many short texts with their true ``spans``, as ``fit_span_model`` takes them.
 
-    The surrounding words come from the ``carriers`` texts with the smallest hashes, so the model
-    sees cue words as often by chance as it will in the corpus. An empty corpus gives bare values.
+    The surrounding words come from at most ``carriers`` texts, chosen by a hash, so the model sees
+    cue words as often by chance as it will in the corpus. An empty corpus gives bare values.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    chosen = texts.withColumn("lot", F.xxhash64("text")).orderBy("lot").limit(carriers).drop("lot")
+    drawn = docs.where(F.pmod(F.xxhash64(row_key()), max(docs.count(), 1)) < carriers)
+    chosen = drawn.select(F.make_valid_utf8(text_or_empty()).alias("text")).distinct()
+    chosen = chosen.orderBy(F.xxhash64("text")).limit(carriers)
     blank = docs.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("text"))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,8 @@ def _example(carrier: str, draw: random.Random) -> dict:
     words = [word for word in carrier[place : place + 200].split() if not re.search("[0-9@]", word)]
     before, after = words[: draw.randint(0, _CONTEXT_WORDS)], words[-_CONTEXT_WORDS:]
     if cue:
-        before.append(draw.choice([cue, cue.title()]) + draw.choice(["", ":", " is", " no.", " me on"]))
+        joint = draw.choice(["", ":", " is", " no.", " me on"])
+        before.append(draw.choice([cue, cue.title()]) + joint)
     lead = "".join(f"{word} " for word in before)
     spans = [(kind, len(lead), len(lead) + len(value))] if kind else []
     return {"text": lead + value + draw.choice([" ", ". ", ", "]) + " ".join(after), "spans": spans}
