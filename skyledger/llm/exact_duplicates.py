@@ -53,8 +53,8 @@ class DigestIndex:
     def save(self, path: str) -> None:
         """Write the index to a new folder."""
         self.shards.write.parquet(f"{path}/shards")
-        layout = self.shards.sparkSession.range(1).withColumn("shard_count", F.lit(self.shard_count))
-        layout.drop("id").write.parquet(f"{path}/layout")
+        layout = self.shards.sparkSession.range(self.shard_count, self.shard_count + 1)
+        layout.toDF("shard_count").write.parquet(f"{path}/layout")
 
     def insert(self, digests: DataFrame) -> Self:
         """Count one more live document for each row's ``digest``."""
@@ -83,7 +83,7 @@ class DigestIndex:
         asked = self._dealt(digests).groupBy("shard")
         return asked.cogroup(filters).applyInArrow(hits, "digest BIGINT")
 
-    def _changed(self, digests: DataFrame, change: Callable[[CuckooFilter, int, int], None]) -> Self:
+    def _changed(self, digests: DataFrame, change: Callable[..., None]) -> Self:
         def apply(key: tuple[pa.Scalar], changes: pa.Table, shard: pa.Table) -> pa.Table:
             states = shard.drop_columns("shard").to_pylist()
             live = CuckooFilter(**states[0]) if states else CuckooFilter()

@@ -84,8 +84,8 @@ _IDENTIFIERS = _tier(
 # Wording that is peculiar to the text of one licence.
 _WORDINGS = _tier(
     90,
-    ("mit", "hereby granted", r"hereby granted free of charge to any person obtaining a copy of this"),
-    ("bsl-1.0", "or organization", r"to any person or organization obtaining a copy of the software"),
+    ("mit", "free of charge", r"granted free of charge to any person obtaining a copy of this"),
+    ("bsl-1.0", "or organization", r"any person or organization obtaining a copy of the software"),
     ("ncsa", "to deal with", r"to deal with the software without restriction"),
     ("json", "good not evil", r"software shall be used for good not evil"),
     ("x11", "x consortium", r"name of the x consortium shall not be used in advertising"),
@@ -98,7 +98,7 @@ _WORDINGS = _tier(
     ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of"),
     ("zlib", "misrepresented", r"origin of this software must not be misrepresented"),
     ("apache-2.0", "foundation asf", r"licensed to the apache software foundation asf under one"),
-    ("apache-1.1", "apache software", r"includes software developed by the apache software foundation"),
+    ("apache-1.1", "apache", r"includes software developed by the apache software foundation"),
     ("openssl", "openssl project", r"includes software developed by the openssl project"),
     ("php", "includes php", r"this product includes php( software)? freely available from"),
     ("gpl-2.0", "either version", r"gnu general public license (\S+ ){0,8}?either version 2"),
@@ -109,8 +109,8 @@ _WORDINGS = _tier(
     ("agpl-3.0", "either version", r"affero general public license (\S+ ){0,8}?either version 3"),
     ("mpl-2.0", "mpl was not", r"if a copy of the mpl was not distributed with this file"),
     ("cddl", "cddl header", r"cddl header (start|end)"),
-    ("artistic", "perl", r"under the same terms as (the )?perl( 5)?( programming language system)?"),
-    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("artistic", "perl", r"under the same terms as (the )?perl( 5)?( programming language)?"),
+    ("unlicense", "unencumbered", r"unencumbered software released into the public domain"),
     ("beerware", "buy me a beer", r"you can buy me a beer in return"),
     ("ofl", "font software", r"font software may be (bundled|sold|used)( redistributed)?"),
     ("cc0", "waived all", r"waived all copyright and related or neighbou?ring rights"),
@@ -182,9 +182,9 @@ _VARIANTS = _tier(
     ("cc-by-nc", "attribution", r"(creative commons )?attribution non ?commercial"),
     ("cc-by-nd", "attribution", r"(creative commons )?attribution no ?deriv\S*"),
     ("cc-by-sa", "attribution", r"(creative commons )?attribution share ?alike"),
-    ("cc-by-nc", "attribution", r"(creative commons )?attribution pas d\S* ?utilisation commerciale"),
+    ("cc-by-nc", "attribution", r"(creative commons )?attribution pas d\S* ?utilisation comm\S+"),
     ("cc-by-nd", "attribution", r"(creative commons )?attribution pas de modifications?"),
-    ("cc-by-sa", "attribution", r"(creative commons )?attribution partage dans les mêmes conditions"),
+    ("cc-by-sa", "attribution", r"(creative commons )?attribution partage dans les mêmes"),
     ("cc-by", "attribution", r"creative commons attribution"),
     ("cc-by-nc", "namensnennung", r"(creative commons )?namensnennung nicht ?kommerziell"),
     ("cc-by-nd", "namensnennung", r"(creative commons )?namensnennung keine ?bearbeitung(en)?"),
@@ -305,7 +305,7 @@ _HINTS = _tier(
     35,
     ("creative-commons", "creative commons", r"creative commons"),
     ("creative-commons", "some rights", r"some rights reserved"),
-    ("public-domain", "public domain", r"(released|placed|dedicated) (in|into|to) the public domain"),
+    ("public-domain", "public domain", r"(released|placed|dedicated) (in)?(to)? the public domain"),
     ("public-domain", "public domain", r"(is|are) in the public domain"),
     ("proprietary", "all rights", r"all rights reserved"),
     ("proprietary", "alle rechte", r"alle rechte vorbehalten|alle rechten voorbehouden"),

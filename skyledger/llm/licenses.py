@@ -41,7 +41,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     is ``suppressed`` if it lies within a detection of a higher priority, or of the same priority
     and an earlier rule. The score is the highest priority over 100, and 0 without detections.
 
-    A null text is empty. Every row is kept, also repeated ones; columns of these names are replaced.
+    A null text is empty. All rows stay, also repeated ones; columns of these names are replaced.
     """
     scanned = with_fields(docs, map_texts(partial(_scan, tuple(rules)), _SCAN))
     standing = F.filter("detections", lambda detection: ~detection["suppressed"])

@@ -91,7 +91,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     totals = classified.groupBy("component").agg(
         F.min("first")["row_key"].alias("keeper"), F.sum("documents").alias("class_size")
     )
-    verdicts = classified.join(lookup(totals), "component").select("content", "keeper", "class_size")
+    verdicts = classified.select("content", "component").join(lookup(totals), "component")
     keeper = F.coalesce("keeper", "row_key")
     return sketches.join(lookup(verdicts), "content", "left").select(
         "row_key.doc_id",
@@ -213,7 +213,7 @@ def _able_to_link(suspects: DataFrame, threshold: float) -> DataFrame:
     shingles = suspects.select("*", share).select(
         "node", "component", "share", F.explode("profile").alias("shingle")
     )
-    foreign = shingles.join(lookup(_in_several_classes(shingles, "shingle")), "shingle", "left_semi")
+    foreign = shingles.join(lookup(_in_several_classes(shingles, "shingle")), "shingle")
     shares = foreign.groupBy("node").agg(F.sum("share").alias("share"))
     return shares.where(F.col("share") >= threshold - _ROUNDING).select("node")
 

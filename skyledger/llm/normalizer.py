@@ -78,14 +78,17 @@ class Normalizer:
             is_rule = units[nodes] & 0x100 != 0
             nodes = nodes ^ _children(units[nodes])
             places = (units[nodes[is_rule]] & 0x7FFFFFFF) + 4 + trie_bytes
-            longest.update(zip(starts[is_rule].tolist(), zip(ends[is_rule].tolist(), places.tolist())))
+            found = zip(ends[is_rule].tolist(), places.tolist())
+            longest.update(zip(starts[is_rule].tolist(), found))
         return {
             start: (end, self.character_map[place : self.character_map.index(0, place)])
             for start, (end, place) in longest.items()
         }
 
 
-def _rewritten(source: bytes, begins_character: np.ndarray, rules: _Rules) -> tuple[bytes, np.ndarray]:
+def _rewritten(
+    source: bytes, begins_character: np.ndarray, rules: _Rules
+) -> tuple[bytes, np.ndarray]:
     """From left to right, apply the rule that matches or else copy one character."""
     places = np.arange(len(begins_character), dtype=np.int32)
     origins = np.maximum.accumulate(places * begins_character)

@@ -93,7 +93,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, redact: bool = False)
     return with_fields(docs, map_texts(partial(_find, model, result), result))
 
 
-def _find(model: SpanModel, result: pa.StructType, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _find(
+    model: SpanModel, result: pa.StructType, slices: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
     for texts in slices:
         spans = [[] for _ in range(len(texts))]
         suspects = pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER))

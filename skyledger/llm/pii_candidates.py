@@ -28,12 +28,13 @@ _STRICT = {
 
 _AT = r"(?: ?[\[({] ?(?i:at) ?[\])}] ?| @ | (?i:at) )"
 _SPELLED_DOT = r"(?: ?[\[({] ?(?i:dot) ?[\])}] ?| (?i:dot) )"
+_SPELLED_HOST = rf"[\w-]{{1,63}}(?:(?:{_SPELLED_DOT}|\.)\w{{2,63}})+"
 _DISGUISE = re.compile(r"[\[({] ?(?i:at|dot) ?[\])}]| @ | (?i:dot) ")
 _DIGIT = re.compile(r"[0-9]")
 _COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
 # Generous formats, each with something cheaper that a line must hold for it to be tried.
 _LOOSE = (
-    ("email", _DISGUISE, rf"{_MAILBOX}{{1,64}}+{_AT}[\w-]{{1,63}}(?:(?:{_SPELLED_DOT}|\.)\w{{2,63}})+"),
+    ("email", _DISGUISE, rf"{_MAILBOX}{{1,64}}+{_AT}{_SPELLED_HOST}"),
     ("ip", _COLONS, r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}"),
     ("ip", _DIGIT, r"[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\.)[0-9]{1,3}){3}"),
     ("card", _DIGIT, r"[0-9]{4}([ ./-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
@@ -134,7 +135,7 @@ def iban_remainder(iban: str) -> int:
 
 
 def _strict_matches(line: str) -> Iterator[tuple[str, re.Match]]:
-    """The leftmost matches of each strict format that do not overlap, less those that are invalid."""
+    """Each strict format's leftmost matches that do not overlap, less the invalid ones."""
     position = 0
     while line.find("@", position) >= 0 and (
         match := _EMAIL.match(line, position) or _EMAIL_FROM_RUN_START.search(line, position)

@@ -103,7 +103,8 @@ def similarity_ceilings(left: Sequence[np.ndarray], right: Sequence[np.ndarray])
     a, b = np.zeros((2, len(left), len(right)))
     for start in range(0, len(shared), _COLUMNS_PER_PRODUCT):
         columns = shared[start : start + _COLUMNS_PER_PRODUCT]
-        x, y = _weights_on(columns, len(left), *sides[0]), _weights_on(columns, len(right), *sides[1])
+        x = _weights_on(columns, len(left), *sides[0])
+        y = _weights_on(columns, len(right), *sides[1])
         a += x @ np.sign(y).T
         b += np.sign(x) @ y.T
     a /= np.array([len(profile) for profile in left])[:, None]

@@ -18,7 +18,7 @@ from skyledger.llm.semantic_duplicates import semantic_duplicates
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
-    """The plan for 1.5 times the corpus, sources weighing 5, 2, 1 in turn, in at most two epochs."""
+    """The plan for 1.5 times the corpus, with weights 5, 2, 1 in turn and at most two epochs."""
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, (5, 2, 1)), volume=1.5, max_epochs=2)
 
 

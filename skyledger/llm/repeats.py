@@ -33,7 +33,12 @@ _SPLIT_WAYS = 6
 _ROWS_PER_BATCH = 10_000
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _PIECE = pa.schema(
-    {"bucket": pa.int64(), "piece": pa.binary(), "anchor": pa.int32(), "starts": pa.list_(pa.int32())}
+    {
+        "bucket": pa.int64(),
+        "piece": pa.binary(),
+        "anchor": pa.int32(),
+        "starts": pa.list_(pa.int32()),
+    }
 )
 _COVER = pa.schema({"piece_id": pa.binary(), "covered": _SPANS})
 _MEMBER = pa.schema(
@@ -102,14 +107,14 @@ def repeat_groups(
         layouts.withColumn("is_apart", F.col("origin") > reached)
         .withColumn("passage", F.count_if("is_apart").over(in_order))
         .groupBy("layout", "passage")
-        .agg(F.min_by("part", "origin").alias("part"), (F.max(end) - F.min("origin")).alias("bytes"))
+        .agg(F.min_by("part", "origin").alias("part"), (F.max(end) - F.min("origin")).alias("span"))
     )
     return parts.join(passages, "part").select(
         F.lower(F.hex("part")).alias("repeat_id"),
         "n_occurrences",
         "row_key.doc_id",
         "start",
-        (F.col("start") + F.col("bytes")).alias("end"),
+        (F.col("start") + F.col("span")).alias("end"),
     )
 
 
@@ -165,10 +170,10 @@ def _split(pieces: DataFrame, window: int, leads: int) -> DataFrame:
     def between(start: Column, end: Column) -> Column:
         return F.col("piece").substr(start + 1, end - start)
 
-    skipped = F.col("skipped")
+    skipped, core = F.col("skipped"), between(anchor - low, anchor - high + window)
     parts = pieces.withColumn("range", F.explode(ranges))
     return parts.withColumn("skipped", F.greatest(anchor - high, F.lit(0))).select(
-        F.xxhash64("bucket", "range", between(anchor - low, anchor - high + window)).alias("bucket"),
+        F.xxhash64("bucket", "range", core).alias("bucket"),
         between(skipped, anchor - low + window).alias("piece"),
         (anchor - skipped).alias("anchor"),
         F.transform("starts", lambda start: start + skipped).alias("starts"),

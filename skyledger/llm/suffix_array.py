@@ -77,7 +77,7 @@ def common_prefix(first: bytes, second: bytes) -> int:
 
 
 def _branching_leads(pieces: Sequence[Piece]) -> set[int]:
-    """Where two occurrences part when read leftwards from the anchor; no repeat starts elsewhere."""
+    """Where occurrences part when read leftwards from the anchor; no repeat starts elsewhere."""
     leftwards = sorted(piece.content[: piece.anchor][::-1] for piece in pieces)
     partings = {common_prefix(above, below) for above, below in pairwise(leftwards)}
     return partings | {piece.anchor for piece in pieces if piece.occurrences > 1}

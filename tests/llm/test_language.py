@@ -26,7 +26,7 @@ def segmentations(rest: bytes) -> Iterator[list[int]]:
 
 @pytest.fixture(scope="module")
 def model(spark, piece_model):
-    rows = [(1, "the weather is fine and the sky is clear", "en"), (2, "der Himmel ist schön", "de")]
+    rows = [(1, "the weather is fine, the sky is clear", "en"), (2, "der Himmel ist schön", "de")]
     rows += [(3, None, "fr"), (4, "sin etiqueta", None), (5, " ", "it")]
     return language.fit_languages(frame(spark, rows, DOCUMENTS), piece_model.text_pieces())
 
@@ -88,5 +88,6 @@ def test_the_whole_text_decides_and_other_columns_pass_through(spark, model):
 def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark, piece_model):
     docs = documents(spark, ["some words", "123", None])
     untrained = language.fit_languages(docs, piece_model.text_pieces())
-    assert {row.lang_pred for row in language.identify_languages(docs, untrained).collect()} == {"und"}
+    identified = language.identify_languages(docs, untrained).collect()
+    assert {row.lang_pred for row in identified} == {"und"}
     assert [row.doc_id for row in language.keep_identified(docs, untrained).collect()] == [0]

@@ -12,7 +12,6 @@ from skyledger.llm.hashing import scrambled
 from skyledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from tests.llm.corpora import (
     DOCUMENTS,
-    bag,
     documents,
     edited,
     frame,

@@ -56,7 +56,7 @@ def strict_spans(text: str) -> list[str]:
 
 def test_well_formed_data_is_found_as_by_plain_expressions(spark, corpus_rows, tmp_path):
     draw = random.Random(1)
-    parts = [*"@.. -+_()\né😀", "a", "b@c.d", "1", "25", "0256", "1.2.3", "4111", "0000", "+1 ", "555"]
+    parts = [*"@.. -+_()\né😀a1", "b@c.d", "25", "0256", "1.2.3", "4111", "0000", "+1 ", "555"]
     noise = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3000)]
     rows = [row for row in corpus_rows if row["doc_id"] != -7]
     rows += [{"doc_id": 5000 + n, "text": text} for n, text in enumerate(noise)]
@@ -65,7 +65,7 @@ def test_well_formed_data_is_found_as_by_plain_expressions(spark, corpus_rows, t
     folder = write_table(tmp_path, "documents", rows, DOCUMENTS)
     found = queries.personal_data(spark, folder).collect()
     assert bag(row[:6] for row in found) == bag(
-        (doc_id, *(sum(s.startswith(kind) for s in spans) for kind in FORMATS), sha256(",".join(spans)))
+        (doc_id, *map(",".join(spans).count, FORMATS), sha256(",".join(spans)))
         for doc_id, spans in strict
     )
     strict = dict(strict)

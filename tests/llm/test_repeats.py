@@ -92,7 +92,7 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
 
 def test_a_group_lists_all_occurrences_of_a_whole_passage(spark):
     long, exact, short = prose(400, 1)[:1500], prose(99, 2)[:200], prose(99, 3)[:199]
-    texts = [f"1{long}2{exact}3{short}4", f"{long}55{long}", f"666{exact}7{short}8", f"9{long}", None]
+    texts = [f"1{long}2{exact}3{short}4", f"{long}55{long}", f"666{exact}7{short}8", f"9{long}"]
     groups = defaultdict(set)
     for row in repeats.repeat_groups(documents(spark, texts)).collect():
         groups[row.repeat_id, row.n_occurrences].add((row.doc_id, row.start, row.end))

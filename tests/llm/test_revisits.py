@@ -108,7 +108,8 @@ def test_no_records_give_no_rows(spark):
 
 def test_a_revisit_is_resolved_across_archives_and_takes_over_permitted_headers(spark, tmp_path):
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n"
-    full = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nContent-Length: 16\r\nVary: a\r\nVary: b\r\nX-Old: 1\r\n'
+    full = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nContent-Length: 16\r\n'
+    full += b"Vary: a\r\nVary: b\r\nX-Old: 1\r\n"
     fresh = (
         b'HTTP/1.1 304 Not Modified\r\nETag: "1"\r\nContent-Length: 0\r\nvary: c,\r\n d\r\n'
         b"Connection: close, X-Old\r\nX-Old: 2\r\n\r\n"
