@@ -21,7 +21,7 @@ from skyledger.sources.scratch import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the labelled languages best by far.
+    """Drop texts that are null, have no letter, or whose likeliest language scores under 0.5.
 
     The model learns from the documents that have a ``lang``; those without one are judged too.
     """
