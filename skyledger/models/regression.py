@@ -43,17 +43,6 @@ class LinearModel:
         return self.intercept + added(weight * F.col(name) for name, weight in self.weights.items())
 
 
-def least_squares(
-    rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group: ``n``, ``intercept``, a coefficient named after each feature, and ``rmse``.
-
-    Features and target must be finite numbers. A constant or redundant feature gets the
-    coefficient 0.
-    """
-    return solve(rows.groupBy(*by).agg(*moments(features, target)), features, by)
-
-
 def moments(features: Sequence[str], target: str) -> list[Column]:
     """The aggregates that ``solve`` needs, for callers that add aggregates of their own."""
     values = [F.col(name) for name in (*features, target)]
@@ -70,7 +59,11 @@ def moments(features: Sequence[str], target: str) -> list[Column]:
 
 
 def solve(system: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Turn aggregated ``moments`` into the result of ``least_squares``."""
+    """Per row of ``moments``: ``n``, ``intercept``, a coefficient for each feature, and ``rmse``.
+
+    Features and target must be finite numbers. A constant or redundant feature gets the
+    coefficient 0.
+    """
     names = ["intercept", *features, "rmse"]
 
     @F.pandas_udf(", ".join(f"{name} DOUBLE" for name in names))

@@ -1,12 +1,15 @@
 """Zones of similar climate: k-means over standardized monthly profiles.
 
-Lloyd's iterations run in Spark over all locations. They start from the best of several
-seedings on a fixed-size weighted summary (a lightweight coreset; Bachem, Lucic and Krause,
-2018), so few passes are needed. Rows enter the summary by a hash of their id, which makes
-the zones independent of partitioning and row order.
+Several k-means++ seedings are drawn and refined side by side, and the best one wins. Every step
+is one pass over all profiles, from which only sums per zone come back. Draws are made by a hash of
+the location, so the zones do not depend on partitioning or row order.
 """
 
+from collections.abc import Iterator
+from itertools import count as numbers_from
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,32 +17,30 @@ from skyledger.functions.numbers import array_sum, is_finite
 from skyledger.sources.scratch import checkpointed
 
 _PROFILE_MEASURES = ("temp_mean", "precipitation")
-_SEEDINGS = 16
-_SETTLED_SHARE = 0.002
+_DRAW = "location_id BIGINT, profile ARRAY<DOUBLE>, wait DOUBLE, seeding BIGINT"
 _SCHEMA = "location_id BIGINT, zone INT, zone_size BIGINT, distance DOUBLE"
 
 
-def climate_zones(daily: DataFrame, zones: int = 6, summary_rows: int = 4096) -> DataFrame:
+def climate_zones(
+    daily: DataFrame, zones: int = 6, seedings: int = 16, unsettled_share: float = 0.002
+) -> DataFrame:
     """The ``zone`` of each location with a full profile, and its distance to the zone's mean.
 
     A profile is the mean temperature and precipitation of each calendar month. There are
-    fewer zones only if there are fewer distinct profiles.
+    fewer zones only if there are fewer distinct profiles. A seeding is refined until at most
+    ``unsettled_share`` of the locations are nearer to another zone's mean than to their own.
     """
-    profiles, count, spread = _standardized_profiles(daily)
+    profiles, count = _standardized_profiles(daily)
     if not count:
         return daily.sparkSession.createDataFrame([], _SCHEMA)
 
-    centres = _seed_centres(*_summary(profiles, count, spread, summary_rows), zones)
-    while True:
-        zoned = profiles.withColumn("zone", _nearest(centres))
-        sizes, means = _zone_means(zoned)
-        if len(means) < zones and (outlier := _farthest(profiles, means)) is not None:
-            centres = np.vstack([means, outlier])
-        elif len(means) == len(centres) and _settled(zoned, centres, means, count):
+    # A seeding is given up if one of its zones runs empty, so in theory all of them can be.
+    for first in numbers_from(0, seedings):
+        seeds = _seeds(profiles, zones, range(first, first + seedings))
+        if settled := list(_refined(profiles, seeds, unsettled_share * count)):
             break
-        else:
-            centres = means
-    return zoned.select(
+    _, centres, means, sizes = min(settled, key=lambda outcome: outcome[0])
+    return profiles.withColumn("zone", _nearest(centres)).select(
         "location_id",
         "zone",
         F.get(F.lit(sizes), "zone").alias("zone_size"),
@@ -47,8 +48,8 @@ def climate_zones(daily: DataFrame, zones: int = 6, summary_rows: int = 4096) ->
     )
 
 
-def _standardized_profiles(daily: DataFrame) -> tuple[DataFrame, int, int]:
-    """The profiles as arrays, their number and the number of dimensions that vary."""
+def _standardized_profiles(daily: DataFrame) -> tuple[DataFrame, int]:
+    """The profiles as arrays, and their number."""
     raw = checkpointed(_full_profiles(daily))
     stddev = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(0.0)
     moments = sorted(
@@ -58,15 +59,14 @@ def _standardized_profiles(daily: DataFrame) -> tuple[DataFrame, int, int]:
         .collect()
     )
     if not moments:
-        return raw, 0, 0
+        return raw, 0
     means = F.lit(np.array([_stable(row.mean) for row in moments]))
     stddevs = F.lit(np.array([_stable(row.stddev) for row in moments]))
 
     def score(value: Column, place: Column) -> Column:
         return F.zeroifnull(F.try_divide(value - F.get(means, place), F.get(stddevs, place)))
 
-    profiles = raw.withColumn("profile", F.transform("profile", score))
-    return profiles, moments[0].n, sum(row.stddev > 0 for row in moments)
+    return checkpointed(raw.withColumn("profile", F.transform("profile", score))), moments[0].n
 
 
 def _full_profiles(daily: DataFrame) -> DataFrame:
@@ -87,70 +87,82 @@ def _full_profiles(daily: DataFrame) -> DataFrame:
     )
 
 
-def _summary(
-    profiles: DataFrame, count: int, spread: int, rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``rows`` profiles with weights. Unusual ones are likelier to be drawn."""
-    squared_norm = array_sum(F.transform("profile", lambda score: score * score))
-    uniform = F.xxhash64("location_id") / 2.0**64 + 0.5
-    drawn = (
-        profiles.withColumn("importance", 1 + squared_norm / max(spread, 1))
-        .withColumn("ticket", uniform / F.col("importance"))
-        .orderBy("ticket", "location_id")
-        .limit(rows)
-        .collect()
-    )
-    chances = np.array([row.importance * drawn[-1].ticket for row in drawn])
-    weights = np.ones(count) if count <= rows else 1 / np.minimum(chances, 1)
-    return np.array([row.profile for row in drawn]), weights
-
-
-def _seed_centres(points: np.ndarray, weights: np.ndarray, zones: int) -> np.ndarray:
-    """The best of several k-means++ seedings, each refined on the weighted points."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    def attempt() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < zones and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=0)
-        for _ in range(30):
-            zone = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-            members = (zone == np.unique(zone)[:, None]) * weights
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return centres
-
-    attempts = (attempt() for _ in range(_SEEDINGS))
-    return min(attempts, key=lambda centres: _stable(weights @ distances(centres).min(axis=0)))
-
-
-def _zone_means(zoned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Size and mean profile of each zone that has members."""
-    cells = (
-        zoned.select("zone", F.posexplode("profile").alias("place", "score"))
-        .groupBy("zone", "place")
-        .agg(F.count("*").alias("members"), F.avg("score").alias("mean"))
-        .toArrow()
-    )
-    table = cells.to_pandas().pivot(index="zone", columns="place")
-    return table["members"][0].to_numpy(), table["mean"].to_numpy().round(10)
-
+def _seeds(profiles: DataFrame, zones: int, seedings: range) -> np.ndarray:
+    """The first centres of each seeding, drawn with odds of the squared distance to earlier ones.
 
-def _farthest(profiles: DataFrame, means: np.ndarray) -> list[float] | None:
-    """The profile farthest from all means, to found a missing zone; None if all lie on one."""
-    gaps = profiles.withColumn("gap", F.array_min(_distances(means)))
-    row = gaps.where(F.col("gap") > 1e-16).orderBy(F.desc("gap"), "location_id").first()
-    return row and row.profile
-
-
-def _settled(zoned: DataFrame, centres: np.ndarray, means: np.ndarray, count: int) -> bool:
-    """Whether hardly any location is nearer to another zone's mean than to its own."""
-    if np.allclose(centres, means, rtol=0, atol=1e-9):
-        return True
-    return zoned.where(_nearest(means) != F.col("zone")).count() <= _SETTLED_SHARE * count
+    Every profile waits an exponential time divided by its odds, and the first to finish is drawn.
+    """
+    centres = np.zeros((len(seedings), 0, 12 * len(_PROFILE_MEASURES)))
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, waits = _as_rows(batch["profile"]), _as_rows(batch["waits"]).T
+            if centres.size:
+                odds = np.array([_gaps(points, drawn).min(axis=1) for drawn in centres])
+                waits = np.divide(waits, odds, out=np.full_like(odds, np.inf), where=odds > 0)
+            winners = batch.select(["location_id", "profile"]).take(waits.argmin(axis=1))
+            timed = winners.append_column("wait", pa.array(waits.min(axis=1)))
+            yield timed.append_column("seeding", pa.array(range(len(waits))))
+
+    for zone in range(zones):
+        lots = F.array(*(F.xxhash64("location_id", F.lit(n), F.lit(zone)) for n in seedings))
+        waits = F.transform(lots, lambda lot: -F.log(lot / 2.0**64 + 0.5))
+        drawn = (
+            profiles.withColumn("waits", waits)
+            .mapInArrow(race, _DRAW)
+            .where(is_finite(F.col("wait")))
+            .groupBy("seeding")
+            .agg(F.min_by("profile", F.struct("wait", "location_id")))
+            .collect()
+        )
+        if not drawn:
+            break
+        centres = np.hstack([centres, [[profile] for _, profile in sorted(drawn)]])
+    return centres
+
+
+def _refined(profiles: DataFrame, centres: np.ndarray, tolerated: float) -> Iterator[tuple]:
+    """Lloyd's iterations. Yields cost, centres, means and sizes of each seeding as it settles."""
+    earlier, earlier_sizes = centres, None
+    while len(centres):
+        totals = _zone_totals(profiles, earlier, centres)
+        sizes, sums = totals[..., 2].astype(np.int64), totals[..., 3:]
+        is_settled = (totals[..., 0].sum(axis=1) <= tolerated) & (earlier_sizes is not None)
+        for n in np.flatnonzero(is_settled):
+            yield _stable(totals[n, :, 1].sum()), earlier[n], centres[n], earlier_sizes[n]
+        goes_on = ~is_settled & sizes.all(axis=1)
+        earlier, earlier_sizes = centres[goes_on], sizes[goes_on]
+        centres = (sums[goes_on] / earlier_sizes[..., None]).round(10)
+
+
+def _zone_totals(profiles: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By seeding and zone: the newcomers, the cost, the members and the sum of their profiles."""
+    shape = (*centres.shape[:2], 3 + centres.shape[2])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            points = _as_rows(batch["profile"])
+            for total, before, now in zip(totals, earlier, centres):
+                gaps = _gaps(points, now)
+                zone = gaps.argmin(axis=1)
+                is_new = zone != _gaps(points, before).argmin(axis=1)
+                figures = np.column_stack([is_new, gaps.min(axis=1), np.ones(len(zone)), points])
+                np.add.at(total, zone, figures)
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    partial_sums = profiles.select("profile").mapInArrow(add_up, "place BIGINT, total DOUBLE")
+    summed = partial_sums.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    return summed.sort_by("place")["total"].to_numpy().reshape(shape)
+
+
+def _as_rows(arrays: pa.Array) -> np.ndarray:
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of every point from every centre."""
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
 def _stable(value: float) -> float:

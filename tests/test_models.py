@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.scoring import store_and_score
 from skyledger.models import country_index, forecasts, imputation, patterns, seasons, zones
-from skyledger.models.regression import least_squares
+from skyledger.models.regression import moments, solve
 from skyledger.sources.tables import Tables
 from tests.builders import daily_of, date, dates, day, locations_of, place, tuples
 
@@ -32,7 +32,9 @@ def calendar_frame(daily) -> pd.DataFrame:
 
 def test_constant_and_redundant_features_get_no_weight(spark):
     rows = spark.range(50).selectExpr("id * 0.1D AS x", "id * 0.3D AS twin", "7.7D AS flat")
-    fitted = least_squares(rows.selectExpr("*", "2 * x - 1 AS y"), ["flat", "x", "twin"], "y")
+    features = ["flat", "x", "twin"]
+    system = rows.selectExpr("*", "2 * x - 1 AS y").agg(*moments(features, "y"))
+    fitted = solve(system, features, by=[])
     assert fitted.first()[1:] == pytest.approx((-1, 0, 2, 0, 0), abs=1e-6)
 
 
@@ -109,10 +111,9 @@ def monthly_profiles(spark, temps_by_location):
     return daily_of(spark, *rows)
 
 
-@pytest.mark.parametrize("summary_rows", [3, 4096])
-def test_zones_are_a_fixed_point_whatever_the_summary_missed(any_daily, summary_rows):
+def test_zones_are_a_fixed_point(any_daily):
     profiles = standardized_profiles(any_daily)
-    zoned = zones.climate_zones(any_daily, summary_rows=summary_rows).sort("location_id").toPandas()
+    zoned = zones.climate_zones(any_daily).sort("location_id").toPandas()
     assert zoned.location_id.tolist() == profiles.index.tolist()
     assert sorted(set(zoned.zone)) == list(range(min(6, len(profiles))))
     assert zoned.zone_size.tolist() == zoned.groupby("zone").zone.transform("size").tolist()
@@ -136,6 +137,14 @@ def test_zones_come_close_to_the_best_of_all_groupings(spark):
     assert (zones.climate_zones(daily).toPandas().distance ** 2).sum() <= 1.1 * best
 
 
+def test_a_small_distant_zone_is_found_among_thousands_of_locations(spark):
+    levels = np.repeat([0, 2, 4, 6, 8, 60], [1200] * 5 + [2])
+    temps = levels[:, None] + np.random.default_rng(5).normal(0, 0.1, (len(levels), 12))
+    zoned = zones.climate_zones(monthly_profiles(spark, temps)).sort("location_id").toPandas()
+    assert zoned.zone_size.tolist() == [1200] * 6000 + [2] * 2
+    assert len(set(zip(levels, zoned.zone))) == 6
+
+
 def test_equal_profiles_share_one_of_fewer_zones(spark):
     zoned = zones.climate_zones(monthly_profiles(spark, [[1] * 12, [5] * 12] * 4 + [[9] * 12]))
     assert tuples(zoned, "location_id", "zone_size") == [(n, 4) for n in range(8)] + [(8, 1)]
