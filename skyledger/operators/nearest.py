@@ -5,9 +5,13 @@
 2. Each location searches that radius in a grid whose cells are about as wide as the radius.
 
 The search adapts to the density: a location only uses a coarse grid if hardly any others
-share its finer cells, so each cell is searched by a bounded number of locations.
+share its finer cells, so each cell is searched by a bounded number of locations. A coarse cell
+may still hold a whole region. Its few seekers are therefore broadcast, or else it is salted.
 """
 
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +19,15 @@ from skyledger.functions import sphere
 from skyledger.functions.numbers import added
 from skyledger.functions.sphere import AXES
 from skyledger.operators.keys import first_rows
-from skyledger.operators.skew import lookup_side
+from skyledger.operators.skew import BROADCAST_ROWS, lookup_side, salted_join
 from skyledger.sources.scratch import checkpointed_with_count
 
 NEIGHBOURS = 5
 
 _GRID_RATIO = 4.0
 _WORD_BITS = 21
+_CELLS_PER_SEEKER = 8
+_TARGETS_PER_SHARD = 256
 # The longest chord, which reaches every point.
 _DIAMETER = 2.0
 # Distances within a hundredth of a millimetre tie; the search radius allows for that.
@@ -29,7 +35,9 @@ _TIE_KM = 1e-8
 _SLACK = 1e-11
 
 
-def nearest_locations(locations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def nearest_locations(
+    locations: DataFrame, k: int = NEIGHBOURS, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """The ``k`` nearest other locations of each one with valid coordinates, by ``rank``.
 
     Equal distances go to the lower id.
@@ -43,7 +51,8 @@ def nearest_locations(locations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     points, full_spots = checkpointed_with_count(searching, F.col("rank") > k)
 
     closest_first = [F.rint(F.col("distance_km") / _TIE_KM), "neighbour_id"]
-    nearest = first_rows(_within_radius(points), ["location_id"], closest_first, k).select(
+    candidates = _within_radius(points, broadcast_rows)
+    nearest = first_rows(candidates, ["location_id"], closest_first, k).select(
         "location_id", "rank", "neighbour_id", "distance_km"
     )
     return nearest.unionByName(_crowd_neighbours(placed, points, k)) if full_spots else nearest
@@ -81,35 +90,53 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _within_radius(points: DataFrame) -> DataFrame:
-    """Every other point within each point's radius, which touches at most eight cells."""
-    point, target, radius = F.col("point"), F.col("target"), F.col("radius")
-    cells_per_unit = F.pow(_GRID_RATIO, "level")
+def _within_radius(points: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Every other point within each point's radius."""
+    levels = points.groupBy("level").count().collect()
+    levels.sort(key=lambda row: row["count"])
+    so_far = accumulate(_CELLS_PER_SEEKER * row["count"] for row in levels)
+    rare = [row.level for row, seekers in zip(levels, so_far) if seekers <= broadcast_rows]
+    common = [row.level for row in levels[len(rare) :]]
+
+    met = [_targets(points, rare).join(F.broadcast(_seekers(points, rare)), "cell")]
+    if common:
+        # Spark does not count exploded rows in its size estimates, so rule out a broadcast.
+        targets, seekers = _targets(points, common), _seekers(points, common).hint("merge")
+        met.append(salted_join(targets, seekers, "cell", "neighbour_id", _TARGETS_PER_SHARD))
+    point, target = F.col("point"), F.col("target")
+    distance = sphere.great_circle_km(point, target).alias("distance_km")
+    return (
+        reduce(DataFrame.unionByName, met)
+        .where(F.col("neighbour_id") != F.col("location_id"))
+        .where(sphere.chord(point, target) <= F.col("radius"))
+        .select("location_id", "neighbour_id", distance)
+    )
 
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate * cells_per_unit)
 
-    seekers = points.select(F.col("id").alias("location_id"), "point", "radius", "level")
+def _seekers(points: DataFrame, levels: list[int]) -> DataFrame:
+    """The points that search at these levels, once for each ``cell`` that their radius touches."""
+    point, radius = F.col("point"), F.col("radius")
+    seekers = points.where(F.col("level").isin(levels))
     for axis in AXES:
-        touched = F.sequence(cell(point[axis] - radius), cell(point[axis] + radius))
+        touched = F.sequence(_cell_index(point[axis] - radius), _cell_index(point[axis] + radius))
         seekers = seekers.withColumn(axis, F.explode(touched))
+    cell = F.struct("level", *AXES).alias("cell")
+    return seekers.select(F.col("id").alias("location_id"), "point", "radius", cell)
 
-    levels_in_use = points.agg(F.collect_set("level")).scalar()
-    targets = (
-        points.select(F.col("id").alias("neighbour_id"), point.alias("target"))
-        .withColumn("level", F.explode(levels_in_use))
-        .withColumns({axis: cell(target[axis]) for axis in AXES})
-    )
-    distance = sphere.great_circle_km(point, target).alias("distance_km")
-    # Spark does not count exploded rows in its size estimates, so rule out a broadcast.
-    return (
-        seekers.join(targets.hint("merge"), ["level", *AXES])
-        .where(F.col("neighbour_id") != F.col("location_id"))
-        .where(sphere.chord(point, target) <= radius)
-        .select("location_id", "neighbour_id", distance)
+
+def _targets(points: DataFrame, levels: list[int]) -> DataFrame:
+    """All points, once for the ``cell`` that holds them at each of these levels."""
+    point = F.col("point")
+    cell = F.struct("level", *(_cell_index(point[axis]).alias(axis) for axis in AXES))
+    return points.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
+        F.col("id").alias("neighbour_id"), point.alias("target"), cell.alias("cell")
     )
 
 
+def _cell_index(coordinate: Column) -> Column:
+    return F.floor(coordinate * F.pow(_GRID_RATIO, "level"))
+
+
 def _crowd_neighbours(placed: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Locations beyond the first ``k + 1`` on a spot get its ``k`` lowest ids."""
     full = (

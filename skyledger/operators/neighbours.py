@@ -8,6 +8,7 @@ Readings travel as one array per month, so the joins move a thirtieth of the row
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import month_index, month_start
 from skyledger.functions.numbers import array_sum, how_many, rounded
 from skyledger.operators.nearest import NEIGHBOURS
 from skyledger.operators.skew import salted_join
@@ -103,7 +104,8 @@ def neighbour_gap_fill(daily: DataFrame, links: DataFrame, min_days: int = 10) -
 
     A neighbour offers its own reading plus the usual difference between the two in that
     calendar month, if at least ``min_days`` shared days stand behind it. ``estimated_temp``
-    is the mean of the offers and ``neighbours`` their number. Days without one stay missing.
+    is the median of the offers, which one faulty neighbour cannot drag along, and ``neighbours``
+    their number. A day without an offer has a null estimate.
     """
     months = _month_arrays(daily)
     spans = daily.groupBy("location_id").agg(
@@ -126,9 +128,26 @@ def neighbour_gap_fill(daily: DataFrame, links: DataFrame, min_days: int = 10) -
         .withColumn("date", F.date_add("month_start", "day"))
         .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
     )
-    return offers.groupBy(*DAY_KEY).agg(
-        F.avg(F.col("their_temp") + F.col("usual")).alias("estimated_temp"),
-        F.count("*").alias("neighbours"),
+    offers = offers.select(*DAY_KEY, (F.col("their_temp") + F.col("usual")).alias("offer"))
+    return (
+        offers.unionByName(_missing_days(spans, months), allowMissingColumns=True)
+        .groupBy(*DAY_KEY)
+        .agg(F.median("offer").alias("estimated_temp"), F.count("offer").alias("neighbours"))
+    )
+
+
+def _missing_days(spans: DataFrame, months: DataFrame) -> DataFrame:
+    """The days from ``first_date`` to ``last_date`` on which a location has no temperature."""
+    spanned = F.sequence(month_index("first_date"), month_index("last_date"))
+    days = F.sequence(F.lit(0), F.day(F.last_day("month_start")) - 1)
+    return (
+        spans.withColumn("month", F.explode(spanned))
+        .withColumn("month_start", month_start(F.col("month")))
+        .join(months, list(_MONTH_KEY), "left")
+        .withColumn("day", F.explode(F.filter(days, lambda day: F.get("temps", day).isNull())))
+        .withColumn("date", F.date_add("month_start", "day"))
+        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+        .select(*DAY_KEY)
     )
 
 

@@ -62,12 +62,14 @@ WITH beside AS (
 ), seasons AS (
     SELECT location_id, neighbour_id, month, avg(difference) AS usual
     FROM beside GROUP BY ALL HAVING count(difference) >= 10
-), spans AS (
-    SELECT location_id, min(date) AS first_date, max(date) AS last_date
-    FROM daily_weather GROUP BY ALL
+), offers AS (
+    SELECT location_id, date, their_temp + usual AS offer
+    FROM beside JOIN seasons USING (location_id, neighbour_id, month)
+), spanned AS (
+    SELECT location_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM daily_weather GROUP BY location_id
 )
-SELECT location_id, date, avg(their_temp + usual) AS estimated_temp, count(*) AS neighbours
-FROM beside JOIN seasons USING (location_id, neighbour_id, month) JOIN spans USING (location_id)
-WHERE difference IS NULL AND date BETWEEN first_date AND last_date
+SELECT location_id, date, median(offer) AS estimated_temp, count(offer) AS neighbours
+FROM spanned ANTI JOIN {TEMPS} USING (location_id, date) LEFT JOIN offers USING (location_id, date)
 GROUP BY ALL
 """

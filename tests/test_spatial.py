@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import groups, nearest, neighbours, views
 from skyledger.sources.tables import Tables
-from tests.builders import locations_of, place, tuples
+from tests.builders import daily_of, dates, day, locations_of, place, tuples
 
 KM_PER_DEGREE = 6371 * np.pi / 180
 
@@ -41,6 +41,7 @@ def layouts():
             *cloud(random, 100, 0, 0, 9000),
             *zip(random.uniform(89.6, 90, 60), random.uniform(-180, 180, 60)),
         ],
+        "region and outpost": [*cloud(random, 1500, 48, 2, 300), (-40, 170)],
         "long chains": [
             *((0, lon) for lon in np.arange(-30, 30, 0.0899)),
             *((lat, 100) for lat in np.arange(0, 10, 0.09)),
@@ -69,19 +70,42 @@ def scattered(spark, name):
     return locations, 2 * 6371 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_nearest_locations_equal_brute_force(shuffling_spark, layout):
+@pytest.mark.parametrize(
+    ("layout", "broadcast_rows"),
+    [*((name, 10**6) for name in LAYOUTS), ("mixed densities", 1000), ("region and outpost", 0)],
+)
+def test_nearest_locations_equal_brute_force(shuffling_spark, layout, broadcast_rows):
     locations, distances = scattered(shuffling_spark, layout)
     np.fill_diagonal(distances, np.inf)
     k = min(nearest.NEIGHBOURS, len(distances) - 1)
     expected = np.argsort(distances.round(8), axis=1, kind="stable")[:, :k]
 
-    found = nearest.nearest_locations(locations).orderBy("location_id", "rank").toPandas()
+    found = nearest.nearest_locations(locations, broadcast_rows=broadcast_rows)
+    found = found.orderBy("location_id", "rank").toPandas()
     assert found.neighbour_id.tolist() == expected.ravel().tolist()
     true_km = distances[found.location_id, found.neighbour_id]
     np.testing.assert_allclose(found.distance_km, true_km, rtol=0, atol=1e-6)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_an_outpost_does_not_put_a_whole_region_under_one_shuffle_key(
+    shuffling_spark, monkeypatch, broadcast_rows
+):
+    locations, _ = scattered(shuffling_spark, "region and outpost")
+    join, largest = type(locations).join, []
+
+    def measured_join(rows, other, on, *how):
+        if "target" in rows.columns and "radius" in other.columns and not rows.isEmpty():
+            joined = join(rows, other, on)._jdf.queryExecution().executedPlan().toString()
+            if "SortMergeJoin" in joined:
+                largest.append(rows.groupBy(on).count().agg(F.max("count")).first()[0])
+        return join(rows, other, on, *how)
+
+    monkeypatch.setattr(type(locations), "join", measured_join)
+    nearest.nearest_locations(locations, broadcast_rows=broadcast_rows)
+    assert largest and max(largest) < 350
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_groups_equal_brute_force(spark, layout):
     locations, distances = scattered(spark, layout)
@@ -108,3 +132,13 @@ def test_neighbours_fill_a_hidden_month_better_than_the_calendar_baseline(spark,
     assert len(scored) > 1000
     error = (scored.estimated_temp - scored.truth).abs().mean()
     assert error < 0.7 * (scored.baseline - scored.truth).abs().mean()
+
+
+def test_a_spiked_neighbour_moves_no_estimate_and_every_missing_day_has_a_row(spark):
+    days = dates("2024-01-18", 17)
+    rows = [day(on, 12) for on in [*days[:12], days[-1]]] + [day(days[12], None)]
+    rows += [day(on, 10, id_) for id_ in range(2, 7) for on in days[:12]]
+    rows += [day(days[12], 60 if id_ == 2 else 10, id_) for id_ in range(2, 7)]
+    links = spark.range(2, 7).selectExpr("1L AS location_id", "id AS neighbour_id")
+    filled = neighbours.neighbour_gap_fill(daily_of(spark, *rows), links)
+    assert tuples(filled) == [(1, days[12], 12, 5), *((1, on, None, 0) for on in days[13:16])]
