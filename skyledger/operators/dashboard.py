@@ -2,12 +2,14 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import calendar_day, lookback_range, year_and_month
 from skyledger.functions.numbers import rounded
+from skyledger.functions.windows import ROWS_SO_FAR
 from skyledger.operators import views
 from skyledger.operators.keys import first_rows
 from skyledger.schemas import DAY_KEY, MEASURES, MONTH_KEY
@@ -16,12 +18,28 @@ _DAY_COLUMNS = ("location_id", "location_name", "date", "temp_mean", "temp_anoma
 
 
 def combined_days(anomalies: DataFrame, months: DataFrame, moving: DataFrame) -> DataFrame:
-    """One row per day with its anomaly, its month's figures and its trailing statistics."""
-    month_figures = ("avg_temp", "total_precipitation")
-    trailing = moving.select(*DAY_KEY, *year_and_month(), *views.TRAILING_STATS)
-    figures = trailing.join(months.select(*MONTH_KEY, *month_figures), list(MONTH_KEY))
-    return anomalies.join(figures, list(DAY_KEY)).select(
-        *_DAY_COLUMNS, *month_figures, *views.TRAILING_STATS
+    """One row per day with its anomaly, its month's figures and its trailing statistics.
+
+    The three views must show the same days. Their rows are interleaved under one partitioning by
+    location: a month before its days, and each day's statistics just before its anomaly.
+    """
+    month_start = F.make_date("year", "month", F.lit(1)).alias("date")
+    figures = F.struct("avg_temp", "total_precipitation").alias("figures")
+    reading = F.struct("location_name", "temp_mean", "temp_anomaly").alias("day")
+    parts = (
+        months.select("location_id", month_start, figures),
+        moving.select(*DAY_KEY, F.struct(*views.TRAILING_STATS).alias("trailing")),
+        anomalies.select(*DAY_KEY, reading),
+    )
+    numbered = (rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
+    interleaved = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    so_far = Window.partitionBy("location_id").orderBy("date", "part").rowsBetween(*ROWS_SO_FAR)
+    return (
+        interleaved.withColumn("figures", F.last("figures", ignorenulls=True).over(so_far))
+        .withColumn("trailing", F.last("trailing", ignorenulls=True).over(so_far))
+        .where(F.isnotnull("day"))
+        .select(*DAY_KEY, "day.*", "figures", "trailing")
+        .select(*_DAY_COLUMNS, "figures.*", "trailing.*")
     )
 
 

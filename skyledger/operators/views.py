@@ -1,43 +1,57 @@
 """The three analyses behind the dashboard: anomalies, monthly summary, trailing statistics."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import year_and_month
 from skyledger.functions.numbers import rounded
-from skyledger.functions.windows import last_rows, same_calendar_day
-from skyledger.schemas import DAY_KEY, MONTH_KEY
+from skyledger.functions.windows import ROWS_SO_FAR, by_date, last_rows, same_calendar_day
+from skyledger.schemas import DAY_KEY, MONTH_KEY, READING_ORDER
 
 WEEK_ROWS = 7
 MONTH_ROWS = 30
 TRAILING_STATS = ("temp_mean_7d_avg", "temp_mean_30d_avg", "precipitation_7d_sum")
 MONTHLY_FIGURES = ("avg_temp", "avg_temp_max", "avg_temp_min", "total_precipitation")
 
+_NAMED_DAY = ("location_id", "location_name", "date", "temp_mean")
+_ANOMALY_COLUMNS = (*_NAMED_DAY, "historical_avg_temp", "temp_anomaly")
+_MOVING_COLUMNS = (*_NAMED_DAY, "precipitation", *TRAILING_STATS)
+_MONTHLY_COLUMNS = ("location_id", "location_name", "year", "month", *MONTHLY_FIGURES)
+
 
 def temperature_anomaly(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
     """Each day's mean temperature against its location's average for that calendar day."""
-    days = with_anomaly(_named_days(daily, locations, ordered)).select(
-        "location_id", "location_name", "date", "temp_mean", "historical_avg_temp", "temp_anomaly"
-    )
-    return days.orderBy(*DAY_KEY) if ordered else days
+    return _analysed(daily, locations, with_anomaly, ordered).select(*_ANOMALY_COLUMNS)
 
 
 def monthly_summary(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
     """Mean temperatures and total precipitation per location and month, complete or not."""
-    months = with_name(summarize_months(daily), locations).select(
-        "location_id", "location_name", "year", "month", *MONTHLY_FIGURES
-    )
+    months = with_name(summarize_months(daily), locations).select(*_MONTHLY_COLUMNS)
     return months.orderBy(*MONTH_KEY) if ordered else months
 
 
 def moving_stats(daily: DataFrame, locations: DataFrame, ordered: bool = True) -> DataFrame:
     """Unrounded statistics over the last 7 and 30 stored rows, for every stored day."""
-    days = with_trailing_stats(_named_days(daily, locations, ordered)).select(
-        "location_id", "location_name", "date", "temp_mean", "precipitation", *TRAILING_STATS
+    return _analysed(daily, locations, with_trailing_stats, ordered).select(*_MOVING_COLUMNS)
+
+
+def analysed_days(daily: DataFrame, locations: DataFrame) -> DataFrame:
+    """The named days in order, with everything that ``three_views`` needs."""
+    needed = daily.drop("humidity", "wind_speed", *READING_ORDER)
+    return _analysed(needed, locations, lambda days: with_trailing_stats(with_anomaly(days)), True)
+
+
+def three_views(analysed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The anomaly, monthly and moving rows of ``analysed_days``, without a further shuffle."""
+    months = summarize_months(analysed, "location_name").sortWithinPartitions(*MONTH_KEY)
+    return (
+        analysed.select(*_ANOMALY_COLUMNS),
+        months.select(*_MONTHLY_COLUMNS),
+        analysed.select(*_MOVING_COLUMNS),
     )
-    return days.orderBy(*DAY_KEY) if ordered else days
 
 
 def calendar_baseline(daily: DataFrame) -> DataFrame:
@@ -48,9 +62,9 @@ def calendar_baseline(daily: DataFrame) -> DataFrame:
     )
 
 
-def summarize_months(daily: DataFrame) -> DataFrame:
+def summarize_months(daily: DataFrame, *carried: str) -> DataFrame:
     """The rounded ``MONTHLY_FIGURES`` and the stored ``days`` per location and month."""
-    return daily.groupBy("location_id", *year_and_month()).agg(
+    return daily.groupBy("location_id", *carried, *year_and_month()).agg(
         rounded(F.avg("temp_mean")).alias("avg_temp"),
         rounded(F.avg("temp_max")).alias("avg_temp_max"),
         rounded(F.avg("temp_min")).alias("avg_temp_min"),
@@ -114,7 +128,23 @@ def with_trailing_stats(daily: DataFrame) -> DataFrame:
     )
 
 
-def _named_days(daily: DataFrame, locations: DataFrame, ordered: bool) -> DataFrame:
-    named = with_name(daily, locations)
-    # Ranges of locations serve both the windows and the final order: one shuffle, not two.
-    return named.repartitionByRange("location_id") if ordered else named
+def _analysed(
+    daily: DataFrame, locations: DataFrame, analyse: Callable[[DataFrame], DataFrame], ordered: bool
+) -> DataFrame:
+    """Run windows over each listed location's days and add its name, in one shuffle at any size.
+
+    Instead of being joined, the dimension travels as one more row per location. That row has no
+    date and no measures, so it sorts first and adds nothing to any frame.
+    """
+    entries = locations.select(F.col("id").alias("location_id"), F.struct("name").alias("entry"))
+    rows = daily.unionByName(entries, allowMissingColumns=True)
+    # Ranges of locations serve both the windows and the final order.
+    spread = rows.repartitionByRange if ordered else rows.repartition
+    days = (
+        analyse(spread("location_id"))
+        .withColumn("listed", F.first("entry").over(by_date().rowsBetween(*ROWS_SO_FAR)))
+        .where(F.isnotnull("listed") & F.isnull("entry"))
+        .withColumn("location_name", F.col("listed.name"))
+        .drop("entry", "listed")
+    )
+    return days.orderBy(*DAY_KEY) if ordered else days
