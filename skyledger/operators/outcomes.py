@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import added
 from skyledger.operators.responses import API_ERROR, DATA_ERROR, DB_ERROR, UNEXPECTED, error_kind
 from skyledger.operators.runs import (
     LOOKBACK_DAYS,
     REFRESH,
     check_runs,
     covered_days,
+    covers,
     has_coordinates,
     of_kind,
     plan,
     requested_locations,
 )
-from skyledger.operators.skew import short_list
-from skyledger.schemas import DAY_KEY
+from skyledger.operators.skew import each_with_all, hinted_by_size
+from skyledger.schemas import DAY_KEY, FETCH_KEY, MEASURES
+from skyledger.sources.scratch import checkpointed_with_count
 
 SUCCESS = "success"
 FAILED = "failed"
@@ -30,12 +33,12 @@ def load_status(locations: DataFrame, runs: DataFrame, checked: DataFrame) -> Da
     outcomes = checked.groupBy("location_id", "run_id").agg(
         F.max_by(F.struct("records", "error"), preference).alias("outcome")
     )
-    expected = locations.select(
+    listed = locations.select(
         F.col("id").alias("location_id"),
         F.col("name").alias("location"),
         has_coordinates().alias("requested"),
-        F.inline(short_list(runs.select("run_id", "started_at"))),
     )
+    expected = each_with_all(listed, runs.select("run_id", "started_at"))
     error = (
         F.when(~F.col("requested"), f"{DATA_ERROR}: the location has no coordinates")
         .when(F.isnull("outcome"), f"{API_ERROR}: no response landed")
@@ -92,8 +95,8 @@ def missed_days(
     A refresh has no memory, so these stay missing until a backfill covers them.
     """
     planned = plan(of_kind(runs, REFRESH), lookback_days=lookback_days)
-    calendar = short_list(_covering_runs(planned))
-    expected = requested_locations(locations).select("location_id", F.inline(calendar))
+    requested = requested_locations(locations).select("location_id")
+    expected = each_with_all(requested, _covering_runs(planned))
     delivered = covered_days(check_runs(responses, planned)).select(*DAY_KEY).distinct()
     cause = F.when(F.col("covering_runs") == 0, "no_run").otherwise("not_delivered")
     return expected.join(delivered, list(DAY_KEY), "left_anti").withColumn("cause", cause)
@@ -104,37 +107,67 @@ def failure_streaks(
 ) -> DataFrame:
     """Maximal streaks of at least ``min_runs`` refreshes in a row that a location failed.
 
-    Within a streak, the run's place in the schedule minus the failure's number is constant.
+    A streak is the gap between two successes, so the failed attempts are never listed.
     """
-    refreshes = of_kind(runs, REFRESH).select("started_at", "run_id")
+    refreshes = of_kind(runs, REFRESH)
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("started_at", "run_id"))
+    schedule, scheduled = checkpointed_with_count(refreshes.select("run_id", place.alias("place")))
     successes = (
-        check_runs(responses, refreshes)
+        check_runs(responses, schedule)
         .where(F.isnotnull("records"))
-        .select("location_id", "run_id", F.lit(True).alias("delivered"))
+        .select("location_id", "place")
         .distinct()
+        .join(requested_locations(locations), "location_id", "left_semi")
     )
-    schedule = short_list(refreshes)["run_id"]
-    attempts = locations.select(
-        F.col("id").alias("location_id"),
-        has_coordinates().alias("requested"),
-        F.array_size(schedule).alias("scheduled"),
-        F.posexplode(schedule).alias("place", "run_id"),
+    beginnings = locations.select(F.col("id").alias("location_id"), F.lit(0).alias("place"))
+    in_order = Window.partitionBy("location_id").orderBy("place")
+    next_success = F.lead("place", 1, scheduled + 1).over(in_order)
+    schedule = hinted_by_size(schedule, scheduled)
+    return (
+        successes.unionByName(beginnings)
+        .withColumns({"first": F.col("place") + 1, "last": next_success - 1})
+        .withColumn("runs", (F.col("last") - F.col("place")).cast("long"))
+        .where(F.col("runs") >= max(min_runs, 1))
+        .join(schedule.toDF("first_run_id", "first"), "first")
+        .join(schedule.toDF("last_run_id", "last"), "last")
+        .withColumn("ongoing", F.col("last") == scheduled)
+        .select("location_id", "first_run_id", "last_run_id", "runs", "ongoing")
     )
-    place = F.col("place")
-    number = F.row_number().over(Window.partitionBy("location_id").orderBy(place))
+
+
+def received_days(locations: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per planned run and requested location: the days ``received``, and those ``out_of_range``."""
+    uncovered = F.size(F.filter("days.date", lambda date: ~covers(date))).alias("uncovered")
     return (
-        attempts.join(successes, ["location_id", "run_id"], "left")
-        .where(F.isnull("delivered") | ~F.col("requested"))
-        .withColumn("streak", place - number)
-        .groupBy("location_id", "streak")
-        .agg(
-            F.min_by("run_id", place).alias("first_run_id"),
-            F.max_by("run_id", place).alias("last_run_id"),
-            F.count("*").alias("runs"),
-            F.bool_or(place == F.col("scheduled") - 1).alias("ongoing"),
-        )
-        .where(F.col("runs") >= min_runs)
-        .drop("streak")
+        checked.where(F.isnotnull("records"))
+        .select("run_id", *FETCH_KEY, "records", uncovered)
+        .distinct()
+        .groupBy("run_id", "location_id")
+        .agg(F.sum("records").alias("received"), F.sum("uncovered").alias("out_of_range"))
+        .join(requested_locations(locations), "location_id", "left_semi")
+    )
+
+
+def day_accounts(received: DataFrame, winners: DataFrame, daily: DataFrame) -> DataFrame:
+    """What becomes of the ``received_days`` when their ``winners`` are upserted into ``daily``.
+
+    Each is out of range, superseded by a newer one, inserted, updated or unchanged.
+    """
+    reading, before = F.struct(*MEASURES), F.col("before")
+    fates = {
+        "inserted": before.isNull(),
+        "updated": reading != before,
+        "unchanged": reading == before,
+    }
+    won = (
+        winners.join(daily.select(*DAY_KEY, reading.alias("before")), list(DAY_KEY), "left")
+        .groupBy("run_id", "location_id")
+        .agg(*(F.count_if(condition).alias(fate) for fate, condition in fates.items()))
+    )
+    superseded = F.col("received") - added(map(F.col, ["out_of_range", *fates]))
+    accounts = received.join(won, ["run_id", "location_id"], "left").fillna(0)
+    return accounts.select(
+        "run_id", "location_id", "received", "out_of_range", superseded.alias("superseded"), *fates
     )
 
 

@@ -1,15 +1,17 @@
 """The rows of the three views that an upsert changes.
 
 ``daily`` is the table before the upsert. ``batches`` are what it receives (see ``upsert``).
+Only the stored days that an incoming day can influence are read and shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import calendar_day, year_and_month
 from skyledger.functions.numbers import differs, rounded
 from skyledger.functions.windows import ALL_ROWS, ROWS_SO_FAR, by_date, same_calendar_day
 from skyledger.operators import views
-from skyledger.operators.skew import lookup_side
+from skyledger.operators.skew import lookup_side, matching
 from skyledger.operators.upsert import before_and_after, upserted, winners_of
 from skyledger.schemas import DAY_KEY, MONTH_KEY
 
@@ -17,7 +19,10 @@ from skyledger.schemas import DAY_KEY, MONTH_KEY
 def restated_anomalies(daily: DataFrame, batches: DataFrame, locations: DataFrame) -> DataFrame:
     """Stored days whose rounded anomaly changes, through their reading or their baseline."""
     old, new, peers = F.col("old_temp_mean"), F.col("temp_mean"), same_calendar_day()
-    anomalies = before_and_after(daily, winners_of(batches), ["temp_mean"]).select(
+    day = calendar_day().alias("calendar_day")
+    touched = lookup_side(batches.select("location_id", day).distinct())
+    reached = matching(daily.select("*", day), touched)
+    anomalies = before_and_after(reached, winners_of(batches), ["temp_mean"]).select(
         *DAY_KEY,
         "stored",
         rounded(old - F.avg(old).over(peers)).alias("old_anomaly"),
@@ -40,8 +45,9 @@ def restated_moving_stats(daily: DataFrame, batches: DataFrame, locations: DataF
     )
     place, in_order = F.col("place"), by_date()
     changed_at = F.when(changed, place)
+    reached = matching(daily, lookup_side(batches.select("location_id").distinct()))
     needed = (
-        before_and_after(daily, winners_of(batches), ["temp_mean", "precipitation"])
+        before_and_after(reached, winners_of(batches), ["temp_mean", "precipitation"])
         .withColumn("place", F.row_number().over(in_order))
         .select(
             "*",
@@ -63,7 +69,9 @@ def restated_months(
 
     Only months that receive a day are summarized again.
     """
-    touched = upserted(in_months(daily, touched_months(batches)), winners_of(batches))
+    months = touched_months(batches)
+    touched = upserted(in_months(daily, months), winners_of(batches))
+    summary = matching(summary, months, year=(F.col("year"), F.col("year")))
     figures = F.struct(*views.MONTHLY_FIGURES)
     return (
         views.monthly_summary(touched, locations, ordered=False)
@@ -75,15 +83,17 @@ def restated_months(
 
 
 def touched_months(rows: DataFrame) -> DataFrame:
-    """Each ``location_id`` and ``month_start`` that receives a row, as a lookup side."""
-    return lookup_side(_with_month(rows).select("location_id", "month_start").distinct())
+    """Each ``location_id, year, month`` that receives a row, as a lookup side."""
+    return lookup_side(rows.select("location_id", *year_and_month()).distinct())
 
 
-def in_months(daily: DataFrame, months: DataFrame) -> DataFrame:
-    """The days that lie in one of the ``touched_months``."""
-    kept = _with_month(daily).join(months, ["location_id", "month_start"], "left_semi")
-    return kept.drop("month_start")
+def month_span() -> tuple[Column, Column]:
+    """The first and the last day of a ``year`` and ``month``."""
+    first = F.make_date("year", "month", F.lit(1))
+    return first, F.last_day(first)
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_start", F.trunc("date", "month"))
+def in_months(daily: DataFrame, months: DataFrame) -> DataFrame:
+    """The days that lie in one of the ``touched_months``."""
+    kept = matching(daily.select("*", *year_and_month()), months, date=month_span())
+    return kept.select(*daily.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import local_date, lookback_range
 from skyledger.operators.responses import check, day_rows
-from skyledger.operators.skew import collect_short_list, short_list
+from skyledger.operators.skew import each_with_all, hinted_by_size
 from skyledger.schemas import ARCHIVE_FIELDS, DATA_TIME_ZONE
 
 BACKFILL = "backfill"
@@ -64,8 +64,8 @@ def requested_locations(locations: DataFrame) -> DataFrame:
 
 def request_table(locations: DataFrame, planned: DataFrame) -> DataFrame:
     """One archive request per run and location."""
-    periods = short_list(planned.select("run_id", "start_date", "end_date"))
-    requests = requested_locations(locations).select("*", F.inline(periods))
+    periods = planned.select("run_id", "start_date", "end_date")
+    requests = each_with_all(requested_locations(locations), periods)
     return requests.select("run_id", *request_columns())
 
 
@@ -85,14 +85,19 @@ def request_columns() -> list[Column | str]:
 def check_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Check the responses of these runs, each joined with its run's columns.
 
-    Listing the ids proves that the runs are few, and lets the scan skip the other runs' files.
+    The range of their ids lets the scan skip the files of earlier and later runs.
     """
-    run_ids = [run.run_id for run in collect_short_list(runs.select("run_id"))]
-    wanted = responses.where(F.col("run_id").isin(run_ids))
-    return check(wanted.join(F.broadcast(runs), "run_id")).drop("body")
+    count, first, last = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    wanted = responses.where(F.col("run_id").between(first, last))
+    return check(wanted.join(hinted_by_size(runs, count), "run_id")).drop("body")
 
 
-def covered_days(checked: DataFrame) -> DataFrame:
+def covers(date: Column) -> Column:
+    """Whether a date lies within the period of a planned run."""
+    return date.between(F.col("start_date"), F.col("end_date"))
+
+
+def covered_days(checked: DataFrame, *carried: str) -> DataFrame:
     """Of ``check_runs`` on planned runs, the day rows that lie within their run's period."""
-    covered = F.col("date").between(F.col("start_date"), F.col("end_date"))
-    return day_rows(checked, "start_date", "end_date").where(covered).drop("start_date", "end_date")
+    days = day_rows(checked, "start_date", "end_date", *carried)
+    return days.where(covers(F.col("date"))).drop("start_date", "end_date")

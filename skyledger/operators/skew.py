@@ -4,13 +4,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import checkpointed_with_count
 
 BROADCAST_ROWS = 500_000
-SHORT_LIST_ROWS = 100_000
 _MAX_SLICE_BITS = 12
 
 
@@ -29,14 +28,23 @@ def hinted_by_size(rows: DataFrame, count: int, broadcast_rows: int = BROADCAST_
     return rows.hint("broadcast" if count <= broadcast_rows else "merge")
 
 
-def short_list(rows: DataFrame) -> Column:
-    """A table that grows only with the calendar, such as the runs, as one sorted array."""
-    return _as_one_array(rows).scalar()
+def each_with_all(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every row with every one of some runs or days, which are broadcast while they are few."""
+    is_short = calendar.count() <= BROADCAST_ROWS
+    return rows.crossJoin(calendar.hint("broadcast" if is_short else "shuffle_replicate_nl"))
 
 
-def collect_short_list(rows: DataFrame) -> list[Row]:
-    """Like ``short_list``, as Python rows."""
-    return _as_one_array(rows).first()[0]
+def matching(rows: DataFrame, keys: DataFrame, **ranges: tuple[Column, Column]) -> DataFrame:
+    """The rows that agree with one of the ``keys``, a lookup side that holds ``location_id``.
+
+    The keys' range of locations is pushed into the scan. So is, for each column named in
+    ``ranges``, the span from the least of its first expression to the greatest of its second.
+    """
+    ranges["location_id"] = (F.col("location_id"), F.col("location_id"))
+    spans = keys.agg(*(F.array(F.min(low), F.max(high)) for low, high in ranges.values())).first()
+    for column, span in zip(ranges, spans):
+        rows = rows.where(F.col(column).between(*span))
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> DataFrame | None:
@@ -97,10 +105,3 @@ def with_ordered_slices(
         beyond_cut = F.get("cuts", number + step - 1) < F.col(order)
         sliced = sliced.withColumn("slice", F.when(beyond_cut, number + step).otherwise(number))
     return sliced.drop("cuts")
-
-
-def _as_one_array(rows: DataFrame) -> DataFrame:
-    refusal = f"expected at most {SHORT_LIST_ROWS} runs or days; process them in several ranges"
-    items = F.sort_array(F.collect_list(F.struct(*rows.columns)))
-    is_short = F.count("*") <= SHORT_LIST_ROWS
-    return rows.agg(F.when(is_short, items).otherwise(F.raise_error(refusal)))

@@ -46,10 +46,11 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, lopsided):
     assert "Broadcast" not in plan(99)
 
 
-def test_a_list_that_is_not_short_is_refused(spark):
-    too_long = skew.short_list(spark.range(skew.SHORT_LIST_ROWS + 1))
-    with pytest.raises(Exception, match="expected at most"):
-        spark.range(1).select(too_long).collect()
+def test_a_calendar_too_long_to_broadcast_is_still_paired_in_full(spark):
+    calendar = spark.range(skew.BROADCAST_ROWS + 1).toDF("run_id")
+    paired = skew.each_with_all(spark.range(2), calendar)
+    assert "Broadcast" not in paired._jdf.queryExecution().executedPlan().toString()
+    assert paired.count() == 2 * (skew.BROADCAST_ROWS + 1)
 
 
 @pytest.mark.parametrize("rows_per_slice", [3, 40])
