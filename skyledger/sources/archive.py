@@ -1,5 +1,6 @@
 """Fetching the weather archive from the executors and landing every answer as a row."""
 
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators.responses import answered
 from skyledger.sources.folders import Folder
+from skyledger.sources.scratch import stored
 from skyledger.sources.tables import read_table
 
 TIMEOUT_SECONDS = 30
+SLICE_REQUESTS = 50_000
 
 # Takes the query parameters and a timeout; returns status and body, or raises.
 Transport = Callable[[Mapping[str, object], float], tuple[int, str]]
 
+_REQUEST_KEY = ["run_id", "location_id"]
+_LEAST_SLICES = 4
 _ANSWERS_PER_BATCH = 256
 _ANSWER = pa.schema(
     [
@@ -78,18 +83,33 @@ def fetch(
     return spread.mapInArrow(send_all, schemas.RESPONSES)
 
 
-def land(requests: DataFrame, transport: Transport, folder: str, **limits: int) -> DataFrame:
+def land(
+    requests: DataFrame,
+    transport: Transport,
+    folder: str,
+    slice_requests: int = SLICE_REQUESTS,
+    **limits: int,
+) -> DataFrame:
     """Append the answers to a landing folder and return all that it holds.
 
-    A run and location that already has an answer there is not requested again, so a stopped
-    run can be repeated. ``limits`` are passed on to ``fetch``.
+    The requests are sent in at least four slices of up to about ``slice_requests``, and each slice
+    is committed before the next begins. A run and location that already has an answer is not
+    requested again, so a stop or a lost executor repeats at most one slice. ``limits`` are passed
+    on to ``fetch``.
     """
     spark = requests.sparkSession
-    if Folder(spark, folder).exists():
+    landing = Folder(spark, folder)
+    if landing.exists():
         landed = read_table(spark, folder, schemas.RESPONSES)
-        answered = landed.select("run_id", "location_id").distinct()
-        requests = requests.join(answered, ["run_id", "location_id"], "left_anti")
-    fetch(requests, transport, **limits).write.mode("append").parquet(folder)
+        requests = requests.join(landed.select(*_REQUEST_KEY).distinct(), _REQUEST_KEY, "left_anti")
+    landing.create()
+
+    slices = max(_LEAST_SLICES, math.ceil(requests.count() / slice_requests))
+    sliced = requests.withColumn("slice", F.pmod(F.xxhash64(*_REQUEST_KEY), slices))
+    pending = stored(sliced.repartition("slice").sortWithinPartitions("slice"))
+    for (number,) in sorted(pending.select("slice").distinct().collect()):
+        answers = fetch(pending.where(F.col("slice") == number), transport, **limits)
+        answers.write.mode("append").parquet(folder)
     return read_table(spark, folder, schemas.RESPONSES)
 
 
@@ -108,14 +128,13 @@ def _send(transport: Transport, request: dict) -> dict:
         "daily": request["variables"],
         "timezone": request["timezone"],
     }
-    # The time of sending doubles as the sequence number: it rises with each fetch.
-    sent_micros = time.time_ns() // 1000
     started = time.monotonic()
     answer = {
         "location_id": request["location_id"],
         "run_id": request["run_id"],
-        "batch_seq": sent_micros,
-        "fetched_at": sent_micros,
+        # A run asks for a location once, so its id rises with each fetch.
+        "batch_seq": request["run_id"],
+        "fetched_at": time.time_ns() // 1000,
     }
     try:
         answer["http_status"], answer["body"] = transport(parameters, TIMEOUT_SECONDS)

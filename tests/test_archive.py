@@ -62,6 +62,28 @@ def test_each_request_is_sent_once_and_failures_land_as_rows(spark, tmp_path):
     assert resumed.count() == len(list(sent.iterdir())) == 3
 
 
+def test_a_stopped_fetch_keeps_its_landed_slices_and_resumes_with_the_rest(spark, tmp_path):
+    sent, landing = tmp_path / "sent", str(tmp_path / "landing")
+    sent.mkdir()
+
+    def transport(parameters, timeout):
+        (sent / uuid.uuid4().hex).touch()
+        if len(list(sent.iterdir())) == 40:
+            raise SystemExit("the worker is gone")
+        return 200, "{}"
+
+    planned = runs.plan(runs_of(spark, run(1)))
+    requests = runs.request_table(locations_of(spark, *map(place, range(40))), planned)
+    with pytest.raises(Exception, match="the worker is gone"):
+        archive.land(requests, transport, landing, tasks=1, connections_per_task=1)
+    kept = spark.read.parquet(landing).count()
+    assert 20 < kept < 40
+
+    landed = archive.land(requests, transport, landing, tasks=1)
+    assert tuples(landed, "location_id") == [(id_,) for id_ in range(40)]
+    assert len(list(sent.iterdir())) == 40 + (40 - kept)
+
+
 def test_http_transport_returns_refusals_as_answers(monkeypatch):
     asked = []
 
