@@ -14,7 +14,7 @@ from skyledger.plans.catalog import ready_made_queries
 from skyledger.session import build_session
 from skyledger.sources import archive
 from skyledger.sources.tables import read_table
-from skyledger.sources.warehouse import GRAINS, Warehouse
+from skyledger.sources.warehouse import GRAIN, GRAINS, LOCATION_BUCKETS, Warehouse
 from skyledger.streaming import readings, responses
 from skyledger.streaming.landing import Landing
 
@@ -33,12 +33,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def import_tables(spark: SparkSession, options: Options) -> None:
-    """Copy an existing dimension or daily table into the warehouse."""
+    """Copy an existing dimension or daily table in, keeping one row of a repeated key."""
     warehouse = _warehouse(spark, options)
     if options.locations:
-        warehouse.locations.merge(read_table(spark, options.locations, schemas.LOCATIONS))
+        warehouse.locations.merge(_keyed_rows(spark, options.locations, schemas.LOCATIONS, "id"))
     if options.daily:
-        loading.import_days(warehouse, read_table(spark, options.daily, schemas.DAILY_WEATHER))
+        days = _keyed_rows(spark, options.daily, schemas.DAILY_WEATHER, *schemas.DAY_KEY)
+        loading.import_days(warehouse, days)
 
 
 def sync_locations(spark: SparkSession, options: Options) -> None:
@@ -62,16 +63,32 @@ def refresh(spark: SparkSession, options: Options) -> int:
 def load(spark: SparkSession, options: Options) -> int:
     """Load runs whose responses have already landed."""
     warehouse = _warehouse(spark, options)
-    planned = runs.plan(read_table(spark, options.runs, schemas.LOAD_RUNS))
+    started = read_table(spark, options.runs, schemas.LOAD_RUNS)
     landed = read_table(spark, options.responses, schemas.RESPONSES)
-    return _conclude(loading.load(warehouse, warehouse.locations.read(), planned, landed))
+    period = options.start, options.end, options.lookback_days
+    locations = warehouse.locations.read()
+    return _conclude(loading.load_period(warehouse, locations, started, landed, *period))
 
 
 def upsert(spark: SparkSession, options: Options) -> None:
     """Merge batches of day rows into the daily table."""
     batches = read_table(spark, options.batches, schemas.WEATHER_BATCHES)
-    rejected = loading.upsert_batches(_warehouse(spark, options), batches)
-    print(f"{rejected.count()} batches rejected; see reports/rejected_batches")
+    rejected, stale = loading.upsert_batches(_warehouse(spark, options), batches)
+    print(f"{rejected.count()} batches rejected (see reports/rejected_batches), {stale} stale days")
+
+
+def repair(spark: SparkSession, options: Options) -> None:
+    """Insert the missing days that landed responses hold, and report on each gap."""
+    warehouse = _warehouse(spark, options)
+    landed = read_table(spark, options.responses, schemas.RESPONSES)
+    _deliver(loading.repair_gaps(warehouse, warehouse.locations.read(), landed), options)
+
+
+def compact(spark: SparkSession, options: Options) -> None:
+    """Combine the small files that many loads leave behind."""
+    warehouse = _warehouse(spark, options)
+    for table in (warehouse.daily, warehouse.locations, warehouse.runs, warehouse.load_status):
+        print(f"{table.name}: {table.compact()} files combined")
 
 
 def follow(spark: SparkSession, options: Options) -> None:
@@ -83,7 +100,7 @@ def follow(spark: SparkSession, options: Options) -> None:
         case "fetch-health":
             stream = responses.follow_fetch_health(warehouse, landing)
         case "monthly-summary":
-            stream = readings.follow_monthly_summary(warehouse, landing, warehouse.locations.read())
+            stream = readings.follow_monthly_summary(warehouse, landing)
         case "latest-conditions":
             stream = readings.follow_latest_conditions(warehouse, landing)
         case "anomaly-alerts":
@@ -97,6 +114,11 @@ def publish(spark: SparkSession, options: Options) -> None:
     publishing.publish(warehouse, warehouse.daily.read(), warehouse.locations.read())
 
 
+def share(spark: SparkSession, options: Options) -> None:
+    """Put the three views into the catalog, where other sessions see every later load."""
+    publishing.share_views(_warehouse(spark, options), options.database)
+
+
 def sql(spark: SparkSession, options: Options) -> None:
     """Run SQL over the three views, daily_weather, locations, load_runs and load_status."""
     publishing.install_warehouse(_warehouse(spark, options))
@@ -109,7 +131,14 @@ def query(spark: SparkSession, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.grain)
+    return Warehouse(spark, options.warehouse, options.grain, options.buckets)
+
+
+def _keyed_rows(spark: SparkSession, path: str, schema: str, *key: str) -> DataFrame:
+    rows = read_table(spark, path, schema)
+    if not rows.where(" OR ".join(f"{column} IS NULL" for column in key)).isEmpty():
+        raise ValueError(f"{path} has rows without {' or '.join(key)}")
+    return rows
 
 
 def _fetch_and_load(spark: SparkSession, options: Options, kind: str, **period) -> int:
@@ -124,7 +153,7 @@ def _fetch_and_load(spark: SparkSession, options: Options, kind: str, **period)
 
 
 def _conclude(report: loading.LoadReport) -> int:
-    print(f"{report.succeeded} succeeded, {report.failed} failed; see load_status")
+    print(f"{report}; see load_status")
     if report.failed:
         report.failures.show(truncate=100)
     return report.exit_code
@@ -142,6 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     stored, fetched, output = _warehouse_options(), _fetch_options(), _output_options()
     date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--start", default=runs.HISTORY_START, help="%(default)s", **date)
+    period.add_argument("--end", default=runs.HISTORY_END, help="inclusive; %(default)s", **date)
+    lookback = argparse.ArgumentParser(add_help=False)
+    lookback.add_argument("--lookback-days", type=int, default=runs.LOOKBACK_DAYS)
 
     def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
@@ -156,15 +190,12 @@ def _parser() -> argparse.ArgumentParser:
     options = add(sync_locations, stored)
     options.add_argument("--config", required=True, help="a list of entry_id, id, name, lat, lon")
 
-    options = add(backfill, stored, fetched)
-    options.add_argument("--start", default=runs.HISTORY_START, help="%(default)s", **date)
-    options.add_argument("--end", default=runs.HISTORY_END, help="inclusive; %(default)s", **date)
+    add(backfill, stored, fetched, period)
 
-    options = add(refresh, stored, fetched)
-    options.add_argument("--lookback-days", type=int, default=runs.LOOKBACK_DAYS)
+    options = add(refresh, stored, fetched, lookback)
     options.add_argument("--as-of", help=f"defaults to today in {schemas.DATA_TIME_ZONE}", **date)
 
-    options = add(load, stored)
+    options = add(load, stored, period, lookback)
     options.add_argument("--runs", required=True, help="a table of run_id, kind and started_at")
     options.add_argument("--responses", required=True, help="the landed responses")
 
@@ -176,8 +207,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--stream", choices=_STREAMS, default="upsert")
     options.add_argument("--poll-every", help="such as '1 minute'; else stop when nothing is left")
 
+    options = add(repair, stored, output)
+    options.add_argument("--responses", required=True, help="the landed responses")
+
+    add(compact, stored)
     add(publish, stored)
 
+    options = add(share, stored)
+    options.add_argument("--database", help="an existing database; else the current one")
+
     options = add(sql, stored, output)
     options.add_argument("statement")
 
@@ -191,7 +229,9 @@ def _parser() -> argparse.ArgumentParser:
 def _warehouse_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("warehouse", help="the warehouse's folder; created if absent")
-    options.add_argument("--grain", choices=GRAINS, default="year", help="of a new warehouse")
+    layout = options.add_argument_group("layout of a new warehouse")
+    layout.add_argument("--grain", choices=GRAINS, default=GRAIN, help="%(default)s")
+    layout.add_argument("--buckets", type=int, default=LOCATION_BUCKETS, help="%(default)s")
     return options
 
 

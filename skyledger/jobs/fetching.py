@@ -14,6 +14,9 @@ from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A position beyond the rows of any batch. Adding a run's id puts later runs after earlier ones.
+_AFTER_ALL_ROWS = 2**30
+
 
 def open_run(warehouse: Warehouse, kind: str, **period: dt.date | int | None) -> DataFrame:
     """Record a new run that starts now. ``period`` is passed on to ``runs.plan``."""
@@ -41,11 +44,31 @@ def fetch_and_load(
 
     Landing first lets the statuses and the data rest on the same answers, and lets a
     stopped run resume without asking the archive again.
+
+    In the order of readings, a fetch comes after everything that was stored when it began and
+    before any batch with a higher number: it counts as a last row of its location's newest batch.
+    So no clock is involved, and whoever supplies corrections can simply go on counting.
     """
     (run,) = planned.take(2)
     log.info("%s run %d covers %s to %s", run.kind, run.run_id, run.start_date, run.end_date)
     warehouse.locations.recover()
     locations = warehouse.locations.read()
+    newest = _newest_batches(warehouse, planned, run.run_id)
+
+    def ranked(winners: DataFrame, _: DataFrame) -> DataFrame:
+        appended = winners.drop("batch_seq").join(newest, "location_id", "left")
+        return appended.withColumn("row_pos", F.lit(_AFTER_ALL_ROWS + run.run_id))
+
     requests = runs.request_table(locations, planned)
     folder = warehouse.path(f"responses/p_run={run.run_id}")
-    return load(warehouse, locations, planned, archive.land(requests, transport, folder, **limits))
+    landed = archive.land(requests, transport, folder, **limits)
+    return load(warehouse, locations, planned, landed, ranked)
+
+
+def _newest_batches(warehouse: Warehouse, planned: DataFrame, run_id: int) -> DataFrame:
+    """Each location's highest stored ``batch_seq`` around the period, as at the first start."""
+    warehouse.daily.recover()
+    days = planned.select(F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    stored = warehouse.daily.read_near(days, levels=1).where(F.isnotnull("batch_seq"))
+    newest = stored.groupBy("location_id").agg(F.max("batch_seq").alias("batch_seq"))
+    return warehouse.write_report_once(f"batches_before_run_{run_id}", newest)

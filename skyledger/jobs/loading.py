@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,23 +10,38 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import publishing
 from skyledger.jobs.concurrency import together
-from skyledger.operators import outcomes, upsert
+from skyledger.operators import completeness, outcomes, upsert
 from skyledger.operators import runs as run_ops
+from skyledger.operators.responses import check, day_rows
 from skyledger.operators.runs import BACKFILL, HISTORY_END, HISTORY_START, LOOKBACK_DAYS, REFRESH
-from skyledger.sources.scratch import cached
+from skyledger.sources.scratch import cached, checkpointed
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DAY_ACCOUNTS = "day_accounts"
+
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How a load went. It counts outcomes, of which each run has one per location."""
+    """How a load went.
+
+    It counts outcomes, of which each run has one per location, and the days that were not stored:
+    those outside their run's period, and those older than what the table held.
+    """
 
     succeeded: int
     failed: int
+    days_left_out: int
+    stale_days: int
     statuses: DataFrame
 
+    def __str__(self) -> str:
+        return (
+            f"{self.succeeded} succeeded, {self.failed} failed, "
+            f"{self.days_left_out} days left out of the period, {self.stale_days} stale days"
+        )
+
     @property
     def exit_code(self) -> int:
         """1 if any location failed. The successful ones are stored all the same."""
@@ -37,32 +53,68 @@ class LoadReport:
 
 
 def import_days(warehouse: Warehouse, daily: DataFrame) -> None:
-    """Copy an existing daily table in. Its rows count as older than any fetch."""
+    """Copy an existing daily table in, each day once. Its rows count as older than any fetch."""
     no_fetch = {"batch_seq": F.lit(None).cast("long"), "row_pos": F.lit(None).cast("int")}
     warehouse.daily.merge(daily.withColumns(no_fetch))
 
 
 def load(
-    warehouse: Warehouse, locations: DataFrame, planned: DataFrame, responses: DataFrame
+    warehouse: Warehouse,
+    locations: DataFrame,
+    planned: DataFrame,
+    responses: DataFrame,
+    before_merge: Callable[[DataFrame, DataFrame], DataFrame] = lambda winners, received: winners,
 ) -> LoadReport:
     """Apply the landed responses of planned runs and store one status per run and location.
 
     A response loads wholly or not at all, and a bad one never stops the others. The statuses
     are written last, so a recorded success always means that the days are stored.
+    ``before_merge`` sees each day's newest row and the ``received_days``, and gives what to store.
     """
     with cached(run_ops.check_runs(responses, planned)) as checked:
         # Locations are matched only once each day is down to one row, so none can be hot.
-        winners = upsert.newest_readings(run_ops.covered_days(checked))
-        warehouse.daily.merge(winners.join(run_ops.requested_locations(locations), "location_id"))
-        warehouse.load_status.merge(outcomes.load_status(locations, planned, checked))
-
-    statuses = warehouse.load_status.read_near(planned).join(planned, "run_id", "left_semi")
-    succeeded, failed = statuses.agg(F.count_if(F.isnull("error")), F.count("error")).first()
-    report = LoadReport(succeeded, failed, statuses)
-    log.info("%d succeeded, %d failed, exit code %d", succeeded, failed, report.exit_code)
+        winners = upsert.newest_readings(run_ops.covered_days(checked, "run_id"))
+        winners = winners.join(run_ops.requested_locations(locations), "location_id", "left_semi")
+        received = outcomes.received_days(locations, checked)
+        stale = warehouse.daily.merge(before_merge(winners, received))
+        statuses = outcomes.load_status(locations, planned, checked)
+        _, (succeeded, failed), (left_out,) = together(
+            lambda: warehouse.load_status.merge(statuses),
+            statuses.agg(F.count_if(F.isnull("error")), F.count("error")).first,
+            received.agg(F.sum("out_of_range")).first,
+        )
+
+    statuses = warehouse.load_status.read().join(planned, "run_id", "left_semi")
+    report = LoadReport(succeeded, failed, left_out or 0, stale, statuses)
+    log.info("%s, exit code %d", report, report.exit_code)
     return report
 
 
+def load_period(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    runs: DataFrame,
+    responses: DataFrame,
+    start: dt.date = HISTORY_START,
+    end: dt.date = HISTORY_END,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> LoadReport:
+    """Load backfills over a chosen period and refreshes over a chosen lookback.
+
+    ``reports/day_accounts`` says per run and location what became of every received day.
+    """
+
+    def account(winners: DataFrame, received: DataFrame) -> DataFrame:
+        winners = checkpointed(winners)
+        warehouse.daily.recover()
+        before = warehouse.daily.read_near(winners)
+        warehouse.write_report(DAY_ACCOUNTS, outcomes.day_accounts(received, winners, before))
+        return winners
+
+    planned = run_ops.plan(runs, start, end, lookback_days)
+    return load(warehouse, locations, planned, responses, account)
+
+
 def backfill(
     warehouse: Warehouse,
     locations: DataFrame,
@@ -97,11 +149,25 @@ def set_up(
     return report
 
 
-def upsert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Merge batches of day rows into the stored table; returns the rejected batches."""
+def upsert_batches(warehouse: Warehouse, batches: DataFrame) -> tuple[DataFrame, int]:
+    """Merge batches of day rows in. Returns the rejected batches and the number of stale days."""
     accepted, rejected = upsert.split_batches(batches)
-    together(
+    stale, _ = together(
         lambda: warehouse.daily.upsert(accepted),
         lambda: warehouse.write_report("rejected_batches", rejected),
     )
-    return rejected
+    return rejected, stale
+
+
+def repair_gaps(warehouse: Warehouse, locations: DataFrame, responses: DataFrame) -> DataFrame:
+    """Insert the missing days that good responses hold, and report on each gap.
+
+    Stored days keep their values, so repairing again changes nothing.
+    """
+    table = warehouse.daily
+    table.recover()
+    gaps = checkpointed(completeness.series_gaps(table.read(), locations))
+    requested = gaps.join(run_ops.requested_locations(locations), "location_id", "left_semi")
+    answers = upsert.newest_readings(day_rows(check(responses)))
+    table.insert_new(completeness.within_gaps(answers, requested))
+    return completeness.repair_report(gaps, table.read(), locations)

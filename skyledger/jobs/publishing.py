@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skyledger.jobs.concurrency import together
-from skyledger.operators import dashboard, views
+from skyledger.operators import dashboard, view_statements, views
 from skyledger.schemas import DAY_KEY, MONTH_KEY
+from skyledger.sources.scratch import cached
 from skyledger.sources.warehouse import Warehouse
 
 # The names under which dashboards query the three analyses.
@@ -19,6 +20,11 @@ VIEWS = {
     MONTHLY_VIEW: views.monthly_summary,
     MOVING_VIEW: views.moving_stats,
 }
+_STATEMENTS = {
+    ANOMALY_VIEW: view_statements.TEMPERATURE_ANOMALY,
+    MONTHLY_VIEW: view_statements.MONTHLY_SUMMARY,
+    MOVING_VIEW: view_statements.MOVING_STATS,
+}
 _ORDERS = {ANOMALY_VIEW: DAY_KEY, MONTHLY_VIEW: MONTH_KEY, MOVING_VIEW: DAY_KEY}
 
 
@@ -50,11 +56,35 @@ def install_warehouse(warehouse: Warehouse) -> None:
     install_live_views(warehouse, warehouse.locations.read())
 
 
+def share_views(warehouse: Warehouse, database: str | None = None) -> None:
+    """Create or replace the views in the catalog, for all sessions that share it.
+
+    They name the warehouse's folders, which Spark lists anew for every query. So readers see each
+    later load without refreshing anything.
+    """
+    folders = {}
+    for name, table in (("daily", warehouse.daily), ("locations", warehouse.locations)):
+        table.recover()
+        table.declare()
+        folders[name] = f"parquet.{_quoted(table.folder.uri)}"
+    for name, statement in _STATEMENTS.items():
+        qualified = f"{_quoted(database)}.{name}" if database else name
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {statement.format(**folders)}")
+
+
 def publish(warehouse: Warehouse, daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Install the views and write each to ``reports/<view name>``, replacing earlier output.
 
-    Returns the dashboard's combined daily table, read from what was written.
+    All three come from one scan and one shuffle of the days. Returns the dashboard's combined
+    daily table, read from what was written.
     """
-    installed = zip(VIEWS, install_views(daily, locations))
-    written = together(*(partial(warehouse.write_report, name, rows) for name, rows in installed))
+    install_views(daily, locations)
+    with cached(views.analysed_days(daily, locations)) as analysed:
+        analysed.count()
+        named = zip(VIEWS, views.three_views(analysed))
+        written = together(*(partial(warehouse.write_report, name, rows) for name, rows in named))
     return dashboard.combined_days(*written)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -48,7 +48,7 @@ def screen_readings(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     """
     verdict = F.when(F.array_size("rules") == 0, "clean").otherwise("quarantine")
     screened = quality.with_broken_rules(daily).withColumn("verdict", verdict)
-    written = warehouse.write_report("screened_days", screened, split_by="verdict")
+    written = warehouse.write_report("screened_days", screened, split_by=["verdict"])
     quarantine = written.where(F.col("verdict") == "quarantine")
     return quarantine.select(*schemas.DAY_KEY, F.explode("rules").alias("rule"))
 
@@ -60,8 +60,7 @@ def monthly_summary_table(warehouse: Warehouse) -> KeyedTable:
 
 def moving_stats_table(warehouse: Warehouse) -> KeyedTable:
     """The stored form of the trailing statistics."""
-    by_date = warehouse.by_period(F.col("date"))
-    return warehouse.table("moving_stats", schemas.MOVING_STATS, schemas.DAY_KEY, by_date)
+    return warehouse.day_table("moving_stats", schemas.MOVING_STATS, newest_by=())
 
 
 def update_monthly_summary(

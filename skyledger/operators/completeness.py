@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_index, month_start, year_and_month
 from skyledger.functions.windows import by_date
-from skyledger.operators.runs import HISTORY_START, request_columns, requested_locations
-from skyledger.operators.views import latest_date
+from skyledger.operators.runs import (
+    HISTORY_START,
+    has_coordinates,
+    request_columns,
+    requested_locations,
+)
+from skyledger.operators.views import latest_date, with_location
 from skyledger.schemas import DAY_KEY, MEASURES
 
 # Days whose presence is packed into one long, leaving room to shift it by one.
@@ -54,6 +59,41 @@ def series_gaps(
     )
 
 
+def within_gaps(days: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The days that lie in one of the ``series_gaps``, with that gap's ``start_date``."""
+    months = F.explode(F.sequence(month_index("start_date"), month_index("end_date")))
+    pieces = gaps.select("location_id", "start_date", "end_date", months.alias("month"))
+    return (
+        days.withColumn("month", month_index())
+        .join(pieces, ["location_id", "month"])
+        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .select(*days.columns, "start_date")
+    )
+
+
+def repair_report(gaps: DataFrame, repaired: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each earlier gap: how many of its days the ``repaired`` table holds, and its status."""
+    filled = (
+        within_gaps(repaired, gaps)
+        .groupBy("location_id", "start_date")
+        .agg(
+            F.count("*").alias("repaired_days"),
+            F.count_if(F.coalesce(*MEASURES).isNull()).alias("blank_days"),
+        )
+    )
+    remaining = F.col("days") - F.col("repaired_days")
+    status = (
+        F.when(~has_coordinates(), "no_coordinates")
+        .when(remaining == 0, "closed")
+        .when(F.col("repaired_days") == 0, "open")
+        .otherwise("partial")
+    )
+    counted = gaps.drop("kind").join(filled, ["location_id", "start_date"], "left").fillna(0)
+    return with_location(counted, locations, "lat", "lon").select(
+        *counted.columns, remaining.alias("remaining_days"), status.alias("status")
+    )
+
+
 def repair_requests(gaps: DataFrame, locations: DataFrame) -> DataFrame:
     """The archive requests that would fill the gaps: one per location and calendar year.
 

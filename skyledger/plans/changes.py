@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import upkeep
 from skyledger.operators import restatements, revisions, upsert, views
-from skyledger.plans.workspace import empty_warehouse
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -29,7 +28,7 @@ def monthly_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored monthly summary brought up to date after the upsert, with each month's change."""
     tables = Tables(spark, data_dir)
     daily, locations = tables.daily, tables.locations
-    warehouse = empty_warehouse(tables, "daily_weather")
+    warehouse = Warehouse.scratch(spark)
     before = views.monthly_summary(daily, locations, ordered=False)
     upkeep.monthly_summary_table(warehouse).merge(before)
     return upkeep.update_monthly_summary(warehouse, daily, tables.batches, locations)
@@ -39,7 +38,7 @@ def moving_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that bring stored trailing statistics up to date after the upsert."""
     tables = Tables(spark, data_dir)
     daily, locations = tables.daily, tables.locations
-    warehouse = empty_warehouse(tables, "daily_weather")
+    warehouse = Warehouse.scratch(spark)
     before = views.moving_stats(daily, locations, ordered=False)
     upkeep.moving_stats_table(warehouse).merge(before)
     return upkeep.update_moving_stats(warehouse, daily, tables.batches, locations)

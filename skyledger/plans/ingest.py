@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import upkeep
 from skyledger.operators import locations, outcomes, responses, runs, upsert
-from skyledger.plans.workspace import empty_warehouse
 from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored outcome per run and location: the records received or the error."""
     tables = Tables(spark, data_dir)
-    table = empty_warehouse(tables, "responses").load_status
+    table = Warehouse.scratch(spark).load_status
     table.merge(_statuses(tables))
     return table.read().drop("started_at")
 
@@ -69,7 +68,7 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension with the configured locations merged in, so their series reach the views."""
     tables = Tables(spark, data_dir)
-    warehouse = empty_warehouse(tables, "locations")
+    warehouse = Warehouse.scratch(spark)
     return upkeep.sync_locations(warehouse, tables.location_config, tables.locations)
 
 

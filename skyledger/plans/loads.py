@@ -1,11 +1,14 @@
 """Loading the daily table from landed responses and batches."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import loading, publishing
 from skyledger.operators import dashboard
-from skyledger.plans.workspace import empty_warehouse, stored_days, working_copy
+from skyledger.plans.workspace import stored_days, working_copy
 from skyledger.sources.tables import Tables
+from skyledger.sources.warehouse import Warehouse
 
 
 def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,27 @@ def batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_load_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """From nothing to a monthly report: load every run, install the views and read them."""
     tables = Tables(spark, data_dir)
-    warehouse = empty_warehouse(tables, "responses")
+    warehouse = Warehouse.scratch(spark)
     loading.set_up(warehouse, tables.locations, tables.runs, tables.responses)
     return dashboard.month_highlights(*map(spark.table, publishing.VIEWS))
+
+
+def period_load(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2020, 3, 1),
+    end: dt.date = dt.date(2026, 12, 31),
+    lookback_days: int = 2,
+) -> DataFrame:
+    """Load a chosen period and lookback, and say what became of every received day."""
+    tables = Tables(spark, data_dir)
+    warehouse = working_copy(tables)
+    landed = tables.locations, tables.runs, tables.responses
+    loading.load_period(warehouse, *landed, start, end, lookback_days)
+    return spark.read.parquet(warehouse.report_path(loading.DAY_ACCOUNTS))
+
+
+def gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of the stored series from the archive's answers, and say what is left."""
+    tables = Tables(spark, data_dir)
+    return loading.repair_gaps(working_copy(tables), tables.locations, tables.responses)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.workspace import empty_warehouse, stored_days, working_copy
+from skyledger.plans.workspace import stored_days, working_copy
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import readings, responses
@@ -28,7 +28,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live monthly summary in which corrections replace what they correct."""
     tables = Tables(spark, data_dir)
     warehouse, landing = _set_up(tables, "weather_batches")
-    readings.follow_monthly_summary(warehouse, landing, tables.locations).awaitTermination()
+    readings.follow_monthly_summary(warehouse, landing, lambda: tables.locations).awaitTermination()
     return readings.live_summary_table(warehouse).read()
 
 
@@ -48,4 +48,4 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _set_up(tables: Tables, source: str) -> tuple[Warehouse, Landing]:
-    return empty_warehouse(tables, source), Landing(tables.path(source))
+    return Warehouse.scratch(tables.spark), Landing(tables.path(source))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import publishing
-from skyledger.operators import views
+from skyledger.jobs import loading, publishing, upkeep
+from skyledger.jobs.concurrency import together
+from skyledger.operators import dashboard, views
+from skyledger.plans.workspace import working_copy
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -35,3 +37,16 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three views, and serve the dashboard's daily table from the published files."""
     tables = Tables(spark, data_dir)
     return publishing.publish(Warehouse.scratch(spark), tables.daily, tables.locations)
+
+
+def shared_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's daily table as a new session reads it from the catalog after later loads."""
+    tables = Tables(spark, data_dir)
+    warehouse = working_copy(tables)
+    warehouse.locations.merge(tables.locations)
+    publishing.share_views(warehouse)
+    together(
+        lambda: loading.upsert_batches(warehouse, tables.batches),
+        lambda: upkeep.sync_locations(warehouse, tables.location_config),
+    )
+    return dashboard.combined_days(*map(spark.newSession().table, publishing.VIEWS))

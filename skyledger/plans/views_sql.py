@@ -1,5 +1,7 @@
 """The results of ``views``, stated in DuckDB SQL."""
 
+from skyledger.plans.ingest_sql import LOCATION_SYNC
+from skyledger.plans.loads_sql import BATCH_UPSERT
 from skyledger.plans.shared_sql import DAYS, TRAILING, anomalies_of, months_of, moving_of
 
 TEMPERATURE_ANOMALY = f"SELECT * FROM {anomalies_of(DAYS)}"
@@ -22,3 +24,8 @@ JOIN {moving_of(DAYS)} t ON (t.location_id, t.date) = (a.location_id, a.date)
 JOIN {months_of(DAYS)} m
     ON m.location_id = a.location_id AND m.year = year(a.date) AND m.month = month(a.date)
 """
+
+SHARED_VIEWS = f"""
+WITH upserted AS MATERIALIZED ({BATCH_UPSERT}), synced AS MATERIALIZED ({LOCATION_SYNC})
+FROM (WITH daily_weather AS (FROM upserted), locations AS (FROM synced) {PUBLISH_VIEWS})
+"""

@@ -8,14 +8,9 @@ from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
 
-def empty_warehouse(tables: Tables, sized_for: str) -> Warehouse:
-    """A new warehouse, partitioned to suit the size of the named input table."""
-    return Warehouse.scratch(tables.spark, tables.size_bytes(sized_for))
-
-
 def working_copy(tables: Tables) -> Warehouse:
     """A new warehouse that holds a copy of the daily table."""
-    warehouse = empty_warehouse(tables, "daily_weather")
+    warehouse = Warehouse.scratch(tables.spark)
     import_days(warehouse, tables.daily)
     return warehouse
 

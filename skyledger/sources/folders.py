@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
+import copy
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,19 +12,24 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, which means the same to every reader."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> "Folder":
-        return Folder(self.spark, self.path.rpartition("/")[0])
+        return self._at(self.path.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -35,27 +43,48 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def size_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+    def descendants(self, depth: int) -> list[str]:
+        """The relative paths so many levels down, without markers and hidden files."""
+        escaped = "".join(f"\\{sign}" if sign in "*?[]{}\\" else sign for sign in self.path)
+        found = self._files.globStatus(self._new_path(escaped + "/[!_.]*" * depth))
+        paths = (entry.getPath().toString() for entry in found or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file, creating the folder if needed."""
-        self._files.create((self / name)._path).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small file, creating the folder if needed."""
+        stream = self._files.create((self / name)._path)
+        stream.write(text.encode())
+        stream.close()
+
+    def read_mark(self, name: str) -> str:
+        stream = self._files.open((self / name)._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def expire_with_application(self) -> None:
         """Have a scratch folder that this application made removed when it ends."""
         self._files.deleteOnExit(self._path)
 
     def move_to(self, target: "Folder") -> None:
-        """Give the folder a new path.
+        """Give a file or folder a new path, whose parent must exist.
 
-        Object stores move a folder file by file and may be stopped halfway. If the target
-        exists already, it therefore receives the files that it still lacks.
+        Object stores copy file by file and may be stopped halfway. If the target exists already,
+        it therefore receives the files that it still lacks.
         """
         if target.exists():
             for name in set(self.names()) - set(target.names()):
                 (self / name).move_to(target / name)
-            return
-        target.parent.create()
-        if not self._files.rename(self._path, target._path):
+        elif not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+    @cached_property
+    def _path(self):
+        return self._new_path(self.path)
+
+    def _at(self, path: str) -> "Folder":
+        other = copy.copy(self)
+        other.path = path
+        vars(other).pop("_path", None)
+        return other

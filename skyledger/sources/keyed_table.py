@@ -1,32 +1,34 @@
-"""Upserts into partitioned Parquet that can be stopped at any point and run again.
+"""Upserts into partitioned Parquet that cost what they change, and can be stopped at any point.
 
-Only partitions that receive rows are rewritten. They take the place of the old ones through
-``staging``, so the table stays a plain Parquet folder. One writer at a time is assumed.
+Incoming rows go to new files, clustered by the first key column. Of the stored files, only those
+that hold a replaced row are rewritten, without that row. So rows that change often end up in small
+files of their own, and the bulk of the table is left alone. Files enter and leave through
+``staging``, and the table stays a plain Parquet folder. One writer at a time is assumed.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.keys import latest
+from skyledger.operators.keys import first_rows, latest
+from skyledger.operators.skew import BROADCAST_ROWS, hinted_by_size
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import cached
+from skyledger.sources.scratch import cached, checkpointed
 from skyledger.sources.staging import finish_stopped_swaps, staged, unfinished_swaps
 
-# Each partition is dealt to this many tasks, so that a few partitions keep many cores busy.
-_WRITERS_PER_PARTITION = 8
+log = logging.getLogger(__name__)
 
+# Partition columns, outermost first, and the integer expressions behind them, fixed for any key.
+Partitioning = Mapping[str, Column]
 
-@dataclass(frozen=True, eq=False)
-class Partitioning:
-    """A partition column and the integer expression behind it, fixed for any one key."""
-
-    column: str
-    value: Column
+# One changed row costs at most a file of this size.
+FILE_ROWS = 4_000_000
+_SMALL_FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +45,7 @@ class KeyedTable:
     partitioning: Partitioning
     newest_by: tuple[str, ...]
     after_write: Callable[[], None]
+    broadcast_rows: int = BROADCAST_ROWS
 
     @property
     def name(self) -> str:
@@ -52,85 +55,159 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def stale_path(self) -> str:
+        """Where incoming rows are appended that lost to a newer stored row."""
+        return f"{self.folder.parent.path}/stale/{self.name}"
+
     def read(self) -> DataFrame:
-        """All rows. An absent table is created empty; a half-written one is refused."""
+        """All rows, until the next write. An absent table is empty; a half-written one refused."""
         if unfinished_swaps(self.folder):
             raise RuntimeError(
                 f"{self.name} is in the middle of a write; if its job has stopped, run that again"
             )
         self.folder.create()
-        return self._scan(self.folder.path)
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into."""
-        partitions = self._partitions()
-        if not partitions:
-            return self.read().limit(0)
-        touched = rows.select(self.partitioning.value).distinct().collect()
-        partitions &= {f"{self.partitioning.column}={value}" for (value,) in touched}
-        return self._scan(*(f"{self.folder.path}/{name}" for name in sorted(partitions)))
+    def read_near(self, rows: DataFrame, levels: int | None = None) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into, judged by so many levels."""
+        touched = [name for (name,) in rows.select(self._partition(levels)).distinct().collect()]
+        return self._scan(touched).select(*self.columns)
+
+    def declare(self) -> None:
+        """Give an empty table a file without rows, from which any reader can take its schema."""
+        if not self._outer_partitions():
+            nowhere = "/".join(f"{column}=0" for column in self.partitioning)
+            self.read().write.parquet((self.folder / nowhere).path)
 
     def recover(self) -> None:
-        """Finish the work of a writer that stopped while replacing partitions."""
+        """Finish the work of a writer that stopped while replacing files."""
         finish_stopped_swaps(self.folder)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace existing ones; ``rows`` may repeat a key."""
-        self.merge(latest(rows, self.key, self.newest_by))
+    def upsert(self, rows: DataFrame) -> int:
+        """Like ``merge``, for rows that may repeat a key so often that it would swamp a task."""
+        return self.merge(latest(rows, self.key, self.newest_by))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Like ``upsert``, with one shuffle less, for rows that hold each key once."""
+    def merge(self, rows: DataFrame) -> int:
+        """Insert new keys and replace existing ones. Returns how many rows were stale."""
         self.recover()
         rows = rows.select(*self.columns)
-        if self._partitions():
+        stale = 0
+        if self._outer_partitions():
             with cached(rows):
-                self._replace_partitions(self._merged(self.read_near(rows), rows))
+                stale = self._merge_into_stored(rows)
         else:
-            self._replace_partitions(self._dealt(rows))
+            self._replace([], self._clustered(rows))
         self.after_write()
+        return stale
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the keys not stored yet. For rows that never change: nothing is rewritten."""
         self.recover()
-        rows = rows.select(*self.columns).distinct()
-        if self._partitions():
-            with cached(rows):
-                self._append(rows.join(self.read_near(rows), list(self.key), "left_anti"))
-        else:
-            self._append(rows)
+        with cached(rows.select(*self.columns).distinct()) as new:
+            if self._outer_partitions():
+                new = checkpointed(new.join(self.read_near(new), list(self.key), "left_anti"))
+            self._writer(self._clustered(new)).mode("append").parquet(self.folder.path)
         self.after_write()
 
-    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """One range shuffle brings equal keys together and lays the files out in key order."""
-        old = stored.withColumn("incoming", F.lit(False))
-        new = incoming.withColumn("incoming", F.lit(True))
-        layout = (self.partitioning.column, *self.key)
-        both = self._placed(old.unionByName(new)).repartitionByRange(*layout)
-        return latest(both, layout, (*self.newest_by, "incoming")).drop("incoming")
-
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped by partition; Spark splits large groups and packs small ones."""
-        writer = F.pmod(F.hash(self.key[0]), _WRITERS_PER_PARTITION)
-        dealt = self._placed(rows).withColumn("writer", writer)
-        return dealt.hint("rebalance", self.partitioning.column, "writer").drop("writer")
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partitioning.column, self.partitioning.value)
-
-    def _replace_partitions(self, placed: DataFrame) -> None:
-        with staged(self.folder) as stage:
+    def compact(self) -> int:
+        """Combine the small files that many writes leave in a partition; returns their number."""
+        self.recover()
+        small = self._scan(self._outer_partitions()).where(F.col("bytes") < _SMALL_FILE_BYTES)
+        groups = small.groupBy(*self.partitioning).agg(F.collect_set("file").alias("files"))
+        files = [file for row in groups.where("size(files) > 1").collect() for file in row.files]
+        if files:
+            rows = small.where(_is_among(files)).select(*self.columns)
+            self._replace(files, self._clustered(rows))
+            self.after_write()
+        return len(files)
+
+    def _merge_into_stored(self, rows: DataFrame) -> int:
+        key = list(self.key)
+        count, low, high, partitions = rows.agg(
+            F.count("*"), F.min(key[0]), F.max(key[0]), F.collect_set(self._partition())
+        ).first()
+        stored = self._scan(partitions)
+        # The range of an integer first key column lets Parquet skip the other series' row groups.
+        in_range = F.col(key[0]).between(low, high) if isinstance(low, int) else F.lit(True)
+
+        # Only the keys of the stored rows are read to find the files that must change.
+        version = F.struct(*self.newest_by or [F.lit(0)])
+        offered = rows.select(*key, version.alias("offered"))
+        matches = (
+            stored.where(in_range)
+            .join(hinted_by_size(offered, count, self.broadcast_rows), key)
+            .withColumn("is_stale", F.col("offered") < version)
+        )
+        touched = matches.groupBy("file", "is_stale").agg(F.count("*").alias("rows")).collect()
+        files = [row.file for row in touched if not row.is_stale]
+        stale = sum(row.rows for row in touched if row.is_stale)
+        if stale:
+            losers = checkpointed(matches.where("is_stale").select(*key, "offered"))
+            losers = hinted_by_size(losers, stale, self.broadcast_rows)
+            versioned = rows.withColumn("offered", version)
+            lost, rows = (
+                versioned.join(losers, losers.columns, how).select(*self.columns)
+                for how in ("left_semi", "left_anti")
+            )
+            lost.write.mode("append").parquet(self.stale_path)
+            log.warning("%d rows were older than the stored ones; see %s", stale, self.stale_path)
+
+        written = self._clustered(rows)
+        if files:
+            replaced = hinted_by_size(rows.select(*key), count, self.broadcast_rows)
+            kept = stored.where(_is_among(files)).join(replaced, key, "left_anti")
+            if count > self.broadcast_rows:
+                # The join has scattered the rows, which belong together as they were.
+                kept = kept.repartition("file.id")
+            written = written.unionByName(kept.select(*written.columns))
+        self._replace(files, written)
+        return stale
+
+    def _partition(self, levels: int | None = None) -> Column:
+        """The relative path of a row's partition."""
+        return _as_path(list(self.partitioning.items())[:levels])
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """One row per key, in ranges of partition and key, so that a file holds few series."""
+        placed = rows.withColumns(dict(self.partitioning))
+        ranges = placed.repartitionByRange(*self.partitioning, *self.key)
+        newest_first = [*map(F.desc, self.newest_by), F.xxhash64(*self.columns)]
+        return first_rows(ranges, [*self.partitioning, *self.key], newest_first, 1).drop("rank")
+
+    def _replace(self, files: Sequence[Row], placed: DataFrame) -> None:
+        paths = [file.path for file in files]
+        with staged(self.folder, paths, len(self.partitioning) + 1) as stage:
             self._writer(placed).parquet(stage.path)
 
-    def _append(self, rows: DataFrame) -> None:
-        self._writer(self._dealt(rows)).mode("append").parquet(self.folder.path)
-
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
-        column = self.partitioning.column
-        return placed.sortWithinPartitions(column, *self.key).write.partitionBy(column)
+        writer = placed.sortWithinPartitions(*self.partitioning, *self.key).write
+        return writer.partitionBy(*self.partitioning).option("maxRecordsPerFile", FILE_ROWS)
 
-    def _partitions(self) -> set[str]:
-        prefix = f"{self.partitioning.column}="
+    def _outer_partitions(self) -> set[str]:
+        prefix = f"{next(iter(self.partitioning))}="
         return {name for name in self.folder.names() if name.startswith(prefix)}
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions of one level, with their ``file`` and its ``bytes``."""
+        self.folder.create()
+        outer = {name.partition("/")[0] for name in partitions} & self._outer_partitions()
+        schema = ", ".join([self.schema, *(f"{column} BIGINT" for column in self.partitioning)])
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(outer)))
+        if inner := ", ".join(f"'{name}'" for name in partitions if "/" in name):
+            stored_in = _as_path([(column, F.col(column)) for column in self.partitioning])
+            rows = rows.withColumn("stored_in", stored_in).where(f"stored_in IN ({inner})")
+        path = F.substring_index("_metadata.file_path", "/", -len(self.partitioning) - 1)
+        file = F.struct(F.xxhash64(path).alias("id"), path.alias("path"))
+        return rows.withColumns({"file": file, "bytes": F.col("_metadata.file_size")})
+
+
+def _as_path(levels: Sequence[tuple[str, Column]]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{column}="), value) for column, value in levels))
+
+
+def _is_among(files: Sequence[Row]) -> str:
+    """A condition by which Spark skips all other files without opening them."""
+    return f"file.id IN ({', '.join(f'{file.id}L' for file in files)})"

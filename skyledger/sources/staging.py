@@ -1,4 +1,4 @@
-"""Replacing stored folders so that a stop at any point loses nothing.
+"""Replacing stored files so that a stop at any point loses nothing.
 
 Overwriting Parquet in place drops the old files before the new ones are safe. Here new
 content is written once, to a stage, and moved into place only when it is complete. Markers
@@ -9,9 +9,10 @@ load to be undone until a lifecycle rule of the storage expires it.
 """
 
 import datetime as dt
+import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from skyledger.sources.folders import Folder
@@ -22,16 +23,23 @@ _STAGED = "_staged"
 _REPLACED = "_replaced"
 _NEW = "new"
 
-# Markers in a stage: the new content is complete; the old content is out of its way.
+# Markers in a stage: what it replaces and how deep that lies; the new content is complete; the
+# old content is out of its way.
+_PLAN = "_PLAN"
 _WRITTEN = "_WRITTEN"
 _CLEARED = "_CLEARED"
 
 
 @contextmanager
-def staged(target: Folder) -> Iterator[Folder]:
-    """A folder to write to. After the block, its children replace their namesakes in ``target``."""
+def staged(target: Folder, replaced: Sequence[str], depth: int = 1) -> Iterator[Folder]:
+    """A folder to write to.
+
+    After the block, the relative paths ``replaced`` leave ``target``, and the files or folders
+    that lie ``depth`` levels down in the written folder enter it.
+    """
     stage = _stages(target) / _unique_name()
     yield stage / _NEW
+    stage.mark(_PLAN, json.dumps({"replaced": list(replaced), "depth": depth}))
     stage.mark(_WRITTEN)
     _swap_in(stage, target)
 
@@ -50,16 +58,22 @@ def finish_stopped_swaps(target: Folder) -> None:
 
 
 def _swap_in(stage: Folder, target: Folder) -> None:
-    new = stage / _NEW
-    names = {name for name in new.names() if not name.startswith(("_", "."))}
+    plan = json.loads(stage.read_mark(_PLAN))
     if not (stage / _CLEARED).exists():
         old = stage / f"old-{_unique_name()}"
-        for name in names.intersection(target.names()):
-            (target / name).move_to(old / name)
+        old.create()
+        for name in plan["replaced"]:
+            if (leaving := target / name).exists():
+                leaving.move_to(old / name.replace("/", "+"))
         stage.mark(_CLEARED)
-    for name in names:
-        (new / name).move_to(target / name)
-    stage.move_to(target.parent / f"{_REPLACED}/{target.name}/{_unique_name()}")
+    entering = (stage / _NEW).descendants(plan["depth"])
+    for parent in {name.rpartition("/")[0] for name in entering}:
+        (target / parent).create()
+    for name in entering:
+        (stage / _NEW / name).move_to(target / name)
+    history = target.parent / f"{_REPLACED}/{target.name}"
+    history.create()
+    stage.move_to(history / _unique_name())
 
 
 def _stages(target: Folder) -> Folder:

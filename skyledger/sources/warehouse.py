@@ -1,8 +1,6 @@
 """The folder in which jobs keep their tables, reports and stream checkpoints."""
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,67 +12,61 @@ from skyledger.sources.keyed_table import KeyedTable, Partitioning
 from skyledger.sources.scratch import fresh_path
 from skyledger.sources.staging import staged
 
-
-@dataclass(frozen=True)
-class Grain:
-    """How finely tables are partitioned. An upsert rewrites whole partitions."""
-
-    name: str
-    period_of: Callable[[Column], Column]
-    location_buckets: int
-    suits_bytes: float
-
-
+# The periods by which tables can be partitioned, each as a number for a date.
 GRAINS = {
-    "year": Grain("year", F.year, 1, 10e9),
-    "month": Grain("month", lambda date: F.year(date) * 100 + F.month(date), 32, 1e12),
-    "day": Grain("day", lambda date: F.year(date) * 10_000 + calendar_day(date), 1024, math.inf),
+    "year": F.year,
+    "quarter": lambda date: F.year(date) * 10 + F.quarter(date),
+    "month": lambda date: F.year(date) * 100 + F.month(date),
+    "day": lambda date: F.year(date) * 10_000 + calendar_day(date),
 }
+GRAIN = "quarter"
+LOCATION_BUCKETS = 12
 
-_MARKER = "_warehouse_by_"
+_MARKER = "_layout_"
 _REPORTS = "reports"
 
 
-def grain_for(table_bytes: int) -> str:
-    """The coarsest grain that keeps a daily refresh cheap for a table of this size."""
-    return next(name for name, grain in GRAINS.items() if table_bytes <= grain.suits_bytes)
-
-
 class Warehouse:
     """A folder owned by this package. Jobs replace data nowhere else.
 
-    A folder that already holds other files is refused. ``grain`` applies to a new
-    warehouse; an existing one keeps the grain that it was created with.
+    A folder that already holds other files is refused. Days are partitioned by ``grain`` and by so
+    many ``buckets`` of locations. An existing warehouse keeps the layout that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "year"):
+    def __init__(
+        self, spark: SparkSession, root: str, grain: str = GRAIN, buckets: int = LOCATION_BUCKETS
+    ):
+        if grain not in GRAINS or buckets < 1:
+            raise ValueError(f"there is no layout by {grain} with {buckets} buckets")
         self.spark = spark
         self.root = Folder(spark, root)
         self._views: set[str] = set()
         names = self.root.names()
         recorded = [name.removeprefix(_MARKER) for name in names if name.startswith(_MARKER)]
-        if names and not recorded:
+        if recorded:
+            grain, buckets = recorded[0].split("_")
+        elif names:
             raise ValueError(f"{root} is neither empty nor a warehouse")
-        self.grain = GRAINS[recorded[0] if recorded else grain]
-        if not recorded:
-            self.root.mark(_MARKER + grain)
+        else:
+            self.root.mark(f"{_MARKER}{grain}_{buckets}")
+        self.grain, self.buckets = grain, int(buckets)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, expected_bytes: int = 0) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, fresh_path(spark), grain_for(expected_bytes))
+        return cls(spark, fresh_path(spark))
 
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"
 
-    def by_period(self, date: Column) -> Partitioning:
-        """Partition by the year, month or day of a date."""
-        return Partitioning(f"p_{self.grain.name}", self.grain.period_of(date))
+    def by_period(self, date: Column | str, grain: str | None = None) -> Partitioning:
+        """Partition by the period that holds a date; by default of the warehouse's grain."""
+        grain = grain or self.grain
+        return {f"p_{grain}": GRAINS[grain](date)}
 
     def by_location(self, location_id: str) -> Partitioning:
-        """Partition by a hash of the location, for tables without a date in their key."""
-        bucket = F.pmod(F.xxhash64(location_id), self.grain.location_buckets)
-        return Partitioning("p_bucket", bucket)
+        """Partition by a hash of the location."""
+        return {"p_bucket": F.pmod(F.xxhash64(location_id), self.buckets)}
 
     def table(
         self,
@@ -86,17 +78,19 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.root / name, schema, key, partitioning, newest_by, self.refresh)
 
-    def day_table(self, name: str) -> KeyedTable:
-        """A table of readings in which the newest fetch of each day wins."""
-        by_date = self.by_period(F.col("date"))
-        return self.table(
-            name, schemas.STORED_DAYS, schemas.DAY_KEY, by_date, schemas.READING_ORDER
-        )
+    def day_table(
+        self,
+        name: str,
+        schema: str = schemas.STORED_DAYS,
+        newest_by: tuple[str, ...] = schemas.READING_ORDER,
+    ) -> KeyedTable:
+        """A table with one row per location and day; by default its newest reading."""
+        layout = {**self.by_period("date"), **self.by_location("location_id")}
+        return self.table(name, schema, schemas.DAY_KEY, layout, newest_by)
 
     def month_table(self, name: str, schema: str) -> KeyedTable:
         """A table with one row per location and month."""
-        by_month = self.by_period(F.make_date("year", "month", F.lit(1)))
-        return self.table(name, schema, schemas.MONTH_KEY, by_month)
+        return self.table(name, schema, schemas.MONTH_KEY, {"p_year": F.col("year")})
 
     @property
     def daily(self) -> KeyedTable:
@@ -108,7 +102,7 @@ class Warehouse:
 
     @property
     def runs(self) -> KeyedTable:
-        by_year = Partitioning("p_year", F.year(utc_date("started_at")))
+        by_year = self.by_period(utc_date("started_at"), "year")
         return self.table("load_runs", schemas.PLANNED_RUNS, ("run_id",), by_year)
 
     @property
@@ -116,20 +110,25 @@ class Warehouse:
         by_start = self.by_period(utc_date("started_at"))
         return self.table("load_status", schemas.LOAD_STATUS, ("location_id", "run_id"), by_start)
 
-    def write_report(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def report_path(self, name: str) -> str:
+        return self.path(f"{_REPORTS}/{name}")
+
+    def write_report(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write ``reports/<name>`` and read it back.
 
         An earlier edition stays readable until the new one is complete.
         """
-        with staged(self.root / _REPORTS) as stage:
-            rows.write.parquet((stage / name).path, partitionBy=split_by)
+        with staged(self.root / _REPORTS, [name]) as stage:
+            rows.write.parquet((stage / name).path, partitionBy=list(split_by))
         return self._read_report(name, rows)
 
-    def write_report_once(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_report_once(
+        self, name: str, rows: DataFrame, split_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Like ``write_report``, but an earlier edition is kept and returned instead."""
         if name in (self.root / _REPORTS).names():
             return self._read_report(name, rows)
-        return self.write_report(name, rows)
+        return self.write_report(name, rows, split_by)
 
     def expose(self, name: str, rows: DataFrame) -> None:
         """Create or replace a view over stored tables that follows this warehouse's writes."""
@@ -143,4 +142,4 @@ class Warehouse:
                 self.spark.catalog.refreshTable(name)
 
     def _read_report(self, name: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(f"{_REPORTS}/{name}"))
+        return self.spark.read.schema(like.schema).parquet(self.report_path(name))

@@ -15,8 +15,8 @@ class Landing:
     """A landing folder and the pace at which to read it.
 
     Without ``poll_every`` (such as '1 minute') a stream takes what has landed and then ends.
-    Every micro-batch rewrites the partitions that it touches, so a backlog is cheapest as a
-    single one. Set ``batch_bytes`` to get earlier results at the price of more rewriting.
+    Every micro-batch writes files of its own, so a backlog is cheapest as a single one.
+    Set ``batch_bytes`` to get earlier results at the price of more and smaller files.
     """
 
     path: str

@@ -3,17 +3,20 @@
 Rows without a date are skipped one by one; the rest of their batch counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
+from skyledger.functions.dates import calendar_day
 from skyledger.operators import views
 from skyledger.operators.keys import first_rows
-from skyledger.operators.restatements import in_months, touched_months
-from skyledger.operators.skew import hinted_by_size
+from skyledger.operators.restatements import in_months, month_span, touched_months
+from skyledger.operators.skew import lookup_side, matching
 from skyledger.operators.upsert import newest_readings
-from skyledger.schemas import FETCH_KEY, MEASURES, READING_ORDER
+from skyledger.schemas import DAY_KEY, FETCH_KEY, MEASURES, READING_ORDER
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import Landing
@@ -48,17 +51,21 @@ def alert_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def follow_monthly_summary(
-    warehouse: Warehouse, landing: Landing, locations: DataFrame
+    warehouse: Warehouse, landing: Landing, read_locations: Callable[[], DataFrame] | None = None
 ) -> StreamingQuery:
-    """Keep the newest reading of each day, and summarize the months that it touches again."""
+    """Keep the newest reading of each day, and summarize the months that it touches again.
+
+    The dimension, by default the warehouse's, is read anew for each micro-batch.
+    """
     days, summary = warehouse.day_table("live_days"), live_summary_table(warehouse)
+    read_locations = read_locations or warehouse.locations.read
 
     def apply(rows: DataFrame) -> None:
         days.upsert(rows)
         months = touched_months(rows)
-        dates = months.select(F.explode(F.sequence("month_start", F.last_day("month_start"))))
-        stored = in_months(days.read_near(dates.toDF("date")), months)
-        summary.merge(views.with_name(views.summarize_months(stored), locations))
+        dates = months.select("location_id", F.explode(F.sequence(*month_span())).alias("date"))
+        stored = in_months(days.read_near(dates), months)
+        summary.merge(views.with_name(views.summarize_months(stored), read_locations()))
 
     return landing.follow(_dated_rows(warehouse, landing), apply, warehouse, "monthly_summary")
 
@@ -73,8 +80,8 @@ def follow_latest_conditions(warehouse: Warehouse, landing: Landing) -> Streamin
 
     def apply(rows: DataFrame) -> None:
         table.recover()
-        arrived = rows.select("location_id").distinct()
-        known = table.read_near(rows).join(arrived, "location_id", "left_semi")
+        arrived = lookup_side(rows.select("location_id").distinct())
+        known = matching(table.read_near(arrived), arrived)
         days = newest_readings(known.select("location_id", F.inline("recent")).unionByName(rows))
         table.merge(_conditions(days))
 
@@ -90,24 +97,32 @@ def follow_anomaly_alerts(
 ) -> StreamingQuery:
     """Append one alert for each reading at least ``threshold`` degrees from its baseline.
 
-    The baselines are taken from ``daily`` at the first start and kept across restarts.
+    The baselines are taken from ``daily`` at the first start and kept across restarts. They are
+    stored by calendar day, and a micro-batch reads only the days that it holds.
     """
+    calendar = ["month", "day"]
     baselines = warehouse.write_report_once(
         "alert_baselines",
         views.calendar_baseline(daily)
         .where(F.col("years") >= min_years)
-        .withColumnRenamed("historical_avg_temp", "baseline"),
+        .withColumnRenamed("historical_avg_temp", "baseline")
+        .hint("rebalance", *calendar),
+        split_by=calendar,
     )
     table = alert_table(warehouse)
-    alerts = (
-        _dated_rows(warehouse, landing)
-        .withColumns({"month": F.month("date"), "day": F.day("date")})
-        .join(hinted_by_size(baselines, baselines.count()), ["location_id", "month", "day"])
-        .transform(views.against_baseline)
-        .where(F.abs("temp_anomaly") >= threshold)
-        .select(*table.columns)
-    )
-    return landing.follow(alerts, table.insert_new, warehouse, "anomaly_alerts")
+
+    def apply(rows: DataFrame) -> None:
+        # A day that is polled again and again is judged once for each distinct temperature.
+        values = [*DAY_KEY, "temp_mean"]
+        arrived = lookup_side(rows.select(*values, calendar_day().alias("calendar_day")).distinct())
+        days = ", ".join(str(day) for (day,) in arrived.select("calendar_day").distinct().collect())
+        usual = baselines.withColumn("calendar_day", F.col("month") * 100 + F.col("day"))
+        usual = usual.where(f"calendar_day IN ({days or 'NULL'})")
+        judged = views.against_baseline(usual.join(arrived, ["location_id", "calendar_day"]))
+        alarming = lookup_side(judged.where(F.abs("temp_anomaly") >= threshold))
+        table.insert_new(rows.join(alarming, values))
+
+    return landing.follow(_dated_rows(warehouse, landing), apply, warehouse, "anomaly_alerts")
 
 
 def _dated_rows(warehouse: Warehouse, landing: Landing) -> DataFrame:

@@ -9,7 +9,6 @@ from skyledger.functions.dates import utc_date, utc_hour
 from skyledger.operators.responses import check, day_rows
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import cached
-from skyledger.sources.tables import balanced_for_parsing
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import Landing
 
@@ -19,7 +18,8 @@ _FETCH = "location_id BIGINT, batch_seq BIGINT, fetched_at TIMESTAMP"
 def response_status_table(warehouse: Warehouse) -> KeyedTable:
     """One row per streamed response, with its records or its error."""
     schema = f"{_FETCH}, run_id BIGINT, records BIGINT, error_kind STRING, error STRING"
-    return _fetch_table(warehouse, "response_status", schema)
+    by_fetch = warehouse.by_period(utc_date("fetched_at"), "day")
+    return warehouse.table("response_status", schema, schemas.FETCH_KEY, by_fetch)
 
 
 def fetch_health_table(warehouse: Warehouse) -> KeyedTable:
@@ -37,7 +37,7 @@ def follow_upsert(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     statuses = response_status_table(warehouse)
 
     def apply(responses: DataFrame) -> None:
-        with cached(check(balanced_for_parsing(responses)).drop("body")) as checked:
+        with cached(check(responses).drop("body")) as checked:
             warehouse.daily.upsert(day_rows(checked))
             statuses.insert_new(checked)
 
@@ -46,9 +46,14 @@ def follow_upsert(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
 
 
 def follow_fetch_health(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
-    """Keep the hourly figures current from a log that holds each fetch once, without bodies."""
+    """Keep the hourly figures current from a log that holds each fetch once, without bodies.
+
+    The log is stored by hour, and a micro-batch reads and sums up only the hours that it touches.
+    """
     log_schema = f"{_FETCH}, answered_status INT, elapsed_ms INT"
-    fetch_log = _fetch_table(warehouse, "fetch_log", log_schema)
+    hour_of_day = F.pmod(F.floor(F.unix_seconds("fetched_at") / 3600), 24)
+    by_hour = {**warehouse.by_period(utc_date("fetched_at"), "day"), "p_hour": hour_of_day}
+    fetch_log = warehouse.table("fetch_log", log_schema, schemas.FETCH_KEY, by_hour)
     health = fetch_health_table(warehouse)
 
     def apply(fetches: DataFrame) -> None:
@@ -64,11 +69,6 @@ def follow_fetch_health(warehouse: Warehouse, landing: Landing) -> StreamingQuer
     return landing.follow(arrivals, apply, warehouse, "fetch_health")
 
 
-def _fetch_table(warehouse: Warehouse, name: str, schema: str) -> KeyedTable:
-    by_fetch = warehouse.by_period(utc_date("fetched_at"))
-    return warehouse.table(name, schema, schemas.FETCH_KEY, by_fetch)
-
-
 def _hourly_health(fetches: DataFrame) -> DataFrame:
     """An hour raises an alert if more than a fifth of its fetches failed."""
     status = F.col("answered_status")

@@ -3,12 +3,13 @@
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from skyledger import cli
+from skyledger import cli, schemas
 from skyledger.jobs import fetching
 from skyledger.sources import archive
-from tests.builders import dates, tuples
+from tests.builders import arrow_table, body, dates, day, place, reading, response, run, tuples
 
 ARCHIVE = ("--archive-url", "https://archive.invalid", "--tasks", 1)
 
@@ -28,6 +29,18 @@ def command(spark, tmp_path, monkeypatch):
     return lambda name, *options: cli.main([name, root, *map(str, options)], spark.newSession())
 
 
+@pytest.fixture
+def table(tmp_path):
+    """Writes rows to a new file and returns its path."""
+
+    def write(schema, *rows):
+        path = tmp_path / f"input-{len(list(tmp_path.iterdir()))}.parquet"
+        pq.write_table(arrow_table(schema, rows), path)
+        return path
+
+    return write
+
+
 def test_from_a_list_of_locations_to_published_views(spark, tmp_path, command):
     config = tmp_path / "config.csv"
     config.write_text("entry_id,id,name,lat,lon\n1,1,North,5,5\n")
@@ -80,6 +93,54 @@ def test_a_resumed_run_loads_the_period_that_it_was_opened_with(
     assert tuples(stored, "date") == [(on,) for on in dates("2019-05-01", 4)]
 
 
+def test_fetches_and_corrections_take_effect_in_turn(spark, tmp_path, command, table, capsys):
+    on = "2024-03-01"
+    fetch = ("backfill", *ARCHIVE, "--start", "2024-02-29", "--end", on)
+
+    def stored_after(*arguments):
+        assert command(*arguments) == 0
+        days = spark.read.parquet(str(tmp_path / "warehouse/daily_weather"))
+        return days.where(f"date = '{on}'").first().temp_mean
+
+    def batch(temp, sequence):
+        return table(schemas.WEATHER_BATCHES, reading(on, temp, sequence))
+
+    def answer(temp, sequence):
+        return table(schemas.RESPONSES, response(body([on], [temp]), batch_seq=sequence, run_id=50))
+
+    command("import-tables", "--locations", table(schemas.LOCATIONS, place(1)))
+    assert stored_after(*fetch) == 2
+    assert stored_after("upsert", "--batches", batch(91, 1)) == 91
+    supplied_run = table(schemas.LOAD_RUNS, run(50))
+    assert stored_after("load", "--runs", supplied_run, "--responses", answer(92, 2)) == 92
+    assert stored_after(*fetch) == 2
+    assert stored_after("follow", "--landing", answer(93, 3)) == 93
+
+    capsys.readouterr()
+    assert stored_after("backfill", *ARCHIVE, "--resume", 2) == 93
+    assert stored_after("upsert", "--batches", batch(90, 0)) == 93
+    assert capsys.readouterr().out.count("1 stale days") == 2
+
+
+def test_a_load_takes_a_period_and_counts_the_rest(spark, tmp_path, command, table, capsys):
+    days = dates("2026-07-28", 3)
+    landed = table(schemas.RESPONSES, response(body(days)))
+    load = ("load", "--runs", table(schemas.LOAD_RUNS, run(1, "backfill")), "--responses", landed)
+    command("import-tables", "--locations", table(schemas.LOCATIONS, place(1)))
+    command(*load)
+    assert "2 days left out" in capsys.readouterr().out
+
+    command(*load, "--end", "2026-12-31")
+    assert spark.read.parquet(str(tmp_path / "warehouse/daily_weather")).count() == 3
+    accounts = spark.read.parquet(str(tmp_path / "warehouse/reports/day_accounts"))
+    assert tuples(accounts, "received", "out_of_range", "inserted", "unchanged") == [(3, 0, 2, 1)]
+
+
+def test_days_without_a_key_are_not_imported(command, table):
+    with pytest.raises(ValueError, match="without location_id or date"):
+        command("import-tables", "--daily", table(schemas.DAILY_WEATHER, day(None, 5)))
+
+
 def test_only_a_recorded_run_can_be_resumed(command):
     with pytest.raises(ValueError, match="no refresh run 7"):
         command("refresh", *ARCHIVE, "--resume", 7)

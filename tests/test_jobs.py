@@ -68,8 +68,8 @@ def test_a_failing_location_loads_nothing_and_stops_nobody(spark, warehouse):
 
 def test_no_success_is_recorded_for_days_that_could_not_be_stored(spark, warehouse):
     # A made-up, corrupt file in the partition that the load has to rewrite.
-    partition = Path(warehouse.path("daily_weather/p_year=2024"))
-    partition.mkdir(parents=True)
+    loading.import_days(warehouse, daily_of(spark, day("2024-01-01", 5)))
+    (partition,) = Path(warehouse.path("daily_weather")).glob("p_quarter=*/p_bucket=*")
     (partition / "part-0.parquet").write_text("not Parquet")
 
     locations, landed = locations_of(spark, place(1)), responses_of(spark, response(body(DAYS)))
@@ -104,6 +104,40 @@ def test_views_set_up_on_nothing_show_later_loads_across_new_year(spark, warehou
     assert tuples(warehouse.load_status.read(), "run_id") == [(1,), (2,)]
 
 
+def test_other_sessions_see_later_loads_through_the_shared_views(spark, warehouse):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shared")
+    publishing.share_views(warehouse, "shared")
+    reader, names = spark.newSession(), [f"shared.{name}" for name in publishing.VIEWS]
+    assert all(reader.table(name).isEmpty() for name in names)
+
+    for sequence, name in enumerate(["First", "Renamed"]):
+        temps = zip(range(2020, 2024), [10, 10, 10, 10 + sequence / 10])
+        rows = (reading(f"{year}-01-01", temp, sequence, precipitation=1) for year, temp in temps)
+        loading.upsert_batches(warehouse, batches_of(spark, *rows))
+        warehouse.locations.merge(locations_of(spark, place(1, name=name)))
+        for shared, view in zip(map(reader.table, names), publishing.VIEWS.values()):
+            expected = view(warehouse.daily.read(), warehouse.locations.read())
+            assert (shared.dtypes, shared.collect()) == (expected.dtypes, expected.collect())
+            assert shared.first().location_name == name
+
+
+def test_repairing_fills_only_gaps_and_only_once(spark, warehouse):
+    week = dates("2020-01-01", 7)
+    loading.import_days(warehouse, daily_of(spark, day(week[1], 9), day(week[5], 9)))
+    locations = locations_of(spark, place(1), place(2), place(3, lat=None))
+    answer = body([*week[:3], *week[4:]])
+    landed = responses_of(spark, response(answer), response("{", 2), response(answer, 3))
+    assert tuples(loading.repair_gaps(warehouse, locations, landed)) == [
+        (1, week[0], week[0], 1, 1, 0, 0, "closed"),
+        (1, week[2], week[4], 3, 2, 0, 1, "partial"),
+        (2, week[0], week[5], 6, 0, 0, 6, "open"),
+        (3, week[0], week[5], 6, 0, 0, 6, "no_coordinates"),
+    ]
+    loading.repair_gaps(warehouse, locations, landed)
+    stored = tuples(warehouse.daily.read(), "date", "temp_mean")
+    assert [temp for _, temp in stored] == [1.5, 9, 1.5, 1.5, 9]
+
+
 def test_a_batch_with_an_undated_row_is_rejected_whole_and_reported(spark, warehouse):
     batches = batches_of(
         spark, reading(DAYS[0], 1, 1), reading(DAYS[0], 2, 2), reading(None, 2, 2, row_pos=1)

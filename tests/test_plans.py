@@ -5,10 +5,11 @@ import re
 import pytest
 
 from skyledger.jobs import loading, publishing
-from skyledger.operators import responses
+from skyledger.operators import responses, restatements, views
 from skyledger.plans.catalog import ready_made_queries
-from skyledger.sources.tables import balanced_for_parsing
-from tests.builders import daily_of, day, locations_of, place, response, responses_of
+from skyledger.sources.scratch import stored
+from skyledger.sources.tables import Tables
+from tests.builders import batches_of, daily_of, day, locations_of, place, reading
 
 QUERIES = ready_made_queries()
 
@@ -42,9 +43,33 @@ def test_series_statistics_scan_and_shuffle_once_without_python(shuffling_spark,
 
 
 @pytest.mark.parametrize("name", ["temperature_anomaly", "moving_stats"])
-def test_ordered_views_share_one_shuffle_between_window_and_order(spark, data_dir, name):
-    plan = plan_of(QUERIES[name](spark, data_dir))
-    assert (shuffles(plan), plan.count("Window [")) == (1, 1)
+def test_daily_views_need_one_shuffle_for_name_window_and_order(shuffling_spark, data_dir, name):
+    plan = plan_of(QUERIES[name](shuffling_spark, data_dir))
+    assert shuffles(plan) == 1 and "Join" not in plan
+
+
+def test_all_views_come_from_one_pass_and_are_read_back_in_one_shuffle(shuffling_spark, data_dir):
+    tables = Tables(shuffling_spark, data_dir)
+    for view in views.three_views(views.analysed_days(tables.daily, tables.locations)):
+        assert shuffles(plan_of(view)) == 1
+    assert shuffles(plan_of(QUERIES["publish_views"](shuffling_spark, data_dir))) == 1
+
+
+@pytest.mark.parametrize(
+    "restate", ["restated_anomalies", "restated_moving_stats", "restated_months"]
+)
+def test_a_batch_for_one_location_reads_no_other_location(shuffling_spark, data_dir, restate):
+    tables = Tables(shuffling_spark, data_dir)
+    inputs = [tables.daily, batches_of(shuffling_spark, reading("2024-03-05", 1, 1, location_id=7))]
+    if restate == "restated_months":
+        inputs.insert(0, stored(views.monthly_summary(tables.daily, tables.locations)))
+    shuffling_spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = plan_of(getattr(restatements, restate)(*inputs, tables.locations))
+    scans = [line for line in plan.splitlines() if "FileScan parquet [location_id" in line]
+    bounds = ["GreaterThanOrEqual(location_id,7)", "LessThanOrEqual(location_id,7)"]
+    assert scans and all(bound in scan for scan in scans for bound in bounds)
+    if restate == "restated_months":
+        assert "LessThanOrEqual(date,2024-03-31)" in plan and "LessThanOrEqual(year,2024)" in plan
 
 
 @pytest.mark.parametrize("name", ["temperature_anomaly", "monthly_summary", "moving_stats"])
@@ -62,11 +87,6 @@ def test_live_views_are_sorted_only_for_readers_who_see_the_order(spark, warehou
         assert "rangepartitioning" not in plan_of(view.groupBy("location_name").count())
 
 
-def test_many_responses_are_parsed_once_and_without_a_shuffle(spark):
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    landed = responses_of(spark, response("{}")).repartition(tasks)
-    assert balanced_for_parsing(landed) is landed
-
-    plan = plan_of(responses.day_rows(responses.check(landed)))
-    assert shuffles(plan) == shuffles(plan_of(landed.select("body")))
-    assert plan.count("from_json(") == 1
+def test_responses_are_parsed_once_and_without_a_shuffle(spark, data_dir):
+    plan = plan_of(responses.day_rows(responses.check(Tables(spark, data_dir).responses)))
+    assert (shuffles(plan), plan.count("from_json(")) == (0, 1)

@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -12,6 +14,8 @@ from tests.awkward_tables import write_empty_tables
 from tests.comparison import assert_matches_sql
 
 QUERIES = ready_made_queries()
+# All sessions share the catalog, so only one run at a time may put its views there.
+CATALOG = Lock()
 
 
 def statement_of(name: str) -> str | None:
@@ -22,7 +26,8 @@ def statement_of(name: str) -> str | None:
 
 
 def compare(spark, name: str, folder: str) -> None:
-    result = QUERIES[name](spark.newSession(), folder)
+    with CATALOG if name == "shared_views" else nullcontext():
+        result = QUERIES[name](spark.newSession(), folder)
     if name == "load_status":
         assert_matches_sql(result.drop("error"), ingest_sql.LOAD_OUTCOMES, folder)
     elif statement := statement_of(name):

@@ -1,9 +1,11 @@
 """Keyed tables, the warehouse and the shared scratch folder."""
 
 import itertools
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from skyledger.jobs import loading
 from skyledger.sources import scratch, staging
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import Tables, read_table
-from skyledger.sources.warehouse import GRAINS, Warehouse, grain_for
+from skyledger.sources.warehouse import GRAINS, Warehouse
 from tests.builders import batches_of, daily_of, date, dates, day, reading, tuples
 
 STORED = [
@@ -49,11 +51,11 @@ def temperatures(warehouse):
 def test_upsert_rewrites_only_touched_partitions_and_can_be_repeated(spark, tmp_path, grain):
     warehouse = Warehouse(spark, str(tmp_path), grain)
     loading.import_days(warehouse, daily_of(spark, *STORED))
-    untouched = set(tmp_path.glob(f"daily_weather/p_{grain}=2022*/*.parquet"))
+    untouched = set(tmp_path.glob(f"daily_weather/p_{grain}=2022*/*/*.parquet"))
     for _ in range(2):
         warehouse.daily.upsert(batches_of(spark, *BATCH))
         assert temperatures(warehouse) == MERGED
-    assert untouched and untouched == set(tmp_path.glob("daily_weather/*=2022*/*.parquet"))
+    assert untouched and untouched == set(tmp_path.glob("daily_weather/*=2022*/*/*.parquet"))
     assert spark.read.parquet(warehouse.path("daily_weather")).count() == len(MERGED)
     assert not list(tmp_path.glob("_staged/daily_weather/*"))
 
@@ -74,14 +76,14 @@ def stop_before_step(patch, steps: int) -> None:
     patch.setattr(Folder, "mark", stopping(Folder.mark))
 
 
-# Two markers, one partition moved out, two moved in, and the stage put away.
-@pytest.mark.parametrize("steps", range(6))
+# Three markers, one file moved out, two moved in, and the stage put away.
+@pytest.mark.parametrize("steps", range(7))
 def test_a_write_that_stops_at_any_step_is_repaired(spark, warehouse, monkeypatch, steps):
     loading.import_days(warehouse, daily_of(spark, *STORED))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_step(patch, steps)
         warehouse.daily.upsert(batches_of(spark, *BATCH))
-    if steps:
+    if steps > 1:
         with pytest.raises(RuntimeError, match="middle of a write"):
             warehouse.daily.read()
     else:
@@ -100,7 +102,7 @@ def test_a_partition_moved_halfway_as_on_an_object_store_is_repaired(
     table, move = Folder(spark, str(tmp_path / "table")), Folder.move_to
 
     def write(*names):
-        with staging.staged(table) as stage:
+        with staging.staged(table, ["p=1"]) as stage:
             for name in names:
                 (stage / "p=1").mark(name)
 
@@ -122,17 +124,68 @@ def test_a_partition_moved_halfway_as_on_an_object_store_is_repaired(
 
 def test_an_incomplete_stage_is_ignored(spark, warehouse):
     loading.import_days(warehouse, daily_of(spark, *STORED))
-    half_written = warehouse.path("_staged/daily_weather/abandoned/new/p_year=2023")
+    half_written = warehouse.path("_staged/daily_weather/abandoned/new/p_quarter=20234/p_bucket=0")
     batches_of(spark, reading("2023-12-30", -1, 9)).write.parquet(half_written)
     warehouse.daily.upsert(batches_of(spark, *BATCH))
     assert temperatures(warehouse) == MERGED
 
 
-def test_replaced_partitions_are_set_aside_and_not_deleted(spark, warehouse):
+def test_replaced_files_are_set_aside_and_not_deleted(spark, warehouse):
     loading.import_days(warehouse, daily_of(spark, *STORED))
     warehouse.daily.upsert(batches_of(spark, *BATCH))
-    (earlier,) = Path(warehouse.path("_replaced")).glob("daily_weather/*/old-*/p_year=2023")
-    assert tuples(spark.read.parquet(str(earlier)), "temp_mean") == [(10,), (11,), (20,)]
+    (earlier,) = Path(warehouse.path("_replaced")).glob("daily_weather/*/old-*/p_quarter=20234*")
+    assert tuples(spark.read.parquet(str(earlier)), "temp_mean") == [(10,), (11,)]
+
+
+def rows_by_file(table) -> dict[Path, int]:
+    files = Path(table.folder.path).rglob("*.parquet")
+    return {file: pq.read_metadata(file).num_rows for file in files}
+
+
+def rows_written(table, rows) -> int:
+    before = rows_by_file(table)
+    table.upsert(rows)
+    return sum(count for file, count in rows_by_file(table).items() if file not in before)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_an_upsert_costs_what_it_changes(spark, warehouse, broadcast_rows):
+    year, ids = dates("2023-01-01", 360), range(50)
+    daily = daily_of(spark, *(day(on, 0, id_) for id_ in ids for on in year))
+    loading.import_days(warehouse, daily)
+    table = replace(warehouse.daily, broadcast_rows=broadcast_rows)
+
+    def fetched(sequence, locations, days):
+        keys = itertools.product(locations, days)
+        rows = (reading(on, sequence, sequence, location_id=id_) for id_, on in keys)
+        return batches_of(spark, *rows)
+
+    assert rows_written(table, fetched(1, [7], year)) < 0.2 * 50 * 360
+    assert rows_written(table, fetched(2, [7], year)) == 360
+    assert rows_written(table, fetched(3, ids, dates("2023-12-25", 3))) < 0.25 * 50 * 360
+    assert rows_written(table, fetched(4, ids, dates("2023-12-26", 3))) == 50 * 4
+    expected = [(0, 49 * 358), (2, 358), (3, 50), (4, 150)]
+    assert tuples(table.read().groupBy("temp_mean").count()) == expected
+
+    assert table.compact() > 0 == table.compact()
+    assert len(rows_by_file(table)) == len({file.parent for file in rows_by_file(table)})
+    assert tuples(table.read().groupBy("temp_mean").count()) == expected
+
+
+def test_stale_rows_are_reported_and_rewrite_nothing(spark, warehouse):
+    table = warehouse.daily
+    assert table.upsert(batches_of(spark, reading("2024-01-01", 5, 9))) == 0
+    before = rows_by_file(table)
+    late = batches_of(spark, reading("2024-01-01", 4, 8), reading("2024-01-02", 6, 8))
+    assert table.upsert(late) == 1
+    assert before.keys() < rows_by_file(table).keys()
+    assert tuples(table.read(), "temp_mean") == [(5,), (6,)]
+    assert tuples(spark.read.parquet(table.stale_path), "batch_seq", "temp_mean") == [(8, 4)]
+
+
+def test_the_first_import_stores_a_doubled_day_once(spark, warehouse):
+    loading.import_days(warehouse, daily_of(spark, day("2024-01-01", 1), day("2024-01-01", 2)))
+    assert warehouse.daily.read().count() == 1
 
 
 def test_a_report_that_fails_leaves_its_earlier_edition(spark, warehouse):
@@ -173,13 +226,10 @@ def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
         Warehouse(spark, str(tmp_path))
 
 
-def test_a_warehouse_keeps_its_grain(spark, tmp_path):
-    Warehouse(spark, str(tmp_path), "day")
-    assert Warehouse(spark, str(tmp_path), "year").grain.name == "day"
-
-
-def test_larger_tables_get_finer_partitions():
-    assert [grain_for(size) for size in (0, 10**11, 10**14)] == ["year", "month", "day"]
+def test_a_warehouse_keeps_its_layout(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "day", buckets=3)
+    reopened = Warehouse(spark, str(tmp_path), "year")
+    assert (reopened.grain, reopened.buckets) == ("day", 3)
 
 
 def test_a_warehouse_can_be_read_as_input_tables(spark, warehouse):

@@ -16,7 +16,19 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import readings, responses
 from skyledger.streaming.landing import Landing
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import arrow_table, body, daily_of, dates, day, reading, response, tuples
+from tests.builders import (
+    NOON,
+    arrow_table,
+    body,
+    daily_of,
+    dates,
+    day,
+    locations_of,
+    place,
+    reading,
+    response,
+    tuples,
+)
 from tests.comparison import assert_matches_sql
 
 # Name: source table, how to start the stream, how to read its result, the expected result.
@@ -36,7 +48,7 @@ STREAMS = {
     "monthly_summary": (
         "weather_batches",
         lambda warehouse, landing, tables: readings.follow_monthly_summary(
-            warehouse, landing, tables.locations
+            warehouse, landing, lambda: tables.locations
         ),
         lambda warehouse: readings.live_summary_table(warehouse).read(),
         streams_sql.STREAM_MONTHLY_SUMMARY,
@@ -85,7 +97,7 @@ def test_shuffled_arrivals_with_a_stop_give_the_batch_result(spark, tmp_path, la
     source, follow, result, expected = STREAMS[name]
     tables = Tables(spark, write_awkward_tables(tmp_path))
     root = str(tmp_path / "warehouse")
-    warehouse = Warehouse(spark, root, "year" if name == "upsert" else "day")
+    warehouse = Warehouse(spark, root, "quarter" if name == "upsert" else "day")
     if name == "upsert":
         loading.import_days(warehouse, tables.daily)
     rows = pq.read_table(tables.path(source))
@@ -141,3 +153,50 @@ def test_a_polling_stream_takes_files_that_land_while_it_runs(warehouse, landing
         stream.stop()
     health = responses.fetch_health_table(warehouse).read()
     assert tuples(health, "throttled", "alert") == [(1, True)]
+
+
+def damage(files) -> None:
+    """Replace files by made-up junk, so that a job fails if it opens one of them."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
+def test_an_arrival_reads_only_the_baselines_of_its_days(shuffling_spark, tmp_path, landing):
+    warehouse = Warehouse(shuffling_spark, str(tmp_path / "warehouse"))
+    july = (day(f"{year}-07-0{n}", 10) for year in (2020, 2021, 2022) for n in (1, 2, 3))
+    history = daily_of(shuffling_spark, *july)
+    readings.follow_anomaly_alerts(warehouse, landing, history).awaitTermination()
+    damage(Path(warehouse.report_path("alert_baselines")).glob("month=7/day=[13]/*.parquet"))
+
+    land(landing, arrow_table(schemas.WEATHER_BATCHES, [reading("2024-07-02", 4, 1)]))
+    readings.follow_anomaly_alerts(warehouse, landing, history).awaitTermination()
+    assert tuples(readings.alert_table(warehouse).read(), "temp_anomaly") == [(-6,)]
+
+
+def test_an_arrival_reads_only_the_fetches_of_its_hours(shuffling_spark, tmp_path, landing):
+    warehouse = Warehouse(shuffling_spark, str(tmp_path / "warehouse"))
+    hourly = [response("", batch_seq=n, fetched_at=NOON.replace(hour=n)) for n in (1, 2, 3)]
+    land(landing, arrow_table(schemas.RESPONSES, hourly))
+    responses.follow_fetch_health(warehouse, landing).awaitTermination()
+    damage(Path(warehouse.path("fetch_log")).glob("*/p_hour=[13]/*.parquet"))
+
+    land(landing, arrow_table(schemas.RESPONSES, [hourly[1], hourly[1] | {"batch_seq": 9}]))
+    responses.follow_fetch_health(warehouse, landing).awaitTermination()
+    health = tuples(responses.fetch_health_table(warehouse).read(), "hour_start", "fetches")
+    assert [fetches for _, fetches in health] == [1, 2, 1]
+
+
+def test_a_running_monthly_summary_follows_changes_of_the_dimension(spark, warehouse, landing):
+    stream = readings.follow_monthly_summary(warehouse, Landing(landing.path, "200 milliseconds"))
+    try:
+        for month, name in [(1, "First"), (2, "Renamed")]:
+            warehouse.locations.merge(locations_of(spark, place(1, name=name)))
+            arrival = reading(f"2024-0{month}-01", 5, 1)
+            land(landing, arrow_table(schemas.WEATHER_BATCHES, [arrival]))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    summary = readings.live_summary_table(warehouse).read()
+    assert tuples(summary, "month", "location_name") == [(1, "First"), (2, "Renamed")]
