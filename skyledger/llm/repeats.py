@@ -15,7 +15,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,6 +23,7 @@ from skyledger.llm.anchors import SHORTEST_WINDOW, cut_pieces, seed_bytes
 from skyledger.llm.batches import text_slices
 from skyledger.llm.corpus import row_key, text_or_empty
 from skyledger.llm.suffix_array import Piece, maximal_repeats
+from skyledger.operators.keys import first_rows
 from skyledger.operators.skew import hinted_by_size
 from skyledger.sources.scratch import stored, stored_with_count
 
@@ -42,14 +43,10 @@ _PIECE = pa.schema(
 )
 _COVER = pa.schema({"piece_id": pa.binary(), "covered": _SPANS})
 _MEMBER = pa.schema(
-    {
-        "piece_id": pa.binary(),
-        "offset": pa.int32(),
-        "part": pa.binary(),
-        "length": pa.int32(),
-        "n_occurrences": pa.int64(),
-    }
+    {"piece_id": pa.binary(), "offset": pa.int32(), "part": pa.binary(), "occurrences": pa.int64()}
 )
+_COMPARED = ["text", "first_text", "places"]
+_REACH = pa.schema({"part": pa.binary(), "back": pa.int32(), "ahead": pa.int32()})
 
 
 def remove_repeats(
@@ -77,44 +74,42 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: int = BUCKET_PIECES
 ) -> DataFrame:
-    """The repeated passages with all their occurrences, one row for each occurrence.
+    """Maximal repeats of at least ``min_bytes``, with one row for each of their occurrences.
 
-    Returns ``repeat_id, n_occurrences, doc_id, start, end`` in bytes. A bucket sees a long repeat
-    only as far as its pieces reach, so overlapping parts with the same occurrences are joined.
-    A passage thus ends where its occurrences differ, or within a more frequent repeat that it runs
-    into, which is a group of its own. Odd rows are treated as in ``remove_repeats``.
+    Returns ``repeat_id, n_occurrences, doc_id, start, end`` in bytes. No group can be extended to
+    either side without losing an occurrence, and together they cover what ``remove_repeats``
+    removes. A maximal repeat may be absent only if each of its windows also occurs outside it.
+    Odd rows are treated as in ``remove_repeats``.
     """
     pieces = _shared_pieces(docs, min_bytes, bucket_pieces)
     members = _scan_buckets(pieces, partial(_interval_members, min_bytes), _MEMBER)
     places = pieces.select("piece_id", "row_key", F.explode("starts").alias("piece_start"))
     start = (F.col("piece_start") + F.col("offset")).alias("start")
-    parts = stored(
-        places.join(members, "piece_id").select("part", "length", "n_occurrences", "row_key", start)
-    )
-
-    # Parts of one passage have the same occurrences, measured from the earliest start among them.
-    origins = stored(parts.groupBy("part").agg(F.min("start").alias("origin")))
-    place = F.xxhash64("row_key", F.col("start") - F.col("origin")).cast("decimal(20, 0)")
-    layouts = (
-        parts.join(origins, "part")
-        .groupBy("part", "origin", "length")
-        .agg(F.struct(F.min("row_key"), F.sum(place)).cast("string").alias("layout"))
-    )
-    in_order = Window.partitionBy("layout").orderBy("origin", "length")
-    end = F.col("origin") + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    passages = stored(
-        layouts.withColumn("is_apart", F.col("origin") > reached)
-        .withColumn("passage", F.count_if("is_apart").over(in_order))
-        .groupBy("layout", "passage")
-        .agg(F.min_by("part", "origin").alias("part"), (F.max(end) - F.min("origin")).alias("span"))
+    parts = stored(places.join(members, "piece_id").select("part", "occurrences", "row_key", start))
+
+    # A bucket sees a long repeat only as far as its pieces reach. Its true ends are where some
+    # occurrence first differs from the first one, and parts with the same ends are one repeat.
+    firsts = stored(parts.groupBy("part").agg(F.min(F.struct("row_key", "start")).alias("first")))
+    shift = (F.col("first.start") - F.col("start")).alias("shift")
+    reaches = (
+        parts.join(firsts, "part")
+        .groupBy("row_key", F.col("first.row_key").alias("first_key"))
+        .agg(F.collect_set(F.struct(shift, "start", "part")).alias("places"))
+        .join(_as_bytes(docs), "row_key")
+        .join(_as_bytes(docs).toDF("first_key", "first_text"), "first_key")
+        .mapInArrow(_agreements, from_arrow_schema(_REACH))
+        .groupBy("part")
+        .agg(F.min("back").alias("back"), F.min("ahead").alias("ahead"))
     )
-    return parts.join(passages, "part").select(
+    back, ahead = F.col("back"), F.col("ahead")
+    extent = F.struct("first.row_key", F.col("first.start") - back, back + ahead)
+    extended = reaches.join(firsts, "part").withColumn("extent", extent)
+    return parts.join(stored(first_rows(extended, ["extent"], ["part"], 1)), "part").select(
         F.lower(F.hex("part")).alias("repeat_id"),
-        "n_occurrences",
+        F.col("occurrences").alias("n_occurrences"),
         "row_key.doc_id",
-        "start",
-        (F.col("start") + F.col("span")).alias("end"),
+        (F.col("start") - back).alias("start"),
+        (F.col("start") + ahead).alias("end"),
     )
 
 
@@ -193,8 +188,7 @@ def _scan_buckets(pieces: DataFrame, scan: partial, schema: pa.Schema) -> DataFr
             for bucket in buckets
             for result in scan([row[1] for row in bucket], [Piece(*row[2:]) for row in bucket])
         )
-        while some := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+        return _in_batches(found, schema)
 
     distinct = pieces.groupBy(*columns).agg(F.sum(F.size("starts")).alias("occurrences"))
     in_buckets = distinct.repartition("bucket").sortWithinPartitions("bucket")
@@ -222,7 +216,30 @@ def _interval_members(window: int, ids: list[bytes], pieces: list[Piece]) -> Ite
             part = xxhash.xxh3_128_digest(suffixes[first].content[:depth])
             occurrences = sum(pieces[piece].occurrences for piece in members)
             for piece, offset in members.items():
-                yield ids[piece], offset, part, depth, occurrences
+                yield ids[piece], offset, part, occurrences
+
+
+def _agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far back and ahead of its start each occurrence agrees with the first one."""
+
+    def reaches(text: pa.Scalar, first_text: pa.Scalar, places: pa.Scalar) -> Iterator[tuple]:
+        ours, theirs = (np.frombuffer(side.as_buffer(), np.uint8) for side in (text, first_text))
+        ordered = sorted(tuple(place.values()) for place in places.as_py())
+        for shift, aligned in groupby(ordered, itemgetter(0)):
+            low, high = max(0, -shift), min(len(ours), len(theirs) - shift)
+            differences = low + np.flatnonzero(ours[low:high] != theirs[low + shift : high + shift])
+            stops = np.concatenate([[low - 1], differences, [high]])
+            for _, start, part in aligned:
+                after = np.searchsorted(stops, start)
+                yield part, start - stops[after - 1] - 1, stops[after] - start
+
+    pairs = (pair for batch in batches for pair in zip(*batch.select(_COMPARED).columns))
+    return _in_batches((row for pair in pairs for row in reaches(*pair)), _REACH)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
 
 def _anchor_rows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,13 +90,40 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
     assert max(pieces for _, pieces in buckets.collect()) <= 3
 
 
+def groups_of(spark, texts: list[str | None], **options) -> list[list[tuple]]:
+    groups = defaultdict(list)
+    for row in repeats.repeat_groups(documents(spark, texts), **options).collect():
+        groups[row.repeat_id, row.n_occurrences].append((row.doc_id, row.start, row.end))
+    assert all(size == len(places) for (_, size), places in groups.items())
+    return sorted(map(sorted, groups.values()))
+
+
 def test_a_group_lists_all_occurrences_of_a_whole_passage(spark):
     long, exact, short = prose(400, 1)[:1500], prose(99, 2)[:200], prose(99, 3)[:199]
-    texts = [f"1{long}2{exact}3{short}4", f"{long}55{long}", f"666{exact}7{short}8", f"9{long}"]
-    groups = defaultdict(set)
-    for row in repeats.repeat_groups(documents(spark, texts)).collect():
-        groups[row.repeat_id, row.n_occurrences].add((row.doc_id, row.start, row.end))
-    assert sorted((size, sorted(places)) for (_, size), places in groups.items()) == [
-        (2, [(0, 1502, 1702), (2, 3, 203)]),
-        (4, [(0, 1, 1501), (1, 0, 1500), (1, 1502, 3002), (3, 1, 1501)]),
+    texts = [f"1{long}2{exact}3{short}4", f"{long}55{long}", f"666{exact}7{short}8", long[500:900]]
+    assert groups_of(spark, [*texts, None]) == [
+        [(0, 1, 1501), (1, 0, 1500), (1, 1502, 3002)],
+        [(0, 501, 901), (1, 500, 900), (1, 2002, 2402), (3, 0, 400)],
+        [(0, 1502, 1702), (2, 3, 203)],
     ]
+
+
+def test_groups_are_maximal_complete_and_cover_all_repeated_bytes(spark):
+    draw = random.Random(2)
+    blocks = [prose(draw.randint(1, 9), seed) for seed in range(8)] + ["ab" * 20]
+    texts = ["".join(draw.choices(blocks, k=draw.randrange(6))) for _ in range(40)]
+    covered = [np.zeros(len(text), bool) for text in texts]
+    for places in groups_of(spark, texts, min_bytes=24):
+        (passage,) = {texts[doc][start:end] for doc, start, end in places}
+        assert [place[:2] for place in places] == [
+            (doc, start)
+            for doc, text in enumerate(texts)
+            for start in range(len(text))
+            if text.startswith(passage, start)
+        ]
+        assert len({texts[doc][:start][-1:] or doc for doc, start, _ in places}) > 1
+        assert len({texts[doc][end:][:1] or doc for doc, _, end in places}) > 1
+        for doc, start, end in places:
+            covered[doc][start:end] = True
+    expected = removed_by_brute_force([text.encode() for text in texts], 24)
+    assert np.array_equal(np.concatenate(covered), np.concatenate(expected))
