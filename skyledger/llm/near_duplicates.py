@@ -181,18 +181,23 @@ def _links_across(
     # Overlapping buckets are compared as one neighbourhood, not once for every band.
     overlaps = contested.select("node", "leader").toDF("source", "target")
     neighbourhoods = connected_components(overlaps).toDF("node", "neighbourhood")
-    rivals = stored(contested.select("node", "component").distinct().join(neighbourhoods, "node"))
+    # Members of one camp need no comparing: they are one class, or both share too little to link.
+    threshold = similarity.threshold
+    is_weak = F.col("share") < 2 * threshold / (1 + threshold) - _ROUNDING
+    camp = F.when(is_weak, -1).otherwise(F.col("component")).alias("camp")
+    rivals = contested.select("node", "component", camp).distinct()
+    rivals = stored(rivals.join(neighbourhoods, "node"))
     largest = (
-        rivals.groupBy("neighbourhood", "component")
+        rivals.groupBy("neighbourhood", "camp")
         .count()
         .groupBy("neighbourhood")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        .agg(F.max(F.struct("count", "camp"))["camp"].alias("largest"))
     )
     rows = profiles.join(lookup(rivals.join(lookup(largest), "neighbourhood")), "node")
     load = F.greatest(F.size("profile"), F.lit(_LEAST_TILE_LOAD))
-    passive = F.col("component") == F.col("largest")
+    passive = F.col("camp") == F.col("largest")
     tiles = tiled(rows, "neighbourhood", passive, load, similarity.block_shingles)
-    return tiles.applyInArrow(lambda tile: _join_classes(tile, similarity.threshold), _LINKS)
+    return tiles.applyInArrow(lambda tile: _join_classes(tile, threshold), _LINKS)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -205,7 +210,7 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _able_to_link(suspects: DataFrame, threshold: float) -> DataFrame:
-    """The nodes with enough weight on shingles that other classes have too.
+    """The nodes with a large enough ``share`` of weight on shingles that other classes have too.
 
     No similarity exceeds that share. This rules out documents that only have a passage in common.
     """
@@ -215,7 +220,7 @@ def _able_to_link(suspects: DataFrame, threshold: float) -> DataFrame:
     )
     foreign = shingles.join(lookup(_in_several_classes(shingles, "shingle")), "shingle")
     shares = foreign.groupBy("node").agg(F.sum("share").alias("share"))
-    return shares.where(F.col("share") >= threshold - _ROUNDING).select("node")
+    return shares.where(F.col("share") >= threshold - _ROUNDING)
 
 
 def _join_classes(tile: pa.Table, threshold: float) -> pa.Table:
