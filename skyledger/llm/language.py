@@ -23,6 +23,8 @@ from skyledger.sources.scratch import stored
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2000
+# Every task holds the model: 8 bytes for each piece and language.
+MAX_LANGUAGES = 1000
 
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 # The share of each model that is spread evenly, so that no piece is impossible.
@@ -65,7 +67,10 @@ def fit_languages(
         .agg(F.sum("count").alias("count"))
         .sortWithinPartitions("lang")
     )
-    languages = tuple(sorted(row.lang for row in words.select("lang").distinct().collect()))
+    labels = words.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)
+    if len(labels) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it the right column?")
+    languages = tuple(row.lang for row in labels)
 
     counts = np.ones((len(vocabulary.pieces), len(languages)))
     for _ in range(iterations):
