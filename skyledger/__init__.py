@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few Python functions that run on executors travel with their tasks, so the package
+# The Python functions that run on executors travel with their tasks, so the package
 # has to be installed only where the application is submitted.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
