@@ -5,9 +5,11 @@ the expected number of words and the expected number of documents.
 """
 
 import numpy as np
+from numpy.random import Generator
 
 LANDING_UNITS = 12
 
+_STEPS_FOR_LARGEST = 64
 _SETTLED = 1e-9
 # In the landing, one document too many or too few weighs as much as this share of a mean size.
 _DOCUMENT_MISS = 0.02
@@ -17,28 +19,29 @@ def undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def fly(chances: np.ndarray, sizes: np.ndarray, random: Generator) -> np.ndarray:
     """Move inclusion probabilities to 0 or 1 until at most ``LANDING_UNITS`` are fractional.
 
-    Disjoint triples each step along the null space of their two constraints to a face of the unit
-    cube. The direction is drawn so that every probability keeps its expectation, and both
-    ``sum(chances)`` and ``sum(chances * sizes)`` stay as they are.
+    Every step follows the null space of the two constraints to a face of the unit cube, so both
+    ``sum(chances)`` and ``sum(chances * sizes)`` stay as they are. The largest documents move
+    first, each against all the others, since no few could make up for them. Then disjoint triples
+    of neighbours move side by side.
     """
-    chances = chances.astype(float)
+    chances, sizes = chances.astype(float), sizes.astype(float)
+    for _ in range(_STEPS_FOR_LARGEST):
+        units = undecided(chances)
+        if len(units) <= LANDING_UNITS or (direction := _for_largest(sizes[units])) is None:
+            break
+        chances[units] = _stepped(chances[units][None], direction[None], random)[0]
     while (excess := len(units := undecided(chances)) - LANDING_UNITS) > 0:
         triples = units[: 3 * min(excess, len(units) // 3)].reshape(-1, 3)
-        position = chances[triples]
-        direction = np.cross(sizes[triples].astype(float), np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        ahead, back = _room(position, direction), _room(position, -direction)
-        step = np.where(random.random(len(triples)) * (ahead + back) < back, ahead, -back)
-        position += step[:, None] * direction
-        on_face = np.abs(position - position.round()) < _SETTLED
-        chances[triples] = np.where(on_face, position.round(), position)
+        directions = np.cross(sizes[triples], np.ones(3))
+        directions[~directions.any(axis=1)] = (1, -1, 0)
+        chances[triples] = _stepped(chances[triples], directions, random)
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def land(chances: np.ndarray, sizes: np.ndarray, random: Generator) -> np.ndarray:
     """Decide what the flight left: of all outcomes, one that misses the two totals least."""
     units = undecided(chances)
     if not len(units):
@@ -52,6 +55,22 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return landed
 
 
+def _for_largest(sizes: np.ndarray) -> np.ndarray | None:
+    """The largest document's axis projected on the null space; None if nothing is left of it."""
+    largest, centred = sizes.argmax(), sizes - sizes.mean()
+    direction = -1 / len(sizes) - centred * centred[largest] / (np.sum(centred**2) or 1)
+    direction[largest] += 1
+    return direction if direction[largest] > _SETTLED else None
+
+
+def _stepped(position: np.ndarray, direction: np.ndarray, random: Generator) -> np.ndarray:
+    """Move each row ahead or back to a face, with the odds that keep its expectation."""
+    ahead, back = _room(position, direction), _room(position, -direction)
+    step = np.where(random.random(len(position)) * (ahead + back) < back, ahead, -back)
+    moved = position + step[:, None] * direction
+    return np.where(np.abs(moved - moved.round()) < _SETTLED, moved.round(), moved)
+
+
 def _room(position: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """How far each row can move before one of its coordinates reaches 0 or 1."""
     distance = np.where(direction > 0, 1 - position, position)

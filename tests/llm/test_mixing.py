@@ -34,6 +34,14 @@ def test_the_flight_keeps_both_totals_and_every_chance():
     np.testing.assert_allclose(flights.mean(axis=0), chances, atol=0.05)
 
 
+def test_a_few_very_long_documents_do_not_spoil_the_landing():
+    sizes = np.array([20_000, 15_000, *range(700, 200, -1)])
+    chances = np.full(len(sizes), 0.4)
+    for random in map(np.random.default_rng, range(20)):
+        misses = cube.land(cube.fly(chances, sizes, random), sizes, random) - chances
+        assert abs(misses @ sizes) < 20 and abs(misses.sum()) < 1
+
+
 def test_the_standard_mix_meets_every_target(spark, corpus_dir, corpus_rows):
     sizes = [len(re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "")) for row in corpus_rows]
     totals, taken = Counter(), Counter()
