@@ -36,7 +36,7 @@ def import_tables(spark: SparkSession, options: Options) -> None:
     """Copy an existing dimension or daily table in, keeping one row of a repeated key."""
     warehouse = _warehouse(spark, options)
     if options.locations:
-        warehouse.locations.merge(_keyed_rows(spark, options.locations, schemas.LOCATIONS, "id"))
+        warehouse.locations.upsert(_keyed_rows(spark, options.locations, schemas.LOCATIONS, "id"))
     if options.daily:
         days = _keyed_rows(spark, options.daily, schemas.DAILY_WEATHER, *schemas.DAY_KEY)
         loading.import_days(warehouse, days)

@@ -52,10 +52,15 @@ class LoadReport:
         return outcomes.failed_locations(self.statuses)
 
 
-def import_days(warehouse: Warehouse, daily: DataFrame) -> None:
-    """Copy an existing daily table in, each day once. Its rows count as older than any fetch."""
+def unfetched(daily: DataFrame) -> DataFrame:
+    """Days in their stored form, counting as older than any fetch."""
     no_fetch = {"batch_seq": F.lit(None).cast("long"), "row_pos": F.lit(None).cast("int")}
-    warehouse.daily.merge(daily.withColumns(no_fetch))
+    return daily.withColumns(no_fetch)
+
+
+def import_days(warehouse: Warehouse, daily: DataFrame) -> None:
+    """Copy an existing daily table in, keeping one row of a repeated day."""
+    warehouse.daily.upsert(unfetched(daily))
 
 
 def load(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.jobs.loading import import_days
+from skyledger.jobs.loading import unfetched
 from skyledger.schemas import READING_ORDER
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
@@ -11,7 +11,7 @@ from skyledger.sources.warehouse import Warehouse
 def working_copy(tables: Tables) -> Warehouse:
     """A new warehouse that holds a copy of the daily table."""
     warehouse = Warehouse.scratch(tables.spark)
-    import_days(warehouse, tables.daily)
+    warehouse.daily.merge(unfetched(tables.daily))
     return warehouse
 
 

@@ -43,13 +43,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def descendants(self, depth: int) -> list[str]:
-        """The relative paths so many levels down, without markers and hidden files."""
-        escaped = "".join(f"\\{sign}" if sign in "*?[]{}\\" else sign for sign in self.path)
-        found = self._files.globStatus(self._new_path(escaped + "/[!_.]*" * depth))
-        paths = (entry.getPath().toString() for entry in found or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
-
     def mark(self, name: str, text: str = "") -> None:
         """Leave a small file, creating the folder if needed."""
         stream = self._files.create((self / name)._path)
@@ -70,14 +63,15 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         """Give a file or folder a new path, whose parent must exist.
 
-        Object stores copy file by file and may be stopped halfway. If the target exists already,
-        it therefore receives the files that it still lacks.
+        A folder that exists already receives the files that it lacks, at any depth. That also
+        completes a move on an object store, which copies file by file and may be stopped halfway.
         """
-        if target.exists():
-            for name in set(self.names()) - set(target.names()):
+        if not target.exists():
+            if not self._files.rename(self._path, target._path):
+                raise OSError(f"could not move {self.path} to {target.path}")
+        elif self._files.getFileStatus(self._path).isDirectory():
+            for name in self.names():
                 (self / name).move_to(target / name)
-        elif not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
 
     @cached_property
     def _path(self):

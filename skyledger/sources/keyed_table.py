@@ -6,16 +6,18 @@ files of their own, and the bulk of the table is left alone. Files enter and lea
 ``staging``, and the table stays a plain Parquet folder. One writer at a time is assumed.
 """
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.keys import first_rows, latest
+from skyledger.operators.keys import latest
 from skyledger.operators.skew import BROADCAST_ROWS, hinted_by_size
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import cached, checkpointed
@@ -28,6 +30,9 @@ Partitioning = Mapping[str, Column]
 
 # One changed row costs at most a file of this size.
 FILE_ROWS = 4_000_000
+RECENT_DAYS = 31
+
+_RECENT = "p_recent"
 _SMALL_FILE_BYTES = 8 << 20
 
 
@@ -37,6 +42,9 @@ class KeyedTable:
 
     Of two rows with one key, the one greater in ``newest_by`` stays, nulls counting as
     oldest. On a tie the incoming row replaces the stored one, in all columns.
+
+    If ``dated_by`` names a date column, the last ``RECENT_DAYS`` of each write go to a subfolder of
+    their partition. Those are the days that get corrected, and the older ones then stay untouched.
     """
 
     folder: Folder
@@ -45,6 +53,7 @@ class KeyedTable:
     partitioning: Partitioning
     newest_by: tuple[str, ...]
     after_write: Callable[[], None]
+    dated_by: str | None = None
     broadcast_rows: int = BROADCAST_ROWS
 
     @property
@@ -55,6 +64,10 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def _levels(self) -> list[str]:
+        return [*self.partitioning, _RECENT] if self.dated_by else list(self.partitioning)
+
     @property
     def stale_path(self) -> str:
         """Where incoming rows are appended that lost to a newer stored row."""
@@ -78,7 +91,7 @@ class KeyedTable:
     def declare(self) -> None:
         """Give an empty table a file without rows, from which any reader can take its schema."""
         if not self._outer_partitions():
-            nowhere = "/".join(f"{column}=0" for column in self.partitioning)
+            nowhere = "/".join(f"{column}=0" for column in self._levels)
             self.read().write.parquet((self.folder / nowhere).path)
 
     def recover(self) -> None:
@@ -86,11 +99,11 @@ class KeyedTable:
         finish_stopped_swaps(self.folder)
 
     def upsert(self, rows: DataFrame) -> int:
-        """Like ``merge``, for rows that may repeat a key so often that it would swamp a task."""
+        """Insert new keys and replace existing ones. Returns how many rows were stale."""
         return self.merge(latest(rows, self.key, self.newest_by))
 
     def merge(self, rows: DataFrame) -> int:
-        """Insert new keys and replace existing ones. Returns how many rows were stale."""
+        """Like ``upsert``, with one shuffle less, for rows that hold each key once."""
         self.recover()
         rows = rows.select(*self.columns)
         stale = 0
@@ -115,28 +128,26 @@ class KeyedTable:
         """Combine the small files that many writes leave in a partition; returns their number."""
         self.recover()
         small = self._scan(self._outer_partitions()).where(F.col("bytes") < _SMALL_FILE_BYTES)
-        groups = small.groupBy(*self.partitioning).agg(F.collect_set("file").alias("files"))
+        groups = small.groupBy(*self._levels).agg(F.collect_set("file").alias("files"))
         files = [file for row in groups.where("size(files) > 1").collect() for file in row.files]
         if files:
-            rows = small.where(_is_among(files)).select(*self.columns)
-            self._replace(files, self._clustered(rows))
+            rows = small.where(_is_among(files)).select(*self.columns, *self._levels)
+            self._replace(files, rows.repartitionByRange(*self._levels, *self.key))
             self.after_write()
         return len(files)
 
     def _merge_into_stored(self, rows: DataFrame) -> int:
         key = list(self.key)
-        count, low, high, partitions = rows.agg(
-            F.count("*"), F.min(key[0]), F.max(key[0]), F.collect_set(self._partition())
-        ).first()
-        stored = self._scan(partitions)
-        # The range of an integer first key column lets Parquet skip the other series' row groups.
-        in_range = F.col(key[0]).between(low, high) if isinstance(low, int) else F.lit(True)
-
-        # Only the keys of the stored rows are read to find the files that must change.
+        spans = (F.array(F.min(column), F.max(column)) for column in key)
+        extent = rows.agg(F.count("*"), F.collect_set(self._partition()), *spans)
+        count, partitions, *spans = extent.first()
+        stored, spans = self._scan(partitions), dict(zip(key, spans))
+
+        # To find the files that must change, only keys within the incoming ranges are read.
         version = F.struct(*self.newest_by or [F.lit(0)])
         offered = rows.select(*key, version.alias("offered"))
         matches = (
-            stored.where(in_range)
+            stored.where(_is_within(spans))
             .join(hinted_by_size(offered, count, self.broadcast_rows), key)
             .withColumn("is_stale", F.col("offered") < version)
         )
@@ -144,17 +155,10 @@ class KeyedTable:
         files = [row.file for row in touched if not row.is_stale]
         stale = sum(row.rows for row in touched if row.is_stale)
         if stale:
-            losers = checkpointed(matches.where("is_stale").select(*key, "offered"))
-            losers = hinted_by_size(losers, stale, self.broadcast_rows)
-            versioned = rows.withColumn("offered", version)
-            lost, rows = (
-                versioned.join(losers, losers.columns, how).select(*self.columns)
-                for how in ("left_semi", "left_anti")
-            )
-            lost.write.mode("append").parquet(self.stale_path)
-            log.warning("%d rows were older than the stored ones; see %s", stale, self.stale_path)
+            rows = self._without_stale(rows, matches.where("is_stale").select(*key), stale)
 
-        written = self._clustered(rows)
+        newest = spans[self.dated_by][1] if self.dated_by else None
+        written = self._clustered(rows, newest)
         if files:
             replaced = hinted_by_size(rows.select(*key), count, self.broadcast_rows)
             kept = stored.where(_is_among(files)).join(replaced, key, "left_anti")
@@ -165,25 +169,32 @@ class KeyedTable:
         self._replace(files, written)
         return stale
 
+    def _without_stale(self, rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+        stale = hinted_by_size(checkpointed(keys), count, self.broadcast_rows)
+        rows.join(stale, keys.columns, "left_semi").write.mode("append").parquet(self.stale_path)
+        log.warning("%d rows were older than the stored ones; see %s", count, self.stale_path)
+        return rows.join(stale, keys.columns, "left_anti").select(*self.columns)
+
     def _partition(self, levels: int | None = None) -> Column:
         """The relative path of a row's partition."""
         return _as_path(list(self.partitioning.items())[:levels])
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """One row per key, in ranges of partition and key, so that a file holds few series."""
+    def _clustered(self, rows: DataFrame, newest: dt.date | None = None) -> DataFrame:
+        """The rows in ranges of partition and key, so that each file holds few series."""
         placed = rows.withColumns(dict(self.partitioning))
-        ranges = placed.repartitionByRange(*self.partitioning, *self.key)
-        newest_first = [*map(F.desc, self.newest_by), F.xxhash64(*self.columns)]
-        return first_rows(ranges, [*self.partitioning, *self.key], newest_first, 1).drop("rank")
+        if self.dated_by:
+            newest = newest or rows.agg(F.max(self.dated_by)).first()[0]
+            is_recent = F.datediff(F.lit(newest), self.dated_by) < RECENT_DAYS
+            placed = placed.withColumn(_RECENT, is_recent.cast("int"))
+        return placed.repartitionByRange(*self._levels, *self.key)
 
     def _replace(self, files: Sequence[Row], placed: DataFrame) -> None:
-        paths = [file.path for file in files]
-        with staged(self.folder, paths, len(self.partitioning) + 1) as stage:
+        with staged(self.folder, [file.path for file in files]) as stage:
             self._writer(placed).parquet(stage.path)
 
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
-        writer = placed.sortWithinPartitions(*self.partitioning, *self.key).write
-        return writer.partitionBy(*self.partitioning).option("maxRecordsPerFile", FILE_ROWS)
+        writer = placed.sortWithinPartitions(*self._levels, *self.key).write
+        return writer.partitionBy(*self._levels).option("maxRecordsPerFile", FILE_ROWS)
 
     def _outer_partitions(self) -> set[str]:
         prefix = f"{next(iter(self.partitioning))}="
@@ -193,13 +204,13 @@ class KeyedTable:
         """The rows of some partitions of one level, with their ``file`` and its ``bytes``."""
         self.folder.create()
         outer = {name.partition("/")[0] for name in partitions} & self._outer_partitions()
-        schema = ", ".join([self.schema, *(f"{column} BIGINT" for column in self.partitioning)])
+        schema = ", ".join([self.schema, *(f"{column} BIGINT" for column in self._levels)])
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(outer)))
         if inner := ", ".join(f"'{name}'" for name in partitions if "/" in name):
             stored_in = _as_path([(column, F.col(column)) for column in self.partitioning])
             rows = rows.withColumn("stored_in", stored_in).where(f"stored_in IN ({inner})")
-        path = F.substring_index("_metadata.file_path", "/", -len(self.partitioning) - 1)
+        path = F.substring_index("_metadata.file_path", "/", -len(self._levels) - 1)
         file = F.struct(F.xxhash64(path).alias("id"), path.alias("path"))
         return rows.withColumns({"file": file, "bytes": F.col("_metadata.file_size")})
 
@@ -208,6 +219,12 @@ def _as_path(levels: Sequence[tuple[str, Column]]) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{column}="), value) for column, value in levels))
 
 
+def _is_within(spans: Mapping[str, Sequence]) -> Column:
+    """Instants are left out: in Python they are local times, which a change of clocks can blur."""
+    exact = {name: span for name, span in spans.items() if not isinstance(span[0], dt.datetime)}
+    return reduce(and_, (F.col(name).between(*span) for name, span in exact.items()), F.lit(True))
+
+
 def _is_among(files: Sequence[Row]) -> str:
     """A condition by which Spark skips all other files without opening them."""
     return f"file.id IN ({', '.join(f'{file.id}L' for file in files)})"

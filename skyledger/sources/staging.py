@@ -9,7 +9,6 @@ load to be undone until a lifecycle rule of the storage expires it.
 """
 
 import datetime as dt
-import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
@@ -23,23 +22,21 @@ _STAGED = "_staged"
 _REPLACED = "_replaced"
 _NEW = "new"
 
-# Markers in a stage: what it replaces and how deep that lies; the new content is complete; the
-# old content is out of its way.
-_PLAN = "_PLAN"
+# Markers in a stage: what it replaces; the new content is complete; the old one is out of its way.
+_REPLACES = "_REPLACES"
 _WRITTEN = "_WRITTEN"
 _CLEARED = "_CLEARED"
 
 
 @contextmanager
-def staged(target: Folder, replaced: Sequence[str], depth: int = 1) -> Iterator[Folder]:
+def staged(target: Folder, replaced: Sequence[str]) -> Iterator[Folder]:
     """A folder to write to.
 
-    After the block, the relative paths ``replaced`` leave ``target``, and the files or folders
-    that lie ``depth`` levels down in the written folder enter it.
+    After the block, the relative paths ``replaced`` leave ``target`` and the written ones enter it.
     """
     stage = _stages(target) / _unique_name()
     yield stage / _NEW
-    stage.mark(_PLAN, json.dumps({"replaced": list(replaced), "depth": depth}))
+    stage.mark(_REPLACES, "\n".join(replaced))
     stage.mark(_WRITTEN)
     _swap_in(stage, target)
 
@@ -58,19 +55,17 @@ def finish_stopped_swaps(target: Folder) -> None:
 
 
 def _swap_in(stage: Folder, target: Folder) -> None:
-    plan = json.loads(stage.read_mark(_PLAN))
     if not (stage / _CLEARED).exists():
         old = stage / f"old-{_unique_name()}"
         old.create()
-        for name in plan["replaced"]:
+        for name in stage.read_mark(_REPLACES).splitlines():
             if (leaving := target / name).exists():
                 leaving.move_to(old / name.replace("/", "+"))
         stage.mark(_CLEARED)
-    entering = (stage / _NEW).descendants(plan["depth"])
-    for parent in {name.rpartition("/")[0] for name in entering}:
-        (target / parent).create()
-    for name in entering:
-        (stage / _NEW / name).move_to(target / name)
+    target.create()
+    for name in (stage / _NEW).names():
+        if not name.startswith(("_", ".")):
+            (stage / _NEW / name).move_to(target / name)
     history = target.parent / f"{_REPLACED}/{target.name}"
     history.create()
     stage.move_to(history / _unique_name())

@@ -15,12 +15,12 @@ from skyledger.sources.staging import staged
 # The periods by which tables can be partitioned, each as a number for a date.
 GRAINS = {
     "year": F.year,
-    "quarter": lambda date: F.year(date) * 10 + F.quarter(date),
     "month": lambda date: F.year(date) * 100 + F.month(date),
     "day": lambda date: F.year(date) * 10_000 + calendar_day(date),
 }
-GRAIN = "quarter"
-LOCATION_BUCKETS = 12
+GRAIN = "year"
+# Ids that rise in steps of 1, 2, 10 or 100 all fill this many buckets evenly.
+LOCATION_BUCKETS = 9
 
 _MARKER = "_layout_"
 _REPORTS = "reports"
@@ -65,8 +65,8 @@ class Warehouse:
         return {f"p_{grain}": GRAINS[grain](date)}
 
     def by_location(self, location_id: str) -> Partitioning:
-        """Partition by a hash of the location."""
-        return {"p_bucket": F.pmod(F.xxhash64(location_id), self.buckets)}
+        """Partition by the remainder of the location's id."""
+        return {"p_bucket": F.pmod(location_id, self.buckets)}
 
     def table(
         self,
@@ -75,8 +75,10 @@ class Warehouse:
         key: tuple[str, ...],
         partitioning: Partitioning,
         newest_by: tuple[str, ...] = (),
+        dated_by: str | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.root / name, schema, key, partitioning, newest_by, self.refresh)
+        folder = self.root / name
+        return KeyedTable(folder, schema, key, partitioning, newest_by, self.refresh, dated_by)
 
     def day_table(
         self,
@@ -86,7 +88,7 @@ class Warehouse:
     ) -> KeyedTable:
         """A table with one row per location and day; by default its newest reading."""
         layout = {**self.by_period("date"), **self.by_location("location_id")}
-        return self.table(name, schema, schemas.DAY_KEY, layout, newest_by)
+        return self.table(name, schema, schemas.DAY_KEY, layout, newest_by, dated_by="date")
 
     def month_table(self, name: str, schema: str) -> KeyedTable:
         """A table with one row per location and month."""

@@ -69,7 +69,7 @@ def test_a_failing_location_loads_nothing_and_stops_nobody(spark, warehouse):
 def test_no_success_is_recorded_for_days_that_could_not_be_stored(spark, warehouse):
     # A made-up, corrupt file in the partition that the load has to rewrite.
     loading.import_days(warehouse, daily_of(spark, day("2024-01-01", 5)))
-    (partition,) = Path(warehouse.path("daily_weather")).glob("p_quarter=*/p_bucket=*")
+    (partition,) = Path(warehouse.path("daily_weather")).glob("p_year=*/p_bucket=*/p_recent=*")
     (partition / "part-0.parquet").write_text("not Parquet")
 
     locations, landed = locations_of(spark, place(1)), responses_of(spark, response(body(DAYS)))

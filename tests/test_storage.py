@@ -51,11 +51,11 @@ def temperatures(warehouse):
 def test_upsert_rewrites_only_touched_partitions_and_can_be_repeated(spark, tmp_path, grain):
     warehouse = Warehouse(spark, str(tmp_path), grain)
     loading.import_days(warehouse, daily_of(spark, *STORED))
-    untouched = set(tmp_path.glob(f"daily_weather/p_{grain}=2022*/*/*.parquet"))
+    untouched = set(tmp_path.glob(f"daily_weather/p_{grain}=2022*/*/*/*.parquet"))
     for _ in range(2):
         warehouse.daily.upsert(batches_of(spark, *BATCH))
         assert temperatures(warehouse) == MERGED
-    assert untouched and untouched == set(tmp_path.glob("daily_weather/*=2022*/*/*.parquet"))
+    assert untouched and untouched == set(tmp_path.glob("daily_weather/*=2022*/*/*/*.parquet"))
     assert spark.read.parquet(warehouse.path("daily_weather")).count() == len(MERGED)
     assert not list(tmp_path.glob("_staged/daily_weather/*"))
 
@@ -76,8 +76,9 @@ def stop_before_step(patch, steps: int) -> None:
     patch.setattr(Folder, "mark", stopping(Folder.mark))
 
 
-# Three markers, one file moved out, two moved in, and the stage put away.
-@pytest.mark.parametrize("steps", range(7))
+# Three markers, one file moved out, one moved in three folders deep, a new partition, and the
+# stage put away.
+@pytest.mark.parametrize("steps", range(10))
 def test_a_write_that_stops_at_any_step_is_repaired(spark, warehouse, monkeypatch, steps):
     loading.import_days(warehouse, daily_of(spark, *STORED))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -124,7 +125,8 @@ def test_a_partition_moved_halfway_as_on_an_object_store_is_repaired(
 
 def test_an_incomplete_stage_is_ignored(spark, warehouse):
     loading.import_days(warehouse, daily_of(spark, *STORED))
-    half_written = warehouse.path("_staged/daily_weather/abandoned/new/p_quarter=20234/p_bucket=0")
+    partition = "p_year=2023/p_bucket=1/p_recent=1"
+    half_written = warehouse.path(f"_staged/daily_weather/abandoned/new/{partition}")
     batches_of(spark, reading("2023-12-30", -1, 9)).write.parquet(half_written)
     warehouse.daily.upsert(batches_of(spark, *BATCH))
     assert temperatures(warehouse) == MERGED
@@ -133,7 +135,7 @@ def test_an_incomplete_stage_is_ignored(spark, warehouse):
 def test_replaced_files_are_set_aside_and_not_deleted(spark, warehouse):
     loading.import_days(warehouse, daily_of(spark, *STORED))
     warehouse.daily.upsert(batches_of(spark, *BATCH))
-    (earlier,) = Path(warehouse.path("_replaced")).glob("daily_weather/*/old-*/p_quarter=20234*")
+    (earlier,) = Path(warehouse.path("_replaced")).glob("daily_weather/*/old-*/p_year=2023*")
     assert tuples(spark.read.parquet(str(earlier)), "temp_mean") == [(10,), (11,)]
 
 
@@ -162,7 +164,7 @@ def test_an_upsert_costs_what_it_changes(spark, warehouse, broadcast_rows):
 
     assert rows_written(table, fetched(1, [7], year)) < 0.2 * 50 * 360
     assert rows_written(table, fetched(2, [7], year)) == 360
-    assert rows_written(table, fetched(3, ids, dates("2023-12-25", 3))) < 0.25 * 50 * 360
+    assert rows_written(table, fetched(3, ids, dates("2023-12-25", 3))) < 0.1 * 50 * 360
     assert rows_written(table, fetched(4, ids, dates("2023-12-26", 3))) == 50 * 4
     expected = [(0, 49 * 358), (2, 358), (3, 50), (4, 150)]
     assert tuples(table.read().groupBy("temp_mean").count()) == expected
