@@ -8,7 +8,7 @@ files of their own, and the bulk of the table is left alone. Files enter and lea
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
@@ -85,8 +85,9 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame, levels: int | None = None) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into, judged by so many levels."""
-        touched = [name for (name,) in rows.select(self._partition(levels)).distinct().collect()]
-        return self._scan(touched).select(*self.columns)
+        judged = dict(list(self.partitioning.items())[:levels])
+        touched = rows.withColumns(judged).select(*judged).distinct().select(_as_path(judged))
+        return self._scan([name for (name,) in touched.collect()]).select(*self.columns)
 
     def declare(self) -> None:
         """Give an empty table a file without rows, from which any reader can take its schema."""
@@ -138,9 +139,16 @@ class KeyedTable:
 
     def _merge_into_stored(self, rows: DataFrame) -> int:
         key = list(self.key)
-        spans = (F.array(F.min(column), F.max(column)) for column in key)
-        extent = rows.agg(F.count("*"), F.collect_set(self._partition()), *spans)
-        count, partitions, *spans = extent.first()
+        ends = (F.array(F.min(column), F.max(column)).alias(column) for column in key)
+        by_partition = (
+            rows.withColumns(dict(self.partitioning))
+            .groupBy(*self.partitioning)
+            .agg(F.count("*").alias("rows"), *ends)
+        )
+        spans = (F.array(F.min(F.col(column)[0]), F.max(F.col(column)[1])) for column in key)
+        count, partitions, *spans = by_partition.agg(
+            F.zeroifnull(F.sum("rows")), F.collect_list(_as_path(self.partitioning)), *spans
+        ).first()
         stored, spans = self._scan(partitions), dict(zip(key, spans))
 
         # To find the files that must change, only keys within the incoming ranges are read.
@@ -175,10 +183,6 @@ class KeyedTable:
         log.warning("%d rows were older than the stored ones; see %s", count, self.stale_path)
         return rows.join(stale, keys.columns, "left_anti").select(*self.columns)
 
-    def _partition(self, levels: int | None = None) -> Column:
-        """The relative path of a row's partition."""
-        return _as_path(list(self.partitioning.items())[:levels])
-
     def _clustered(self, rows: DataFrame, newest: dt.date | None = None) -> DataFrame:
         """The rows in ranges of partition and key, so that each file holds few series."""
         placed = rows.withColumns(dict(self.partitioning))
@@ -189,7 +193,8 @@ class KeyedTable:
         return placed.repartitionByRange(*self._levels, *self.key)
 
     def _replace(self, files: Sequence[Row], placed: DataFrame) -> None:
-        with staged(self.folder, [file.path for file in files]) as stage:
+        relative = ["/".join(file.path.split("/")[-len(self._levels) - 1 :]) for file in files]
+        with staged(self.folder, relative) as stage:
             self._writer(placed).parquet(stage.path)
 
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
@@ -208,15 +213,16 @@ class KeyedTable:
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(outer)))
         if inner := ", ".join(f"'{name}'" for name in partitions if "/" in name):
-            stored_in = _as_path([(column, F.col(column)) for column in self.partitioning])
+            stored_in = _as_path(self.partitioning)
             rows = rows.withColumn("stored_in", stored_in).where(f"stored_in IN ({inner})")
-        path = F.substring_index("_metadata.file_path", "/", -len(self._levels) - 1)
+        path = F.col("_metadata.file_path")
         file = F.struct(F.xxhash64(path).alias("id"), path.alias("path"))
         return rows.withColumns({"file": file, "bytes": F.col("_metadata.file_size")})
 
 
-def _as_path(levels: Sequence[tuple[str, Column]]) -> Column:
-    return F.concat_ws("/", *(F.concat(F.lit(f"{column}="), value) for column, value in levels))
+def _as_path(columns: Iterable[str]) -> Column:
+    """The relative path of the partition that these columns name."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in columns))
 
 
 def _is_within(spans: Mapping[str, Sequence]) -> Column:
