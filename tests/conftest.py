@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs spend their time compiling, so compile less and reuse more.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
         }
     )
     yield session
