@@ -1,3 +1,5 @@
+"""The notices here are made up for the tests and license nothing."""
+
 import re
 
 from hypothesis import given, settings
