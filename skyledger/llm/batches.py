@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.corpus import text_or_empty
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -87,6 +87,8 @@ def map_texts(
             for texts in batches
             for rows in ranges_by_load(pc.binary_length(texts).to_numpy(), limit)
         )
+        # The worker lives on, and its next task may need its memory in another allocator.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     function = F.arrow_udf(in_slices, from_arrow_type(result)).asNondeterministic()

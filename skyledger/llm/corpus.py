@@ -7,9 +7,20 @@ from skyledger.operators.keys import first_rows
 from skyledger.operators.skew import hinted_by_size
 from skyledger.sources.scratch import stored_with_count
 
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time.
+
+    Spark's default of 64 MB is held outside the heap on both sides, and more than once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """The table ``<table>.parquet`` of a folder."""
+    """The table ``<table>.parquet`` of a folder. The session is set to ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

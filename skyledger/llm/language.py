@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, split_words, text_slices, with_fields
-from skyledger.llm.corpus import lookup, row_key
+from skyledger.llm.corpus import BATCH_BYTES, lookup, row_key
 from skyledger.llm.lattice import Lattice, Vocabulary
 from skyledger.llm.normalizer import WORD_MARK
 from skyledger.sources.scratch import stored
@@ -30,8 +30,7 @@ _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 # The share of each model that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 1e-3
 # Larger slices repeat fewer words, but hold a score for each distinct word and language.
-_SLICE_BYTES_TIMES_LANGUAGES = 256 << 20
-_LARGEST_SLICE_BYTES = 8 << 20
+_SLICE_BYTES_TIMES_LANGUAGES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -105,7 +104,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _prediction(model: LanguageModel) -> Column:
-    limit = min(_SLICE_BYTES_TIMES_LANGUAGES // max(len(model.languages), 1), _LARGEST_SLICE_BYTES)
+    limit = min(_SLICE_BYTES_TIMES_LANGUAGES // max(len(model.languages), 1), BATCH_BYTES)
     return map_texts(partial(_predict, model), _PREDICTION, limit)
 
 
