@@ -11,7 +11,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import language, mixing, tokenizing
-from skyledger.llm.corpus import read_corpus
+from skyledger.llm.corpus import read_corpus, use_small_batches
 from skyledger.llm.exact_duplicates import drop_exact_duplicates
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.piece_model import load_piece_model
@@ -25,6 +25,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The model learns from the documents that have a ``lang``; those without one are judged too.
     """
+    use_small_batches(spark)
     model = language.fit_languages(docs, load_piece_model().text_pieces())
     return language.keep_identified(docs, model)
 
@@ -36,6 +37,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of similar texts, the one with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids``, with fingerprints of them and their decoding. A null text has no ids."""
+    use_small_batches(spark)
     named = docs.select("doc_id", "lang", "source", "text")
     encoded = tokenizing.encode(named, load_piece_model(), ("ids", "decoded"))
     return encoded.select("doc_id", *token_digests(), "lang", "source", "ids")
