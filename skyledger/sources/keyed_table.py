@@ -101,7 +101,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert new keys and replace existing ones. Returns how many rows were stale."""
-        return self.merge(latest(rows, self.key, self.newest_by))
+        return self.merge(latest(rows, self.key, self.newest_by or self.columns))
 
     def merge(self, rows: DataFrame) -> int:
         """Like ``upsert``, with one shuffle less, for rows that hold each key once."""
