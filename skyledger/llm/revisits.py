@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import lookup
 from skyledger.llm.urls import canonical_url
 from skyledger.operators.keys import first_rows
 from skyledger.operators.skew import with_ordered_slices
@@ -33,6 +34,8 @@ PROTECTED_HEADERS = (
     "content-type",
 )
 
+_MOMENT = ["url", "warc_date"]
+
 
 def resolve_revisits(records: DataFrame, moments_per_slice: int = 100_000) -> DataFrame:
     """Join each not-modified revisit to the latest earlier full response for its canonical URL.
@@ -59,18 +62,15 @@ def resolve_revisits(records: DataFrame, moments_per_slice: int = 100_000) -> Da
     revisits = stored(records.where(is_revisit).select(*described))
     responses = records.where(is_full & F.col("payload").isNotNull()).select(*described, "payload")
 
-    # The instants of all responses are known here, so only the ones that are needed get joined.
-    matches = stored(_latest_earlier(revisits, responses, moments_per_slice))
-    tie_break = [F.desc("record_id"), F.xxhash64("http_headers", "payload_digest", "payload")]
-    originals = first_rows(responses, ["url", "warc_date"], tie_break, 1).select(
+    moments = _moments(revisits, responses)
+    matches = stored(_latest_earlier(moments, moments_per_slice))
+    originals = _one_per_moment(responses, moments).select(
         "url",
         F.col("warc_date").alias("original_date"),
         F.struct("record_id", "payload_digest", "http_headers", "payload").alias("original"),
     )
-    moment = ["url", "original_date"]
-    originals = stored(originals.join(matches.select(*moment).distinct(), moment, "left_semi"))
-    paired = revisits.join(matches, ["url", "warc_date"], "left").join(originals, moment, "left")
-    return _judged(paired)
+    dated = revisits.join(matches, _MOMENT, "left")
+    return _judged(dated.join(originals.hint("merge"), ["url", "original_date"], "left"))
 
 
 def header(headers: Column, name: str) -> Column:
@@ -97,20 +97,30 @@ def _without(headers: Column, names: Column) -> Column:
     return F.transform(F.array(names), others)[0]
 
 
-def _latest_earlier(revisits: DataFrame, responses: DataFrame, moments_per_slice: int) -> DataFrame:
-    """``url, warc_date, original_date`` for the instants of revisits that follow a response."""
-    events = revisits.select("url", "warc_date", F.lit(False).alias("is_full")).unionByName(
-        responses.select("url", "warc_date", F.lit(True).alias("is_full"))
+def _moments(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each URL and instant: its number of full ``responses``, and whether it is ``revisited``."""
+    events = revisits.select(*_MOMENT, F.lit(False).alias("is_full")).unionByName(
+        responses.select(*_MOMENT, F.lit(True).alias("is_full"))
     )
-    moments = stored(
-        events.groupBy("url", "warc_date")
-        .agg(
-            F.max(F.when(F.col("is_full"), F.col("warc_date"))).alias("captured"),
-            F.bool_or(~F.col("is_full")).alias("revisited"),
-        )
-        .withColumn("micros", F.unix_micros("warc_date"))
-    ).dropna(subset=["url", "warc_date"])
-    sliced = with_ordered_slices(moments, ["url"], "micros", moments_per_slice)
+    counted = events.groupBy(*_MOMENT).agg(
+        F.count_if("is_full").alias("responses"), F.bool_or(~F.col("is_full")).alias("revisited")
+    )
+    return stored(counted).dropna()
+
+
+def _one_per_moment(responses: DataFrame, moments: DataFrame) -> DataFrame:
+    """Only responses that tie are ranked, so the other payloads cross the network just once."""
+    tied = lookup(moments.where("responses > 1").select(*_MOMENT))
+    tie_break = [F.desc("record_id"), F.xxhash64("http_headers", "payload_digest", "payload")]
+    chosen = first_rows(responses.join(tied, _MOMENT, "left_semi"), _MOMENT, tie_break, 1)
+    return responses.join(tied, _MOMENT, "left_anti").unionByName(chosen.drop("rank"))
+
+
+def _latest_earlier(moments: DataFrame, moments_per_slice: int) -> DataFrame:
+    """``url, warc_date, original_date`` for the instants of revisits that follow a response."""
+    captured = F.when(F.col("responses") > 0, F.col("warc_date"))
+    timed = moments.withColumns({"captured": captured, "micros": F.unix_micros("warc_date")})
+    sliced = with_ordered_slices(timed, ["url"], "micros", moments_per_slice)
 
     earlier = Window.unboundedPreceding, -1
     earlier_slices = Window.partitionBy("url").orderBy("slice").rowsBetween(*earlier)
