@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.keys import latest
 from skyledger.operators.skew import BROADCAST_ROWS, hinted_by_size
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import cached, checkpointed
+from skyledger.sources.scratch import checkpointed
 from skyledger.sources.staging import finish_stopped_swaps, staged, unfinished_swaps
 
 log = logging.getLogger(__name__)
@@ -109,8 +109,7 @@ class KeyedTable:
         rows = rows.select(*self.columns)
         stale = 0
         if self._outer_partitions():
-            with cached(rows):
-                stale = self._merge_into_stored(rows)
+            stale = self._merge_into_stored(checkpointed(rows))
         else:
             self._replace([], self._clustered(rows))
         self.after_write()
@@ -119,10 +118,10 @@ class KeyedTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append the keys not stored yet. For rows that never change: nothing is rewritten."""
         self.recover()
-        with cached(rows.select(*self.columns).distinct()) as new:
-            if self._outer_partitions():
-                new = checkpointed(new.join(self.read_near(new), list(self.key), "left_anti"))
-            self._writer(self._clustered(new)).mode("append").parquet(self.folder.path)
+        new = checkpointed(rows.select(*self.columns).distinct())
+        if self._outer_partitions():
+            new = new.join(self.read_near(new), list(self.key), "left_anti")
+        self._writer(self._clustered(new)).mode("append").parquet(self.folder.path)
         self.after_write()
 
     def compact(self) -> int:
