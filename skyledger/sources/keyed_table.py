@@ -8,7 +8,7 @@ files of their own, and the bulk of the table is left alone. Files enter and lea
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.keys import latest
 from skyledger.operators.skew import BROADCAST_ROWS, hinted_by_size
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import checkpointed
+from skyledger.sources.scratch import checkpointed, checkpointed_with_totals
 from skyledger.sources.staging import finish_stopped_swaps, staged, unfinished_swaps
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ class KeyedTable:
     def read_near(self, rows: DataFrame, levels: int | None = None) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into, judged by so many levels."""
         judged = dict(list(self.partitioning.items())[:levels])
-        touched = rows.withColumns(judged).select(*judged).distinct().select(_as_path(judged))
+        touched = rows.select(_as_path(judged)).distinct()
         return self._scan([name for (name,) in touched.collect()]).select(*self.columns)
 
     def declare(self) -> None:
@@ -109,7 +109,7 @@ class KeyedTable:
         rows = rows.select(*self.columns)
         stale = 0
         if self._outer_partitions():
-            stale = self._merge_into_stored(checkpointed(rows))
+            stale = self._merge_into_stored(rows)
         else:
             self._replace([], self._clustered(rows))
         self.after_write()
@@ -139,16 +139,14 @@ class KeyedTable:
     def _merge_into_stored(self, rows: DataFrame) -> int:
         key = list(self.key)
         ends = (F.array(F.min(column), F.max(column)).alias(column) for column in key)
-        by_partition = (
-            rows.withColumns(dict(self.partitioning))
-            .groupBy(*self.partitioning)
-            .agg(F.count("*").alias("rows"), *ends)
+        rows, totals = checkpointed_with_totals(
+            rows,
+            count=F.count("*"),
+            partitions=F.collect_set(_as_path(self.partitioning)),
+            spans=F.struct(*ends),
         )
-        spans = (F.array(F.min(F.col(column)[0]), F.max(F.col(column)[1])) for column in key)
-        count, partitions, *spans = by_partition.agg(
-            F.zeroifnull(F.sum("rows")), F.collect_list(_as_path(self.partitioning)), *spans
-        ).first()
-        stored, spans = self._scan(partitions), dict(zip(key, spans))
+        count, spans = totals["count"], totals["spans"].asDict()
+        stored = self._scan(totals["partitions"])
 
         # To find the files that must change, only keys within the incoming ranges are read.
         version = F.struct(*self.newest_by or [F.lit(0)])
@@ -212,16 +210,16 @@ class KeyedTable:
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(outer)))
         if inner := ", ".join(f"'{name}'" for name in partitions if "/" in name):
-            stored_in = _as_path(self.partitioning)
+            stored_in = _as_path({name: F.col(name) for name in self.partitioning})
             rows = rows.withColumn("stored_in", stored_in).where(f"stored_in IN ({inner})")
         path = F.col("_metadata.file_path")
         file = F.struct(F.xxhash64(path).alias("id"), path.alias("path"))
         return rows.withColumns({"file": file, "bytes": F.col("_metadata.file_size")})
 
 
-def _as_path(columns: Iterable[str]) -> Column:
-    """The relative path of the partition that these columns name."""
-    return F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in columns))
+def _as_path(levels: Partitioning) -> Column:
+    """The relative path of the partition that has these values."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in levels.items()))
 
 
 def _is_within(spans: Mapping[str, Sequence]) -> Column:

@@ -42,12 +42,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows and compute these aggregates over all of them in the same pass."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return checkpointed(rows.observe(observation, *named)), observation.get
+
+
 def checkpointed_with_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Checkpoint the rows and count them, or those that meet a condition, in the same pass."""
-    observation = Observation()
     matches = F.count("*") if where is None else F.count_if(where)
-    kept = checkpointed(rows.observe(observation, matches.alias("matches")))
-    return kept, observation.get["matches"]
+    kept, totals = checkpointed_with_totals(rows, matches=matches)
+    return kept, totals["matches"]
 
 
 def stored(rows: DataFrame) -> DataFrame:
