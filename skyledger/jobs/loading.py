@@ -14,7 +14,7 @@ from skyledger.operators import completeness, outcomes, upsert
 from skyledger.operators import runs as run_ops
 from skyledger.operators.responses import check, day_rows
 from skyledger.operators.runs import BACKFILL, HISTORY_END, HISTORY_START, LOOKBACK_DAYS, REFRESH
-from skyledger.sources.scratch import cached, checkpointed
+from skyledger.sources.scratch import cached, checkpointed, checkpointed_with_totals
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,16 +81,19 @@ def load(
         winners = upsert.newest_readings(run_ops.covered_days(checked, "run_id"))
         winners = winners.join(run_ops.requested_locations(locations), "location_id", "left_semi")
         received = outcomes.received_days(locations, checked)
-        stale = warehouse.daily.merge(before_merge(winners, received))
-        statuses = outcomes.load_status(locations, planned, checked)
-        _, (succeeded, failed), (left_out,) = together(
-            lambda: warehouse.load_status.merge(statuses),
-            statuses.agg(F.count_if(F.isnull("error")), F.count("error")).first,
+        stale, (statuses, counts), (left_out,) = together(
+            lambda: warehouse.daily.merge(before_merge(winners, received)),
+            lambda: checkpointed_with_totals(
+                outcomes.load_status(locations, planned, checked),
+                succeeded=F.count_if(F.isnull("error")),
+                failed=F.count("error"),
+            ),
             received.agg(F.sum("out_of_range")).first,
         )
+    warehouse.load_status.merge(statuses)
 
     statuses = warehouse.load_status.read_near(planned).join(planned, "run_id", "left_semi")
-    report = LoadReport(succeeded, failed, left_out or 0, stale, statuses)
+    report = LoadReport(counts["succeeded"], counts["failed"], left_out or 0, stale, statuses)
     log.info("%s, exit code %d", report, report.exit_code)
     return report
 
