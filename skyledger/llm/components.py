@@ -1,28 +1,37 @@
 """Connected components of a graph of links."""
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.hashing import scrambled
 from skyledger.operators.skew import hinted_by_size
 from skyledger.sources.scratch import stored_with_count
 
+BLOCK_LINKS = 250_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+_OFFERS = "node BIGINT, root BIGINT, lot BIGINT"
+
+
+def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """``node, component`` for every node in the links ``source, target``, as a lookup side.
 
-    A component is named after one of its nodes. The graph is contracted until no link is left:
-    each node merges into one target of its links, chosen by a fresh hash. Links from many nodes
-    to one hub vanish in a single step, and chains shrink geometrically. A hub's links only meet
-    in partial aggregates and in joins that Spark can split.
+    A component is named after one of its nodes. The graph is contracted until no link is left.
+    In each step all nodes draw lots, and each merges into the node with the lowest lot that it
+    reaches within one block of at most ``block_links`` links. That shrinks any graph geometrically,
+    however its links fall into blocks, and a hub or a chain by a whole block at a time. A hub's
+    links only meet in such blocks, in partial aggregates and in joins that Spark can split.
     """
     merges = []
     for step in count():
-        ends = links.select(F.explode(F.array("source", "target")).alias("node"), "target")
-        chosen = F.min_by("target", F.xxhash64("target", F.lit(step))).alias("component")
-        merge, nodes = stored_with_count(ends.groupBy("node").agg(chosen))
+        offers = links.mapInArrow(partial(_offer_roots, step, block_links), _OFFERS)
+        chosen = F.min_by("root", "lot").alias("component")
+        merge, nodes = stored_with_count(offers.groupBy("node").agg(chosen))
         merges.append((merge, nodes))
         links, remaining = stored_with_count(_contracted(links, hinted_by_size(merge, nodes)))
         if not remaining:
@@ -53,12 +62,36 @@ def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _offer_roots(
+    step: int, block_links: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, block_links):
+        ends = np.concatenate([block["source"], block["target"]], dtype=np.int64)
+        lots = scrambled(scrambled(ends.view(np.uint64)) + np.uint64(step)).view(np.int64)
+        lots, firsts, ranks = np.unique(lots, return_index=True, return_inverse=True)
+        nodes, roots = ends[firsts], local_roots(len(lots), *np.split(ranks, 2))
+        yield pa.record_batch({"node": nodes, "root": nodes[roots], "lot": lots[roots]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of this many; the last may have fewer."""
+    waiting = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        full = len(table) - len(table) % rows
+        yield from (table.slice(start, rows) for start in range(0, full, rows))
+        waiting = table[full:].to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
 def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
-    """The links between merged nodes, reversed so that a hub is a target every other step."""
+    """The links between merged nodes, once each whatever their direction."""
+    ends = "new_source", "new_target"
     return (
-        links.join(merge.toDF("source", "new_target"), "source")
-        .join(merge.toDF("target", "new_source"), "target")
-        .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
+        links.join(merge.toDF("source", "new_source"), "source")
+        .join(merge.toDF("target", "new_target"), "target")
+        .select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
         .where("source != target")
         .distinct()
     )

@@ -3,29 +3,39 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import connected_components, local_roots
+from skyledger.llm.components import BLOCK_LINKS, connected_components, local_roots
 from skyledger.llm.tiles import tiled
 from tests.llm.corpora import frame, lowest_connected
 
 LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
 
 
-def test_chains_hubs_and_random_links_give_the_components_of_brute_force(spark):
+@pytest.mark.parametrize("block_links", [3, BLOCK_LINKS])
+def test_chains_hubs_and_random_links_give_the_components_of_brute_force(spark, block_links):
     draw = random.Random(1)
     links = [(node, node + 1) for node in range(100)]
     links += [(200, leaf) for leaf in range(201, 400)] + [(leaf, 400) for leaf in range(400, 600)]
     links += [tuple(draw.sample(range(600, 900), 2)) for _ in range(170)]
     expected = lowest_connected(900, links)
 
-    found = dict(connected_components(frame(spark, links, LINKS)).collect())
+    found = dict(connected_components(frame(spark, links, LINKS), block_links).collect())
     assert set(found) == {node for link in links for node in link}
     assert all(expected[node] == expected[component] for node, component in found.items())
     assert len(set(found.values())) == len({expected[node] for node in found})
     assert local_roots(900, *np.array(links).T).tolist() == expected
 
 
+def test_loops_repeated_links_and_extreme_ids_keep_their_nodes(spark):
+    low, high = -(2**63), 2**63 - 1
+    links = [(7, 7), (low, high), (high, low), (low, high)]
+    found = dict(connected_components(frame(spark, links, LINKS)).collect())
+    assert found == {7: 7, low: found[high], high: found[low]}
+    assert connected_components(frame(spark, [], LINKS)).isEmpty()
+
+
 def test_members_of_a_large_group_meet_once_in_small_tiles(spark):
     rows = spark.range(120).select(F.col("id").alias("node"), F.lit(0).alias("group"))
     tiles = tiled(rows, "group", F.col("node") >= 80, F.lit(1), limit=10)
