@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.sizing import spread, task_rows, tasks_for
+
 
 def first_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int
@@ -19,5 +21,24 @@ def first_rows(
 
 
 def latest(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in ``newest_by``; nulls count as oldest."""
-    return first_rows(rows, key, [F.desc(column) for column in newest_by], 1).drop("rank")
+    """The row of each key that is greatest in ``newest_by``; nulls count as oldest.
+
+    The rows are counted first. Many are sorted only once they are spread, since an input partition
+    can hold far more than a task should sort. Values of the first key column that would fill a task
+    alone are thinned beforehand, so no key is hot.
+    """
+
+    def newest(candidates: DataFrame) -> DataFrame:
+        return first_rows(candidates, key, [F.desc(column) for column in newest_by], 1).drop("rank")
+
+    spark, lead, size = rows.sparkSession, F.col(key[0]), F.col("count")
+    if_hot = F.when(size > task_rows(spark), F.struct(lead, size))
+    count, hot = rows.groupBy(lead).count().agg(F.sum(size), F.collect_list(if_hot)).first()
+    if not tasks_for(spark, count or 0):
+        return newest(rows)
+    if hot:
+        values, sizes = zip(*hot)
+        is_hot = lead.isNull() | lead.isin(*values).eqNullSafe(True)
+        thinned = newest(spread(rows.where(is_hot), sum(sizes), *key, *newest_by))
+        rows = rows.where(~is_hot).unionByName(thinned)
+    return newest(spread(rows, count, *key))

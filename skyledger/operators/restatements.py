@@ -7,11 +7,11 @@ Only the stored days that an incoming day can influence are read and shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import calendar_day, year_and_month
+from skyledger.functions.dates import year_and_month
 from skyledger.functions.numbers import differs, rounded
 from skyledger.functions.windows import ALL_ROWS, ROWS_SO_FAR, by_date, same_calendar_day
 from skyledger.operators import views
-from skyledger.operators.skew import lookup_side, matching
+from skyledger.operators.skew import lookup_side, matching, within_spans
 from skyledger.operators.upsert import before_and_after, upserted, winners_of
 from skyledger.schemas import DAY_KEY, MONTH_KEY
 
@@ -19,10 +19,9 @@ from skyledger.schemas import DAY_KEY, MONTH_KEY
 def restated_anomalies(daily: DataFrame, batches: DataFrame, locations: DataFrame) -> DataFrame:
     """Stored days whose rounded anomaly changes, through their reading or their baseline."""
     old, new, peers = F.col("old_temp_mean"), F.col("temp_mean"), same_calendar_day()
-    day = calendar_day().alias("calendar_day")
-    touched = lookup_side(batches.select("location_id", day).distinct())
-    reached = matching(daily.select("*", day), touched)
-    anomalies = before_and_after(reached, winners_of(batches), ["temp_mean"]).select(
+    reached = _on_calendar_days(daily, batches)
+    days = before_and_after(reached, winners_of(batches), ["temp_mean"], batches.count())
+    anomalies = days.select(
         *DAY_KEY,
         "stored",
         rounded(old - F.avg(old).over(peers)).alias("old_anomaly"),
@@ -70,7 +69,7 @@ def restated_months(
     Only months that receive a day are summarized again.
     """
     months = touched_months(batches)
-    touched = upserted(in_months(daily, months), winners_of(batches))
+    touched = upserted(in_months(daily, months), winners_of(batches), batches.count())
     summary = matching(summary, months, year=(F.col("year"), F.col("year")))
     figures = F.struct(*views.MONTHLY_FIGURES)
     return (
@@ -97,3 +96,21 @@ def in_months(daily: DataFrame, months: DataFrame) -> DataFrame:
     """The days that lie in one of the ``touched_months``."""
     kept = matching(daily.select("*", *year_and_month()), months, date=month_span())
     return kept.select(*daily.columns)
+
+
+def _on_calendar_days(daily: DataFrame, rows: DataFrame) -> DataFrame:
+    """The days whose location receives a row on the same month and day of any year.
+
+    A location's calendar days are one bit each, so the lookup side has one row per location.
+    """
+    by_month = rows.groupBy("location_id", F.month("date").alias("month")).agg(
+        F.bit_or(F.expr("shiftleft(1, day(date))")).alias("days")
+    )
+    months = (F.max(F.when(F.col("month") == month, F.col("days"))) for month in range(1, 13))
+    touched = lookup_side(by_month.groupBy("location_id").agg(F.array(*months).alias("months")))
+    return (
+        within_spans(daily, touched)
+        .join(touched, "location_id")
+        .where(F.getbit(F.get("months", F.month("date") - 1), F.day("date")) == 1)
+        .select(*daily.columns)
+    )

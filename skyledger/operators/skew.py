@@ -35,16 +35,21 @@ def each_with_all(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame, **ranges: tuple[Column, Column]) -> DataFrame:
-    """The rows that agree with one of the ``keys``, a lookup side that holds ``location_id``.
+    """The rows that agree with one of the ``keys``, a lookup side, read ``within_spans``."""
+    return within_spans(rows, keys, **ranges).join(keys, keys.columns, "left_semi")
 
-    The keys' range of locations is pushed into the scan. So is, for each column named in
-    ``ranges``, the span from the least of its first expression to the greatest of its second.
+
+def within_spans(rows: DataFrame, keys: DataFrame, **ranges: tuple[Column, Column]) -> DataFrame:
+    """The rows that lie between the least and the greatest ``location_id`` of the ``keys``.
+
+    That range is pushed into the scan. So is, for each column named in ``ranges``, the span from
+    the least of its first expression to the greatest of its second.
     """
     ranges["location_id"] = (F.col("location_id"), F.col("location_id"))
     spans = keys.agg(*(F.array(F.min(low), F.max(high)) for low, high in ranges.values())).first()
     for column, span in zip(ranges, spans):
         rows = rows.where(F.col(column).between(*span))
-    return rows.join(keys, keys.columns, "left_semi")
+    return rows
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> DataFrame | None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import differs, how_many
 from skyledger.operators.keys import latest
+from skyledger.operators.sizing import spread
 from skyledger.operators.skew import hinted_by_size
 from skyledger.schemas import DAY_KEY, FETCH_KEY, MEASURES, READING_ORDER
 from skyledger.sources.scratch import checkpointed_with_count
@@ -45,19 +46,23 @@ def winners_of(batches: DataFrame) -> DataFrame:
 
 
 def before_and_after(
-    daily: DataFrame, winners: DataFrame, measures: Sequence[str] = MEASURES
+    daily: DataFrame,
+    winners: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    received: int | None = None,
 ) -> DataFrame:
     """Every day of the upserted table, with its earlier measures as ``old_<measure>``.
 
     ``stored`` says whether the day was there before. The result is partitioned by location,
-    so windows and groupings within a location need no further shuffle.
+    so windows and groupings within a location need no further shuffle. ``received``, the number of
+    rows that the winners were chosen from, spares counting them to size the tasks.
     """
+    count = daily.count() + (winners.count() if received is None else received)
     old = daily.select(*DAY_KEY, *measures, F.lit(True).alias("is_old"))
     new = winners.select(*DAY_KEY, *measures, F.lit(False).alias("is_old"))
     is_old = F.col("is_old")
     return (
-        old.unionByName(new)
-        .repartition("location_id")
+        spread(old.unionByName(new), count, "location_id")
         .groupBy(*DAY_KEY)
         .agg(
             F.bool_or(is_old).alias("stored"),
@@ -67,9 +72,9 @@ def before_and_after(
     )
 
 
-def upserted(daily: DataFrame, winners: DataFrame) -> DataFrame:
+def upserted(daily: DataFrame, winners: DataFrame, received: int | None = None) -> DataFrame:
     """The table after the upsert."""
-    return before_and_after(daily, winners).select(*DAY_KEY, *MEASURES)
+    return before_and_after(daily, winners, received=received).select(*DAY_KEY, *MEASURES)
 
 
 def change_feed(daily: DataFrame, winners: DataFrame) -> DataFrame:
