@@ -144,7 +144,7 @@ def precipitation_pattern(summary: DataFrame) -> DataFrame:
 
 def top_anomalies(daily: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     """Each location's ``k`` largest absolute anomalies; the earlier date wins a tie."""
-    anomalies = views.with_anomaly(views.temperatures(daily).repartition("location_id"))
+    anomalies = views.with_anomaly(views.temperature_series(daily))
     top = first_rows(anomalies, ["location_id"], [F.abs("temp_anomaly").desc(), "date"], k)
     return views.with_name(top, locations).select(
         "location_id",

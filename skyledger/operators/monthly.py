@@ -25,7 +25,7 @@ def monthly_means(daily: DataFrame, min_days: int = MIN_DAYS_IN_MONTH) -> DataFr
 def monthly_anomalies(daily: DataFrame) -> DataFrame:
     """The mean unrounded daily ``anomaly`` per location and ``month_index``."""
     return (
-        views.with_baseline(views.temperatures(daily).repartition("location_id"))
+        views.with_baseline(views.temperature_series(daily))
         .groupBy("location_id", month_index().alias("month_index"))
         .agg(F.avg(F.col("temp_mean") - F.col("baseline")).alias("anomaly"))
     )

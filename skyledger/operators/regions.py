@@ -75,7 +75,7 @@ def anomaly_map_grid(daily: DataFrame, locations: DataFrame) -> DataFrame:
 
 def country_daily_anomaly(daily: DataFrame, locations: DataFrame, marked: float = 2) -> DataFrame:
     """Per country and day: how many locations ran ``marked`` degrees warm or cold, and the peak."""
-    anomalies = views.with_anomaly(views.temperatures(daily).repartition("location_id"))
+    anomalies = views.with_anomaly(views.temperature_series(daily))
     anomaly = F.col("temp_anomaly")
     peak = F.min(F.struct(-F.abs(anomaly), "location_id", "temp_anomaly"))
     # A struct aggregate sorts its input, which is fastest with the selective key in front.

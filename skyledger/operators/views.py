@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import year_and_month
 from skyledger.functions.numbers import rounded
 from skyledger.functions.windows import ROWS_SO_FAR, by_date, last_rows, same_calendar_day
+from skyledger.operators.sizing import spread
 from skyledger.schemas import DAY_KEY, MONTH_KEY, READING_ORDER
 
 WEEK_ROWS = 7
@@ -83,6 +84,11 @@ def temperatures(daily: DataFrame) -> DataFrame:
     return daily.select(*DAY_KEY, "temp_mean").where(F.isnotnull("temp_mean"))
 
 
+def temperature_series(daily: DataFrame) -> DataFrame:
+    """The ``temperatures``, spread by location for the windows of ``with_baseline``."""
+    return spread(temperatures(daily), daily.count(), "location_id")
+
+
 def with_location(rows: DataFrame, locations: DataFrame, *attributes: Column | str) -> DataFrame:
     """Add attributes of the dimension, dropping the rows of locations that it lacks."""
     return rows.join(locations.select(F.col("id").alias("location_id"), *attributes), "location_id")
@@ -139,9 +145,8 @@ def _analysed(
     entries = locations.select(F.col("id").alias("location_id"), F.struct("name").alias("entry"))
     rows = daily.unionByName(entries, allowMissingColumns=True)
     # Ranges of locations serve both the windows and the final order.
-    spread = rows.repartitionByRange if ordered else rows.repartition
     days = (
-        analyse(spread("location_id"))
+        analyse(spread(rows, daily.count(), "location_id", in_ranges=ordered))
         .withColumn("listed", F.first("entry").over(by_date().rowsBetween(*ROWS_SO_FAR)))
         .where(F.isnotnull("listed") & F.isnull("entry"))
         .withColumn("location_name", F.col("listed.name"))

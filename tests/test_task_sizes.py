@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import restatements, upsert
-from skyledger.plans import changes_sql
+from skyledger.plans import changes_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
 from tests import builders as make
 from tests.comparison import assert_matches_sql
@@ -63,3 +63,10 @@ def test_newest_readings_are_spread_despite_a_hot_day(small_tasks):
     winners = upsert.newest_readings(make.batches_of(small_tasks, *hot, *others))
     assert max(task_sizes(winners)) <= 100
     assert make.tuples(winners.groupBy("temp_mean").count()) == [(2, 400), (499, 1)]
+
+
+@pytest.mark.parametrize("name", ["temperature_anomaly", "moving_stats"])
+def test_daily_views_are_spread_and_stay_in_order(small_tasks, data_dir, name):
+    assert_spread_and_right(small_tasks, data_dir, name, getattr(views_sql, name.upper()))
+    keys = QUERIES[name](small_tasks, data_dir).toArrow().select(["location_id", "date"])
+    assert keys.equals(keys.sort_by([(column, "ascending") for column in keys.column_names]))
