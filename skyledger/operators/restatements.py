@@ -45,8 +45,9 @@ def restated_moving_stats(daily: DataFrame, batches: DataFrame, locations: DataF
     place, in_order = F.col("place"), by_date()
     changed_at = F.when(changed, place)
     reached = matching(daily, lookup_side(batches.select("location_id").distinct()))
+    measures = ["temp_mean", "precipitation"]
     needed = (
-        before_and_after(reached, winners_of(batches), ["temp_mean", "precipitation"])
+        before_and_after(reached, winners_of(batches), measures, batches.count())
         .withColumn("place", F.row_number().over(in_order))
         .select(
             "*",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.keys import latest
+from skyledger.operators.sizing import spread
 from skyledger.operators.skew import BROADCAST_ROWS, hinted_by_size
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import checkpointed, checkpointed_with_totals
@@ -34,6 +35,8 @@ RECENT_DAYS = 31
 
 _RECENT = "p_recent"
 _SMALL_FILE_BYTES = 8 << 20
+# A task that writes sorts only once, so it takes this many times the usual rows, for larger files.
+_WRITE_FACTOR = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -163,7 +166,7 @@ class KeyedTable:
             rows = self._without_stale(rows, matches.where("is_stale").select(*key), stale)
 
         newest = spans[self.dated_by][1] if self.dated_by else None
-        written = self._clustered(rows, newest)
+        written = self._clustered(rows, count, newest)
         if files:
             replaced = hinted_by_size(rows.select(*key), count, self.broadcast_rows)
             kept = stored.where(_is_among(files)).join(replaced, key, "left_anti")
@@ -180,14 +183,21 @@ class KeyedTable:
         log.warning("%d rows were older than the stored ones; see %s", count, self.stale_path)
         return rows.join(stale, keys.columns, "left_anti").select(*self.columns)
 
-    def _clustered(self, rows: DataFrame, newest: dt.date | None = None) -> DataFrame:
+    def _clustered(
+        self, rows: DataFrame, count: int = 0, newest: dt.date | None = None
+    ) -> DataFrame:
         """The rows in ranges of partition and key, so that each file holds few series."""
+        if self.dated_by and not newest:
+            count, newest = rows.agg(F.count("*"), F.max(self.dated_by)).first()
+        return _in_ranges(self._placed(rows, newest), count, *self._levels, *self.key)
+
+    def _placed(self, rows: DataFrame, newest: dt.date | None) -> DataFrame:
+        """The rows with their partition columns."""
         placed = rows.withColumns(dict(self.partitioning))
         if self.dated_by:
-            newest = newest or rows.agg(F.max(self.dated_by)).first()[0]
             is_recent = F.datediff(F.lit(newest), self.dated_by) < RECENT_DAYS
             placed = placed.withColumn(_RECENT, is_recent.cast("int"))
-        return placed.repartitionByRange(*self._levels, *self.key)
+        return placed
 
     def _replace(self, files: Sequence[Row], placed: DataFrame) -> None:
         relative = ["/".join(file.path.split("/")[-len(self._levels) - 1 :]) for file in files]
@@ -217,6 +227,11 @@ class KeyedTable:
         return rows.withColumns({"file": file, "bytes": F.col("_metadata.file_size")})
 
 
+def _in_ranges(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """About ``count`` rows in ranges of the size that one task writes."""
+    return spread(rows, count // _WRITE_FACTOR, *order, in_ranges=True)
+
+
 def _as_path(levels: Partitioning) -> Column:
     """The relative path of the partition that has these values."""
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in levels.items()))

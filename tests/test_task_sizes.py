@@ -1,11 +1,18 @@
 """Tasks stay small on large tables, whatever the session's number of shuffle partitions."""
 
+from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import restatements, upsert
+from skyledger.jobs import upkeep
+from skyledger.operators import restatements, upsert, views
 from skyledger.plans import changes_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
+from skyledger.sources.tables import Tables
+from skyledger.sources.warehouse import Warehouse
 from tests import builders as make
 from tests.comparison import assert_matches_sql
 
@@ -70,3 +77,20 @@ def test_daily_views_are_spread_and_stay_in_order(small_tasks, data_dir, name):
     assert_spread_and_right(small_tasks, data_dir, name, getattr(views_sql, name.upper()))
     keys = QUERIES[name](small_tasks, data_dir).toArrow().select(["location_id", "date"])
     assert keys.equals(keys.sort_by([(column, "ascending") for column in keys.column_names]))
+
+
+def rows_by_writing_task(table) -> Counter:
+    """Files that one task wrote have the same name."""
+    rows = Counter()
+    for file in Path(table.folder.path).rglob("*.parquet"):
+        rows[file.name] += pq.read_metadata(file).num_rows
+    return rows
+
+
+def test_trailing_statistics_are_stored_and_updated_by_small_tasks(small_tasks, data_dir, tmp_path):
+    tables = Tables(small_tasks, data_dir)
+    table = upkeep.moving_stats_table(Warehouse(small_tasks, str(tmp_path)))
+    table.merge(views.moving_stats(tables.daily, tables.locations))
+    assert max(rows_by_writing_task(table).values()) < 6 * TASK_ROWS
+    sql = changes_sql.MOVING_STATS_UPDATE
+    assert_spread_and_right(small_tasks, data_dir, "moving_stats_update", sql)
