@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.keys import latest
 from skyledger.operators.sizing import spread
-from skyledger.operators.skew import BROADCAST_ROWS, hinted_by_size
+from skyledger.operators.skew import BROADCAST_ROWS
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import checkpointed, checkpointed_with_totals
 from skyledger.sources.staging import finish_stopped_swaps, staged, unfinished_swaps
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 # Partition columns, outermost first, and the integer expressions behind them, fixed for any key.
 Partitioning = Mapping[str, Column]
+# The least and the greatest value of each key column.
+Spans = Mapping[str, Sequence]
 
 # One changed row costs at most a file of this size.
 FILE_ROWS = 4_000_000
@@ -71,6 +73,10 @@ class KeyedTable:
     def _levels(self) -> list[str]:
         return [*self.partitioning, _RECENT] if self.dated_by else list(self.partitioning)
 
+    @property
+    def _version(self) -> Column:
+        return F.struct(*self.newest_by or [F.lit(0)])
+
     @property
     def stale_path(self) -> str:
         """Where incoming rows are appended that lost to a newer stored row."""
@@ -150,38 +156,76 @@ class KeyedTable:
         )
         count, spans = totals["count"], totals["spans"].asDict()
         stored = self._scan(totals["partitions"])
+        merge = self._merge_few if count <= self.broadcast_rows else self._merge_many
+        return merge(rows, count, spans, stored)
 
+    def _merge_few(self, rows: DataFrame, count: int, spans: Spans, stored: DataFrame) -> int:
+        """The incoming keys are broadcast, so no stored row is shuffled."""
+        key = list(self.key)
         # To find the files that must change, only keys within the incoming ranges are read.
-        version = F.struct(*self.newest_by or [F.lit(0)])
-        offered = rows.select(*key, version.alias("offered"))
         matches = (
             stored.where(_is_within(spans))
-            .join(hinted_by_size(offered, count, self.broadcast_rows), key)
-            .withColumn("is_stale", F.col("offered") < version)
+            .join(F.broadcast(rows.select(*key, self._version.alias("offered"))), key)
+            .withColumn("is_stale", F.col("offered") < self._version)
         )
         touched = matches.groupBy("file", "is_stale").agg(F.count("*").alias("rows")).collect()
         files = [row.file for row in touched if not row.is_stale]
         stale = sum(row.rows for row in touched if row.is_stale)
         if stale:
-            rows = self._without_stale(rows, matches.where("is_stale").select(*key), stale)
+            lost = F.broadcast(checkpointed(matches.where("is_stale").select(*key)))
+            self._set_aside(rows.join(lost, key, "left_semi"), stale)
+            rows = rows.join(lost, key, "left_anti")
 
-        newest = spans[self.dated_by][1] if self.dated_by else None
-        written = self._clustered(rows, count, newest)
+        written = self._clustered(rows.select(*self.columns), count, self._newest(spans))
         if files:
-            replaced = hinted_by_size(rows.select(*key), count, self.broadcast_rows)
+            replaced = F.broadcast(rows.select(*key))
             kept = stored.where(_is_among(files)).join(replaced, key, "left_anti")
-            if count > self.broadcast_rows:
-                # The join has scattered the rows, which belong together as they were.
-                kept = kept.repartition("file.id")
             written = written.unionByName(kept.select(*written.columns))
         self._replace(files, written)
         return stale
 
-    def _without_stale(self, rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-        stale = hinted_by_size(checkpointed(keys), count, self.broadcast_rows)
-        rows.join(stale, keys.columns, "left_semi").write.mode("append").parquet(self.stale_path)
+    def _merge_many(self, rows: DataFrame, count: int, spans: Spans, stored: DataFrame) -> int:
+        """The incoming rows meet those of the files within their ranges in a single shuffle.
+
+        It brings equal keys together and leaves all rows in the ranges in which they are written.
+        """
+        near = [row.file for row in stored.where(_is_within(spans))[["file"]].distinct().collect()]
+        written = [*self.columns, *self._levels]
+        old = stored.where(_is_among(near)).select(*written, F.col("file.id").alias("file_id"))
+        both = self._placed(rows, self._newest(spans)).unionByName(old, allowMissingColumns=True)
+
+        place = [*self.partitioning, *self.key]
+        same_key, is_new = Window.partitionBy(*place), F.isnull("file_id")
+        # As in a join, a key that holds a null equals no other.
+        has_key = reduce(and_, map(F.isnotnull, self.key))
+        offered = F.max(F.when(has_key & is_new, self._version)).over(same_key)
+        held = F.max(F.when(has_key & ~is_new, self._version)).over(same_key)
+        loses = F.when(is_new, self._version < held).otherwise(self._version <= offered)
+        compared = _in_ranges(both, count + old.count(), *place).select(
+            "*", loses.eqNullSafe(True).alias("loses")
+        )
+
+        is_stale, is_replaced = is_new & F.col("loses"), ~is_new & F.col("loses")
+        compared, totals = checkpointed_with_totals(
+            compared,
+            keeping=~is_replaced,
+            stale=F.count_if(is_stale),
+            touched=F.collect_set(F.when(is_replaced, F.col("file_id"))),
+        )
+        if totals["stale"]:
+            self._set_aside(compared.where(is_stale), totals["stale"])
+        touched = set(totals["touched"])
+        files = [file for file in near if file.id in touched]
+        new, kept = compared.where(is_new & ~is_stale), compared.where(_is_among(files, "file_id"))
+        self._replace(files, new.unionByName(kept).select(*written))
+        return totals["stale"]
+
+    def _set_aside(self, stale: DataFrame, count: int) -> None:
+        stale.select(*self.columns).write.mode("append").parquet(self.stale_path)
         log.warning("%d rows were older than the stored ones; see %s", count, self.stale_path)
-        return rows.join(stale, keys.columns, "left_anti").select(*self.columns)
+
+    def _newest(self, spans: Spans) -> dt.date | None:
+        return spans[self.dated_by][1] if self.dated_by else None
 
     def _clustered(
         self, rows: DataFrame, count: int = 0, newest: dt.date | None = None
@@ -237,12 +281,12 @@ def _as_path(levels: Partitioning) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in levels.items()))
 
 
-def _is_within(spans: Mapping[str, Sequence]) -> Column:
+def _is_within(spans: Spans) -> Column:
     """Instants are left out: in Python they are local times, which a change of clocks can blur."""
     exact = {name: span for name, span in spans.items() if not isinstance(span[0], dt.datetime)}
     return reduce(and_, (F.col(name).between(*span) for name, span in exact.items()), F.lit(True))
 
 
-def _is_among(files: Sequence[Row]) -> str:
+def _is_among(files: Sequence[Row], id_column: str = "file.id") -> str:
     """A condition by which Spark skips all other files without opening them."""
-    return f"file.id IN ({', '.join(f'{file.id}L' for file in files)})"
+    return f"{id_column} IN ({', '.join(f'{file.id}L' for file in files)})" if files else "false"

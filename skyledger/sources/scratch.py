@@ -42,11 +42,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and compute these aggregates over all of them in the same pass."""
+def checkpointed_with_totals(
+    rows: DataFrame, keeping: Column | None = None, **totals: Column
+) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows, or those worth ``keeping``, and aggregate all in the same pass."""
     observation = Observation()
-    named = (total.alias(name) for name, total in totals.items())
-    return checkpointed(rows.observe(observation, *named)), observation.get
+    rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return checkpointed(rows if keeping is None else rows.where(keeping)), observation.get
 
 
 def checkpointed_with_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -1,15 +1,16 @@
 """Tasks stay small on large tables, whatever the session's number of shuffle partitions."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.jobs import upkeep
+from skyledger.jobs import loading, upkeep
 from skyledger.operators import restatements, upsert, views
-from skyledger.plans import changes_sql, views_sql
+from skyledger.plans import changes_sql, loads_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
@@ -94,3 +95,23 @@ def test_trailing_statistics_are_stored_and_updated_by_small_tasks(small_tasks,
     assert max(rows_by_writing_task(table).values()) < 6 * TASK_ROWS
     sql = changes_sql.MOVING_STATS_UPDATE
     assert_spread_and_right(small_tasks, data_dir, "moving_stats_update", sql)
+
+
+def test_a_large_upsert_is_written_by_small_tasks(small_tasks, data_dir, tmp_path):
+    tables, warehouse = Tables(small_tasks, data_dir), Warehouse(small_tasks, str(tmp_path))
+    loading.import_days(warehouse, tables.daily)
+    table = replace(warehouse.daily, broadcast_rows=0)
+    assert table.upsert(upsert.accepted_rows(tables.batches)) == 0
+    assert max(rows_by_writing_task(table).values()) < 5 * TASK_ROWS
+    assert_matches_sql(table.read().drop("batch_seq", "row_pos"), loads_sql.BATCH_UPSERT, data_dir)
+
+
+def test_a_large_upsert_sets_stale_rows_aside_and_wins_ties(spark, warehouse):
+    table, days = replace(warehouse.daily, broadcast_rows=0), make.dates("2024-01-01", 4)
+    table.upsert(make.batches_of(spark, *(make.reading(on, 5, 9) for on in days[:3])))
+    late = make.reading(days[0], 4, 8), make.reading(days[1], None, 9), make.reading(days[3], 6, 8)
+    assert table.upsert(make.batches_of(spark, *late)) == 1
+    assert table.upsert(make.batches_of(spark, make.reading("2030-01-01", 7, 1))) == 0
+    stored = make.tuples(table.read(), "date", "temp_mean")
+    assert [temp for _, temp in stored] == [5, None, 5, 6, 7]
+    assert make.tuples(spark.read.parquet(table.stale_path), "batch_seq", "temp_mean") == [(8, 4)]
