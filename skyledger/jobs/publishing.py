@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.jobs.concurrency import together
 from skyledger.operators import dashboard, view_statements, views
+from skyledger.operators.sizing import tasks_for
 from skyledger.schemas import DAY_KEY, MONTH_KEY
 from skyledger.sources.scratch import cached
 from skyledger.sources.warehouse import Warehouse
@@ -60,16 +61,19 @@ def share_views(warehouse: Warehouse, database: str | None = None) -> None:
     """Create or replace the views in the catalog, for all sessions that share it.
 
     They name the warehouse's folders, which Spark lists anew for every query. So readers see each
-    later load without refreshing anything.
+    later load without refreshing anything. Over a large table the views also fix their number of
+    tasks; share them again when it has grown severalfold, to keep those small.
     """
-    folders = {}
+    parts = {}
     for name, table in (("daily", warehouse.daily), ("locations", warehouse.locations)):
         table.recover()
         table.declare()
-        folders[name] = f"parquet.{_quoted(table.folder.uri)}"
+        parts[name] = f"parquet.{_quoted(table.folder.uri)}"
+    tasks = tasks_for(warehouse.spark, warehouse.daily.read().count())
+    parts["ranges"] = f"{tasks}, location_id" if tasks else "location_id"
     for name, statement in _STATEMENTS.items():
         qualified = f"{_quoted(database)}.{name}" if database else name
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {statement.format(**folders)}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {statement.format(**parts)}")
 
 
 def publish(warehouse: Warehouse, daily: DataFrame, locations: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from skyledger.functions.numbers import rounded
 from skyledger.functions.windows import ROWS_SO_FAR
 from skyledger.operators import views
 from skyledger.operators.keys import first_rows
+from skyledger.operators.sizing import spread
 from skyledger.schemas import DAY_KEY, MEASURES, MONTH_KEY
 
 _DAY_COLUMNS = ("location_id", "location_name", "date", "temp_mean", "temp_anomaly")
@@ -35,7 +36,8 @@ def combined_days(anomalies: DataFrame, months: DataFrame, moving: DataFrame) ->
     interleaved = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
     so_far = Window.partitionBy("location_id").orderBy("date", "part").rowsBetween(*ROWS_SO_FAR)
     return (
-        interleaved.withColumn("figures", F.last("figures", ignorenulls=True).over(so_far))
+        spread(interleaved, 2 * anomalies.count(), "location_id")
+        .withColumn("figures", F.last("figures", ignorenulls=True).over(so_far))
         .withColumn("trailing", F.last("trailing", ignorenulls=True).over(so_far))
         .where(F.isnotnull("day"))
         .select(*DAY_KEY, "day.*", "figures", "trailing")

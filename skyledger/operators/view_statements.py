@@ -1,6 +1,7 @@
 """The three analyses of ``views`` in Spark SQL, since a catalog stores a view as text.
 
-``{daily}`` and ``{locations}`` stand for the two tables.
+``{daily}`` and ``{locations}`` stand for the two tables, ``{ranges}`` for the arguments of the hint
+that deals out the days.
 """
 
 from skyledger.functions.numbers import FLOAT_NOISE
@@ -15,15 +16,28 @@ def _last_rows(count: int) -> str:
     return f"(PARTITION BY location_id ORDER BY date ROWS {count - 1} PRECEDING)"
 
 
-# The hint lets the window and a join that cannot broadcast share one shuffle.
+# As in ``views``, the dimension travels as one more row per location, which sorts first and adds
+# nothing to any frame. So one shuffle serves the name, the windows and the order.
+_DAYS_AND_ENTRIES = """(
+    SELECT /*+ REPARTITION_BY_RANGE({ranges}) */ * FROM (
+        SELECT location_id, date, temp_mean, precipitation, NULL AS entry FROM {daily}
+        UNION ALL SELECT id, NULL, NULL, NULL, struct(name) FROM {locations}
+    )
+)"""
+_LISTED = "first(entry) OVER (PARTITION BY location_id ORDER BY date ROWS UNBOUNDED PRECEDING)"
+
 TEMPERATURE_ANOMALY = f"""
-SELECT location_id, name AS location_name, date, temp_mean,
+SELECT location_id, listed.name AS location_name, date, temp_mean,
     {_rounded("baseline")} AS historical_avg_temp,
     {_rounded("temp_mean - baseline")} AS temp_anomaly
 FROM (
-    SELECT *, avg(temp_mean) OVER (PARTITION BY location_id, month(date), day(date)) AS baseline
-    FROM (SELECT /*+ REPARTITION(location_id) */ location_id, date, temp_mean FROM {{daily}})
-) JOIN {{locations}} ON id = location_id
+    SELECT *, {_LISTED} AS listed
+    FROM (
+        SELECT *, avg(temp_mean) OVER (PARTITION BY location_id, month(date), day(date)) AS baseline
+        FROM {_DAYS_AND_ENTRIES}
+    )
+)
+WHERE listed IS NOT NULL AND entry IS NULL
 ORDER BY location_id, date
 """
 
@@ -42,14 +56,15 @@ ORDER BY location_id, year, month
 """
 
 MOVING_STATS = f"""
-SELECT location_id, name AS location_name, date, temp_mean, precipitation,
+SELECT location_id, listed.name AS location_name, date, temp_mean, precipitation,
     temp_mean_7d_avg, temp_mean_30d_avg, precipitation_7d_sum
 FROM (
-    SELECT location_id, date, temp_mean, precipitation,
+    SELECT *, {_LISTED} AS listed,
         avg(temp_mean) OVER {_last_rows(WEEK_ROWS)} AS temp_mean_7d_avg,
         avg(temp_mean) OVER {_last_rows(MONTH_ROWS)} AS temp_mean_30d_avg,
         sum(precipitation) OVER {_last_rows(WEEK_ROWS)} AS precipitation_7d_sum
-    FROM {{daily}}
-) JOIN {{locations}} ON id = location_id
+    FROM {_DAYS_AND_ENTRIES}
+)
+WHERE listed IS NOT NULL AND entry IS NULL
 ORDER BY location_id, date
 """

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.jobs import loading, upkeep
-from skyledger.operators import restatements, upsert, views
+from skyledger.jobs import loading, publishing, upkeep
+from skyledger.operators import dashboard, restatements, upsert, views
 from skyledger.plans import changes_sql, loads_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
 from skyledger.sources.tables import Tables
@@ -115,3 +115,16 @@ def test_a_large_upsert_sets_stale_rows_aside_and_wins_ties(spark, warehouse):
     stored = make.tuples(table.read(), "date", "temp_mean")
     assert [temp for _, temp in stored] == [5, None, 5, 6, 7]
     assert make.tuples(spark.read.parquet(table.stale_path), "batch_seq", "temp_mean") == [(8, 4)]
+
+
+def test_shared_views_are_read_and_combined_by_small_tasks(small_tasks, data_dir, tmp_path):
+    tables, warehouse = Tables(small_tasks, data_dir), Warehouse(small_tasks, str(tmp_path))
+    loading.import_days(warehouse, tables.daily)
+    warehouse.locations.merge(tables.locations)
+    small_tasks.sql("CREATE DATABASE IF NOT EXISTS sized")
+    publishing.share_views(warehouse, "sized")
+    anomalies, months, moving = (small_tasks.table(f"sized.{name}") for name in publishing.VIEWS)
+    combined = dashboard.combined_days(anomalies, months, moving)
+    for rows in (anomalies, moving, combined):
+        assert max(task_sizes(rows)) < 3 * TASK_ROWS
+    assert_matches_sql(combined, views_sql.PUBLISH_VIEWS, data_dir)
