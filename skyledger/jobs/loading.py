@@ -176,6 +176,7 @@ def repair_gaps(warehouse: Warehouse, locations: DataFrame, responses: DataFrame
     table.recover()
     gaps = checkpointed(completeness.series_gaps(table.read(), locations))
     requested = gaps.join(run_ops.requested_locations(locations), "location_id", "left_semi")
-    answers = upsert.newest_readings(day_rows(check(responses)))
-    table.insert_new(completeness.within_gaps(answers, requested))
+    # Few of the answered days are missing ones, and only those are ranked.
+    answers = checkpointed(completeness.within_gaps(day_rows(check(responses)), requested))
+    table.insert_new(upsert.newest_readings(answers))
     return completeness.repair_report(gaps, table.read(), locations)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_index, month_start, year_and_month
@@ -13,11 +13,14 @@ from skyledger.operators.runs import (
     request_columns,
     requested_locations,
 )
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.views import latest_date, with_location
 from skyledger.schemas import DAY_KEY, MEASURES
 
 # Days whose presence is packed into one long, leaving room to shift it by one.
 _BLOCK_DAYS = 62
+# So many gaps in a hash table take about the room of one row that is sorted and grouped.
+_GAPS_PER_ROW = 4
 
 
 def series_gaps(
@@ -60,12 +63,16 @@ def series_gaps(
 
 
 def within_gaps(days: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The days that lie in one of the ``series_gaps``, with that gap's ``start_date``."""
-    months = F.explode(F.sequence(month_index("start_date"), month_index("end_date")))
-    pieces = gaps.select("location_id", "start_date", "end_date", months.alias("month"))
+    """The days that lie in one of the ``series_gaps``, with that gap's ``start_date``.
+
+    As long as each task can hold its share of the gaps, the days stream past them unsorted.
+    """
+    quarters = F.explode(F.sequence(_quarter_index("start_date"), _quarter_index("end_date")))
+    pieces = gaps.select("location_id", "start_date", "end_date", quarters.alias("quarter"))
+    too_many = tasks_for(gaps.sparkSession, pieces.count() // _GAPS_PER_ROW)
     return (
-        days.withColumn("month", month_index())
-        .join(pieces, ["location_id", "month"])
+        days.withColumn("quarter", _quarter_index("date"))
+        .join(pieces.hint("merge" if too_many else "shuffle_hash"), ["location_id", "quarter"])
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .select(*days.columns, "start_date")
     )
@@ -73,13 +80,11 @@ def within_gaps(days: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def repair_report(gaps: DataFrame, repaired: DataFrame, locations: DataFrame) -> DataFrame:
     """For each earlier gap: how many of its days the ``repaired`` table holds, and its status."""
+    stored = repaired.select(*DAY_KEY, F.coalesce(*MEASURES).isNull().alias("blank"))
     filled = (
-        within_gaps(repaired, gaps)
+        within_gaps(stored, gaps)
         .groupBy("location_id", "start_date")
-        .agg(
-            F.count("*").alias("repaired_days"),
-            F.count_if(F.coalesce(*MEASURES).isNull()).alias("blank_days"),
-        )
+        .agg(F.count("*").alias("repaired_days"), F.count_if("blank").alias("blank_days"))
     )
     remaining = F.col("days") - F.col("repaired_days")
     status = (
@@ -171,6 +176,10 @@ def gap_interpolation(daily: DataFrame, max_gap_days: int = 7) -> DataFrame:
     )
 
 
+def _quarter_index(date: str) -> Column:
+    return F.year(date) * 4 + F.quarter(date)
+
+
 def _gap_edges(daily: DataFrame, start: dt.date) -> DataFrame:
     """Each ``day``, counted from ``start``, on which a gap ``opens`` or stored days resume.
 

@@ -127,10 +127,15 @@ class KeyedTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append the keys not stored yet. For rows that never change: nothing is rewritten."""
         self.recover()
-        new = checkpointed(rows.select(*self.columns).distinct())
+        new, totals = self._surveyed(rows.select(*self.columns).distinct())
+        count, spans = totals["count"], totals["spans"].asDict()
         if self._outer_partitions():
-            new = new.join(self.read_near(new), list(self.key), "left_anti")
-        self._writer(self._clustered(new)).mode("append").parquet(self.folder.path)
+            known = self._scan(totals["partitions"]).where(_is_within(spans)).select(*self.key)
+            both = count + known.count()
+            new, known = spread(new, both, *self.key), spread(known, both, *self.key)
+            new = new.join(known.hint("merge"), list(self.key), "left_anti")
+        placed = self._clustered(new, count, self._newest(spans))
+        self._writer(placed).mode("append").parquet(self.folder.path)
         self.after_write()
 
     def compact(self) -> int:
@@ -145,15 +150,18 @@ class KeyedTable:
             self.after_write()
         return len(files)
 
-    def _merge_into_stored(self, rows: DataFrame) -> int:
-        key = list(self.key)
-        ends = (F.array(F.min(column), F.max(column)).alias(column) for column in key)
-        rows, totals = checkpointed_with_totals(
+    def _surveyed(self, rows: DataFrame) -> tuple[DataFrame, dict]:
+        """The rows, checkpointed, with their ``count``, ``partitions`` and key ``spans``."""
+        ends = (F.array(F.min(column), F.max(column)).alias(column) for column in self.key)
+        return checkpointed_with_totals(
             rows,
             count=F.count("*"),
             partitions=F.collect_set(_as_path(self.partitioning)),
             spans=F.struct(*ends),
         )
+
+    def _merge_into_stored(self, rows: DataFrame) -> int:
+        rows, totals = self._surveyed(rows)
         count, spans = totals["count"], totals["spans"].asDict()
         stored = self._scan(totals["partitions"])
         merge = self._merge_few if count <= self.broadcast_rows else self._merge_many

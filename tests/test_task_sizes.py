@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs import loading, publishing, upkeep
-from skyledger.operators import dashboard, restatements, upsert, views
+from skyledger.operators import completeness, dashboard, restatements, upsert, views
 from skyledger.plans import changes_sql, loads_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
+from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 from tests import builders as make
 from tests.comparison import assert_matches_sql
+from tests.test_plans import plan_of
 
 QUERIES = ready_made_queries()
 TASK_ROWS = 4_000
@@ -128,3 +130,14 @@ def test_shared_views_are_read_and_combined_by_small_tasks(small_tasks, data_dir
     for rows in (anomalies, moving, combined):
         assert max(task_sizes(rows)) < 3 * TASK_ROWS
     assert_matches_sql(combined, views_sql.PUBLISH_VIEWS, data_dir)
+
+
+def test_days_are_matched_with_gaps_without_being_sorted(shuffling_spark, data_dir):
+    tables = Tables(shuffling_spark, data_dir)
+    gaps = checkpointed(completeness.series_gaps(tables.daily, tables.locations))
+    assert "Sort" not in plan_of(completeness.within_gaps(tables.batches, gaps))
+
+
+def test_repairs_are_the_same_when_the_gaps_outgrow_a_task(small_tasks, data_dir):
+    small_tasks.conf.set("spark.skyledger.taskRows", 500)
+    assert_matches_sql(QUERIES["gap_repair"](small_tasks, data_dir), loads_sql.GAP_REPAIR, data_dir)
