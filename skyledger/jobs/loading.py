@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from skyledger.operators import completeness, outcomes, upsert
 from skyledger.operators import runs as run_ops
 from skyledger.operators.responses import check, day_rows
 from skyledger.operators.runs import BACKFILL, HISTORY_END, HISTORY_START, LOOKBACK_DAYS, REFRESH
+from skyledger.operators.skew import lookup_side
 from skyledger.sources.scratch import cached, checkpointed, checkpointed_with_totals
 from skyledger.sources.warehouse import Warehouse
 
@@ -69,20 +71,24 @@ def load(
     planned: DataFrame,
     responses: DataFrame,
     before_merge: Callable[[DataFrame, DataFrame], DataFrame] = lambda winners, received: winners,
+    account: Callable[[DataFrame, DataFrame], object] | None = None,
 ) -> LoadReport:
     """Apply the landed responses of planned runs and store one status per run and location.
 
     A response loads wholly or not at all, and a bad one never stops the others. The statuses
     are written last, so a recorded success always means that the days are stored.
     ``before_merge`` sees each day's newest row and the ``received_days``, and gives what to store.
+    ``account`` then sees the ``received_days`` and those rows, as a ``Review`` of the merge.
     """
     with cached(run_ops.check_runs(responses, planned)) as checked:
         # Locations are matched only once each day is down to one row, so none can be hot.
         winners = upsert.newest_readings(run_ops.covered_days(checked, "run_id"))
-        winners = winners.join(run_ops.requested_locations(locations), "location_id", "left_semi")
+        requested = lookup_side(run_ops.requested_locations(locations).select("location_id"))
+        winners = winners.join(requested, "location_id", "left_semi")
         received = outcomes.received_days(locations, checked)
+        review = partial(account, received) if account else None
         stale, (statuses, counts), (left_out,) = together(
-            lambda: warehouse.daily.merge(before_merge(winners, received)),
+            lambda: warehouse.daily.merge(before_merge(winners, received), review),
             lambda: checkpointed_with_totals(
                 outcomes.load_status(locations, planned, checked),
                 succeeded=F.count_if(F.isnull("error")),
@@ -112,15 +118,11 @@ def load_period(
     ``reports/day_accounts`` says per run and location what became of every received day.
     """
 
-    def account(winners: DataFrame, received: DataFrame) -> DataFrame:
-        winners = checkpointed(winners)
-        warehouse.daily.recover()
-        before = warehouse.daily.read_near(winners)
-        warehouse.write_report(DAY_ACCOUNTS, outcomes.day_accounts(received, winners, before))
-        return winners
+    def account(received: DataFrame, winners: DataFrame) -> None:
+        warehouse.write_report(DAY_ACCOUNTS, outcomes.day_accounts(received, winners))
 
     planned = run_ops.plan(runs, start, end, lookback_days)
-    return load(warehouse, locations, planned, responses, account)
+    return load(warehouse, locations, planned, responses, account=account)
 
 
 def backfill(

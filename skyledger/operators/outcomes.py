@@ -148,21 +148,20 @@ def received_days(locations: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def day_accounts(received: DataFrame, winners: DataFrame, daily: DataFrame) -> DataFrame:
-    """What becomes of the ``received_days`` when their ``winners`` are upserted into ``daily``.
+def day_accounts(received: DataFrame, winners: DataFrame) -> DataFrame:
+    """What becomes of the ``received_days``, whose ``winners`` hold the stored row in ``before``.
 
     Each is out of range, superseded by a newer one, inserted, updated or unchanged.
     """
-    reading, before = F.struct(*MEASURES), F.col("before")
+    reading = F.struct(*MEASURES)
+    before = F.when(F.isnotnull("before"), F.struct(*(f"before.{name}" for name in MEASURES)))
     fates = {
         "inserted": before.isNull(),
         "updated": reading != before,
         "unchanged": reading == before,
     }
-    won = (
-        winners.join(daily.select(*DAY_KEY, reading.alias("before")), list(DAY_KEY), "left")
-        .groupBy("run_id", "location_id")
-        .agg(*(F.count_if(condition).alias(fate) for fate, condition in fates.items()))
+    won = winners.groupBy("run_id", "location_id").agg(
+        *(F.count_if(condition).alias(fate) for fate, condition in fates.items())
     )
     superseded = F.col("received") - added(map(F.col, ["out_of_range", *fates]))
     accounts = received.join(won, ["run_id", "location_id"], "left").fillna(0)

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 Partitioning = Mapping[str, Column]
 # The least and the greatest value of each key column.
 Spans = Mapping[str, Sequence]
+# Sees the incoming rows of a merge, each with the stored row of its key, or null, in ``before``.
+Review = Callable[[DataFrame], object]
 
 # One changed row costs at most a file of this size.
 FILE_ROWS = 4_000_000
@@ -112,13 +114,16 @@ class KeyedTable:
         """Insert new keys and replace existing ones. Returns how many rows were stale."""
         return self.merge(latest(rows, self.key, self.newest_by or self.columns))
 
-    def merge(self, rows: DataFrame) -> int:
-        """Like ``upsert``, with one shuffle less, for rows that hold each key once."""
+    def merge(self, rows: DataFrame, review: Review | None = None) -> int:
+        """Like ``upsert``, with one shuffle less, for rows that hold each key once.
+
+        ``review`` runs before the table changes, and also sees the columns that are not stored.
+        """
         self.recover()
-        rows = rows.select(*self.columns)
+        rows = rows if review else rows.select(*self.columns)
         stale = 0
-        if self._outer_partitions():
-            stale = self._merge_into_stored(rows)
+        if review or self._outer_partitions():
+            stale = self._merge_into_stored(rows, review)
         else:
             self._replace([], self._clustered(rows))
         self.after_write()
@@ -160,14 +165,16 @@ class KeyedTable:
             spans=F.struct(*ends),
         )
 
-    def _merge_into_stored(self, rows: DataFrame) -> int:
+    def _merge_into_stored(self, rows: DataFrame, review: Review | None) -> int:
         rows, totals = self._surveyed(rows)
         count, spans = totals["count"], totals["spans"].asDict()
         stored = self._scan(totals["partitions"])
         merge = self._merge_few if count <= self.broadcast_rows else self._merge_many
-        return merge(rows, count, spans, stored)
+        return merge(rows, count, spans, stored, review)
 
-    def _merge_few(self, rows: DataFrame, count: int, spans: Spans, stored: DataFrame) -> int:
+    def _merge_few(
+        self, rows: DataFrame, count: int, spans: Spans, stored: DataFrame, review: Review | None
+    ) -> int:
         """The incoming keys are broadcast, so no stored row is shuffled."""
         key = list(self.key)
         # To find the files that must change, only keys within the incoming ranges are read.
@@ -176,6 +183,9 @@ class KeyedTable:
             .join(F.broadcast(rows.select(*key, self._version.alias("offered"))), key)
             .withColumn("is_stale", F.col("offered") < self._version)
         )
+        if review:
+            before = matches.select(*key, F.struct(*self.columns).alias("before"))
+            review(rows.join(before, key, "left"))
         touched = matches.groupBy("file", "is_stale").agg(F.count("*").alias("rows")).collect()
         files = [row.file for row in touched if not row.is_stale]
         stale = sum(row.rows for row in touched if row.is_stale)
@@ -192,7 +202,9 @@ class KeyedTable:
         self._replace(files, written)
         return stale
 
-    def _merge_many(self, rows: DataFrame, count: int, spans: Spans, stored: DataFrame) -> int:
+    def _merge_many(
+        self, rows: DataFrame, count: int, spans: Spans, stored: DataFrame, review: Review | None
+    ) -> int:
         """The incoming rows meet those of the files within their ranges in a single shuffle.
 
         It brings equal keys together and leaves all rows in the ranges in which they are written.
@@ -209,9 +221,11 @@ class KeyedTable:
         offered = F.max(F.when(has_key & is_new, self._version)).over(same_key)
         held = F.max(F.when(has_key & ~is_new, self._version)).over(same_key)
         loses = F.when(is_new, self._version < held).otherwise(self._version <= offered)
-        compared = _in_ranges(both, count + old.count(), *place).select(
-            "*", loses.eqNullSafe(True).alias("loses")
-        )
+        verdicts = {"loses": loses.eqNullSafe(True)}
+        if review:
+            if_stored = F.when(has_key & ~is_new, F.struct(*self.columns))
+            verdicts["before"] = F.when(is_new, F.first(if_stored, ignorenulls=True).over(same_key))
+        compared = _in_ranges(both, count + old.count(), *place).withColumns(verdicts)
 
         is_stale, is_replaced = is_new & F.col("loses"), ~is_new & F.col("loses")
         compared, totals = checkpointed_with_totals(
@@ -220,6 +234,8 @@ class KeyedTable:
             stale=F.count_if(is_stale),
             touched=F.collect_set(F.when(is_replaced, F.col("file_id"))),
         )
+        if review:
+            review(compared.where(is_new).select(*rows.columns, "before"))
         if totals["stale"]:
             self._set_aside(compared.where(is_stale), totals["stale"])
         touched = set(totals["touched"])

@@ -12,6 +12,7 @@ from skyledger.jobs import loading, publishing, upkeep
 from skyledger.operators import completeness, dashboard, restatements, upsert, views
 from skyledger.plans import changes_sql, loads_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
+from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
@@ -141,3 +142,35 @@ def test_days_are_matched_with_gaps_without_being_sorted(shuffling_spark, data_d
 def test_repairs_are_the_same_when_the_gaps_outgrow_a_task(small_tasks, data_dir):
     small_tasks.conf.set("spark.skyledger.taskRows", 500)
     assert_matches_sql(QUERIES["gap_repair"](small_tasks, data_dir), loads_sql.GAP_REPAIR, data_dir)
+
+
+def test_a_large_load_reads_the_stored_days_once_for_accounts_and_merge(
+    small_tasks, data_dir, monkeypatch
+):
+    daily, scan, scanned = Warehouse.daily.fget, KeyedTable._scan, []
+
+    def recording(table, partitions):
+        scanned.append(table.name)
+        return scan(table, partitions)
+
+    large = property(lambda warehouse: replace(daily(warehouse), broadcast_rows=0))
+    monkeypatch.setattr(Warehouse, "daily", large)
+    monkeypatch.setattr(KeyedTable, "_scan", recording)
+    accounts = QUERIES["period_load"](small_tasks, data_dir)
+    assert scanned.count("daily_weather") == 1
+    assert_matches_sql(accounts, loads_sql.PERIOD_LOAD, data_dir)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_review_sees_the_stored_rows_before_they_change(spark, warehouse, broadcast_rows):
+    table, seen = replace(warehouse.daily, broadcast_rows=broadcast_rows), []
+
+    def review(rows):
+        seen.append(make.tuples(rows.select("temp_mean", F.col("before.temp_mean").alias("old"))))
+
+    first, second = make.dates("2024-01-01", 2)
+    table.merge(make.batches_of(spark, make.reading(first, 1, 1)), review)
+    later = make.reading(first, 2, 2), make.reading(second, 3, 2)
+    table.merge(make.batches_of(spark, *later), review)
+    assert seen == [[(1, None)], [(2, 1), (3, None)]]
+    assert make.tuples(table.read(), "temp_mean") == [(2,), (3,)]
