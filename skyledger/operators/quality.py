@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import FLOAT_NOISE
 from skyledger.functions.windows import by_date, on_previous_day
+from skyledger.operators.sizing import spread
 from skyledger.operators.spells import consecutive_runs
 from skyledger.schemas import DAY_KEY, MEASURES
 
@@ -38,7 +39,8 @@ def stuck_readings(daily: DataFrame, min_days: int = 5) -> DataFrame:
         return F.when(follows_directly & (value == F.lag(value).over(days)), value).alias(measure)
 
     repeats = (
-        daily.withColumn("precipitation", F.nullif("precipitation", F.lit(0.0)))
+        spread(daily, daily.count(), "location_id")
+        .withColumn("precipitation", F.nullif("precipitation", F.lit(0.0)))
         .select(*DAY_KEY, *map(if_repeated, MEASURES))
         .unpivot(list(DAY_KEY), list(MEASURES), "measure", "repeated")
         .where(F.isnotnull("repeated"))

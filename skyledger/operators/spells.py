@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import rounded
 from skyledger.functions.windows import by_date
+from skyledger.operators.sizing import spread
 from skyledger.schemas import DAY_KEY
 
 WET_DAY_MM = 1
@@ -42,7 +43,7 @@ def temperature_spells(daily: DataFrame, min_days: int = 3) -> DataFrame:
     below the ``temp_min`` at position ceil(n/10).
     """
     months = (
-        daily.repartition("location_id")
+        spread(daily, daily.count(), "location_id")
         .groupBy("location_id", F.month("date"))
         .agg(
             F.collect_list(F.struct("date", "temp_max", "temp_min")).alias("readings"),
@@ -65,7 +66,8 @@ def rain_spells(daily: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of 'wet' or of 'dry' days. ``closed`` means that both adjacent days are known."""
     known_days = by_date()
     span = F.datediff(F.lead("date").over(known_days), F.lag("date").over(known_days))
-    days = daily.where(F.isnotnull("precipitation")).select(
+    measured = daily.select(*DAY_KEY, "precipitation").where(F.isnotnull("precipitation"))
+    days = spread(measured, daily.count(), "location_id").select(
         *DAY_KEY, "precipitation", is_wet().alias("wet"), span.eqNullSafe(2).alias("flanked")
     )
     total = rounded(F.sum("precipitation")).alias("total_precipitation")

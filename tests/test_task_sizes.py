@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import loading, publishing, upkeep
 from skyledger.operators import completeness, dashboard, restatements, upsert, views
-from skyledger.plans import changes_sql, loads_sql, views_sql
+from skyledger.plans import changes_sql, climate_sql, loads_sql, views_sql
 from skyledger.plans.catalog import ready_made_queries
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import checkpointed
@@ -174,3 +174,8 @@ def test_a_review_sees_the_stored_rows_before_they_change(spark, warehouse, broa
     table.merge(make.batches_of(spark, *later), review)
     assert seen == [[(1, None)], [(2, 1), (3, None)]]
     assert make.tuples(table.read(), "temp_mean") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("name", ["rain_spells", "temperature_spells"])
+def test_spells_are_spread(small_tasks, data_dir, name):
+    assert_spread_and_right(small_tasks, data_dir, name, getattr(climate_sql, name.upper()))
